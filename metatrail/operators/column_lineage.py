@@ -1,0 +1,241 @@
+"""Trace each written column back through mappings and renames to the column that was read.
+
+The repository stores no links between steps, so their ids give the order. A *flow* starts with
+one or more input steps and lasts until an input step follows an output step. Fields travel
+inside their flow only, which keeps the flows of one large transformation apart.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from metatrail.functions import sql_text
+from metatrail.functions.identifiers import bare_table_name
+from metatrail.operators.joins import split_join
+from metatrail.operators.ordering import running_counts
+from metatrail.operators.steps import has_setting, setting, step_attributes
+from metatrail.sources.schemas import STEP_KEY
+from metatrail.sources.scratch import Iteration, materialize
+
+_FLOW = ["id_transformation", "flow"]
+_FIELD = [*_FLOW, "field"]
+_TARGET = ["target_schema", "target_table", "target_column"]
+_SOURCE = ["source_schema", "source_table", "source_column"]
+
+
+def trace_columns(attributes: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per written column and source column, with all names in upper case.
+
+    ``stream_field`` is the field that the output step writes, and ``renames`` how often it was
+    renamed on the way. ``origin`` says how it entered the flow: as a selected ``column``, through
+    an ``expression`` or a ``star``, from a ``file`` (whose path is then the ``source_table``),
+    from a ``lookup`` table, or ``unresolved``. ``in_catalog`` tells whether the source exists.
+    """
+    steps = materialize(_with_flows(_steps(attributes)))
+    entries = materialize(_list_entries(attributes, steps))
+    known = materialize(_known_columns(catalog))
+
+    written = _undo_renames(_written_columns(steps, entries, known), _renames(entries))
+    offers = _offers(steps, entries, known)
+    is_earlier = F.col("source_step") < F.col("before_step")
+    resolved = split_join(written, offers, _FIELD).where(is_earlier).drop("source_step").distinct()
+    resolved = materialize(resolved)
+    mapping = [*STEP_KEY, "target_column", "stream_field"]
+    unresolved = written.where("is_mapped").join(resolved, mapping, "left_anti")
+    return (
+        resolved.unionByName(unresolved, allowMissingColumns=True)
+        .fillna({"origin": "unresolved", "in_catalog": False})
+        .replace("", None, ["target_schema", "source_schema"])
+        .select(*STEP_KEY, *_TARGET, "stream_field", "renames", "origin", *_SOURCE, "in_catalog")
+    )
+
+
+def _name(text: Column) -> Column:
+    """A field or column name as it is compared; null if blank."""
+    return F.nullif(F.upper(F.trim(text)), F.lit(""))
+
+
+def _steps(attributes: DataFrame) -> DataFrame:
+    """One row per step, with the settings that say what it reads or writes."""
+
+    def schema(code: str) -> Column:
+        return F.coalesce(_name(setting(code)), F.lit(""))
+
+    codes = ("sql", "file_path", "lookup_schema", "lookup_table", "schema", "table", "field_name")
+    return (
+        step_attributes(attributes, *codes)
+        .groupBy(STEP_KEY)
+        .agg(
+            (has_setting("sql") | has_setting("file_path")).alias("is_input"),
+            has_setting("table").alias("is_output"),
+            sql_text.cleaned(setting("sql")).alias("sql"),
+            setting("file_path").alias("file_path"),
+            schema("lookup_schema").alias("lookup_schema"),
+            bare_table_name(setting("lookup_table")).alias("lookup_table"),
+            schema("schema").alias("target_schema"),
+            bare_table_name(setting("table")).alias("target_table"),
+        )
+        .withColumns({"tables": sql_text.tables_read("sql"), "items": sql_text.select_items("sql")})
+        .drop("sql")
+    )
+
+
+def _with_flows(steps: DataFrame) -> DataFrame:
+    """Number each step's flow by the output steps that precede its latest input step."""
+    counted = running_counts(
+        steps,
+        ["id_transformation"],
+        ["id_step"],
+        inputs=F.col("is_input"),
+        outputs=F.col("is_output"),
+    )
+    latest_input = ["id_transformation", "inputs"]
+    flows = counted.where("is_input").select(*latest_input, F.col("outputs").alias("flow"))
+    return split_join(counted, flows, latest_input, "left").fillna(-1, ["flow"])
+
+
+def _list_entries(attributes: DataFrame, steps: DataFrame) -> DataFrame:
+    """One row per entry (``nr``) of a step's list of fields or of its column mappings."""
+    codes = ("field_name", "field_rename", "column_name", "stream_name")
+    entries = (
+        step_attributes(attributes, *codes)
+        .groupBy(*STEP_KEY, "nr")
+        .agg(*(_name(setting(code)).alias(code) for code in codes))
+    )
+    context = steps.select(*STEP_KEY, "flow", "file_path", "is_output", *_TARGET[:2])
+    return split_join(entries, context, STEP_KEY)
+
+
+def _known_columns(catalog: DataFrame) -> DataFrame:
+    """The catalog's columns, each under its schema and under the empty one, which means any."""
+    schemas = F.explode(F.array(F.upper("table_schema"), F.lit("")))
+    columns = catalog.select(schemas, F.upper("table_name"), F.upper("column_name"))
+    return columns.toDF(*_SOURCE).distinct()
+
+
+def _written_columns(steps: DataFrame, entries: DataFrame, known: DataFrame) -> DataFrame:
+    """The mapped columns; a step without mappings may write any column of its table by name."""
+    mapped = entries.where(F.col("is_output") & F.isnotnull("column_name")).select(
+        *STEP_KEY,
+        "flow",
+        *_TARGET[:2],
+        F.col("column_name").alias("target_column"),
+        F.coalesce("stream_name", "column_name").alias("stream_field"),
+        F.lit(True).alias("is_mapped"),
+    )
+    unmapped = steps.where("is_output").join(
+        mapped.select(STEP_KEY).distinct(), STEP_KEY, "left_anti"
+    )
+    by_name = split_join(unmapped, known.toDF(*_TARGET), _TARGET[:2]).withColumns(
+        {"stream_field": F.col("target_column"), "is_mapped": F.lit(False)}
+    )
+    return mapped.unionByName(by_name.select(mapped.columns))
+
+
+def _renames(entries: DataFrame) -> DataFrame:
+    """What each ``field`` was called before a renaming step; null if the step took it away."""
+    old = F.col("field_name")
+    outcomes = F.array(
+        F.struct(F.coalesce("field_rename", old).alias("field"), old.alias("old_name")),
+        F.struct(old.alias("field"), F.lit(None).cast("string").alias("old_name")),
+    )
+    return (
+        entries.where(old.isNotNull() & F.isnull("file_path"))
+        .select(*_FLOW, F.col("id_step").alias("rename_step"), F.inline(outcomes))
+        .groupBy(*_FIELD, "rename_step")
+        .agg(F.min("old_name").alias("old_name"))
+        .where(~F.col("old_name").eqNullSafe(F.col("field")))
+    )
+
+
+def _undo_renames(written: DataFrame, renames: DataFrame) -> DataFrame:
+    """Follow each field back, one rename per pass, to the name it had before ``before_step``."""
+    trace = Iteration(
+        written.withColumns(
+            {"field": F.col("stream_field"), "before_step": F.col("id_step"), "renames": F.lit(0)}
+        )
+    )
+    columns = trace.rows.columns
+    earlier = F.when(F.col("rename_step") < F.col("before_step"), F.col("rename_step"))
+    moved = F.isnotnull("step")
+    while True:
+        undone = (
+            split_join(trace.rows, renames, _FIELD, "left")
+            .groupBy(columns)
+            .agg(F.max(earlier).alias("step"), F.max_by("old_name", earlier).alias("name"))
+            .withColumns(
+                {
+                    "field": F.when(moved, F.col("name")).otherwise(F.col("field")),
+                    "before_step": F.coalesce("step", "before_step"),
+                    "renames": F.col("renames") + moved.cast("int"),
+                }
+            )
+        )
+        if not trace.advance(undone, F.count("name")):
+            return trace.rows.select(columns)
+
+
+def _offers(steps: DataFrame, entries: DataFrame, known: DataFrame) -> DataFrame:
+    """The fields that enter each flow, with their sources. Lookups add only fields that are new."""
+    place = [*_FLOW, F.col("id_step").alias("source_step")]
+    selected = _selected_columns(steps.select(*place, "tables", "items"))
+    is_star = F.col("origin") == "star"
+    known = known.withColumn("in_catalog", F.lit(True))
+
+    def all_columns(tables: DataFrame) -> DataFrame:
+        return split_join(tables, known, _SOURCE[:2]).withColumn("field", F.col("source_column"))
+
+    named = split_join(selected.where(~is_star), known, _SOURCE, "left")
+    from_files = entries.where(F.isnotnull("file_path")).select(
+        *place,
+        F.col("field_name").alias("field"),
+        F.lit("file").alias("origin"),
+        F.col("file_path").alias("source_table"),
+        F.col("field_name").alias("source_column"),
+    )
+    inputs = materialize(
+        named.where(F.col("is_certain") | F.col("in_catalog"))
+        .unionByName(all_columns(selected.where(is_star).drop("source_column")))
+        .unionByName(from_files, allowMissingColumns=True)
+        .drop("is_certain")
+    )
+    lookups = steps.select(
+        *place,
+        F.lit("lookup").alias("origin"),
+        F.col("lookup_schema").alias("source_schema"),
+        F.col("lookup_table").alias("source_table"),
+    )
+    return inputs.unionByName(all_columns(lookups).join(inputs, _FIELD, "left_anti"))
+
+
+def _selected_columns(queries: DataFrame) -> DataFrame:
+    """One row per select item, column that it reads, and table that the column may belong to.
+
+    The table ``is_certain`` if the column's qualifier names it, or if a plain column is selected
+    from a single table. Otherwise the catalog has to decide.
+    """
+    item, qualifier = F.col("item"), F.col("read.qualifier")
+    is_column = F.col("origin") == "column"
+    named = F.filter(
+        "tables", lambda t: F.when(t["alias"] != "", t["alias"]).otherwise(t["table"]) == qualifier
+    )
+    is_named = F.size("named") > 0
+    field = F.when(F.col("alias") != "", F.col("alias")).when(is_column, F.col("read.column"))
+    return (
+        queries.withColumn("item", F.explode("items"))
+        .withColumns({"origin": sql_text.item_kind(item), "alias": sql_text.item_alias(item)})
+        .withColumn("read", F.explode(sql_text.item_columns(item)))
+        .withColumn("named", named)
+        .withColumn("source", F.explode(F.when(is_named, F.col("named")).otherwise(F.col("tables"))))
+        .select(
+            *_FLOW,
+            "source_step",
+            field.alias("field"),
+            "origin",
+            F.col("source.schema").alias("source_schema"),
+            F.col("source.table").alias("source_table"),
+            F.col("read.column").alias("source_column"),
+            (is_named | (is_column & (F.size("tables") == 1))).alias("is_certain"),
+        )
+    )

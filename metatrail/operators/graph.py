@@ -1,0 +1,283 @@
+"""Graph algorithms as loops of joins and aggregations.
+
+``nodes`` has one column, ``node``. ``edges`` has the distinct pairs ``source`` and ``target``,
+none from a node to itself; it is read in every pass and should be a stored table. No node's
+neighbours are ever gathered in one place: messages are combined before the shuffle, and each
+pass is stored, so the next join can split the edges of a hub among tasks.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from metatrail.functions.aggregates import row_count
+from metatrail.operators.joins import split_join, with_group_totals
+from metatrail.sources.scratch import Iteration, ScratchTable, materialize
+
+# Reach is exact below 2 ** 11 nodes; beyond, its standard error is about 2%.
+_SKETCH_SIZE_LOG2 = 11
+
+
+def reverse(edges: DataFrame) -> DataFrame:
+    return edges.select(F.col("target").alias("source"), F.col("source").alias("target"))
+
+
+def shortest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """The nodes reachable from ``starts``, their least ``hops`` and the smallest node before."""
+    reached = Iteration(
+        starts.select("node", F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via"))
+    )
+    for hops in count(1):
+        frontier = reached.rows.where(F.col("hops") == hops - 1)
+        offers = _send(frontier.select("node"), edges).select(
+            "node", F.lit(hops).alias("hops"), F.col("source").alias("via")
+        )
+        best = (
+            reached.rows.unionByName(offers)
+            .groupBy("node")
+            .agg(F.min(F.struct("hops", "via")).alias("best"))
+            .select("node", "best.*")
+        )
+        if not reached.advance(best, F.count_if(F.col("hops") == hops)):
+            return reached.rows
+
+
+def load_waves(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each node's ``wave``, the longest path to it; null if a cycle lies on a path to it."""
+    no_wave = F.lit(None).cast("int").alias("wave")
+    # ``waiting`` counts the edges into a node whose source has no wave yet.
+    counted = (
+        _ends(edges)
+        .groupBy("node")
+        .agg(F.count_if(F.col("end") == "target").alias("waiting"), no_wave)
+    )
+    state = Iteration()
+    for wave in count():
+        ready = F.coalesce("wave", F.when(F.col("waiting") == 0, wave))
+        in_wave = F.col("wave") == wave
+        if not state.advance(counted.withColumn("wave", ready), F.count_if(in_wave)):
+            break
+        released = _send(state.rows.where(in_wave).select("node"), edges)
+        counted = (
+            state.rows.unionByName(released.select("node", F.lit(-1).alias("waiting"), no_wave))
+            .groupBy("node")
+            .agg(F.sum("waiting").alias("waiting"), F.max("wave").alias("wave"))
+        )
+    has_edges = F.isnotnull("waiting")
+    return nodes.join(state.rows, "node", "left").select(
+        "node", F.when(has_edges, F.col("wave")).otherwise(0).alias("wave")
+    )
+
+
+def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each node with the smallest node and the size of its group, ignoring edge directions.
+
+    Every pass merges each node into the neighbour with the lowest pseudo-random rank and
+    contracts the graph, so even a long chain takes a logarithmic number of passes.
+    """
+    merges = []
+    graph = Iteration(edges)
+    for seed in count():
+        lower_end = F.least(_ranked("source", seed), _ranked("target", seed))
+        choices = _ends(graph.rows.withColumn("choice", lower_end), "choice")
+        merge = materialize(choices.groupBy("node").agg(F.min("choice")["node"].alias("label")))
+        merges.append(merge)
+        contracted = (
+            _label_ends(graph.rows, merge)
+            .where(F.col("source_label") != F.col("target_label"))
+            .select(
+                F.least("source_label", "target_label").alias("source"),
+                F.greatest("source_label", "target_label").alias("target"),
+            )
+            .distinct()
+        )
+        if not graph.advance(contracted, row_count()):
+            break
+    labels = reduce(lambda later, merge: _relabel(merge, later), reversed(merges))
+    alone = nodes.withColumn("label", F.col("node"))
+    return _name_groups(materialize(_relabel(alone, labels)))
+
+
+def cyclic_groups(edges: DataFrame) -> DataFrame:
+    """The nodes that lie on cycles, with the smallest node and the size of their strong component.
+
+    Each node learns the lowest-ranked node that reaches it and the lowest-ranked that it reaches.
+    Where the two agree, its component is found. Other nodes can share a component only if they
+    agree in both, so all other edges are cut before the next attempt.
+    """
+    found = edges.limit(0).toDF("node", "label")
+    for seed in count():
+        core = ScratchTable(_between(edges, _trim(edges)), row_count())
+        if not core.metric:
+            break
+        edges = core.read()
+        labels = _lowest_in_both_directions(edges, seed)
+        is_found = F.col("label.upstream") == F.col("label.downstream")
+        found = found.unionByName(
+            labels.where(is_found).select("node", F.col("label.upstream").alias("label"))
+        )
+        rest = ScratchTable(
+            _label_ends(edges, labels.where(~is_found))
+            .where(F.col("source_label") == F.col("target_label"))
+            .select("source", "target"),
+            row_count(),
+        )
+        if not rest.metric:
+            break
+        edges = rest.read()
+    return _name_groups(found).where(F.col("group_size") > 1)
+
+
+def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """Each node's ``score``. Scores flow along edges; a node without any gives to all nodes.
+
+    A score is ``base``, the same for all, plus what the node has ``received`` over edges. Scores
+    sum to 1, so ``base`` follows from the total received, and only linked nodes are iterated.
+    """
+    if iterations < 0 or not 0 <= damping <= 1:
+        raise ValueError("iterations must be at least 0 and damping between 0 and 1")
+    size = max(nodes.count(), 1)
+    links = materialize(with_group_totals(edges, ["source"], share=F.lit(damping) / row_count()))
+    state = Iteration(nodes.limit(0).withColumn("received", F.lit(0.0)))
+    base = 1 / size
+    received = F.coalesce("received", F.lit(0.0))
+    for _ in range(iterations):
+        passed_on = (
+            links.join(state.rows.withColumnRenamed("node", "source"), "source", "left")
+            .groupBy(F.col("target").alias("node"))
+            .agg(F.sum(F.col("share") * (received + base)).alias("received"))
+        )
+        base = (1 - (state.advance(passed_on, F.sum("received")) or 0.0)) / size
+    return nodes.join(state.rows, "node", "left").select("node", (received + base).alias("score"))
+
+
+def approximate_reach(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each node's exact number of ``direct_targets`` and an estimate of all that it can ``reach``.
+
+    Every node keeps a fixed-size sketch of itself and what it reaches, and hands it to its sources
+    whenever it has grown. The transitive closure is never built.
+    """
+    neighbours = edges.union(edges.select("source", "source"))
+    merged = neighbours.groupBy(F.col("source").alias("node")).agg(
+        F.theta_sketch_agg(F.xxhash64("target"), _SKETCH_SIZE_LOG2).alias("sketch"),
+        F.lit(0).alias("size"),
+    )
+    state = Iteration()
+    size = F.theta_sketch_estimate("sketch")
+    measures = {"size": size, "grew": size != F.col("size")}
+    while state.advance(merged.withColumns(measures), F.count_if("grew")):
+        news = _send(state.rows.where("grew").select("node", "sketch"), reverse(edges))
+        merged = (
+            state.rows.unionByName(news, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(
+                F.theta_union_agg("sketch", _SKETCH_SIZE_LOG2).alias("sketch"),
+                F.max("size").alias("size"),
+            )
+        )
+    direct = edges.groupBy(F.col("source").alias("node")).agg(row_count().alias("direct_targets"))
+    return (
+        nodes.join(direct, "node", "left")
+        .join(state.rows, "node", "left")
+        .fillna(0, ["direct_targets"])
+        .select(
+            "node", "direct_targets", F.greatest("direct_targets", F.col("size") - 1).alias("reach")
+        )
+    )
+
+
+def _send(senders: DataFrame, edges: DataFrame) -> DataFrame:
+    """Copy each sender's row along its edges: ``node`` is the receiver, ``source`` the sender."""
+    messages = edges.join(senders.withColumnRenamed("node", "source"), "source")
+    return messages.withColumnRenamed("target", "node")
+
+
+def _ends(edges: DataFrame, *kept: str) -> DataFrame:
+    """Two rows per edge, each with a ``node`` and the ``end`` that it is."""
+    return edges.unpivot(list(kept), ["source", "target"], "end", "node")
+
+
+def _ranked(node: str, seed: int) -> Column:
+    """A node behind a pseudo-random rank, which is the same whenever a task is run again."""
+    return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
+
+
+def _label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``source_label`` and ``target_label``; edges with an unlabelled end are left out."""
+    for end in ("source", "target"):
+        edges = split_join(edges, labels.select("node", "label").toDF(end, f"{end}_label"), end)
+    return edges
+
+
+def _between(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    for end in ("source", "target"):
+        edges = split_join(edges, nodes.toDF(end), end, "left_semi")
+    return edges.select("source", "target")
+
+
+def _relabel(labels: DataFrame, later: DataFrame) -> DataFrame:
+    """Replace each label by the label that ``later`` gives it, if any."""
+    followed = split_join(labels, later.toDF("label", "next_label"), "label", "left")
+    return followed.select("node", F.coalesce("next_label", "label").alias("label"))
+
+
+def _name_groups(labels: DataFrame) -> DataFrame:
+    named = with_group_totals(labels, ["label"], group_name=F.min("node"), group_size=row_count())
+    return named.drop("label")
+
+
+def _trim(edges: DataFrame) -> DataFrame:
+    """The nodes that are left after peeling off all that lack an edge in or an edge out."""
+    live = Iteration()
+    remaining = edges
+    end = F.col("end")
+    while True:
+        passable = (
+            _ends(remaining)
+            .groupBy("node")
+            .agg((F.bool_or(end == "source") & F.bool_or(end == "target")).alias("passable"))
+        )
+        peeled = live.advance(passable, F.count_if(~F.col("passable")))
+        nodes = live.rows.where("passable").select("node")
+        if not peeled:
+            return nodes
+        remaining = _between(edges, nodes)
+
+
+def _lowest_in_both_directions(edges: DataFrame, seed: int) -> DataFrame:
+    """Label each node with the lowest-ranked node ``upstream`` and ``downstream``, or itself.
+
+    Every node must have an edge in and an edge out.
+    """
+    both_ways = edges.withColumn("forward", F.lit(True)).unionByName(
+        reverse(edges).withColumn("forward", F.lit(False))
+    )
+    state = Iteration(
+        both_ways.select("source", "forward")
+        .distinct()
+        .withColumns({"lowest": _ranked("source", seed), "fell": F.lit(True)})
+    )
+    while True:
+        offers = split_join(both_ways, state.rows.where("fell"), ["source", "forward"]).select(
+            F.col("target").alias("source"), "forward", "lowest", "fell"
+        )
+        # On a tie the node's own row, with false, is the smaller one.
+        lowered = (
+            state.rows.withColumn("fell", F.lit(False))
+            .unionByName(offers)
+            .groupBy("source", "forward")
+            .agg(F.min(F.struct("lowest", "fell")).alias("best"))
+            .select("source", "forward", "best.*")
+        )
+        if not state.advance(lowered, F.count_if("fell")):
+            break
+    forward, lowest = F.col("forward"), F.col("lowest.node")
+    label = F.struct(
+        F.max(F.when(forward, lowest)).alias("upstream"),
+        F.max(F.when(~forward, lowest)).alias("downstream"),
+    )
+    return state.rows.groupBy(F.col("source").alias("node")).agg(label.alias("label"))
