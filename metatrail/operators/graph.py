@@ -1,13 +1,12 @@
-"""Graph algorithms as loops of joins and aggregations.
+"""Graph algorithms in which nodes exchange their state along the edges, step by step.
 
-``nodes`` has one column, ``node``. ``edges`` has the distinct pairs ``source`` and ``target``,
-none from a node to itself; it is read in every pass and should be a stored table. No node's
-neighbours are ever gathered in one place: messages are combined before the shuffle, and each
-pass is stored, so the next join can split the edges of a hub among tasks.
+A step is one join and one aggregation. No node's neighbours are ever gathered in one place: the
+join splits the edges of a hub among tasks, and messages are combined before they are shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from itertools import count
 
@@ -16,189 +15,184 @@ from pyspark.sql import functions as F
 
 from metatrail.functions.aggregates import row_count
 from metatrail.operators.joins import split_join, with_group_totals
-from metatrail.sources.scratch import Iteration, ScratchTable, materialize
+from metatrail.operators.junctions import Graph, is_junction
+from metatrail.sources.scratch import Iteration, materialize
 
-# Reach is exact below 2 ** 11 nodes; beyond, its standard error is about 2%.
-_SKETCH_SIZE_LOG2 = 11
+# The state is stored, and checked for being final, after this many steps.
+_STEPS_PER_PASS = 5
 
+# Reach is exact below 2 ** 11 nodes; beyond, its standard error is about 2%.
+SKETCH_SIZE_LOG2 = 11
 
-def reverse(edges: DataFrame) -> DataFrame:
-    return edges.select(F.col("target").alias("source"), F.col("source").alias("target"))
+# The extra node that holds the part of the rank that all nodes have in common.
+_BASE = "base"
 
 
-def shortest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """The nodes reachable from ``starts``, their least ``hops`` and the smallest node before."""
-    reached = Iteration(
-        starts.select("node", F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via"))
-    )
-    for hops in count(1):
-        frontier = reached.rows.where(F.col("hops") == hops - 1)
-        offers = _send(frontier.select("node"), edges).select(
-            "node", F.lit(hops).alias("hops"), F.col("source").alias("via")
+def shortest_hops(graph: Graph, start: Column) -> DataFrame:
+    """The nodes reachable from ``start``, their least ``hops``, and the smallest node before."""
+    hops, via, junction = F.col("hops"), F.col("via"), is_junction("source")
+    # On a tie the node's own row, which is not active, is the smaller one.
+    best = F.min(
+        F.struct(
+            F.when(_is_own() | junction, hops).otherwise(hops + 1).alias("hops"),
+            F.when(_is_own() | junction, via).otherwise(F.col("source")).alias("via"),
+            (~_is_own()).alias("active"),
         )
-        best = (
-            reached.rows.unionByName(offers)
-            .groupBy("node")
-            .agg(F.min(F.struct("hops", "via")).alias("best"))
-            .select("node", "best.*")
-        )
-        if not reached.advance(best, F.count_if(F.col("hops") == hops)):
-            return reached.rows
-
-
-def load_waves(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each node's ``wave``, the longest path to it; null if a cycle lies on a path to it."""
-    no_wave = F.lit(None).cast("int").alias("wave")
-    # ``waiting`` counts the edges into a node whose source has no wave yet.
-    counted = (
-        _ends(edges)
-        .groupBy("node")
-        .agg(F.count_if(F.col("end") == "target").alias("waiting"), no_wave)
-    )
-    state = Iteration()
-    for wave in count():
-        ready = F.coalesce("wave", F.when(F.col("waiting") == 0, wave))
-        in_wave = F.col("wave") == wave
-        if not state.advance(counted.withColumn("wave", ready), F.count_if(in_wave)):
-            break
-        released = _send(state.rows.where(in_wave).select("node"), edges)
-        counted = (
-            state.rows.unionByName(released.select("node", F.lit(-1).alias("waiting"), no_wave))
-            .groupBy("node")
-            .agg(F.sum("waiting").alias("waiting"), F.max("wave").alias("wave"))
-        )
-    has_edges = F.isnotnull("waiting")
-    return nodes.join(state.rows, "node", "left").select(
-        "node", F.when(has_edges, F.col("wave")).otherwise(0).alias("wave")
+    ).alias("best")
+    initial = graph.nodes.where(F.col("node") == start).selectExpr(
+        "node", "0 AS hops", "string(NULL) AS via", "true AS active"
     )
+    reached = _settle(initial, lambda state: _news(state, graph.edges, best).select("node", "best.*"))
+    return reached.where(~is_junction("node")).drop("active")
+
 
+def load_waves(graph: Graph) -> DataFrame:
+    """Each node's ``wave``, the longest path to it; null if a cycle lies on a path to it.
 
-def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    After k steps a node is ``growing`` if a path of k edges ends in it. Once a step stops no node
+    from growing, those that still grow will do so forever.
+    """
+    crossed = ~_is_own() & ~is_junction("source")
+    growing = F.bool_or(~_is_own())
+    outcome = [
+        F.max(F.col("wave") + crossed.cast("int")).alias("wave"),
+        growing.alias("growing"),
+        (F.bool_or("growing") & ~growing).alias("active"),
+    ]
+    sent = _is_own() | F.col("growing")
+    initial = graph.nodes.selectExpr("node", "0 AS wave", "true AS growing")
+    waves = _settle(initial, lambda state: _gather(_send(state, graph.edges).where(sent), *outcome))
+    return waves.where(~is_junction("node")).selectExpr("node", "if(growing, NULL, wave) AS wave")
+
+
+def connected_groups(graph: Graph) -> DataFrame:
     """Each node with the smallest node and the size of its group, ignoring edge directions.
 
-    Every pass merges each node into the neighbour with the lowest pseudo-random rank and
+    Every pass merges each node into the one with the lowest pseudo-random rank nearby and
     contracts the graph, so even a long chain takes a logarithmic number of passes.
     """
+    lowest = F.min("lowest").alias("lowest")
     merges = []
-    graph = Iteration(edges)
+    remaining = Iteration(graph.edges)
     for seed in count():
-        lower_end = F.least(_ranked("source", seed), _ranked("target", seed))
-        choices = _ends(graph.rows.withColumn("choice", lower_end), "choice")
-        merge = materialize(choices.groupBy("node").agg(F.min("choice")["node"].alias("label")))
-        merges.append(merge)
-        contracted = (
-            _label_ends(graph.rows, merge)
-            .where(F.col("source_label") != F.col("target_label"))
-            .select(
-                F.least("source_label", "target_label").alias("source"),
-                F.greatest("source_label", "target_label").alias("target"),
-            )
-            .distinct()
+        edges = _both_ways(remaining.rows)
+        nearby = _gather(edges.withColumn("lowest", _ranked("source", seed)), lowest)
+        for _ in range(_STEPS_PER_PASS - 1):
+            nearby = _gather(_send(nearby, edges), lowest)
+        merges.append(materialize(nearby.selectExpr("node", "lowest.node AS label")))
+        contracted = _label_ends(remaining.rows, merges[-1]).selectExpr(
+            "source_label AS source", "target_label AS target"
         )
-        if not graph.advance(contracted, row_count()):
+        if not remaining.advance(_with_own_edges(contracted), row_count()):
             break
-    labels = reduce(lambda later, merge: _relabel(merge, later), reversed(merges))
-    alone = nodes.withColumn("label", F.col("node"))
-    return _name_groups(materialize(_relabel(alone, labels)))
+    return _name_groups(reduce(lambda later, merge: _relabel(merge, later), reversed(merges)))
 
 
-def cyclic_groups(edges: DataFrame) -> DataFrame:
+def cyclic_groups(graph: Graph) -> DataFrame:
     """The nodes that lie on cycles, with the smallest node and the size of their strong component.
 
     Each node learns the lowest-ranked node that reaches it and the lowest-ranked that it reaches.
     Where the two agree, its component is found. Other nodes can share a component only if they
     agree in both, so all other edges are cut before the next attempt.
     """
-    found = edges.limit(0).toDF("node", "label")
+    is_found = F.col("upstream") == F.col("downstream")
+    found = []
+    remaining = Iteration(graph.edges)
     for seed in count():
-        core = ScratchTable(_between(edges, _trim(edges)), row_count())
-        if not core.metric:
-            break
-        edges = core.read()
-        labels = _lowest_in_both_directions(edges, seed)
-        is_found = F.col("label.upstream") == F.col("label.downstream")
-        found = found.unionByName(
-            labels.where(is_found).select("node", F.col("label.upstream").alias("label"))
-        )
-        rest = ScratchTable(
-            _label_ends(edges, labels.where(~is_found))
-            .where(F.col("source_label") == F.col("target_label"))
-            .select("source", "target"),
-            row_count(),
-        )
-        if not rest.metric:
+        edges = _both_ways(remaining.rows)
+        lowest = _lowest_in_both_directions(_trim(edges), edges, seed)
+        found.append(lowest.where(is_found).selectExpr("node", "upstream.node AS label"))
+        open_nodes = lowest.where(~is_found).selectExpr("node", "(upstream, downstream) AS label")
+        uncut = _label_ends(remaining.rows, open_nodes).where("source_label = target_label")
+        if not remaining.advance(_with_own_edges(uncut), row_count()):
             break
-        edges = rest.read()
-    return _name_groups(found).where(F.col("group_size") > 1)
+    return _name_groups(reduce(DataFrame.union, found)).where(F.col("group_size") > 1)
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+def page_rank(graph: Graph, iterations: int, damping: float) -> DataFrame:
     """Each node's ``score``. Scores flow along edges; a node without any gives to all nodes.
 
-    A score is ``base``, the same for all, plus what the node has ``received`` over edges. Scores
-    sum to 1, so ``base`` follows from the total received, and only linked nodes are iterated.
+    A score is a base, the same for all, plus what the node has received over edges. The base is
+    kept in an extra node, which makes an iteration one product with a sparse matrix.
     """
     if iterations < 0 or not 0 <= damping <= 1:
         raise ValueError("iterations must be at least 0 and damping between 0 and 1")
+    nodes = graph.nodes.where(~is_junction("node"))
     size = max(nodes.count(), 1)
-    links = materialize(with_group_totals(edges, ["source"], share=F.lit(damping) / row_count()))
-    state = Iteration(nodes.limit(0).withColumn("received", F.lit(0.0)))
-    base = 1 / size
-    received = F.coalesce("received", F.lit(0.0))
-    for _ in range(iterations):
-        passed_on = (
-            links.join(state.rows.withColumnRenamed("node", "source"), "source", "left")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("share") * (received + base)).alias("received"))
-        )
-        base = (1 - (state.advance(passed_on, F.sum("received")) or 0.0)) / size
-    return nodes.join(state.rows, "node", "left").select("node", (received + base).alias("score"))
+    matrix = materialize(_rank_matrix(graph, damping, size))
+    into_junctions = matrix.where(is_junction("target"))
+    into_nodes = matrix.where(~is_junction("target"))
+    product = F.sum(F.col("weight") * F.col("value"))
+    value = (product + F.when(F.col("target") == _BASE, 1 / size).otherwise(0)).alias("value")
+
+    state = Iteration(nodes.sparkSession.range(1).select(F.lit(_BASE), F.lit(1 / size)))
+    values = state.rows.toDF("node", "value")
+    for done in range(1, iterations + 1):
+        if graph.has_junctions:
+            values = values.union(_gather(_send(values, into_junctions), value))
+        values = _gather(_send(values, into_nodes), value)
+        if graph.has_junctions or done % _STEPS_PER_PASS == 0 or done == iterations:
+            state.advance(values)
+            values = state.rows
+    base = values.where(F.col("node") == _BASE).select("value").scalar()
+    return nodes.join(values, "node", "left").select(
+        "node", (base + F.coalesce("value", F.lit(0.0))).alias("score")
+    )
 
 
-def approximate_reach(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def approximate_reach(graph: Graph) -> DataFrame:
     """Each node's exact number of ``direct_targets`` and an estimate of all that it can ``reach``.
 
     Every node keeps a fixed-size sketch of itself and what it reaches, and hands it to its sources
     whenever it has grown. The transitive closure is never built.
     """
-    neighbours = edges.union(edges.select("source", "source"))
-    merged = neighbours.groupBy(F.col("source").alias("node")).agg(
-        F.theta_sketch_agg(F.xxhash64("target"), _SKETCH_SIZE_LOG2).alias("sketch"),
-        F.lit(0).alias("size"),
-    )
-    state = Iteration()
+    backwards = graph.reversed().edges
+    member = F.when(~is_junction("source"), F.xxhash64("source"))
+    initial = _gather(backwards, F.theta_sketch_agg(member, SKETCH_SIZE_LOG2).alias("sketch"))
+    merged = [
+        F.theta_union_agg("sketch", SKETCH_SIZE_LOG2).alias("sketch"),
+        F.max(F.when(_is_own(), F.col("size"))).alias("size"),
+    ]
     size = F.theta_sketch_estimate("sketch")
-    measures = {"size": size, "grew": size != F.col("size")}
-    while state.advance(merged.withColumns(measures), F.count_if("grew")):
-        news = _send(state.rows.where("grew").select("node", "sketch"), reverse(edges))
-        merged = (
-            state.rows.unionByName(news, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(
-                F.theta_union_agg("sketch", _SKETCH_SIZE_LOG2).alias("sketch"),
-                F.max("size").alias("size"),
-            )
-        )
-    direct = edges.groupBy(F.col("source").alias("node")).agg(row_count().alias("direct_targets"))
+    measures = {"size": size, "active": size != F.col("size")}
+    reached = _settle(
+        initial.withColumns({"size": size, "active": F.lit(True)}),
+        lambda state: _news(state, backwards, *merged).withColumns(measures),
+    )
     return (
-        nodes.join(direct, "node", "left")
-        .join(state.rows, "node", "left")
-        .fillna(0, ["direct_targets"])
-        .select(
-            "node", "direct_targets", F.greatest("direct_targets", F.col("size") - 1).alias("reach")
-        )
+        _out_degrees(graph)
+        .join(reached, "node")
+        .selectExpr("node", "degree AS direct_targets", "greatest(degree, size - 1) AS reach")
     )
 
 
-def _send(senders: DataFrame, edges: DataFrame) -> DataFrame:
-    """Copy each sender's row along its edges: ``node`` is the receiver, ``source`` the sender."""
-    messages = edges.join(senders.withColumnRenamed("node", "source"), "source")
-    return messages.withColumnRenamed("target", "node")
+def _is_own() -> Column:
+    return F.col("source") == F.col("target")
+
+
+def _send(state: DataFrame, edges: DataFrame) -> DataFrame:
+    """One message per edge, with the state of the edge's source."""
+    return split_join(edges, state.withColumnRenamed("node", "source"), "source")
+
+
+def _gather(messages: DataFrame, *outcome: Column) -> DataFrame:
+    return messages.groupBy(F.col("target").alias("node")).agg(*outcome)
 
 
-def _ends(edges: DataFrame, *kept: str) -> DataFrame:
-    """Two rows per edge, each with a ``node`` and the ``end`` that it is."""
-    return edges.unpivot(list(kept), ["source", "target"], "end", "node")
+def _news(state: DataFrame, edges: DataFrame, *outcome: Column) -> DataFrame:
+    """One step in which only ``active`` nodes send to others."""
+    return _gather(_send(state, edges).where("active OR source = target"), *outcome)
+
+
+def _settle(initial: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Repeat ``step`` until it leaves no node ``active``."""
+    state = Iteration(initial)
+    while True:
+        rows = state.rows
+        for _ in range(_STEPS_PER_PASS):
+            rows = step(rows)
+        if not state.advance(rows, F.count_if("active")):
+            return state.rows
 
 
 def _ranked(node: str, seed: int) -> Column:
@@ -206,19 +200,25 @@ def _ranked(node: str, seed: int) -> Column:
     return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """Each edge ``forward`` and backward."""
+    directions = "inline(array((source, target, true), (target AS source, source AS target, false)))"
+    return edges.selectExpr(f"{directions} AS (source, target, forward)")
+
+
+def _with_own_edges(edges: DataFrame) -> DataFrame:
+    """The distinct edges between different nodes, and one from each of these nodes to itself."""
+    ends = "(source, target), (source, source AS target), (target AS source, target)"
+    return edges.where("source != target").selectExpr(f"inline(array({ends}))").distinct()
+
+
 def _label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``source_label`` and ``target_label``; edges with an unlabelled end are left out."""
     for end in ("source", "target"):
-        edges = split_join(edges, labels.select("node", "label").toDF(end, f"{end}_label"), end)
+        edges = split_join(edges, labels.toDF(end, f"{end}_label"), end)
     return edges
 
 
-def _between(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    for end in ("source", "target"):
-        edges = split_join(edges, nodes.toDF(end), end, "left_semi")
-    return edges.select("source", "target")
-
-
 def _relabel(labels: DataFrame, later: DataFrame) -> DataFrame:
     """Replace each label by the label that ``later`` gives it, if any."""
     followed = split_join(labels, later.toDF("label", "next_label"), "label", "left")
@@ -226,58 +226,67 @@ def _relabel(labels: DataFrame, later: DataFrame) -> DataFrame:
 
 
 def _name_groups(labels: DataFrame) -> DataFrame:
-    named = with_group_totals(labels, ["label"], group_name=F.min("node"), group_size=row_count())
+    members = labels.where(~is_junction("node"))
+    named = with_group_totals(members, ["label"], group_name=F.min("node"), group_size=row_count())
     return named.drop("label")
 
 
 def _trim(edges: DataFrame) -> DataFrame:
     """The nodes that are left after peeling off all that lack an edge in or an edge out."""
-    live = Iteration()
-    remaining = edges
-    end = F.col("end")
-    while True:
-        passable = (
-            _ends(remaining)
-            .groupBy("node")
-            .agg((F.bool_or(end == "source") & F.bool_or(end == "target")).alias("passable"))
-        )
-        peeled = live.advance(passable, F.count_if(~F.col("passable")))
-        nodes = live.rows.where("passable").select("node")
-        if not peeled:
-            return nodes
-        remaining = _between(edges, nodes)
+    forward = F.col("forward")
+    is_left = F.bool_or(_is_own())
+    passable = F.bool_or(~_is_own() & forward) & F.bool_or(~_is_own() & ~forward)
+    outcome = [(is_left & passable).alias("stays"), (is_left & ~passable).alias("active")]
+    left = _settle(
+        _gather(edges, *outcome),
+        lambda state: _gather(_send(state.where("stays"), edges), *outcome),
+    )
+    return left.where("stays").select("node")
+
+
+def _lowest_in_both_directions(nodes: DataFrame, edges: DataFrame, seed: int) -> DataFrame:
+    """The lowest-ranked of ``nodes`` that lie ``upstream`` and ``downstream`` of each, or itself."""
+    forward = F.col("forward")
+    upstream = F.min(F.when(forward, F.col("upstream"))).alias("upstream")
+    downstream = F.min(F.when(~forward, F.col("downstream"))).alias("downstream")
+    held = F.first(F.when(_is_own(), F.struct("upstream", "downstream")), ignorenulls=True)
+    # Null for a neighbour that is not among ``nodes``.
+    active = (F.struct(upstream, downstream) != held).alias("active")
+    rank = _ranked("node", seed)
+    return _settle(
+        nodes.withColumns({"upstream": rank, "downstream": rank, "active": F.lit(True)}),
+        lambda state: _news(state, edges, upstream, downstream, active).where("active IS NOT NULL"),
+    )
 
 
-def _lowest_in_both_directions(edges: DataFrame, seed: int) -> DataFrame:
-    """Label each node with the lowest-ranked node ``upstream`` and ``downstream``, or itself.
+def _out_degrees(graph: Graph) -> DataFrame:
+    """The ``degree`` of each node but the junctions: the number of other nodes that it links to."""
+    edges, leads_to = graph.edges.where(~is_junction("source")), F.lit(1)
+    if graph.has_junctions:
+        outlets = graph.edges.where(is_junction("source")).groupBy(F.col("source").alias("target"))
+        edges = split_join(edges, outlets.agg(F.sum("weight").alias("outlets")), "target", "left")
+        leads_to = F.coalesce("outlets", leads_to)
+    degree = F.sum(F.col("weight") * leads_to)
+    return edges.groupBy(F.col("source").alias("node")).agg(degree.alias("degree"))
 
-    Every node must have an edge in and an edge out.
+
+def _rank_matrix(graph: Graph, damping: float, size: int) -> DataFrame:
+    """The ``weight`` with which each source's value enters each target's next value.
+
+    What a node hands on has a part from the base too. Since scores sum to 1, everything that is
+    handed on is taken out of the next base, in equal parts per node.
     """
-    both_ways = edges.withColumn("forward", F.lit(True)).unionByName(
-        reverse(edges).withColumn("forward", F.lit(False))
-    )
-    state = Iteration(
-        both_ways.select("source", "forward")
-        .distinct()
-        .withColumns({"lowest": _ranked("source", seed), "fell": F.lit(True)})
+    degrees = _out_degrees(graph).withColumnRenamed("node", "source")
+    degree, from_junction = F.nullif("degree", F.lit(0)), is_junction("source")
+    share = F.when(from_junction, 1).otherwise(damping / degree)
+    handed_on = split_join(graph.edges.where("weight != 0"), degrees, "source", "left").select(
+        "source", "target", (F.col("weight") * share).alias("weight")
     )
-    while True:
-        offers = split_join(both_ways, state.rows.where("fell"), ["source", "forward"]).select(
-            F.col("target").alias("source"), "forward", "lowest", "fell"
-        )
-        # On a tie the node's own row, with false, is the smaller one.
-        lowered = (
-            state.rows.withColumn("fell", F.lit(False))
-            .unionByName(offers)
-            .groupBy("source", "forward")
-            .agg(F.min(F.struct("lowest", "fell")).alias("best"))
-            .select("source", "forward", "best.*")
-        )
-        if not state.advance(lowered, F.count_if("fell")):
-            break
-    forward, lowest = F.col("forward"), F.col("lowest.node")
-    label = F.struct(
-        F.max(F.when(forward, lowest)).alias("upstream"),
-        F.max(F.when(~forward, lowest)).alias("downstream"),
+    taken = degrees.select("source", F.lit(_BASE), F.when(degree > 0, -damping / size).otherwise(0))
+    parts = F.when(from_junction, F.array("source")).otherwise(F.array("source", F.lit(_BASE)))
+    return (
+        handed_on.union(taken)
+        .withColumn("source", F.explode(parts))
+        .groupBy("source", "target")
+        .agg(F.sum("weight").alias("weight"))
     )
-    return state.rows.groupBy(F.col("source").alias("node")).agg(label.alias("label"))

@@ -1,0 +1,117 @@
+"""Build a graph from groups in which every source feeds every target, without listing all pairs.
+
+A transformation that reads and writes ten thousand tables each stands for a hundred million
+edges. Such a wide group is routed through a *junction*, an extra node between its sources and
+its targets, so the graph stays about as large as the list of members.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from metatrail.functions.aggregates import set_fingerprint
+from metatrail.operators.joins import split_join
+from metatrail.sources.scratch import materialize
+
+# A group is wide if it would have more than this many edges per member.
+MAX_EDGES_PER_MEMBER = 16
+
+# Node names are in upper case, so none starts like this.
+_JUNCTION_PREFIX = "junction"
+
+
+@dataclass(frozen=True)
+class Graph:
+    """A stored table of ``edges``: distinct pairs of ``source`` and ``target`` with a ``weight``.
+
+    Two linked nodes are connected exactly once, by an edge or through a junction, and those edges
+    weigh 1. Every node also has an edge to itself, by which it keeps its state in an algorithm.
+    That edge weighs 0, or -1 if a junction leads back to the node, so in sums it is no link.
+    """
+
+    edges: DataFrame
+    has_junctions: bool
+
+    @property
+    def nodes(self) -> DataFrame:
+        """All nodes, junctions included."""
+        return self.edges.where("source = target").select(F.col("source").alias("node"))
+
+    def reversed(self) -> Graph:
+        edges = self.edges.selectExpr("target AS source", "source AS target", "weight")
+        return Graph(edges, self.has_junctions)
+
+
+def is_junction(node: str) -> Column:
+    return F.col(node).startswith(_JUNCTION_PREFIX)
+
+
+def link_groups(nodes: DataFrame, members: DataFrame) -> Graph:
+    """The graph on ``nodes`` that links each group's sources to its other members that are targets.
+
+    ``members`` is a stored table of distinct rows of ``group``, ``node`` and ``is_target``.
+    """
+    targets, size = F.count_if("is_target"), F.count("node")
+    wide = (
+        members.groupBy("group")
+        .agg((targets / size * (size - targets)).alias("edges_per_member"))
+        .where(F.col("edges_per_member") > MAX_EDGES_PER_MEMBER)
+    )
+    has_junctions = not wide.isEmpty()
+    if has_junctions:
+        narrow = _pairs(split_join(members, wide, "group", "left_anti"))
+        edges = _with_junctions(narrow, materialize(split_join(members, wide, "group", "left_semi")))
+    else:
+        edges = _weighted(_pairs(members), "source", "target", 1)
+    edges = edges.unionByName(_weighted(nodes, "node", "node", 0))
+    distinct = edges.groupBy("source", "target").agg(F.min("weight").alias("weight"))
+    return Graph(materialize(distinct), has_junctions)
+
+
+def _sides(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return (
+        members.where("NOT is_target").selectExpr("group", "node AS source"),
+        members.where("is_target").selectExpr("group", "node AS target"),
+    )
+
+
+def _pairs(members: DataFrame) -> DataFrame:
+    return split_join(*_sides(members), "group").where("source != target").drop("group")
+
+
+def _weighted(rows: DataFrame, source: str, target: str, weight: int) -> DataFrame:
+    return rows.selectExpr(f"{source} AS source", f"{target} AS target", f"{weight} AS weight")
+
+
+def _with_junctions(pairs: DataFrame, wide_members: DataFrame) -> DataFrame:
+    """The edges of ``pairs`` and of the wide groups together.
+
+    Sources that belong to the same wide groups share one junction, which leads to the targets of
+    all those groups. Each source thus has a single junction and reaches no target twice.
+    """
+    sources, targets = _sides(wide_members)
+    name = F.concat(F.lit(_JUNCTION_PREFIX), F.to_json(set_fingerprint("group")))
+    inlets = materialize(sources.groupBy("source").agg(name.alias("junction")))
+    groups = split_join(sources, inlets, "source").select("junction", "group").distinct()
+    outlets = materialize(split_join(targets, groups, "group").drop("group").distinct())
+
+    # A source that is the only one among its junction's targets would seem to lie on a cycle, so
+    # the first such source is linked directly. Any others do form a cycle with it.
+    returning = inlets.join(outlets.withColumnRenamed("target", "source"), ["junction", "source"])
+    linked_directly = returning.groupBy("junction").agg(F.min("source").alias("source"))
+    inlets = inlets.join(linked_directly, "source", "left_anti")
+    returning = returning.join(linked_directly, "source", "left_anti")
+    own_pairs = split_join(outlets, linked_directly, "junction").where("source != target")
+
+    direct = split_join(pairs.unionByName(own_pairs.drop("junction")), inlets, "source", "left")
+    direct = split_join(direct, outlets, ["junction", "target"], "left_anti")
+    return (
+        _weighted(direct, "source", "target", 1)
+        .union(_weighted(inlets, "source", "junction", 1))
+        .union(_weighted(outlets, "junction", "target", 1))
+        .union(_weighted(outlets, "junction", "junction", 0))
+        .union(_weighted(returning, "source", "source", -1))
+    )

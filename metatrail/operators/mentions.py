@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from metatrail.functions.aggregates import row_count
 from metatrail.functions.text import each_word, is_word
 from metatrail.operators.joins import split_join, tiled_join
+from metatrail.operators.junctions import Graph, link_groups
 from metatrail.operators.search import with_directory
 from metatrail.operators.steps import step_attributes
 from metatrail.sources.schemas import COLUMN_KEY, STEP_KEY, TABLE_KEY
@@ -56,14 +57,15 @@ def unmentioned_tables(attributes: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def lineage_graph(attributes: DataFrame, catalog: DataFrame) -> Graph:
+    """The links of ``lineage_edges`` among all tables, in the form that graph algorithms take."""
+    members = _reads_and_writes(attributes, catalog).toDF("group", "node", "is_target")
+    return link_groups(table_names(catalog).toDF("node"), members)
+
+
 def lineage_edges(attributes: DataFrame, catalog: DataFrame) -> DataFrame:
     """An edge from each table that a transformation reads to each other table that it writes."""
-    code = F.col("code")
-    uses = materialize(
-        _mentions(attributes.where(code.isin(*READ_CODES, WRITE_CODE)), catalog)
-        .select("id_transformation", "table_name", (code == WRITE_CODE).alias("writes"))
-        .distinct()
-    )
+    uses = _reads_and_writes(attributes, catalog)
     table = F.col("table_name")
     reads = uses.where("NOT writes").select("id_transformation", table.alias("source_table"))
     writes = uses.where("writes").select("id_transformation", table.alias("target_table"))
@@ -105,6 +107,15 @@ def _mentions(attributes: DataFrame, catalog: DataFrame) -> DataFrame:
     return split_join(found, table_names(catalog), "table_name", "left_semi")
 
 
+def _reads_and_writes(attributes: DataFrame, catalog: DataFrame) -> DataFrame:
+    code = F.col("code")
+    return materialize(
+        _mentions(attributes.where(code.isin(*READ_CODES, WRITE_CODE)), catalog)
+        .select("id_transformation", "table_name", (code == WRITE_CODE).alias("writes"))
+        .distinct()
+    )
+
+
 def _steps_naming_both(attributes: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each step with each pair of ``table_word`` and ``column_word`` that is among its words.
 

@@ -80,11 +80,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 class Iteration:
     """The state of an iterative algorithm. Only the latest pass is kept on storage."""
 
-    def __init__(self, rows: DataFrame | None = None) -> None:
+    def __init__(self, rows: DataFrame) -> None:
         self.rows = rows
         self._table: ScratchTable | None = None
 
-    def advance(self, rows: DataFrame, metric: Column) -> Any:
+    def advance(self, rows: DataFrame, metric: Column | None = None) -> Any:
         """Make ``rows`` the state and return ``metric`` over them, which costs no extra job."""
         previous, self._table = self._table, ScratchTable(rows, metric)
         self.rows = self._table.read()
