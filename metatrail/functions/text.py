@@ -19,8 +19,8 @@ def words(text: Column | str) -> Column:
 
 
 def each_word(text: Column | str) -> Column:
-    """A generator with one row for each different folded word of ``text``."""
-    return F.explode(F.array_distinct(words(text)))
+    """A generator with one row for each folded word of ``text``, repeats included."""
+    return F.explode(words(text))
 
 
 def is_word(text: Column) -> Column:

@@ -7,7 +7,7 @@ inside their flow only, which keeps the flows of one large transformation apart.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metatrail.functions import sql_text
@@ -18,10 +18,11 @@ from metatrail.operators.steps import has_setting, setting, step_attributes
 from metatrail.sources.schemas import STEP_KEY
 from metatrail.sources.scratch import Iteration, materialize
 
-_FLOW = ["id_transformation", "flow"]
-_FIELD = [*_FLOW, "field"]
-_TARGET = ["target_schema", "target_table", "target_column"]
-_SOURCE = ["source_schema", "source_table", "source_column"]
+_FIELD = ["id_transformation", "flow", "field"]
+_TARGET_TABLE = ["target_schema", "target_table"]
+_TARGET = [*_TARGET_TABLE, "target_column"]
+_SOURCE_TABLE = ["source_schema", "source_table"]
+_SOURCE = [*_SOURCE_TABLE, "source_column"]
 
 
 def trace_columns(attributes: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -33,21 +34,20 @@ def trace_columns(attributes: DataFrame, catalog: DataFrame) -> DataFrame:
     from a ``lookup`` table, or ``unresolved``. ``in_catalog`` tells whether the source exists.
     """
     steps = materialize(_with_flows(_steps(attributes)))
-    entries = materialize(_list_entries(attributes, steps))
     known = materialize(_known_columns(catalog))
+    fields = _list_entries(attributes, steps, "field_name", "field_rename")
+    mappings = _list_entries(attributes, steps.where("is_output"), "column_name", "stream_name")
 
-    written = _undo_renames(_written_columns(steps, entries, known), _renames(entries))
-    offers = _offers(steps, entries, known)
-    is_earlier = F.col("source_step") < F.col("before_step")
-    resolved = split_join(written, offers, _FIELD).where(is_earlier).drop("source_step").distinct()
-    resolved = materialize(resolved)
-    mapping = [*STEP_KEY, "target_column", "stream_field"]
-    unresolved = written.where("is_mapped").join(resolved, mapping, "left_anti")
+    written = _written_columns(mappings, _unmapped_outputs(attributes, steps), known)
+    written = _undo_renames(written, _rename_chains(fields.where(F.isnull("file_path"))))
+    offers = _offers(attributes, steps, fields.where(F.isnotnull("file_path")), known)
     return (
-        resolved.unionByName(unresolved, allowMissingColumns=True)
+        _join_on_field(written, offers, F.col("source_step") < F.col("before_step"))
+        .where(F.col("is_mapped") | F.isnotnull("origin"))
+        .select(*STEP_KEY, *_TARGET, "stream_field", "renames", "origin", *_SOURCE, "in_catalog")
+        .distinct()
         .fillna({"origin": "unresolved", "in_catalog": False})
         .replace("", None, ["target_schema", "source_schema"])
-        .select(*STEP_KEY, *_TARGET, "stream_field", "renames", "origin", *_SOURCE, "in_catalog")
     )
 
 
@@ -56,6 +56,14 @@ def _name(text: Column) -> Column:
     return F.nullif(F.upper(F.trim(text)), F.lit(""))
 
 
+def _join_on_field(rows: DataFrame, side: DataFrame, in_reach: Column) -> DataFrame:
+    """Add to each row those of ``side`` that are about its field and ``in_reach``, if any."""
+    renamed = {name: f"side_{name}" for name in _FIELD}
+    same_field = [F.col(name) == F.col(other) for name, other in renamed.items()]
+    joined = rows.join(side.withColumnsRenamed(renamed), [*same_field, in_reach], "left")
+    return joined.drop(*renamed.values())
+
+
 def _steps(attributes: DataFrame) -> DataFrame:
     """One row per step, with the settings that say what it reads or writes."""
 
@@ -69,15 +77,12 @@ def _steps(attributes: DataFrame) -> DataFrame:
         .agg(
             (has_setting("sql") | has_setting("file_path")).alias("is_input"),
             has_setting("table").alias("is_output"),
-            sql_text.cleaned(setting("sql")).alias("sql"),
             setting("file_path").alias("file_path"),
             schema("lookup_schema").alias("lookup_schema"),
             bare_table_name(setting("lookup_table")).alias("lookup_table"),
             schema("schema").alias("target_schema"),
             bare_table_name(setting("table")).alias("target_table"),
         )
-        .withColumns({"tables": sql_text.tables_read("sql"), "items": sql_text.select_items("sql")})
-        .drop("sql")
     )
 
 
@@ -95,16 +100,16 @@ def _with_flows(steps: DataFrame) -> DataFrame:
     return split_join(counted, flows, latest_input, "left").fillna(-1, ["flow"])
 
 
-def _list_entries(attributes: DataFrame, steps: DataFrame) -> DataFrame:
-    """One row per entry (``nr``) of a step's list of fields or of its column mappings."""
-    codes = ("field_name", "field_rename", "column_name", "stream_name")
+def _list_entries(attributes: DataFrame, steps: DataFrame, first: str, second: str) -> DataFrame:
+    """The entries (``nr``) of a list in ``steps``. A blank ``second`` name repeats the first."""
+    name = _name(setting(first))
     entries = (
-        step_attributes(attributes, *codes)
+        step_attributes(attributes, first, second)
         .groupBy(*STEP_KEY, "nr")
-        .agg(*(_name(setting(code)).alias(code) for code in codes))
+        .agg(name.alias(first), F.coalesce(_name(setting(second)), name).alias(second))
+        .where(F.isnotnull(first))
     )
-    context = steps.select(*STEP_KEY, "flow", "file_path", "is_output", *_TARGET[:2])
-    return split_join(entries, context, STEP_KEY)
+    return split_join(entries, steps, STEP_KEY)
 
 
 def _known_columns(catalog: DataFrame) -> DataFrame:
@@ -114,99 +119,125 @@ def _known_columns(catalog: DataFrame) -> DataFrame:
     return columns.toDF(*_SOURCE).distinct()
 
 
-def _written_columns(steps: DataFrame, entries: DataFrame, known: DataFrame) -> DataFrame:
+def _unmapped_outputs(attributes: DataFrame, steps: DataFrame) -> DataFrame:
+    mapping = step_attributes(attributes, "column_name").select(STEP_KEY).distinct()
+    return steps.where("is_output").join(mapping, STEP_KEY, "left_anti")
+
+
+def _written_columns(mappings: DataFrame, unmapped: DataFrame, known: DataFrame) -> DataFrame:
     """The mapped columns; a step without mappings may write any column of its table by name."""
-    mapped = entries.where(F.col("is_output") & F.isnotnull("column_name")).select(
-        *STEP_KEY,
-        "flow",
-        *_TARGET[:2],
-        F.col("column_name").alias("target_column"),
-        F.coalesce("stream_name", "column_name").alias("stream_field"),
-        F.lit(True).alias("is_mapped"),
-    )
-    unmapped = steps.where("is_output").join(
-        mapped.select(STEP_KEY).distinct(), STEP_KEY, "left_anti"
-    )
-    by_name = split_join(unmapped, known.toDF(*_TARGET), _TARGET[:2]).withColumns(
-        {"stream_field": F.col("target_column"), "is_mapped": F.lit(False)}
-    )
-    return mapped.unionByName(by_name.select(mapped.columns))
 
+    def written(rows: DataFrame, column: str, field: str, is_mapped: bool) -> DataFrame:
+        return rows.select(
+            *STEP_KEY,
+            "flow",
+            *_TARGET_TABLE,
+            F.col(column).alias("target_column"),
+            F.col(field).alias("stream_field"),
+            F.lit(is_mapped).alias("is_mapped"),
+        )
 
-def _renames(entries: DataFrame) -> DataFrame:
-    """What each ``field`` was called before a renaming step; null if the step took it away."""
-    old = F.col("field_name")
-    outcomes = F.array(
-        F.struct(F.coalesce("field_rename", old).alias("field"), old.alias("old_name")),
-        F.struct(old.alias("field"), F.lit(None).cast("string").alias("old_name")),
-    )
+    by_name = split_join(unmapped, known.toDF(*_TARGET), _TARGET_TABLE)
     return (
-        entries.where(old.isNotNull() & F.isnull("file_path"))
-        .select(*_FLOW, F.col("id_step").alias("rename_step"), F.inline(outcomes))
-        .groupBy(*_FIELD, "rename_step")
-        .agg(F.min("old_name").alias("old_name"))
-        .where(~F.col("old_name").eqNullSafe(F.col("field")))
+        written(mappings, "column_name", "stream_name", is_mapped=True)
+        .union(written(by_name, "target_column", "target_column", is_mapped=False))
+        .selectExpr("*", "stream_field AS field", "id_step AS before_step", "0 AS renames")
     )
 
 
-def _undo_renames(written: DataFrame, renames: DataFrame) -> DataFrame:
-    """Follow each field back, one rename per pass, to the name it had before ``before_step``."""
-    trace = Iteration(
-        written.withColumns(
-            {"field": F.col("stream_field"), "before_step": F.col("id_step"), "renames": F.lit(0)}
-        )
+def _rename_chains(fields: DataFrame) -> DataFrame:
+    """Where each renamed ``field`` comes from, between one step that changes it and the next.
+
+    ``first_name`` is what it was called before ``first_step``, ``length`` renames earlier, or
+    null if the name was renamed away. Each pass doubles the length of the chains.
+    """
+    old = F.col("field_name")
+    outcomes = F.array(
+        F.struct(F.col("field_rename").alias("field"), old.alias("name")),
+        F.struct(old.alias("field"), F.lit(None).cast("string").alias("name")),
+    )
+    in_order = Window.partitionBy(_FIELD).orderBy("from_step")
+    chains = Iteration(
+        fields.select(*STEP_KEY, "flow", F.inline(outcomes))
+        .groupBy(*_FIELD, F.col("id_step").alias("from_step"))
+        .agg(F.min("name").alias("first_name"))
+        .where(~F.col("first_name").eqNullSafe(F.col("field")))
+        .withColumn("until_step", F.lead("from_step").over(in_order))
+        .selectExpr("*", "from_step AS first_step", "int(first_name IS NOT NULL) AS length")
     )
-    columns = trace.rows.columns
-    earlier = F.when(F.col("rename_step") < F.col("before_step"), F.col("rename_step"))
-    moved = F.isnotnull("step")
+    total = chains.advance(chains.rows, F.sum("length"))
     while True:
-        undone = (
-            split_join(trace.rows, renames, _FIELD, "left")
-            .groupBy(columns)
-            .agg(F.max(earlier).alias("step"), F.max_by("old_name", earlier).alias("name"))
-            .withColumns(
-                {
-                    "field": F.when(moved, F.col("name")).otherwise(F.col("field")),
-                    "before_step": F.coalesce("step", "before_step"),
-                    "renames": F.col("renames") + moved.cast("int"),
-                }
-            )
+        starts = chains.rows.selectExpr(
+            "id_transformation",
+            "flow",
+            "struct(field, from_step, until_step) AS link",
+            "first_name AS field",
+            "first_step AS before_step",
+            "length AS renames",
         )
-        if not trace.advance(undone, F.count("name")):
-            return trace.rows.select(columns)
+        extended = _undo_renames(starts, chains.rows).selectExpr(
+            "id_transformation",
+            "flow",
+            "link.*",
+            "field AS first_name",
+            "before_step AS first_step",
+            "renames AS length",
+        )
+        previous_total, total = total, chains.advance(extended, F.sum("length"))
+        if total == previous_total:
+            return chains.rows
+
+
+def _undo_renames(rows: DataFrame, chains: DataFrame) -> DataFrame:
+    """Follow each ``field`` back along the chain that is in force at ``before_step``, if any."""
+    in_force = F.expr("from_step < before_step AND before_step <= nvl(until_step, before_step)")
+    return _join_on_field(rows, chains, in_force).withColumns(
+        {
+            "field": F.expr("if(from_step IS NULL, field, first_name)"),
+            "before_step": F.coalesce("first_step", "before_step"),
+            "renames": F.expr("renames + nvl(length, 0)"),
+        }
+    )
 
 
-def _offers(steps: DataFrame, entries: DataFrame, known: DataFrame) -> DataFrame:
+def _offers(
+    attributes: DataFrame, steps: DataFrame, file_fields: DataFrame, known: DataFrame
+) -> DataFrame:
     """The fields that enter each flow, with their sources. Lookups add only fields that are new."""
-    place = [*_FLOW, F.col("id_step").alias("source_step")]
-    selected = _selected_columns(steps.select(*place, "tables", "items"))
-    is_star = F.col("origin") == "star"
     known = known.withColumn("in_catalog", F.lit(True))
 
     def all_columns(tables: DataFrame) -> DataFrame:
-        return split_join(tables, known, _SOURCE[:2]).withColumn("field", F.col("source_column"))
-
-    named = split_join(selected.where(~is_star), known, _SOURCE, "left")
-    from_files = entries.where(F.isnotnull("file_path")).select(
-        *place,
-        F.col("field_name").alias("field"),
-        F.lit("file").alias("origin"),
-        F.col("file_path").alias("source_table"),
-        F.col("field_name").alias("source_column"),
+        return split_join(tables, known, _SOURCE_TABLE).withColumn("field", F.col("source_column"))
+
+    queries = step_attributes(attributes, "sql").select(*STEP_KEY, "value_str")
+    selected = _selected_columns(queries).join(steps.select(*STEP_KEY, "flow"), STEP_KEY)
+    selected = materialize(selected)
+    is_star = F.col("origin") == "star"
+    from_files = file_fields.selectExpr(
+        *STEP_KEY,
+        "flow",
+        "field_name AS field",
+        "'file' AS origin",
+        "file_path AS source_table",
+        "field_name AS source_column",
     )
-    inputs = materialize(
-        named.where(F.col("is_certain") | F.col("in_catalog"))
+    inputs = (
+        split_join(selected.where(~is_star), known, _SOURCE, "left")
+        .where("is_certain OR in_catalog")
         .unionByName(all_columns(selected.where(is_star).drop("source_column")))
         .unionByName(from_files, allowMissingColumns=True)
         .drop("is_certain")
     )
-    lookups = steps.select(
-        *place,
-        F.lit("lookup").alias("origin"),
-        F.col("lookup_schema").alias("source_schema"),
-        F.col("lookup_table").alias("source_table"),
+    inputs = materialize(inputs)
+    lookups = steps.selectExpr(
+        *STEP_KEY,
+        "flow",
+        "'lookup' AS origin",
+        "lookup_schema AS source_schema",
+        "lookup_table AS source_table",
     )
-    return inputs.unionByName(all_columns(lookups).join(inputs, _FIELD, "left_anti"))
+    added = all_columns(lookups).join(inputs, _FIELD, "left_anti")
+    return inputs.unionByName(added).withColumnRenamed("id_step", "source_step")
 
 
 def _selected_columns(queries: DataFrame) -> DataFrame:
@@ -215,27 +246,26 @@ def _selected_columns(queries: DataFrame) -> DataFrame:
     The table ``is_certain`` if the column's qualifier names it, or if a plain column is selected
     from a single table. Otherwise the catalog has to decide.
     """
-    item, qualifier = F.col("item"), F.col("read.qualifier")
-    is_column = F.col("origin") == "column"
-    named = F.filter(
-        "tables", lambda t: F.when(t["alias"] != "", t["alias"]).otherwise(t["table"]) == qualifier
-    )
+    item, is_column = F.col("item"), F.col("origin") == "column"
+    named = F.filter("tables", lambda table: table["alias"] == F.col("qualifier"))
     is_named = F.size("named") > 0
-    field = F.when(F.col("alias") != "", F.col("alias")).when(is_column, F.col("read.column"))
+    field = F.when(F.col("alias") != "", F.col("alias")).when(is_column, F.col("column"))
     return (
-        queries.withColumn("item", F.explode("items"))
-        .withColumns({"origin": sql_text.item_kind(item), "alias": sql_text.item_alias(item)})
-        .withColumn("read", F.explode(sql_text.item_columns(item)))
+        queries.select(*STEP_KEY, sql_text.cleaned("value_str").alias("sql"))
+        .withColumn("tables", sql_text.tables_read("sql"))
+        .select(*STEP_KEY, "tables", F.explode(sql_text.select_items("sql")).alias("item"))
+        .withColumns({"alias": sql_text.item_alias(item), "item": sql_text.without_alias(item)})
+        .withColumn("origin", sql_text.item_kind(item))
+        .select(*STEP_KEY, "tables", "alias", "origin", F.inline(sql_text.item_columns(item)))
         .withColumn("named", named)
         .withColumn("source", F.explode(F.when(is_named, F.col("named")).otherwise(F.col("tables"))))
         .select(
-            *_FLOW,
-            "source_step",
+            *STEP_KEY,
             field.alias("field"),
             "origin",
             F.col("source.schema").alias("source_schema"),
             F.col("source.table").alias("source_table"),
-            F.col("read.column").alias("source_column"),
+            F.col("column").alias("source_column"),
             (is_named | (is_column & (F.size("tables") == 1))).alias("is_certain"),
         )
     )

@@ -19,10 +19,12 @@ from metatrail.operators.junctions import Graph, is_junction
 from metatrail.sources.scratch import Iteration, materialize
 
 # The state is stored, and checked for being final, after this many steps.
-_STEPS_PER_PASS = 5
+_STEPS_PER_PASS = 3
+# Where no step can be one too many, more are taken before the state is stored.
+_FIXED_STEPS_PER_PASS = 5
 
-# Reach is exact below 2 ** 11 nodes; beyond, its standard error is about 2%.
-SKETCH_SIZE_LOG2 = 11
+# 2 ** 11 registers give the reach a standard error of about 2%. Small sets are counted in full.
+_REGISTERS_LOG2 = 11
 
 # The extra node that holds the part of the rank that all nodes have in common.
 _BASE = "base"
@@ -77,7 +79,7 @@ def connected_groups(graph: Graph) -> DataFrame:
     for seed in count():
         edges = _both_ways(remaining.rows)
         nearby = _gather(edges.withColumn("lowest", _ranked("source", seed)), lowest)
-        for _ in range(_STEPS_PER_PASS - 1):
+        for _ in range(_FIXED_STEPS_PER_PASS - 1):
             nearby = _gather(_send(nearby, edges), lowest)
         merges.append(materialize(nearby.selectExpr("node", "lowest.node AS label")))
         contracted = _label_ends(remaining.rows, merges[-1]).selectExpr(
@@ -96,17 +98,20 @@ def cyclic_groups(graph: Graph) -> DataFrame:
     agree in both, so all other edges are cut before the next attempt.
     """
     is_found = F.col("upstream") == F.col("downstream")
-    found = []
+    found = graph.nodes.selectExpr("node", "node AS label").limit(0)
     remaining = Iteration(graph.edges)
     for seed in count():
         edges = _both_ways(remaining.rows)
-        lowest = _lowest_in_both_directions(_trim(edges), edges, seed)
-        found.append(lowest.where(is_found).selectExpr("node", "upstream.node AS label"))
+        candidates = _trim(edges)
+        if candidates.isEmpty():
+            break
+        lowest = _lowest_in_both_directions(candidates, edges, seed)
+        found = found.union(lowest.where(is_found).select("node", "upstream.node"))
         open_nodes = lowest.where(~is_found).selectExpr("node", "(upstream, downstream) AS label")
         uncut = _label_ends(remaining.rows, open_nodes).where("source_label = target_label")
         if not remaining.advance(_with_own_edges(uncut), row_count()):
             break
-    return _name_groups(reduce(DataFrame.union, found)).where(F.col("group_size") > 1)
+    return _name_groups(found).where(F.col("group_size") > 1)
 
 
 def page_rank(graph: Graph, iterations: int, damping: float) -> DataFrame:
@@ -125,13 +130,13 @@ def page_rank(graph: Graph, iterations: int, damping: float) -> DataFrame:
     product = F.sum(F.col("weight") * F.col("value"))
     value = (product + F.when(F.col("target") == _BASE, 1 / size).otherwise(0)).alias("value")
 
-    state = Iteration(nodes.sparkSession.range(1).select(F.lit(_BASE), F.lit(1 / size)))
-    values = state.rows.toDF("node", "value")
+    values = nodes.sparkSession.range(1).select(F.lit(_BASE), F.lit(1 / size)).toDF("node", "value")
+    state = Iteration(values)
     for done in range(1, iterations + 1):
         if graph.has_junctions:
             values = values.union(_gather(_send(values, into_junctions), value))
         values = _gather(_send(values, into_nodes), value)
-        if graph.has_junctions or done % _STEPS_PER_PASS == 0 or done == iterations:
+        if graph.has_junctions or done % _FIXED_STEPS_PER_PASS == 0 or done == iterations:
             state.advance(values)
             values = state.rows
     base = values.where(F.col("node") == _BASE).select("value").scalar()
@@ -148,12 +153,12 @@ def approximate_reach(graph: Graph) -> DataFrame:
     """
     backwards = graph.reversed().edges
     member = F.when(~is_junction("source"), F.xxhash64("source"))
-    initial = _gather(backwards, F.theta_sketch_agg(member, SKETCH_SIZE_LOG2).alias("sketch"))
+    initial = _gather(backwards, F.hll_sketch_agg(member, _REGISTERS_LOG2).alias("sketch"))
     merged = [
-        F.theta_union_agg("sketch", SKETCH_SIZE_LOG2).alias("sketch"),
+        F.hll_union_agg("sketch").alias("sketch"),
         F.max(F.when(_is_own(), F.col("size"))).alias("size"),
     ]
-    size = F.theta_sketch_estimate("sketch")
+    size = F.hll_sketch_estimate("sketch")
     measures = {"size": size, "active": size != F.col("size")}
     reached = _settle(
         initial.withColumns({"size": size, "active": F.lit(True)}),

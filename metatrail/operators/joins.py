@@ -41,6 +41,14 @@ def with_group_totals(rows: DataFrame, by: Sequence[str], **totals: Column) -> D
     return split_join(rows, groups, by)
 
 
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Partition ``rows`` ahead of a step that multiplies them.
+
+    The number of partitions is fixed, or Spark would merge them because they are still small.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], tile_side: int = TILE_SIDE
 ) -> DataFrame:
@@ -63,20 +71,15 @@ def tiled_join(
         return split_join(left, right, on)
     crowded = materialize(crowded)
     tile = [*on, "_height", "_width"]
-    # A fixed number of partitions keeps Spark from merging tiles because their input is small.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def spread(side: DataFrame, divided: str, repeated: str) -> DataFrame:
+    def tiles(side: DataFrame, divided: str, repeated: str) -> DataFrame:
         divisions, repeats = (F.coalesce(F.ceil(name), F.lit(1)) for name in (divided, repeated))
-        return (
-            split_join(side, crowded, on, "left")
-            .select(
-                *side.columns,
-                F.pmod(F.xxhash64(*side.columns), divisions).alias(divided),
-                F.explode(F.sequence(F.lit(0), repeats - 1)).alias(repeated),
-            )
-            .repartition(partitions, *tile)
+        placed = split_join(side, crowded, on, "left").select(
+            *side.columns,
+            F.pmod(F.xxhash64(*side.columns), divisions).alias(divided),
+            F.explode(F.sequence(F.lit(0), repeats - 1)).alias(repeated),
         )
+        return spread(placed, *tile)
 
-    tiles = spread(left, "_height", "_width").join(spread(right, "_width", "_height"), tile)
-    return tiles.drop("_height", "_width")
+    joined = tiles(left, "_height", "_width").join(tiles(right, "_width", "_height"), tile)
+    return joined.drop("_height", "_width")

@@ -100,7 +100,7 @@ def column_users(
 
 
 def _mentions(attributes: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per owned attribute row and catalog table that it names."""
+    """One row for each time that an attribute with an owner names a catalog table."""
     found = attributes.where(F.isnotnull("id_transformation")).select(
         "id_step_attribute", "id_transformation", "code", each_word("value_str").alias("table_name")
     )

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metatrail.operators.ddl import in_schema
-from metatrail.operators.joins import split_join
+from metatrail.operators.joins import split_join, spread
+from metatrail.sources.scratch import materialize
 
 
 def table_suggestions(
@@ -22,11 +23,9 @@ def table_suggestions(
     known = in_schema(catalog, schema).select("table_name").distinct()
     missing = tables.select("table_name").distinct().join(known, "table_name", "left_anti")
     candidates = known.withColumnRenamed("table_name", "suggestion")
-    pairs = split_join(
-        _variants(candidates, "suggestion", max_distance),
-        _variants(missing, "table_name", max_distance),
-        "variant",
-    )
+    # Stored, because Spark would take the variants to be as few as the names and broadcast them.
+    wanted = materialize(_variants(missing, "table_name", max_distance))
+    pairs = split_join(_variants(candidates, "suggestion", max_distance), wanted, "variant")
     nearest = (
         pairs.select("table_name", "suggestion")
         .distinct()
@@ -43,7 +42,8 @@ def table_suggestions(
 def _variants(names: DataFrame, name: str, deletions: int) -> DataFrame:
     """A hash of each way to delete up to ``deletions`` characters from the upper-cased name."""
     text, cut = F.col("text"), F.col("cut")
-    variants = names.withColumn("text", F.upper(name)).withColumn("cut", F.length(text) + 1)
+    variants = spread(names, name).withColumn("text", F.upper(name))
+    variants = variants.withColumn("cut", F.length(text) + 1)
     for _ in range(deletions):
         # Cuts move from right to left, so each set of positions comes up once; 0 cuts nothing.
         next_cut = F.explode(F.sequence(F.lit(0), F.greatest(cut - 1, F.lit(0))))

@@ -6,6 +6,8 @@ it has reached, so the number of passes grows with the logarithm of the depth.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,7 +101,7 @@ def closure(directories: DataFrame) -> DataFrame:
             .groupBy("id_directory", "id_ancestor")
             .agg(F.min("distance").alias("distance"))
         )
-        reach *= 2
+        reach *= _JUMPS_PER_PASS + 1
         if not pairs.advance(extended, F.count_if(F.col("distance") == reach)):
             return pairs.rows
 
@@ -167,11 +169,15 @@ def _under(climbs: DataFrame, tops: DataFrame) -> DataFrame:
 
 
 def _pairs_beyond(pairs: DataFrame, reach: int) -> DataFrame:
-    """Given all pairs up to ``reach``, continue from the ancestors at exactly that distance."""
-    farthest = pairs.where(F.col("distance") == reach).select(
-        "id_directory", F.col("id_ancestor").alias("via")
-    )
+    """Given all pairs up to ``reach``, go on from the ancestors at multiples of that distance."""
+    jumps = pairs.where(F.col("distance") == reach).select("id_directory", "id_ancestor")
+    stops = [f"stop_{number}" for number in range(_JUMPS_PER_PASS)]
+    route = jumps.toDF("id_directory", stops[0])
+    for stop, next_stop in pairwise(stops):
+        route = route.join(jumps.toDF(stop, next_stop), stop, "left")
+    landings = route.select("id_directory", F.posexplode(F.array(*stops)).alias("jump", "via"))
     onward = pairs.where(F.col("distance") > 0).withColumnRenamed("id_directory", "via")
-    return split_join(farthest, onward, "via").select(
-        "id_directory", "id_ancestor", (F.col("distance") + reach).alias("distance")
+    distance = (F.col("jump") + 1) * reach + F.col("distance")
+    return split_join(landings, onward, "via").select(
+        "id_directory", "id_ancestor", distance.alias("distance")
     )

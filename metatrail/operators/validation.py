@@ -9,6 +9,7 @@ from metatrail.functions.aggregates import row_count
 from metatrail.functions.identifiers import needs_quotes
 from metatrail.operators.joins import split_join
 from metatrail.sources.schemas import ROOT_DIRECTORY, TABLE_KEY
+from metatrail.sources.scratch import materialize
 
 # What the information schema shows in place of a type that it cannot spell out.
 PLACEHOLDER_TYPES = ("ARRAY", "USER-DEFINED")
@@ -20,7 +21,9 @@ def catalog_rule_names() -> list[str]:
 
 def check_catalog(catalog: DataFrame) -> DataFrame:
     """The catalog with a new column, ``rules``: those that the row breaks, if any."""
-    return _with_clashes(catalog, TABLE_KEY, "column_name").select(
+    # The few clashes are stored, so that the catalog need not be shuffled to meet them.
+    clashes = materialize(_clashes(catalog, TABLE_KEY, "column_name"))
+    return _with_clashes(catalog, "column_name", clashes).select(
         *catalog.columns, _broken(_catalog_rules()).alias("rules")
     )
 
@@ -40,9 +43,12 @@ def check_repository(
         row_count().alias("copies")
     )
     counted = _with_link(counted, "id_transformation", owners)
-    filed = _with_clashes(transformations, ["id_directory"], "name")
-    filed = _with_link(filed, "id_directory", folders)
-    nested = _with_clashes(directories, ["id_directory_parent"], "directory_name")
+
+    clashes = _clashes(transformations, ["id_directory"], "name")
+    filed = _with_link(_with_clashes(transformations, "name", clashes), "id_directory", folders)
+
+    clashes = _clashes(directories, ["id_directory_parent"], "directory_name")
+    nested = _with_clashes(directories, "directory_name", clashes)
     nested = _with_link(nested, "id_directory_parent", folders)
 
     return (
@@ -106,9 +112,13 @@ def _with_link(rows: DataFrame, link: str, ids: DataFrame) -> DataFrame:
     return split_join(rows, ids.toDF(link).withColumn("linked", F.lit(True)), link, "left")
 
 
-def _with_clashes(rows: DataFrame, scope: list[str], name: str) -> DataFrame:
-    """Add ``clashes``: true if another row in ``scope`` has the name in any case, else null."""
-    key = [*scope, "folded_name"]
-    named = rows.withColumn("folded_name", F.upper(name))
-    clashes = named.groupBy(key).agg((row_count() > 1).alias("clashes")).where("clashes")
-    return split_join(named, clashes, key, "left")
+def _clashes(rows: DataFrame, scope: list[str], name: str) -> DataFrame:
+    """The upper-cased names that several rows in one ``scope`` have."""
+    names = rows.groupBy(*scope, F.upper(name).alias("folded_name"))
+    return names.agg((row_count() > 1).alias("clashes")).where("clashes")
+
+
+def _with_clashes(rows: DataFrame, name: str, clashes: DataFrame) -> DataFrame:
+    """Add ``clashes``: true or null. Rows with a null name or scope never clash."""
+    key = clashes.drop("clashes").columns
+    return split_join(rows.withColumn("folded_name", F.upper(name)), clashes, key, "left")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from metatrail.sources.versions import current_versions, next_version, version_writer
+from metatrail.sources.versions import Version, current_versions, next_version, version_writer
 
 # After this many deltas a new full copy is written, which bounds the work of a read.
 MAX_DELTAS = 32
@@ -43,27 +43,39 @@ class StoredTable:
         key = stored.schema.fields[0].metadata.get("key", ())
         return cls(spark, folder, stored.drop(_VERSION, _DELETED).schema, key)
 
-    def exists(self) -> bool:
-        return bool(current_versions(self._spark, self._folder))
+    def read(self, groups: DataFrame | None = None) -> DataFrame:
+        """The rows as of now. Later writes do not change the returned DataFrame.
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not change the returned DataFrame."""
+        ``groups`` holds some of the key's columns. Rows of other groups are left out as they are
+        scanned, so a small update does not merge the deltas of the whole table.
+        """
         versions = current_versions(self._spark, self._folder)
         if not versions:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        deltas = [version.path for version in versions if version.is_delta]
+
+        def scan(schema: StructType, chosen: list[Version]) -> DataFrame:
+            rows = self._spark.read.schema(schema).parquet(*(version.path for version in chosen))
+            if groups is None:
+                return rows
+            return rows.join(groups, groups.columns, "left_semi").select(rows.columns)
+
+        deltas = [version for version in versions if version.is_delta]
         if not (deltas and self._key):
-            return self._scan(self._schema, [version.path for version in versions])
-        changes = self._latest_changes(deltas)
+            return scan(self._schema, versions)
+        marked = StructType(list(self._schema)).add(_VERSION, "integer").add(_DELETED, "boolean")
+        changes = scan(marked, deltas)
+        if len(deltas) > 1:
+            latest = F.max_by(F.struct("*"), _VERSION).alias("latest")
+            changes = changes.groupBy(self._key).agg(latest).select("latest.*")
         upserts = changes.where(~F.col(_DELETED)).select(self._columns)
         if versions[0].is_delta:
             return upserts
-        full_copy = self._scan(self._schema, [versions[0].path])
-        return upserts.unionByName(full_copy.join(changes, self._key, "left_anti"))
+        untouched = scan(self._schema, versions[:1]).join(changes, self._key, "left_anti")
+        return upserts.unionByName(untouched)
 
     def initialize(self, rows: DataFrame) -> None:
         """Write the first full copy, unless an earlier run has done so."""
-        if not self.exists():
+        if not current_versions(self._spark, self._folder):
             self._write_full_copy(rows)
 
     def upsert(
@@ -80,8 +92,7 @@ class StoredTable:
         Only the difference is written: new and changed rows, and deletions for vanished keys.
         """
         values = [name for name in self._columns if name not in self._key]
-        stored = self.read().join(groups, groups.columns, "left_semi")
-        before = stored.select(*self._key, F.struct(*values).alias("before"))
+        before = self.read(groups).select(*self._key, F.struct(*values).alias("before"))
         after = rows.select(*self._key, F.struct(*values).alias("after"))
         difference = (
             after.join(before, self._key, "full")
@@ -90,17 +101,6 @@ class StoredTable:
         )
         self._write_delta(difference, batch_id)
 
-    def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(*paths)
-
-    def _latest_changes(self, deltas: list[str]) -> DataFrame:
-        schema = StructType(list(self._schema)).add(_VERSION, "integer").add(_DELETED, "boolean")
-        changes = self._scan(schema, deltas)
-        if len(deltas) == 1:
-            return changes
-        latest = F.max_by(F.struct("*"), _VERSION).alias("latest")
-        return changes.groupBy(self._key).agg(latest).select("latest.*")
-
     def _write_delta(self, changes: DataFrame, batch_id: int | None) -> None:
         versions = current_versions(self._spark, self._folder)
         if batch_id is not None and versions and versions[-1].batch_id is not None:

@@ -78,7 +78,7 @@ def stream_term_hits_daily(
     def add(arrivals: DataFrame, batch_id: int) -> None:
         matched = arrivals if matcher.is_broadcast else matcher.match_patterns(arrivals)
         added = matcher.hits_per_term(matched, "saved_day")
-        earlier = daily.read().join(added, key, "left_semi")
+        earlier = daily.read(added.select(key))
         totals = added.unionByName(earlier).groupBy(key).agg(F.sum("hits").alias("hits"))
         daily.upsert(totals, batch_id)
 
@@ -115,7 +115,7 @@ def stream_path_requests(
             key, F.lit(1).alias("requests"), F.col("requested_at").alias("last_requested_at")
         )
         requested = added.select(key).distinct()
-        earlier = answers.read().join(requested, key, "left_semi").select(added.columns)
+        earlier = answers.read(requested).select(added.columns)
         totals = (
             added.unionByName(earlier)
             .groupBy(key)
@@ -153,8 +153,8 @@ def stream_ddl_maintenance(
 
     def refresh(log: DataFrame, batch_id: int) -> None:
         touched = changes.touched_tables(log)
-        state.upsert(CATALOG_LOG.updates(changes.of_tables(state.read(), touched), log), batch_id)
-        columns = CATALOG_LOG.live(changes.of_tables(state.read(), touched))
+        state.upsert(CATALOG_LOG.updates(state.read(touched), log), batch_id)
+        columns = CATALOG_LOG.live(state.read(touched))
         statements.replace_groups(touched, ddl.plain_statements(columns), batch_id)
 
     run_stream(tables.stream(COLUMN_CHANGES, files_per_batch), refresh, out, poll_seconds)
@@ -179,8 +179,7 @@ def stream_change_bursts(
 
     def regroup(log: DataFrame, batch_id: int) -> None:
         touched = changes.touched_tables(log)
-        earlier = changes.of_tables(bursts.read(), touched)
-        merged = timeline.bursts(log, timedelta(minutes=gap_minutes), earlier)
+        merged = timeline.bursts(log, timedelta(minutes=gap_minutes), bursts.read(touched))
         bursts.replace_groups(touched, merged, batch_id)
 
     stream = tables.stream(COLUMN_CHANGES, files_per_batch)
