@@ -31,6 +31,12 @@ def bare_table_name(text: Column | str) -> Column:
     return F.upper(F.trim(F.replace(F.substring_index(text, ".", -1), F.lit('"'))))
 
 
+def variable_names(text: Column) -> Column:
+    """The names of the variables in ``text``, as written; null if it has none."""
+    names = F.regexp_extract_all(text, F.lit(r"\$\{([^{}]++)\}"), 1)
+    return F.when(text.contains(VARIABLE_START), names)
+
+
 def quoted(name: Column | str, quote: str) -> Column:
     """``name`` between two ``quote`` characters, with inner ones doubled."""
     mark = F.lit(quote)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,3 +15,9 @@ def time_slot(instant: Column | str, width: timedelta) -> Column:
 
 def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(time_slot(instant, timedelta(days=1)).cast("int"))
+
+
+def parse_instant(text: str) -> datetime:
+    """The instant that a job parameter spells in ISO 8601; without an offset it is in UTC."""
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)

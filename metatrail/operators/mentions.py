@@ -57,15 +57,33 @@ def unmentioned_tables(attributes: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def lineage_graph(attributes: DataFrame, catalog: DataFrame) -> Graph:
+def table_uses(attributes: DataFrame, catalog: DataFrame) -> DataFrame:
+    """A stored table of which transformation reads, or ``writes``, which ``table_name``."""
+    code = F.col("code")
+    return materialize(
+        _mentions(attributes.where(code.isin(*READ_CODES, WRITE_CODE)), catalog)
+        .select("id_transformation", "table_name", (code == WRITE_CODE).alias("writes"))
+        .distinct()
+    )
+
+
+def nearest_reads(uses: DataFrame, reached: DataFrame) -> DataFrame:
+    """For each transformation that reads a ``reached`` table, the one with the fewest ``hops``."""
+    return (
+        split_join(uses.where("NOT writes"), reached, "table_name")
+        .groupBy("id_transformation")
+        .agg(F.min(F.struct("hops", F.col("table_name").alias("read_table"))).alias("nearest"))
+        .select("id_transformation", "nearest.*")
+    )
+
+
+def lineage_graph(uses: DataFrame, catalog: DataFrame) -> Graph:
     """The links of ``lineage_edges`` among all tables, in the form that graph algorithms take."""
-    members = _reads_and_writes(attributes, catalog).toDF("group", "node", "is_target")
-    return link_groups(table_names(catalog).toDF("node"), members)
+    return link_groups(table_names(catalog).toDF("node"), uses.toDF("group", "node", "is_target"))
 
 
-def lineage_edges(attributes: DataFrame, catalog: DataFrame) -> DataFrame:
+def lineage_edges(uses: DataFrame) -> DataFrame:
     """An edge from each table that a transformation reads to each other table that it writes."""
-    uses = _reads_and_writes(attributes, catalog)
     table = F.col("table_name")
     reads = uses.where("NOT writes").select("id_transformation", table.alias("source_table"))
     writes = uses.where("writes").select("id_transformation", table.alias("target_table"))
@@ -107,15 +125,6 @@ def _mentions(attributes: DataFrame, catalog: DataFrame) -> DataFrame:
     return split_join(found, table_names(catalog), "table_name", "left_semi")
 
 
-def _reads_and_writes(attributes: DataFrame, catalog: DataFrame) -> DataFrame:
-    code = F.col("code")
-    return materialize(
-        _mentions(attributes.where(code.isin(*READ_CODES, WRITE_CODE)), catalog)
-        .select("id_transformation", "table_name", (code == WRITE_CODE).alias("writes"))
-        .distinct()
-    )
-
-
 def _steps_naming_both(attributes: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each step with each pair of ``table_word`` and ``column_word`` that is among its words.
 

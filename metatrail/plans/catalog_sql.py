@@ -1,5 +1,6 @@
 """What the catalog jobs return on their first run, in DuckDB's SQL."""
 
+from metatrail.plans.defaults import PAST_INSTANT
 from metatrail.plans.shared_sql import MERGED_CATALOG, PLAIN_DDL
 
 CATALOG_MERGE_CHANGES = f"SELECT * FROM {MERGED_CATALOG}"
@@ -43,3 +44,18 @@ SELECT table_schema, table_name, column_name, changed_at AS valid_from,
 FROM effective
 QUALIFY present
 """
+
+DDL_AS_OF = f"""
+SELECT table_schema, table_name, count(*) AS column_count, {PLAIN_DDL} AS ddl
+FROM (
+    FROM (
+        FROM catalog_columns
+        UNION ALL BY NAME FROM column_changes WHERE changed_at <= '{PAST_INSTANT}'
+    )
+    QUALIFY row_number() OVER (
+        PARTITION BY table_schema, table_name, column_name
+        ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1
+)
+WHERE op IS DISTINCT FROM 'drop'
+GROUP BY table_schema, table_name
+"""

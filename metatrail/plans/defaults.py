@@ -11,6 +11,8 @@ TOP_FOLDER = "logistics"
 CORE_SCHEMA = "DWH_CORE"
 STAGE_SCHEMA = "DWH_STAGE"
 
+PAST_INSTANT = "2024-04-01T00:00:00+00:00"
+
 MAX_EDIT_DISTANCE = 2
 MIN_SIMILARITY = 0.8
 

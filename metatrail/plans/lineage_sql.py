@@ -1,7 +1,7 @@
 """What the exact lineage jobs return with their default parameters, in DuckDB's SQL."""
 
 from metatrail.plans.defaults import TABLE
-from metatrail.plans.shared_sql import ATTRIBUTE_WORDS, CORE_STATEMENTS
+from metatrail.plans.shared_sql import ATTRIBUTE_WORDS, CORE_STATEMENTS, LEVELS, PATHS
 
 _GRAPH = f"""
 nodes AS (SELECT DISTINCT upper(table_name) AS table_name FROM catalog_columns),
@@ -44,6 +44,14 @@ WITH RECURSIVE {_GRAPH}, {_breadth_first("source_table", "target_table")}
 SELECT * FROM reached
 """
 
+DOWNSTREAM_TRANSFORMATIONS = f"""
+WITH RECURSIVE {_GRAPH}, {_breadth_first("source_table", "target_table")}
+SELECT id_transformation, hops, table_name AS read_table, {LEVELS}, names, loc
+FROM mentions JOIN reached ON table_name = word JOIN {PATHS} USING (id_transformation)
+WHERE code IN ('sql', 'lookup_table')
+QUALIFY row_number() OVER (PARTITION BY id_transformation ORDER BY hops, table_name) = 1
+"""
+
 UPSTREAM_DDL_BUNDLE = f"""
 WITH RECURSIVE {_GRAPH}, {_breadth_first("target_table", "source_table")}
 SELECT s.table_name, hops, ddl

@@ -95,6 +95,18 @@ ANTI JOIN mapped named USING (id_transformation, id_step, column_name)
 WHERE required
 """
 
+SHARED_TABLE_TRUNCATIONS = f"""
+SELECT DISTINCT coalesce(t.output_schema, '') AS output_schema, output_table, id_transformation,
+       count(DISTINCT id_transformation) OVER (
+           PARTITION BY coalesce(t.output_schema, ''), output_table) - 1 AS other_writers,
+       id_directory
+FROM {_TARGETS} t
+LEFT JOIN (FROM {FIRST_SETTINGS} WHERE code = 'truncate') USING (id_transformation, id_step)
+LEFT JOIN r_transformation USING (id_transformation)
+WHERE output_table <> '' AND NOT contains(concat(t.output_schema, ' ', output_table), '${{')
+QUALIFY value_str = 'Y' AND other_writers > 0
+"""
+
 SCHEMA_DRIFT = f"""
 WITH core AS (FROM catalog_columns WHERE table_schema = '{CORE_SCHEMA}'),
 stage AS (FROM catalog_columns WHERE table_schema = '{STAGE_SCHEMA}')

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metatrail.operators import changes, mentions, steps
+from metatrail.operators import blind_spots, changes, mentions, steps
 from metatrail.sources.output import Output
 from metatrail.sources.tables import Tables
 
@@ -40,3 +40,14 @@ def dropped_column_impact(spark: SparkSession, source: str) -> DataFrame:
     tables = Tables(spark, source)
     dropped = changes.dropped_columns(tables.column_changes)
     return mentions.column_users(tables.attributes, dropped, tables.transformations)
+
+
+def variable_usage(spark: SparkSession, source: str) -> DataFrame:
+    """List the variables that a new environment must define, marking those that name tables."""
+    return blind_spots.variable_uses(Tables(spark, source).attributes)
+
+
+def script_table_effects(spark: SparkSession, source: str) -> DataFrame:
+    """Find the tables that SQL scripts fill, empty or alter, which no output step shows."""
+    tables = Tables(spark, source)
+    return blind_spots.script_effects(tables.attributes, tables.catalog, tables.transformations)

@@ -65,3 +65,15 @@ LEFT JOIN r_transformation r ON r.id_transformation = t.id_transformation
 WHERE op = 'drop'
 GROUP BY ALL
 """
+
+VARIABLE_USAGE = r"""
+SELECT variable, count(DISTINCT id_step_attribute) AS attributes,
+       count(DISTINCT id_transformation) AS transformations,
+       min(id_transformation) AS first_transformation,
+       count(*) FILTER (regexp_full_match(code, '(lookup_)?(schema|table)')) > 0 AS names_table
+FROM (
+    SELECT *, unnest(regexp_extract_all(value_str, '\$\{([^{}]+)\}', 1)) AS variable
+    FROM r_step_attribute
+)
+GROUP BY variable
+"""

@@ -138,6 +138,7 @@ def _settings(rng):
         (1, "connection", rng.choice(["north", "south", None])),
         (2, "lookup_table", rng.choice(TABLES + TEXTS)),
         (3, "table", target),
+        (3, "truncate", rng.choice(["Y", "Y", "N", "y", None])),
         *((3, "schema", schema) for schema in rng.sample([*SCHEMAS, None, "${S}"], rng.randrange(3))),
         *((3, "column_name", name) for name in rng.choices([*COLUMNS, None], k=rng.randrange(6))),
     ]
