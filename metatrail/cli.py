@@ -29,14 +29,14 @@ from metatrail.session import build_session
 from metatrail.sources.scratch import scratch_scope
 from metatrail.streaming import jobs as streams
 
-_JOB_MODULES = (search, folders, export, catalog, quality, usage, lineage, copies, profiles, streams)
+_MODULES = (search, folders, export, catalog, quality, usage, lineage, copies, profiles, streams)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules, by name."""
     return {
         name: job
-        for module in _JOB_MODULES
+        for module in _MODULES
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }

@@ -12,6 +12,9 @@ MATCH_MODES = ("contains", "equals", "wildcard")
 # A word is a maximal run of these: letters, decimal digits and the underscore.
 WORD_CHARACTERS = r"\p{L}\p{Nd}_"
 
+# Most values are a single name. Looking for repeated words in them costs more than it saves.
+_SHORT_TEXT_BYTES = 64
+
 
 def words(text: Column | str) -> Column:
     """The folded words of ``text``, in order and with repeats."""
@@ -19,8 +22,9 @@ def words(text: Column | str) -> Column:
 
 
 def each_word(text: Column | str) -> Column:
-    """A generator with one row for each folded word of ``text``, repeats included."""
-    return F.explode(words(text))
+    """A generator with at least one row for each folded word of ``text``."""
+    found, is_long = words(text), F.octet_length(text) > _SHORT_TEXT_BYTES
+    return F.explode(F.when(is_long, F.array_distinct(found)).otherwise(found))
 
 
 def is_word(text: Column) -> Column:

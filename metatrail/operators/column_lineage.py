@@ -249,6 +249,7 @@ def _selected_columns(queries: DataFrame) -> DataFrame:
     item, is_column = F.col("item"), F.col("origin") == "column"
     named = F.filter("tables", lambda table: table["alias"] == F.col("qualifier"))
     is_named = F.size("named") > 0
+    possible = F.when(is_named, F.col("named")).otherwise(F.col("tables"))
     field = F.when(F.col("alias") != "", F.col("alias")).when(is_column, F.col("column"))
     return (
         queries.select(*STEP_KEY, sql_text.cleaned("value_str").alias("sql"))
@@ -258,7 +259,7 @@ def _selected_columns(queries: DataFrame) -> DataFrame:
         .withColumn("origin", sql_text.item_kind(item))
         .select(*STEP_KEY, "tables", "alias", "origin", F.inline(sql_text.item_columns(item)))
         .withColumn("named", named)
-        .withColumn("source", F.explode(F.when(is_named, F.col("named")).otherwise(F.col("tables"))))
+        .withColumn("source", F.explode(possible))
         .select(
             *STEP_KEY,
             field.alias("field"),

@@ -44,7 +44,7 @@ def shortest_hops(graph: Graph, start: Column) -> DataFrame:
     initial = graph.nodes.where(F.col("node") == start).selectExpr(
         "node", "0 AS hops", "string(NULL) AS via", "true AS active"
     )
-    reached = _settle(initial, lambda state: _news(state, graph.edges, best).select("node", "best.*"))
+    reached = _settle(initial, lambda rows: _news(rows, graph.edges, best).select("node", "best.*"))
     return reached.where(~is_junction("node")).drop("active")
 
 
@@ -71,7 +71,7 @@ def connected_groups(graph: Graph) -> DataFrame:
     """Each node with the smallest node and the size of its group, ignoring edge directions.
 
     Every pass merges each node into the one with the lowest pseudo-random rank nearby and
-    contracts the graph, so even a long chain takes a logarithmic number of passes.
+    shrinks the graph, so even a long chain takes a logarithmic number of passes.
     """
     lowest = F.min("lowest").alias("lowest")
     merges = []
@@ -207,8 +207,8 @@ def _ranked(node: str, seed: int) -> Column:
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     """Each edge ``forward`` and backward."""
-    directions = "inline(array((source, target, true), (target AS source, source AS target, false)))"
-    return edges.selectExpr(f"{directions} AS (source, target, forward)")
+    directions = "(source, target, true), (target AS source, source AS target, false)"
+    return edges.selectExpr(f"inline(array({directions})) AS (source, target, forward)")
 
 
 def _with_own_edges(edges: DataFrame) -> DataFrame:
@@ -250,7 +250,7 @@ def _trim(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_in_both_directions(nodes: DataFrame, edges: DataFrame, seed: int) -> DataFrame:
-    """The lowest-ranked of ``nodes`` that lie ``upstream`` and ``downstream`` of each, or itself."""
+    """For each of ``nodes`` the lowest-ranked one ``upstream`` and ``downstream``, or itself."""
     forward = F.col("forward")
     upstream = F.min(F.when(forward, F.col("upstream"))).alias("upstream")
     downstream = F.min(F.when(~forward, F.col("downstream"))).alias("downstream")

@@ -63,7 +63,8 @@ def link_groups(nodes: DataFrame, members: DataFrame) -> Graph:
     has_junctions = not wide.isEmpty()
     if has_junctions:
         narrow = _pairs(split_join(members, wide, "group", "left_anti"))
-        edges = _with_junctions(narrow, materialize(split_join(members, wide, "group", "left_semi")))
+        wide_members = materialize(split_join(members, wide, "group", "left_semi"))
+        edges = _with_junctions(narrow, wide_members)
     else:
         edges = _weighted(_pairs(members), "source", "target", 1)
     edges = edges.unionByName(_weighted(nodes, "node", "node", 0))

@@ -129,7 +129,7 @@ def _steps_naming_both(attributes: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each step with each pair of ``table_word`` and ``column_word`` that is among its words.
 
     For a step and a table that it names, either the table's wanted columns are looked up among
-    the step's words or the other way round, whichever list is shorter. So neither a table with
+    the step's words or the reverse, whichever list is shorter. So neither a table with
     many columns nor a step with many words multiplies the rows.
     """
     roles = (

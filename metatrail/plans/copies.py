@@ -16,7 +16,7 @@ def duplicate_transformations(spark: SparkSession, source: str) -> DataFrame:
 
 
 def identical_table_structures(spark: SparkSession, source: str) -> DataFrame:
-    """Group the tables that have the same column definitions, such as backups and staging copies."""
+    """Group the tables with equal column definitions, such as backups and staging copies."""
     return duplicates.table_copies(Tables(spark, source).catalog)
 
 

@@ -50,7 +50,9 @@ def attribute_search_fuzzy(
     return search.fuzzy_search(tables.attributes, tables.transformations, term, max_distance)
 
 
-def search_match_lines(spark: SparkSession, source: str, *, term: str = defaults.TABLE) -> DataFrame:
+def search_match_lines(
+    spark: SparkSession, source: str, *, term: str = defaults.TABLE
+) -> DataFrame:
     """Show just the matching lines of long SQL texts and notes, with their line numbers."""
     return search.matching_lines(Tables(spark, source).attributes, term)
 
@@ -118,13 +120,12 @@ def table_rename_rewrite(
 ) -> DataFrame:
     """Replace a renamed table wherever it stands as a whole word, and list the changed attributes.
 
-    Writes ``attributes``, a full copy of the attribute table with the new values and the number
-    of ``replacements`` in each row. The source is only read.
+    Writes ``attributes``, a full copy of the attribute table with the new values.
     """
     renamed = search.rename_table(Tables(spark, source).attributes, old_name, new_name)
-    copy = Output(spark, output).table("attributes", renamed)
+    Output(spark, output).table("attributes", renamed.drop("replacements"))
     return (
-        copy.where(F.col("replacements") > 0)
+        renamed.where(F.col("replacements") > 0)
         .withColumnRenamed("value_str", "new_value")
         .select("id_step_attribute", "id_transformation", "code", "new_value", "replacements")
         .distinct()

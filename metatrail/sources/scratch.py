@@ -52,7 +52,8 @@ class ScratchTable:
         observation = Observation()
         if metric is not None:
             rows = rows.observe(observation, metric.alias("metric"))
-        rows.write.parquet(self._path)
+        # Dictionaries would make a table of long, repeated values look small enough to broadcast.
+        rows.write.option("parquet.enable.dictionary", "false").parquet(self._path)
         self.metric = None if metric is None else observation.get["metric"]
 
     def read(self, spark: SparkSession | None = None) -> DataFrame:

@@ -49,8 +49,9 @@ class Tables:
         if filesystem.is_file(self._spark, path):
             # The file source takes a folder or a pattern, so one file is named by a pattern.
             path = table_path(self._source, f"{{{table.name}}}")
-        reader = self._spark.readStream.schema(table.schema)
-        return reader.options(maxFilesPerTrigger=files_per_batch, **_STRICT).parquet(path)
+        reader = self._spark.readStream.schema(table.schema).options(**_STRICT)
+        # By default Spark skips a file that is dated a week before the newest one it has seen.
+        return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(path)
 
     @property
     def attributes(self) -> DataFrame:

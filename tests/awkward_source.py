@@ -44,7 +44,7 @@ def write_awkward_source(folder, seed):
         ],
         r_step_attribute=_with_repeats(rng, _attributes(rng)),
         catalog_columns=catalog,
-        export_list=[(name,) for name in [*TABLES[:20], *TABLES[:3], "T1", " t2", "ete", "nowhere"]],
+        export_list=zip([*TABLES[:20], *TABLES[:3], "T1", " t2", "ete", "nowhere"]),
         search_terms=[
             (number, term, rng.choice(["contains", "contains", "equals", "Equals", None]))
             for number, term in enumerate((TEXTS[:-1] + TABLES[:16]) * 2)
@@ -139,7 +139,7 @@ def _settings(rng):
         (2, "lookup_table", rng.choice(TABLES + TEXTS)),
         (3, "table", target),
         (3, "truncate", rng.choice(["Y", "Y", "N", "y", None])),
-        *((3, "schema", schema) for schema in rng.sample([*SCHEMAS, None, "${S}"], rng.randrange(3))),
+        *((3, "schema", name) for name in rng.sample([*SCHEMAS, None, "${S}"], rng.randrange(3))),
         *((3, "column_name", name) for name in rng.choices([*COLUMNS, None], k=rng.randrange(6))),
     ]
     codes = [None, "", "note", "table", "Table", "truncate", "commit_size", "connection"]
@@ -154,4 +154,7 @@ def _attributes(rng):
     by_owner |= {100: by_owner[1], 101: by_owner[1], 102: by_owner[1][1:], 104: by_owner[2]}
     rows = [(owner, *setting) for owner, settings in by_owner.items() for setting in settings]
     rows = _with_repeats(rng, rows)
-    return [(n, *row, rng.choice([None, _instant(rng), _instant(rng)])) for n, row in enumerate(rows)]
+    return [
+        (number, *row, rng.choice([None, _instant(rng), _instant(rng)]))
+        for number, row in enumerate(rows)
+    ]

@@ -57,8 +57,9 @@ def add_file(source, table, rows):
     """Let one more file of ``rows`` arrive in a table's folder."""
     folder = Path(source) / f"{table.name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    number = len(list(folder.iterdir()))
-    pq.write_table(arrow_table(table, rows), folder / f"part-{number:05d}.parquet")
+    path = folder / f"part-{len(list(folder.iterdir())):05d}.parquet"
+    pq.write_table(arrow_table(table, rows), path)
+    return path
 
 
 def write_source(folder, **rows_by_table):

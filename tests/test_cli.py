@@ -12,7 +12,8 @@ def test_every_job_explains_itself(name, capsys):
 
 
 def test_options_reach_the_job(spark, sample_source, tmp_path, capsys):
-    cli.main(["ddl_export", sample_source, "--tables", "dim_branch", "nope", "--output", str(tmp_path)])
+    options = ["--tables", "dim_branch", "nope", "--output", str(tmp_path)]
+    cli.main(["ddl_export", sample_source, *options])
     assert published_text(spark, tmp_path / "statements").startswith("CREATE TABLE dim_branch (")
     assert "missing" in capsys.readouterr().out
 

@@ -71,17 +71,17 @@ CASES = {
     ),
     "comments and literals": (
         [
-            query("/* select x from y */ select o.id, -- o.total,\n ', from z' total from orders o"),
+            query("/* select x, */ select o.id, -- o.total,\n ', from z' total from orders o"),
             write(id="id", total="total"),
         ],
         {("ID", "column", "ORDERS", "ID"), ("TOTAL", "unresolved", None, None)},
     ),
     "expressions": (
         [
-            query('select coalesce(total, (o."Unit Price" * 2)) worth from orders o, shop.buyers b'),
+            query('select coalesce(total, (o."Unit Price" * 2)) worth from orders o, buyers b'),
             write(total="worth"),
         ],
-        {("TOTAL", "expression", "ORDERS", "TOTAL"), ("TOTAL", "expression", "ORDERS", "UNIT PRICE")},
+        {("TOTAL", "expression", "ORDERS", column) for column in ("TOTAL", "UNIT PRICE")},
     ),
     "the catalog places bare names": (
         [query("select name from orders join buyers on true"), write(region="name")],

@@ -38,7 +38,7 @@ DDL_B = "CREATE TABLE b (q text);"
 
 @pytest.fixture
 def source(tmp_path):
-    listed = [(name,) for name in ("a", "b", "b", "c", "missing")]
+    listed = [(name,) for name in "abbcd"]
     return write_source(tmp_path / "in", catalog_columns=COLUMNS, export_list=listed)
 
 
@@ -46,7 +46,7 @@ def test_every_statement_is_written_and_the_rest_is_reported(spark, source, tmp_
     exported = export.ddl_export(spark, source, schema="M", output=tmp_path)
     assert_rows(
         exported,
-        [("a", DDL_A, "ok"), ("b", DDL_B, "ok"), ("c", None, "untyped"), ("missing", None, "missing")],
+        [("a", DDL_A, "ok"), ("b", DDL_B, "ok"), ("c", None, "untyped"), ("d", None, "missing")],
     )
     text = published_text(spark, tmp_path / "statements")
     assert sorted(text.splitlines(keepends=True)) == [f"{DDL_A}\n", f"{DDL_B}\n"]
@@ -117,7 +117,8 @@ def test_the_rehearsal_divides_even_the_shortest_lists(spark, tmp_path, names, r
 @pytest.mark.parametrize("which", ["sample_source", "awkward_source"])
 def test_each_schema_gets_its_own_ordered_script(spark, request, tmp_path, which):
     with settings(spark, AS_IF_LARGE):
-        exported = export.ddl_export_all_schemas(spark, request.getfixturevalue(which), output=tmp_path)
+        source = request.getfixturevalue(which)
+        exported = export.ddl_export_all_schemas(spark, source, output=tmp_path)
     expected, scripts = {}, {}
     for row in exported.dropna().orderBy("statement_no").collect():
         name = f"table_schema={row.table_schema or '__HIVE_DEFAULT_PARTITION__'}"
@@ -155,7 +156,7 @@ def test_quoted_and_spark_statements_are_valid_sql(spark, tmp_path):
 
 
 def test_file_schemas_take_the_shape_of_the_catalog(spark, tmp_path):
-    fields = {"n": pa.int32(), "at": pa.timestamp("us"), "xs": pa.list_(pa.int8()), "ok": pa.bool_()}
+    fields = dict(n=pa.int32(), at=pa.timestamp("us"), xs=pa.list_(pa.int8()), ok=pa.bool_())
     pq.write_table(pa.schema(fields).empty_table(), tmp_path / "odd.parquet")
     assert export.file_catalog(spark, tmp_path, tables=["odd"]).dtypes == [*CATALOG.columns.items()]
     assert_rows(

@@ -39,7 +39,8 @@ def database(spark, awkward_source, tmp_path_factory):
 
 def test_a_divided_read_keeps_every_row_and_character(spark, awkward_source):
     assert Tables(spark, "db:etl").catalog.rdd.getNumPartitions() == 3
-    assert_matches_sql(catalog.catalog_extract(spark, "db:etl"), awkward_source, "FROM catalog_columns")
+    snapshot = catalog.catalog_extract(spark, "db:etl")
+    assert_matches_sql(snapshot, awkward_source, "FROM catalog_columns")
 
 
 def test_jobs_give_the_same_rows_from_a_database(spark, awkward_source):

@@ -34,7 +34,8 @@ def test_distinct_counts_are_close(spark, source):
         FROM r_step_attribute GROUP BY code
         """,
     )
-    profile = {code: rest for code, *rest in profiles.approx_attribute_profile(spark, source).collect()}
+    estimated = profiles.approx_attribute_profile(spark, source).collect()
+    profile = {code: figures for code, *figures in estimated}
     assert profile == {
         code: [rows, nulls, pytest.approx(values, rel=0.05), pytest.approx(owners, rel=0.05)]
         for code, rows, nulls, values, owners in exact
@@ -42,7 +43,10 @@ def test_distinct_counts_are_close(spark, source):
 
 
 def test_quantiles_are_close_in_rank(spark, source):
-    sql = "SELECT code, list(len(value_str)) FROM r_step_attribute WHERE value_str NOTNULL GROUP BY 1"
+    sql = """
+        SELECT code, list(len(value_str)) FROM r_step_attribute
+        WHERE value_str IS NOT NULL GROUP BY code
+    """
     exact = dict(run_sql(source, sql)[1])
     for row in profiles.approx_value_lengths(spark, source).collect():
         lengths = sorted(exact.pop(row.code))
@@ -71,7 +75,8 @@ def test_predicted_types_are_as_good_as_those_from_name_endings(spark, large_sou
     rows = profiles.column_type_prediction(spark, large_source, output=tmp_path).collect()
     accuracy = np.mean([row.data_type == row.predicted_type for row in rows if row.data_type])
     assert accuracy >= _baseline_accuracy(training, held_out) - 0.01
-    assert len({(r.column_name, r.predicted_type) for r in rows}) == len({r.column_name for r in rows})
+    by_name = {row.column_name: row.predicted_type for row in rows}
+    assert all(row.predicted_type == by_name[row.column_name] for row in rows)
     assert published_report(spark, tmp_path / "predictions") == {
         "labelled_rows": len(held_out),
         "accuracy": pytest.approx(accuracy),
@@ -80,10 +85,11 @@ def test_predicted_types_are_as_good_as_those_from_name_endings(spark, large_sou
 
 def test_types_are_not_learnt_from_held_out_tables(spark):
     held_out = [("s", "fives", "a_id", 1, "secret"), ("s", "t", "new", 2, None)]
-    training = [("s", "t", "b_ID", 1, "uuid"), ("s", "t", "x", 1, "text"), ("s", "t", "y", 1, "text")]
+    training = [("s", "t", "b_ID", 1, "uuid"), *(("s", "t", name, 1, "text") for name in "xy")]
     for rows, expected in [(held_out + training, ["uuid", "text"]), (held_out, [None, None])]:
         predicted = prediction.predict_column_types(frame(spark, CATALOG, rows))
-        assert_rows(predicted.select("column_name", "predicted_type"), zip(["a_id", "new"], expected))
+        by_name = predicted.select("column_name", "predicted_type")
+        assert_rows(by_name, zip(["a_id", "new"], expected))
 
 
 def test_suggested_folders_beat_those_from_the_connection(spark, large_source, tmp_path):
@@ -114,7 +120,7 @@ def test_folders_are_not_learnt_from_held_out_transformations(spark):
     predicted = prediction.predict_top_folders(
         frame(spark, TRANSFORMATIONS, filed),
         frame(spark, DIRECTORIES, [(1, 0), (2, 0), (3, 0)]),
-        frame(spark, ATTRIBUTES, attribute_rows((6, "connection", None), (None, "connection", "x"))),
+        frame(spark, ATTRIBUTES, attribute_rows((6, "connection"), (None, "connection", "x"))),
     )
     assert_rows(predicted, [(-5, 3, 2), (6, None, 1)])
 
@@ -139,7 +145,8 @@ def _check_clusters(spark, source, output):
     assert set(cluster) == set(range(8))
     centres = np.array([points[cluster == number].mean(axis=0) for number in range(8)])
     for centre in read_table(spark, output / "centres").collect():
-        assert centre.mean_share == pytest.approx(centres[centre.cluster_id, codes.index(centre.code)])
+        mean = centres[centre.cluster_id, codes.index(centre.code)]
+        assert centre.mean_share == pytest.approx(mean)
     distances = np.linalg.norm(points[:, None] - centres, axis=2)
     own = distances[np.arange(len(rows)), cluster]
     assert [row.distance for row in rows] == pytest.approx(own, abs=1e-6)

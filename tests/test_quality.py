@@ -39,7 +39,7 @@ def test_script_effects_skip_comments_literals_and_harmless_statements(spark, tm
         /* update orders */ drop table if exists s.old;
         create index i on orders (id); analyze orders; update only orders set id = 1
     """
-    rows = [(1, "script", script), (1, "script", None), (2, "note", script), (None, "script", script)]
+    rows = [(1, "script", script), (1, "script"), (2, "note", script), (None, "script", script)]
     source = write_source(
         tmp_path,
         r_step_attribute=attribute_rows(*rows) * 2,

@@ -8,7 +8,6 @@ from metatrail.plans import search as jobs
 from metatrail.plans import search_sql
 from metatrail.sources.output import read_table
 from metatrail.sources.schemas import ATTRIBUTES, SEARCH_TERMS, TRANSFORMATIONS
-from metatrail.sources.tables import Tables
 from tests.support import (
     AS_IF_LARGE,
     assert_matches_sql,
@@ -19,9 +18,9 @@ from tests.support import (
     frame,
     published_files,
     published_report,
-    rows_of,
     run_sql,
     settings,
+    source_rows,
     write_source,
 )
 
@@ -81,7 +80,8 @@ def test_a_search_reads_only_the_columns_it_needs_and_filters_before_it_joins(sp
 
 
 def test_a_fuzzy_term_may_be_shorter_than_the_distance(spark):
-    hits = search.fuzzy_search(_values(spark, "x abc abcd"), frame(spark, TRANSFORMATIONS, []), "a", 2)
+    owners = frame(spark, TRANSFORMATIONS, [])
+    hits = search.fuzzy_search(_values(spark, "x abc abcd"), owners, "a", 2)
     assert_rows(hits.select("word", "distance"), [("X", 1), ("ABC", 2)])
 
 
@@ -92,12 +92,15 @@ def test_renaming_takes_both_names_literally(spark):
     )
 
 
-def test_the_rewritten_copy_is_complete_and_needs_no_second_rewrite(spark, awkward_source, tmp_path):
+def test_the_rewritten_copy_is_complete_and_has_no_mention_left(spark, awkward_source, tmp_path):
     before = file_times(awkward_source)
-    jobs.table_rename_rewrite(spark, awkward_source, output=tmp_path)
-    source, copy = Tables(spark, awkward_source).attributes, read_table(spark, tmp_path / "attributes")
-    assert rows_of(copy.drop("value_str", "replacements")) == rows_of(source.drop("value_str"))
-    assert rows_of(copy.where("replacements = 0").drop("replacements")) < rows_of(source)
+    changes = jobs.table_rename_rewrite(spark, awkward_source, output=tmp_path).collect()
+    new_values = {row.id_step_attribute: row.new_value for row in changes}
+    expected = source_rows(awkward_source, ATTRIBUTES)
+    for row in expected:
+        row["value_str"] = new_values.get(row["id_step_attribute"], row["value_str"])
+    copy = read_table(spark, tmp_path / "attributes")
+    assert_rows(copy, [row.values() for row in expected])
     assert search.rename_table(copy, "DEPOTWAYBILLROWS", "x").where("replacements > 0").isEmpty()
     assert file_times(awkward_source) == before
 
@@ -151,12 +154,14 @@ def test_substrings_against_brute_force(spark, either_strategy):
         for needle in set(map(str.upper, needles))
         if needle and needle in text.upper()
     ]
-    assert_rows(finder.find(frame(spark, "text string", zip([*texts, *texts, None])), "text"), expected)
+    rows = frame(spark, "text string", zip([*texts, *texts, None]))
+    assert_rows(finder.find(rows, "text"), expected)
 
 
 def test_terms_compare_in_full_upper_case(spark, either_strategy):
     wanted = frame(spark, SEARCH_TERMS, [(1, "maß", "equals"), (2, "ASS", "contains")])
-    hits = terms.term_hits(_values(spark, "MASS", "Maße"), frame(spark, TRANSFORMATIONS, []), wanted)
+    owners = frame(spark, TRANSFORMATIONS, [])
+    hits = terms.term_hits(_values(spark, "MASS", "Maße"), owners, wanted)
     assert_rows(hits.select("term_id", "value_str"), [(1, "MASS"), (2, "MASS"), (2, "Maße")])
 
 

@@ -40,12 +40,12 @@ def test_a_join_to_group_totals_is_split_where_a_plain_join_is_not(skewed):
 
 def test_a_join_is_split_although_its_result_is_grouped_by_the_key(spark, skewed):
     side = spark.range(1000).selectExpr("id AS key", "id % 7 AS value")
-    grouped = split_join(skewed, side, "key").groupBy("key").agg(F.sum(F.col("id") * F.col("value")))
+    grouped = split_join(skewed, side, "key").groupBy("key").sum("id", "value")
     assert "skew=true" in executed_plan(grouped)
 
 
 def test_tiles_give_each_pair_once_and_share_the_work(spark):
-    left = spark.range(400).selectExpr("CASE WHEN id < 300 THEN 0 WHEN id < 390 THEN id END k", "id a")
+    left = spark.range(400).selectExpr("if(id < 300, 0, nullif(id, 333)) AS k", "id AS a")
     right = spark.range(350).selectExpr("if(id < 130, 0, id) AS k", "id AS b")
     tiled = tiled_join(left, right, ["k"], tile_side=20)
     assert rows_of(tiled) == rows_of(left.join(right, "k"))

@@ -1,5 +1,7 @@
 """Streams give the batch result whatever the order of arrival, the batches and the failures."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -49,7 +51,8 @@ def _check_stream(spark, name, awkward_source, tmp_path):
 
     run()
     add_file(source, streamed, rows[1::3])
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
+    failure = pytest.raises(StreamingQueryException, match="lost the connection")
+    with pytest.MonkeyPatch.context() as patch, failure:
         _fail_after_the_next_write(patch)
         run()
     add_file(source, streamed, rows[2::3] + rows[::7])
@@ -58,7 +61,7 @@ def _check_stream(spark, name, awkward_source, tmp_path):
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_late_and_repeated_rows_with_a_failure_inside_a_batch(spark, name, awkward_source, tmp_path):
+def test_late_and_repeated_rows_with_a_failure_in_a_batch(spark, name, awkward_source, tmp_path):
     _check_stream(spark, name, awkward_source, tmp_path)
 
 
@@ -67,13 +70,13 @@ def test_daily_hits_with_terms_too_many_to_broadcast(spark, awkward_source, tmp_
     _check_stream(spark, "stream_term_hits_daily", awkward_source, tmp_path)
 
 
-def test_a_late_change_joins_two_bursts(spark, tmp_path):
+def test_a_late_change_in_an_old_file_joins_two_bursts(spark, tmp_path):
     just_too_late = at(90, microseconds=1)
-    changes = [(1, at(0), "add"), (2, at(60), "drop"), (3, just_too_late, "add"), (4, at(30), "add")]
+    changes = [(1, at(), "add"), (2, at(60), "drop"), (3, just_too_late, "add"), (4, at(30), "add")]
     changes = [(*change, "s", "t", "c", 1) for change in changes]
     source = write_source(tmp_path / "in", column_changes=changes[:3])
     assert jobs.stream_change_bursts(spark, source, output=tmp_path).count() == 3
-    add_file(source, COLUMN_CHANGES, changes[1:])
+    os.utime(add_file(source, COLUMN_CHANGES, changes[1:]), times=(1, 1))
     assert_rows(
         jobs.stream_change_bursts(spark, source, output=tmp_path),
         [("s", "t", at(0), at(60), 3, 1), ("s", "t", just_too_late, just_too_late, 1, 0)],
