@@ -49,7 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
-        command.add_argument("source", help="a folder of Parquet tables, or db:<connection>")
+        command.add_argument("source", help="Parquet folder, db:<connection> or tables:<namespace>")
         _add_job_options(command, job)
         command.add_argument("--save", help="write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")

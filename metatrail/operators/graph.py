@@ -10,6 +10,7 @@ from collections.abc import Callable
 from functools import reduce
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,10 +83,10 @@ def connected_groups(graph: Graph) -> DataFrame:
         for _ in range(_FIXED_STEPS_PER_PASS - 1):
             nearby = _gather(_send(nearby, edges), lowest)
         merges.append(materialize(nearby.selectExpr("node", "lowest.node AS label")))
-        contracted = _label_ends(remaining.rows, merges[-1]).selectExpr(
+        merged = _label_ends(remaining.rows, merges[-1]).selectExpr(
             "source_label AS source", "target_label AS target"
         )
-        if not remaining.advance(_with_own_edges(contracted), row_count()):
+        if not remaining.advance(_with_own_edges(merged), row_count()):
             break
     return _name_groups(reduce(lambda later, merge: _relabel(merge, later), reversed(merges)))
 
@@ -130,7 +131,7 @@ def page_rank(graph: Graph, iterations: int, damping: float) -> DataFrame:
     product = F.sum(F.col("weight") * F.col("value"))
     value = (product + F.when(F.col("target") == _BASE, 1 / size).otherwise(0)).alias("value")
 
-    values = nodes.sparkSession.range(1).select(F.lit(_BASE), F.lit(1 / size)).toDF("node", "value")
+    values = nodes.sparkSession.createDataFrame(pa.table({"node": [_BASE], "value": [1 / size]}))
     state = Iteration(values)
     for done in range(1, iterations + 1):
         if graph.has_junctions:

@@ -1,8 +1,8 @@
 """Batch jobs: each reads its tables, runs operators, writes its outputs and returns its result.
 
-Every job is called as ``job(spark, source, **options)``. ``source`` is a folder of Parquet tables
-or ``db:<connection>``. Jobs that write take an ``output`` folder and fall back to a new folder
-under ``spark.checkpoint.dir``.
+Every job is called as ``job(spark, source, **options)``; ``sources.tables.Tables`` tells what a
+source can be. Jobs that write take an ``output`` folder and fall back to a new folder under
+``spark.checkpoint.dir``.
 
 The ``*_sql`` modules state the same results in DuckDB's SQL; the tests hold the jobs to them.
 """

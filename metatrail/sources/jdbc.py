@@ -16,7 +16,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from metatrail.sources.schemas import CATALOG, Table
 
@@ -48,13 +47,8 @@ class Connection:
         return cls(url, DEFAULT_OPTIONS | options, _under("table.", settings), partitions)
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
-        """Read ``table`` in parallel and give it its declared column names and types."""
-        rows = self._scan(spark, table)
-        return rows.select(
-            [F.col(name).cast(data_type).alias(name) for name, data_type in table.columns.items()]
-        )
+        """Read ``table`` in parallel. Each part is a query, and so a snapshot, of its own."""
 
-    def _scan(self, spark: SparkSession, table: Table) -> DataFrame:
         def scan(relation: str, **division) -> DataFrame:
             return spark.read.jdbc(self.url, relation, properties=self.options, **division)
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 
 @dataclass(frozen=True)
 class Table:
@@ -22,6 +24,11 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"{column} {data_type}" for column, data_type in self.columns.items())
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the declared column names, order and types."""
+        declared = self.columns.items()
+        return rows.select([rows[name].cast(data_type).alias(name) for name, data_type in declared])
+
 
 TABLE_KEY = ["table_schema", "table_name"]
 COLUMN_KEY = [*TABLE_KEY, "column_name"]

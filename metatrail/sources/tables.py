@@ -12,6 +12,7 @@ from metatrail.sources.jdbc import Connection
 from metatrail.sources.schemas import Table
 
 DATABASE_PREFIX = "db:"
+NAMESPACE_PREFIX = "tables:"
 
 # An unreadable file fails the job, whatever the session's defaults are.
 _STRICT = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
@@ -28,7 +29,11 @@ def table_list(spark: SparkSession, names: Iterable[str]) -> DataFrame:
 
 
 class Tables:
-    """The input tables of one source: a folder of Parquet tables, or ``db:<connection>``."""
+    """The input tables of one source.
+
+    A source is a folder of Parquet tables, ``db:<connection>`` for a database, or
+    ``tables:<namespace>`` for tables in Spark's own catalog.
+    """
 
     def __init__(self, spark: SparkSession, source: str) -> None:
         self._spark = spark
@@ -36,22 +41,26 @@ class Tables:
 
     def read(self, table: Table) -> DataFrame:
         if self._source.startswith(DATABASE_PREFIX):
-            name = self._source.removeprefix(DATABASE_PREFIX)
-            return Connection.named(self._spark, name).read(self._spark, table)
+            connection = Connection.named(self._spark, self._source.removeprefix(DATABASE_PREFIX))
+            return table.conform(connection.read(self._spark, table))
+        if self._source.startswith(NAMESPACE_PREFIX):
+            namespace = self._source.removeprefix(NAMESPACE_PREFIX)
+            return table.conform(self._spark.table(f"{namespace}.{table.name}"))
         reader = self._spark.read.schema(table.schema).options(**_STRICT)
         return reader.parquet(table_path(self._source, table.name))
 
     def stream(self, table: Table, files_per_batch: int) -> DataFrame:
         """Read the table's files, present and future, as a stream."""
-        if self._source.startswith(DATABASE_PREFIX):
-            raise ValueError("a stream needs a folder of files, not a database connection")
+        if self._source.startswith((DATABASE_PREFIX, NAMESPACE_PREFIX)):
+            raise ValueError(f"a stream needs a folder of files, not {self._source}")
         path = table_path(self._source, table.name)
         if filesystem.is_file(self._spark, path):
             # The file source takes a folder or a pattern, so one file is named by a pattern.
             path = table_path(self._source, f"{{{table.name}}}")
         reader = self._spark.readStream.schema(table.schema).options(**_STRICT)
         # By default Spark skips a file that is dated a week before the newest one it has seen.
-        return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(path)
+        reader = reader.option("maxFileAge", "36500d")
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
     @property
     def attributes(self) -> DataFrame:

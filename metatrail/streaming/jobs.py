@@ -12,6 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metatrail.functions.identifiers import pasted_id
 from metatrail.functions.time import utc_date
 from metatrail.operators import changes, ddl, paths, search, timeline
 from metatrail.operators.changes import CATALOG_LOG
@@ -19,6 +20,7 @@ from metatrail.operators.terms import TermMatcher
 from metatrail.plans import defaults
 from metatrail.sources.output import Output
 from metatrail.sources.schemas import ATTRIBUTES, COLUMN_CHANGES, PATH_REQUESTS, TABLE_KEY
+from metatrail.sources.scratch import materialize
 from metatrail.sources.tables import Tables
 from metatrail.streaming.runner import FILES_PER_BATCH, first_arrivals, run_stream
 
@@ -50,7 +52,8 @@ def stream_attribute_search(
     matching = search.matching_attributes(tables.stream(ATTRIBUTES, files_per_batch), term, mode)
 
     def append(new_hits: DataFrame, batch_id: int) -> None:
-        hits.upsert(search.with_directory(new_hits, tables.transformations), batch_id)
+        owners = tables.transformations.join(new_hits, "id_transformation", "left_semi")
+        hits.upsert(search.with_directory(new_hits, owners), batch_id)
 
     run_stream(first_arrivals(matching.select(search.HIT_KEY)), append, out, poll_seconds)
     return hits.read()
@@ -64,7 +67,10 @@ def stream_term_hits_daily(
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep ``daily_hits``: how many attributes saved on each UTC day match each search term."""
+    """Keep ``daily_hits``: how many attributes saved on each UTC day match each search term.
+
+    The terms are taken to be fixed. After changing them, start again in a new output folder.
+    """
     tables, out = Tables(spark, source), Output(spark, output)
     key = ["term_id", "saved_day"]
     daily = out.stored("daily_hits", _DAILY_SCHEMA, key)
@@ -75,8 +81,8 @@ def stream_term_hits_daily(
         .select("id_step_attribute", utc_date("saved_at").alias("saved_day"), "value_str")
     )
 
-    def add(arrivals: DataFrame, batch_id: int) -> None:
-        matched = arrivals if matcher.is_broadcast else matcher.match_patterns(arrivals)
+    def add(rows: DataFrame, batch_id: int) -> None:
+        matched = rows if matcher.is_broadcast else matcher.match_patterns(rows)
         added = matcher.hits_per_term(matched, "saved_day")
         earlier = daily.read(added.select(key))
         totals = added.unionByName(earlier).groupBy(key).agg(F.sum("hits").alias("hits"))
@@ -84,8 +90,11 @@ def stream_term_hits_daily(
 
     # Matching first keeps all but the hits out of the state, but a stream can do so only when the
     # terms are few enough to broadcast.
-    watched = matcher.match_patterns(dated).drop("value_str") if matcher.is_broadcast else dated
-    run_stream(first_arrivals(watched), add, out, poll_seconds)
+    if matcher.is_broadcast:
+        arrivals = first_arrivals(matcher.match_patterns(dated).drop("value_str"))
+    else:
+        arrivals = dated.dropDuplicates(["id_step_attribute"])
+    run_stream(arrivals, add, out, poll_seconds)
     return daily.read()
 
 
@@ -107,25 +116,14 @@ def stream_path_requests(
     quarantine = out.stored("quarantine", f"{PATH_REQUESTS.schema}, status string")
 
     def answer(requests: DataFrame, batch_id: int) -> None:
-        transformations = tables.transformations
-        checked = paths.answer_requests(requests, transformations.select(key))
+        asked = requests.select(pasted_id(F.col("id_text")).alias(key))
+        known = paths.paths_by_ids(tables.transformations, tables.directories, asked.distinct())
+        known = materialize(known)
+        checked = paths.answer_requests(requests, known.select(key))
         is_found = F.col("status") == "found"
         quarantine.upsert(checked.where(~is_found), batch_id)
-        added = checked.where(is_found).select(
-            key, F.lit(1).alias("requests"), F.col("requested_at").alias("last_requested_at")
-        )
-        requested = added.select(key).distinct()
-        earlier = answers.read(requested).select(added.columns)
-        totals = (
-            added.unionByName(earlier)
-            .groupBy(key)
-            .agg(
-                F.sum("requests").alias("requests"),
-                F.max("last_requested_at").alias("last_requested_at"),
-            )
-        )
-        located = paths.paths_by_ids(transformations, tables.directories, requested)
-        answers.upsert(located.join(totals, key), batch_id)
+        totals = paths.request_totals(checked.where(is_found), answers.read(known.select(key)))
+        answers.upsert(known.join(totals, key), batch_id)
 
     arrivals = first_arrivals(tables.stream(PATH_REQUESTS, files_per_batch))
     run_stream(arrivals, answer, out, poll_seconds)

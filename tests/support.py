@@ -58,8 +58,9 @@ def add_file(source, table, rows):
     folder = Path(source) / f"{table.name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     path = folder / f"part-{len(list(folder.iterdir())):05d}.parquet"
-    pq.write_table(arrow_table(table, rows), path)
-    return path
+    # Spark ignores the hidden name, so a running stream never sees half a file.
+    pq.write_table(arrow_table(table, rows), folder / ".arriving")
+    return (folder / ".arriving").rename(path)
 
 
 def write_source(folder, **rows_by_table):

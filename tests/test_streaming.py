@@ -1,6 +1,8 @@
 """Streams give the batch result whatever the order of arrival, the batches and the failures."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,6 +19,7 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     at,
+    attribute_rows,
     source_rows,
     write_source,
 )
@@ -94,3 +97,20 @@ def test_bad_requests_are_quarantined_once_and_state_is_kept_on_disk(spark, tmp_
     )
     assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
+
+
+def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, tmp_path):
+    source = write_source(tmp_path / "in")
+    options = {"term": "orders", "output": tmp_path, "poll_seconds": 1}
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_attribute_search, spark, source, **options)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for owner in (1, 2):
+                add_file(source, ATTRIBUTES, attribute_rows((owner, "table", "Orders")))
+                query.processAllAvailable()
+        finally:
+            query.stop()
+        assert_rows(running.result(), [(owner, "table", "Orders", None) for owner in (1, 2)])
