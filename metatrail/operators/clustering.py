@@ -99,18 +99,14 @@ def _points(shares: DataFrame) -> DataFrame:
     """Each transformation's profile as an array of bounded length."""
     by_use = shares.groupBy("code").agg(F.sum("uses").alias("uses")).orderBy(F.desc("uses"), "code")
     codes = [row["code"] for row in by_use.take(MAX_OWN_AXES)]
-    axes = len(codes) if len(codes) < MAX_OWN_AXES else 2 * MAX_OWN_AXES
+    axes = range(1, 1 + (len(codes) if len(codes) < MAX_OWN_AXES else 2 * MAX_OWN_AXES))
     place = F.array_position(F.lit(codes).cast("array<string>"), F.col("code"))
     shared_axis = MAX_OWN_AXES + 1 + F.pmod(F.xxhash64("code"), F.lit(MAX_OWN_AXES))
-    point = F.transform(
-        F.sequence(F.lit(1), F.lit(axes)),
-        lambda axis: F.coalesce(F.try_element_at("uses", axis), F.lit(0)) / F.col("attributes"),
-    )
-    owner = ["id_transformation", "attributes"]
+    point = f"array({', '.join(f'nvl(`{axis}`, 0) / attributes' for axis in axes)})"
     return (
-        shares.groupBy(*owner, F.when(place > 0, place).otherwise(shared_axis).alias("axis"))
-        .agg(F.sum("uses").alias("uses"))
-        .groupBy(owner)
-        .agg(F.map_from_entries(F.collect_list(F.struct("axis", "uses"))).alias("uses"))
-        .select(*owner, point.alias("point"))
+        shares.withColumn("axis", F.when(place > 0, place).otherwise(shared_axis))
+        .groupBy("id_transformation", "attributes")
+        .pivot("axis", list(axes))
+        .sum("uses")
+        .selectExpr("id_transformation", "attributes", f"CAST({point} AS array<double>) AS point")
     )

@@ -99,37 +99,41 @@ def _signatures(chunks: DataFrame, overlap_share: Column, side: str) -> DataFram
 
     If ``overlap_share`` of a chunk's tokens are shared, then two of them come no later than two
     places after the rest. A filler at the end stands in where a single shared token is enough.
+    ``room`` is the most tokens that can be shared if the pair is the first two.
     """
-    length = F.size("tokens")
+    length, unshared = F.size("tokens"), F.col("unshared")
     reach = length - F.ceil(length * overlap_share) + 2
     padded = F.array_append("tokens", F.lit(0).cast("bigint"))
-    rarest = F.slice(padded, F.col("unshared") + 1, F.greatest(reach - F.col("unshared"), F.lit(0)))
-    later = F.slice("rarest", F.col("place") + 2, F.size("rarest"))
+    rarest = F.slice(padded, unshared + 1, F.greatest(reach - unshared, F.lit(0)))
+    later = F.slice("rarest", F.col("before") + 2, F.size("rarest"))
     return (
-        chunks.select("id", "size", "cut", rarest.alias("rarest"))
-        .select("*", F.posexplode("rarest").alias("place", "first"))
-        .withColumn("second", F.explode(later))
-        .select(
+        chunks.withColumns({"length": length, "rarest": rarest})
+        .select("*", F.posexplode("rarest").alias("before", "first"))
+        .select("*", F.posexplode(later).alias("gap", "second"))
+        .selectExpr(
             "cut",
-            F.xxhash64("first", "second").alias("signature"),
-            F.col("id").alias(f"id_{side}"),
-            F.col("size").alias(f"size_{side}"),
+            "xxhash64(first, second) AS signature",
+            f"length - unshared - before - gap AS room_{side}",
+            *(f"{name} AS {name}_{side}" for name in ("id", "size", "length")),
         )
     )
 
 
 def _candidates(chunks: DataFrame, bound: float) -> DataFrame:
     """The pairs of a smaller set ``a`` and a larger set ``b`` that share a signature."""
+    # Similar chunks share at least this part of the sum of their lengths.
+    part = bound / (1 + bound)
     # The smaller of two similar sets shares more of its tokens; for its chunks that need not hold.
-    smaller_share = F.when(F.col("cut") == 0, 2 * bound / (1 + bound)).otherwise(bound)
+    smaller_share = F.when(F.col("cut") == 0, 2 * part).otherwise(bound)
     smaller = _signatures(chunks.where("own_cut"), smaller_share, "a")
     larger = _signatures(chunks, F.lit(bound), "b")
     size_a, size_b = F.col("size_a"), F.col("size_b")
     in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("id_a") < F.col("id_b")))
+    has_room = F.least("room_a", "room_b") >= (F.col("length_a") + F.col("length_b")) * part
     return (
         tiled_join(smaller, larger, ["cut", "signature"])
-        .where(in_order & (size_a >= size_b * bound))
-        .drop("signature")
+        .where(has_room & in_order & (size_a >= size_b * bound))
+        .select("id_a", "size_a", "id_b", "size_b", "cut")
         .distinct()
     )
 
