@@ -3,6 +3,9 @@
 The repository stores no links between steps, so their ids give the order. A *flow* starts with
 one or more input steps and lasts until an input step follows an output step. Fields travel
 inside their flow only, which keeps the flows of one large transformation apart.
+
+Only the outermost select lists of a query are read. A column that comes out of a subquery is
+looked up by name in the catalog, among the tables that the query reads.
 """
 
 from __future__ import annotations
@@ -30,8 +33,9 @@ def trace_columns(attributes: DataFrame, catalog: DataFrame) -> DataFrame:
 
     ``stream_field`` is the field that the output step writes, and ``renames`` how often it was
     renamed on the way. ``origin`` says how it entered the flow: as a selected ``column``, through
-    an ``expression`` or a ``star``, from a ``file`` (whose path is then the ``source_table``),
-    from a ``lookup`` table, or ``unresolved``. ``in_catalog`` tells whether the source exists.
+    an ``expression`` or a ``star``, from a ``file`` (whose path is then the ``source_table``) or
+    from a ``lookup`` table. A field without a source was ``renamed_away`` before it is written or
+    is ``unresolved``. ``in_catalog`` tells whether the source column exists.
     """
     steps = materialize(_with_flows(_steps(attributes)))
     known = materialize(_known_columns(catalog))
@@ -41,12 +45,14 @@ def trace_columns(attributes: DataFrame, catalog: DataFrame) -> DataFrame:
     written = _written_columns(mappings, _unmapped_outputs(attributes, steps), known)
     written = _undo_renames(written, _rename_chains(fields.where(F.isnull("file_path"))))
     offers = _offers(attributes, steps, fields.where(F.isnotnull("file_path")), known)
+    no_source = F.when(F.isnull("field"), "renamed_away").otherwise("unresolved")
     return (
         _join_on_field(written, offers, F.col("source_step") < F.col("before_step"))
         .where(F.col("is_mapped") | F.isnotnull("origin"))
+        .withColumn("origin", F.coalesce("origin", no_source))
         .select(*STEP_KEY, *_TARGET, "stream_field", "renames", "origin", *_SOURCE, "in_catalog")
         .distinct()
-        .fillna({"origin": "unresolved", "in_catalog": False})
+        .fillna(False, ["in_catalog"])
         .replace("", None, ["target_schema", "source_schema"])
     )
 
@@ -249,6 +255,7 @@ def _selected_columns(queries: DataFrame) -> DataFrame:
     item, is_column = F.col("item"), F.col("origin") == "column"
     named = F.filter("tables", lambda table: table["alias"] == F.col("qualifier"))
     is_named = F.size("named") > 0
+    has_no_choice = is_column & (F.col("qualifier") == "") & (F.size("tables") == 1)
     possible = F.when(is_named, F.col("named")).otherwise(F.col("tables"))
     field = F.when(F.col("alias") != "", F.col("alias")).when(is_column, F.col("column"))
     return (
@@ -267,6 +274,6 @@ def _selected_columns(queries: DataFrame) -> DataFrame:
             F.col("source.schema").alias("source_schema"),
             F.col("source.table").alias("source_table"),
             F.col("column").alias("source_column"),
-            (is_named | (is_column & (F.size("tables") == 1))).alias("is_certain"),
+            (is_named | has_no_choice).alias("is_certain"),
         )
     )

@@ -40,17 +40,19 @@ def _shuffled_renames(seed):
     rng = random.Random(seed)
     origins = {"id": "ID", "total": "TOTAL", "buyer_id": "BUYER_ID"}
     steps = [query("select id, total, buyer_id from shop.orders")]
+    used = set(origins)
     for _ in range(9):
         chosen = rng.sample(sorted(origins), 2)
         free = sorted({*chosen, "a", "b", "id"} - (origins.keys() - set(chosen)))
         pairs = dict(zip(chosen, rng.sample(free, 2)))
         steps.append(rename(*pairs.items()))
         origins = {pairs.get(name, name): origin for name, origin in origins.items()}
+        used |= origins.keys()
     names = ["a", "b", "id", "total", "buyer_id"]
     expected = {
         (name.upper(), "column", "ORDERS", origins[name])
         if name in origins
-        else (name.upper(), "unresolved", None, None)
+        else (name.upper(), "renamed_away" if name in used else "unresolved", None, None)
         for name in names
     }
     return [*steps, write(**{name: name for name in names})], expected
@@ -87,6 +89,17 @@ CASES = {
         [query("select name from orders join buyers on true"), write(region="name")],
         {("REGION", "column", "BUYERS", "NAME")},
     ),
+    "subqueries": (
+        [
+            query("with o as (from orders) select o.total, b.name from o join (from buyers) b"),
+            write(total="total", region="name"),
+        ],
+        {("TOTAL", "column", "ORDERS", "TOTAL"), ("REGION", "column", "BUYERS", "NAME")},
+    ),
+    "a name made inside a subquery is not taken for a column": (
+        [query("select s.n from (select count(*) n from orders) s"), write(total="n")],
+        {("TOTAL", "unresolved", None, None)},
+    ),
     "union": (
         [query("select id from orders union all select id from buyers"), write(id=None)],
         {("ID", "column", "ORDERS", "ID"), ("ID", "column", "BUYERS", "ID")},
@@ -184,7 +197,7 @@ def test_every_mapping_of_the_sample_tables_is_accounted_for(spark, sample_sourc
     written = lineage.select("id_transformation", "id_step", "target_column").collect()
     assert set(mapped) <= set(map(tuple, written))
     report = published_report(spark, tmp_path / "lineage")
-    assert report["unresolved"] == lineage.where(F.isnull("source_column")).count()
+    assert report["without_source"] == lineage.where(F.isnull("source_column")).count()
 
 
 def test_plain_copies_in_the_sample_tables(spark, sample_source):
