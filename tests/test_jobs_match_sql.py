@@ -1,34 +1,61 @@
 """Every job with an exact result gives the rows of the SQL that stands beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from metatrail.cli import all_jobs
-from tests.support import AS_IF_LARGE, assert_matches_sql, settings
+from tests.support import AS_IF_LARGE, assert_matches_sql
+
+# The sources to run on, each with the session settings that it is read under.
+SOURCES = {
+    "sample_source": {},
+    "awkward_source": AS_IF_LARGE | {"spark.sql.session.timeZone": "America/St_Johns"},
+    "empty_source": {},
+}
 
 
 def _sql_of(job):
     return getattr(import_module(f"{job.__module__}_sql"), job.__name__.upper(), None)
 
 
-EXACT_JOBS = {name: job for name, job in all_jobs().items() if _sql_of(job)}
-METADATA_JOBS = [name for name in EXACT_JOBS if name != "ddl_from_file_schemas"]
-
-
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_sample_tables(spark, sample_source, name):
-    job = EXACT_JOBS[name]
-    assert_matches_sql(job(spark, sample_source), sample_source, _sql_of(job))
-
-
-@pytest.mark.parametrize("name", METADATA_JOBS)
-def test_awkward_rows_with_shuffle_joins_in_another_time_zone(spark, awkward_source, name):
-    job = EXACT_JOBS[name]
-    with settings(spark, AS_IF_LARGE | {"spark.sql.session.timeZone": "America/St_Johns"}):
-        assert_matches_sql(job(spark, awkward_source), awkward_source, _sql_of(job))
-
-
-@pytest.mark.parametrize("name", METADATA_JOBS)
-def test_empty_tables(spark, empty_source, name):
-    assert EXACT_JOBS[name](spark, empty_source).collect() == []
+CASES = [
+    (name, source)
+    for source in SOURCES
+    for name, job in all_jobs().items()
+    # Only the sample source has the warehouse tables whose footers this job reads.
+    if _sql_of(job) and (name != "ddl_from_file_schemas" or source == "sample_source")
+]
+
+
+def _check(spark, name, source, folder):
+    session, job = spark.newSession(), all_jobs()[name]
+    for key, value in SOURCES[source].items():
+        session.conf.set(key, value)
+    if source == "empty_source":
+        assert job(session, folder).collect() == []
+    else:
+        assert_matches_sql(job(session, folder), folder, _sql_of(job))
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """The selected cases, running side by side since small jobs leave most cores idle."""
+    items = [item for item in request.session.items if item.module is request.module]
+    # Streams take turns, because PySpark sets up their callbacks without a lock.
+    with ThreadPoolExecutor(5) as batches, ThreadPoolExecutor(1) as streams:
+        running = {}
+        for item in items:
+            name, source = item.callspec.params["name"], item.callspec.params["source"]
+            pool = streams if name.startswith("stream_") else batches
+            folder = request.getfixturevalue(source)
+            running[name, source] = pool.submit(_check, spark, name, source, folder)
+        yield running
+        for check in running.values():
+            check.cancel()
+
+
+@pytest.mark.parametrize(("name", "source"), CASES)
+def test_job(checks, name, source):
+    checks[name, source].result()
