@@ -2,7 +2,8 @@
 
 A transformation that reads and writes ten thousand tables each stands for a hundred million
 edges. Such a wide group is routed through a *junction*, an extra node between its sources and
-its targets, so the graph stays about as large as the list of members.
+its targets. The graph then stays about as large as the list of members, unless wide groups share
+their sources in very many different combinations.
 """
 
 from __future__ import annotations
@@ -44,6 +45,20 @@ class Graph:
         edges = self.edges.selectExpr("target AS source", "source AS target", "weight")
         return Graph(edges, self.has_junctions)
 
+    def out_degrees(self) -> DataFrame:
+        """The ``degree`` of each node but the junctions: how many other nodes it links to."""
+        edges, leads_to = self.edges.where(~is_junction("source")), F.lit(1)
+        if self.has_junctions:
+            outlets = (
+                self.edges.where(is_junction("source"))
+                .groupBy(F.col("source").alias("target"))
+                .agg(F.sum("weight").alias("outlets"))
+            )
+            edges = split_join(edges, outlets, "target", "left")
+            leads_to = F.coalesce("outlets", leads_to)
+        degree = F.sum(F.col("weight") * leads_to)
+        return edges.groupBy(F.col("source").alias("node")).agg(degree.alias("degree"))
+
 
 def is_junction(node: str) -> Column:
     return F.col(node).startswith(_JUNCTION_PREFIX)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from metatrail.functions.aggregates import row_count
 from metatrail.functions.text import each_word, is_word
+from metatrail.operators.graph import Graph, link_groups
 from metatrail.operators.joins import split_join, tiled_join
-from metatrail.operators.junctions import Graph, link_groups
 from metatrail.operators.search import with_directory
 from metatrail.operators.steps import step_attributes
 from metatrail.sources.schemas import COLUMN_KEY, STEP_KEY, TABLE_KEY

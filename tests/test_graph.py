@@ -6,7 +6,8 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from metatrail.operators import graph, junctions
+from metatrail.operators import graph
+from metatrail.operators.graph import junctions
 from metatrail.plans import lineage, lineage_sql
 from tests.support import assert_rows, frame, run_sql
 
