@@ -41,6 +41,15 @@ def with_group_totals(rows: DataFrame, by: Sequence[str], **totals: Column) -> D
     return split_join(rows, groups, by)
 
 
+def never_broadcast(side: DataFrame) -> DataFrame:
+    """Rule out a broadcast of either side of the join that ``side`` enters.
+
+    For joins whose size Spark misjudges: it takes exploded rows to be as few as those they came
+    from, and repetitive text to be as small as its compressed files.
+    """
+    return side.hint("merge")
+
+
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Partition ``rows`` ahead of a step that multiplies them.
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metatrail.operators.ddl import in_schema
-from metatrail.operators.joins import split_join, spread
-from metatrail.sources.scratch import materialize
+from metatrail.operators.joins import never_broadcast, split_join, spread
 
 
 def table_suggestions(
@@ -23,8 +22,7 @@ def table_suggestions(
     known = in_schema(catalog, schema).select("table_name").distinct()
     missing = tables.select("table_name").distinct().join(known, "table_name", "left_anti")
     candidates = known.withColumnRenamed("table_name", "suggestion")
-    # Stored, because Spark would take the variants to be as few as the names and broadcast them.
-    wanted = materialize(_variants(missing, "table_name", max_distance))
+    wanted = never_broadcast(_variants(missing, "table_name", max_distance))
     pairs = split_join(_variants(candidates, "suggestion", max_distance), wanted, "variant")
     nearest = (
         pairs.select("table_name", "suggestion")

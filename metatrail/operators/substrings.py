@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metatrail.functions.text import regex_literal
-from metatrail.operators.joins import split_join, with_group_totals
+from metatrail.operators.joins import never_broadcast, split_join, with_group_totals
 from metatrail.sources.scratch import ScratchTable
 
 # Up to this many characters of needles are broadcast. The automaton takes about 40 bytes each.
@@ -79,7 +79,8 @@ class SubstringFinder:
             .withColumn("_text", F.xxhash64("text"))
             .select("_text", F.explode(F.array_distinct(pieces)).alias("piece"))
         )
-        candidates = split_join(text_pieces, anchors.read(), "piece").drop("piece").distinct()
+        anchored = split_join(never_broadcast(text_pieces), anchors.read(), "piece")
+        candidates = anchored.drop("piece").distinct()
         return (
             split_join(rows.withColumn("_text", F.xxhash64(folded)), candidates, "_text")
             .where(folded.contains(F.col("needle")))
