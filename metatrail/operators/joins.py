@@ -53,7 +53,8 @@ def never_broadcast(side: DataFrame) -> DataFrame:
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Partition ``rows`` ahead of a step that multiplies them.
 
-    The number of partitions is fixed, or Spark would merge them because they are still small.
+    The number of partitions is fixed, or Spark would merge them because they are still small. It
+    skips the step if ``rows`` were just grouped by the same columns.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
 

@@ -40,7 +40,7 @@ def table_suggestions(
 def _variants(names: DataFrame, name: str, deletions: int) -> DataFrame:
     """A hash of each way to delete up to ``deletions`` characters from the upper-cased name."""
     text, cut = F.col("text"), F.col("cut")
-    variants = spread(names, name).withColumn("text", F.upper(name))
+    variants = spread(names.withColumn("text", F.upper(name)), "text")
     variants = variants.withColumn("cut", F.length(text) + 1)
     for _ in range(deletions):
         # Cuts move from right to left, so each set of positions comes up once; 0 cuts nothing.
