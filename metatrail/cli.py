@@ -10,7 +10,7 @@ import inspect
 import logging
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -29,23 +29,25 @@ from metatrail.session import build_session
 from metatrail.sources.scratch import scratch_scope
 from metatrail.streaming import jobs as streams
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 _MODULES = (search, folders, export, catalog, quality, usage, lineage, copies, profiles, streams)
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[types.ModuleType] = _MODULES) -> Jobs:
     """The public functions of the job modules, by name."""
     return {
         name: job
-        for module in _MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="metatrail", description="Run one metadata job.")
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="metatrail", description="Run one job.")
     commands = parser.add_subparsers(title="jobs", metavar="job", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -56,8 +58,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    options = vars(build_parser(jobs).parse_args(argv))
     job, source, save, show = (options.pop(name) for name in ("job", "source", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("metatrail").setLevel(logging.INFO)

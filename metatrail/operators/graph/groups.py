@@ -19,26 +19,33 @@ _MERGE_RADIUS = 5
 
 
 def connected_groups(graph: Graph) -> DataFrame:
-    """Each node with its ``group_name`` and ``group_size``, ignoring edge directions.
+    """Each node with its ``group_name`` and ``group_size``, ignoring edge directions."""
+    return _name_groups(component_labels(graph.edges))
 
-    Every pass merges each node into the one with the lowest pseudo-random rank nearby and
-    shrinks the graph, so even a long chain takes a logarithmic number of passes.
+
+def component_labels(links: DataFrame, radius: int = _MERGE_RADIUS) -> DataFrame:
+    """Each ``node`` with a ``label`` that exactly the nodes connected with it share.
+
+    ``links`` is a stored table of ``source`` and ``target``. Every pass merges each node into the
+    one with the lowest pseudo-random rank at most ``radius`` links away and shrinks the graph, so
+    even a long chain takes a logarithmic number of passes.
     """
-    lowest = F.min("lowest").alias("lowest")
     merges = []
-    remaining = Iteration(graph.edges)
+    remaining = Iteration(links)
     for seed in count():
         edges = _both_ways(remaining.rows)
+        lowest = F.min(F.least("lowest", _ranked("target", seed))).alias("lowest")
         nearby = gather(edges.withColumn("lowest", _ranked("source", seed)), lowest)
-        for _ in range(_MERGE_RADIUS - 1):
+        for _ in range(radius - 1):
             nearby = gather(send(nearby, edges), lowest)
         merges.append(materialize(nearby.selectExpr("node", "lowest.node AS label")))
         merged = _label_ends(remaining.rows, merges[-1]).selectExpr(
-            "source_label AS source", "target_label AS target"
+            "least(source_label, target_label) AS source",
+            "greatest(source_label, target_label) AS target",
         )
-        if not remaining.advance(_with_own_edges(merged), row_count()):
+        if not remaining.advance(merged.where("source != target").distinct(), row_count()):
             break
-    return _name_groups(reduce(lambda later, merge: _relabel(merge, later), reversed(merges)))
+    return reduce(lambda later, merge: _relabel(merge, later), reversed(merges))
 
 
 def cyclic_groups(graph: Graph) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from metatrail.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _open_scope: ContextVar[list[ScratchTable] | None] = ContextVar("scratch_scope", default=None)
 
@@ -53,7 +54,9 @@ class ScratchTable:
         if metric is not None:
             rows = rows.observe(observation, metric.alias("metric"))
         # Dictionaries would make a table of long, repeated values look small enough to broadcast.
-        rows.write.option("parquet.enable.dictionary", "false").parquet(self._path)
+        writer = rows.write.option("parquet.enable.dictionary", "false")
+        with _releasing_shuffles(self._spark):
+            writer.parquet(self._path)
         self.metric = None if metric is None else observation.get["metric"]
 
     def read(self, spark: SparkSession | None = None) -> DataFrame:
@@ -108,3 +111,16 @@ def scratch_scope() -> Iterator[None]:
         _open_scope.reset(token)
         for table in tables:
             table.discard()
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files as it ends, not at some later garbage collection."""
+    if spark.conf.get(_RELEASE_SHUFFLES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_RELEASE_SHUFFLES_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_RELEASE_SHUFFLES_SETTING)
