@@ -48,6 +48,7 @@ SUBSTITUTIONS = {
 }
 
 _LATIN = {glyph: letter for letter, glyphs in HOMOGLYPHS.items() for glyph in glyphs}
+_COMBINING_ACCENTS = range(0x300, 0x370)
 _SIGNS = re.compile(r"[0-9!$@][0-9!$@]*")
 _AS_WRITTEN = str.maketrans("!$@", "   ")
 _READINGS = (str.maketrans(SUBSTITUTIONS), str.maketrans(SUBSTITUTIONS | {"1": "l"}), _AS_WRITTEN)
@@ -56,10 +57,11 @@ _READINGS = (str.maketrans(SUBSTITUTIONS), str.maketrans(SUBSTITUTIONS | {"1": "
 def readings(text: str) -> list[str]:
     """The distinct ways to read a text, likeliest first, as folded words between single spaces.
 
-    Case, accents, invisible characters and homoglyphs are always folded. Digits and signs that
-    touch a letter are read as the letters they resemble, and also as what they are.
+    Case, width, homoglyphs, invisible characters and stray marks are always folded. Accented
+    letters stay, since they tell words apart. Digits and signs that touch a letter are read as
+    the letters they resemble, and also as what they are.
     """
-    folded = f" {text.translate(_FOLDING)} "
+    folded = f" {unicodedata.normalize('NFKC', text).translate(_FOLDING)} "
     variants = [folded]
     if _SIGNS.search(folded):
         variants = [_SIGNS.sub(partial(_read_signs, table), folded) for table in _READINGS]
@@ -77,12 +79,13 @@ class _Folding(dict):
     """A translation table that works out each character when it first occurs."""
 
     def __missing__(self, point: int) -> str:
-        parts = unicodedata.normalize("NFKD", chr(point)).casefold()
-        self[point] = "".join(
-            _LATIN.get(part, part) if part.isalnum() or part in SUBSTITUTIONS else " "
-            for part in parts
-            if unicodedata.category(part) not in ("Mn", "Mc", "Me", "Cf")
-        )
+        character, category = chr(point), unicodedata.category(chr(point))
+        if category == "Cf" or point in _COMBINING_ACCENTS:
+            self[point] = ""
+        elif category[0] in "LMN" or character in SUBSTITUTIONS:
+            self[point] = _LATIN.get(lower := character.lower()[0], lower)
+        else:
+            self[point] = " "
         return self[point]
 
 

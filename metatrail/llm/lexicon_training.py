@@ -6,6 +6,7 @@ that many documents share add no evidence.
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 from statistics import median_low
 
@@ -21,10 +22,10 @@ from metatrail.sources.scratch import ScratchTable, materialize, scratch_scope
 MAX_EXAMPLES = 20_000
 MAX_ENTRIES = 10_000
 
-# An entry must be this many times as frequent in toxic text as in clean text, and the logarithm of
-# the likelihood ratio against equal frequencies must reach the given evidence.
-MIN_LIFT = 20
-MIN_EVIDENCE = 20
+# An entry must be this many times as frequent in toxic text as in clean text, and by a margin
+# that any of the words would reach by chance with about the given probability.
+MIN_LIFT = 15
+SIGNIFICANCE = 0.05
 
 # A word becomes an exception if clean text has it this often, and at least half as densely.
 MIN_HARMLESS_USES = 3
@@ -128,7 +129,7 @@ def _toxic_entries(words: DataFrame, odds: float, max_entries: int) -> dict[str,
             (F.min("first_id") < F.max("last_id")).alias("in_several"),
         )
         .where(F.col("in_several") & (toxic >= MIN_LIFT * odds * clean))
-        .where(evidence >= MIN_EVIDENCE)
+        .where(evidence >= math.log(words.count() / SIGNIFICANCE))
         # Of entries with the same uses, the narrowest comes first.
         .orderBy(evidence.desc(), F.col("entry").endswith(STEM_MARK), -F.length("entry"), "entry")
         .take(max_entries)
