@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,3 +31,16 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open; a query keeps those that it starts with."""
+    added = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in added:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)

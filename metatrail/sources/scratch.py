@@ -9,17 +9,20 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from metatrail.session import default_settings
 from metatrail.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Frees the shuffle files behind a table once it is written, not at some later garbage collection.
+_WRITE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _open_scope: ContextVar[list[ScratchTable] | None] = ContextVar("scratch_scope", default=None)
 
@@ -55,13 +58,19 @@ class ScratchTable:
             rows = rows.observe(observation, metric.alias("metric"))
         # Dictionaries would make a table of long, repeated values look small enough to broadcast.
         writer = rows.write.option("parquet.enable.dictionary", "false")
-        with _releasing_shuffles(self._spark):
+        with default_settings(self._spark, _WRITE_SETTINGS):
             writer.parquet(self._path)
         self.metric = None if metric is None else observation.get["metric"]
 
     def read(self, spark: SparkSession | None = None) -> DataFrame:
         return (spark or self._spark).read.schema(self._schema).parquet(self._path)
 
+    @staticmethod
+    def read_all(tables: Sequence[ScratchTable]) -> DataFrame:
+        """The rows of tables with the same columns, in one scan."""
+        reader = tables[0]._spark.read.schema(tables[0]._schema)
+        return reader.parquet(*(table._path for table in tables))
+
     def discard(self) -> None:
         """Remove the folder that this object created."""
         store, location = filesystem.resolve(self._spark, self._path)
@@ -111,16 +120,3 @@ def scratch_scope() -> Iterator[None]:
         _open_scope.reset(token)
         for table in tables:
             table.discard()
-
-
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files as it ends, not at some later garbage collection."""
-    if spark.conf.get(_RELEASE_SHUFFLES_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_RELEASE_SHUFFLES_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.unset(_RELEASE_SHUFFLES_SETTING)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metatrail.session import default_settings
 from metatrail.sources.output import Output
 from metatrail.sources.scratch import ScratchTable, scratch_scope
 
@@ -64,22 +64,9 @@ def run_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
-    with _defaults(spark, STATE_SETTINGS):
+    with default_settings(spark, STATE_SETTINGS):
         query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open; a query keeps those that it starts with."""
-    added = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in added:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in added:
-            spark.conf.unset(key)

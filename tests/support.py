@@ -14,6 +14,7 @@ import pytest
 
 from metatrail.sources import schemas
 from metatrail.sources.output import current_folder
+from metatrail.sources.scratch import ScratchTable
 
 INPUT_TABLES = {t.name: t for t in vars(schemas).values() if isinstance(t, schemas.Table)}
 
@@ -126,6 +127,20 @@ def executed_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def stored_plans():
+    """The executed plans of all scratch tables that are written inside the block."""
+    plans, store = [], ScratchTable.__init__
+
+    def record_and_store(table, rows, *args):
+        plans.append(executed_plan(rows))
+        store(table, rows, *args)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ScratchTable, "__init__", record_and_store)
+        yield plans
+
+
 @contextmanager
 def settings(spark, values):
     before = {key: spark.conf.get(key, None) for key in values}
