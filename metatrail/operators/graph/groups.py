@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from metatrail.functions.aggregates import row_count
 from metatrail.operators.graph.junctions import Graph, is_junction
-from metatrail.operators.graph.messages import gather, is_own, send, settle, spread_news
+from metatrail.operators.graph.messages import both_ways, gather, peel, send, spread_values
 from metatrail.operators.joins import split_join, with_group_totals
 from metatrail.sources.scratch import Iteration, materialize
 
@@ -33,7 +33,7 @@ def component_labels(links: DataFrame, radius: int = _MERGE_RADIUS) -> DataFrame
     merges = []
     remaining = Iteration(links)
     for seed in count():
-        edges = _both_ways(remaining.rows)
+        edges = both_ways(remaining.rows)
         lowest = F.min(F.least("lowest", _ranked("target", seed))).alias("lowest")
         nearby = gather(edges.withColumn("lowest", _ranked("source", seed)), lowest)
         for _ in range(radius - 1):
@@ -59,15 +59,14 @@ def cyclic_groups(graph: Graph) -> DataFrame:
     found = graph.nodes.selectExpr("node", "node AS label").limit(0)
     remaining = Iteration(graph.edges)
     for seed in count():
-        edges = _both_ways(remaining.rows)
-        candidates = _trim(edges)
+        candidates = _trim(remaining.rows)
         if candidates.isEmpty():
             break
-        lowest = _lowest_in_both_directions(candidates, edges, seed)
+        remaining.advance(_within_labels(remaining.rows, candidates.withColumn("label", F.lit(0))))
+        lowest = materialize(_lowest_in_both_directions(candidates, remaining.rows, seed))
         found = found.union(lowest.where(is_found).select("node", "upstream.node"))
         open_nodes = lowest.where(~is_found).selectExpr("node", "(upstream, downstream) AS label")
-        uncut = _label_ends(remaining.rows, open_nodes).where("source_label = target_label")
-        if not remaining.advance(_with_own_edges(uncut), row_count()):
+        if not remaining.advance(_within_labels(remaining.rows, open_nodes), row_count()):
             break
     return _name_groups(found).where(F.col("group_size") > 1)
 
@@ -77,18 +76,6 @@ def _ranked(node: str, seed: int) -> Column:
     return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    """Each edge ``forward`` and backward."""
-    directions = "(source, target, true), (target AS source, source AS target, false)"
-    return edges.selectExpr(f"inline(array({directions})) AS (source, target, forward)")
-
-
-def _with_own_edges(edges: DataFrame) -> DataFrame:
-    """The distinct edges between different nodes, and one from each of these nodes to itself."""
-    ends = "(source, target), (source, source AS target), (target AS source, target)"
-    return edges.where("source != target").selectExpr(f"inline(array({ends}))").distinct()
-
-
 def _label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``source_label`` and ``target_label``; edges with an unlabelled end are left out."""
     for end in ("source", "target"):
@@ -108,28 +95,29 @@ def _name_groups(labels: DataFrame) -> DataFrame:
     return named.drop("label")
 
 
+def _within_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """The edges between different nodes that have the same label."""
+    labelled = _label_ends(edges.where("source != target"), labels)
+    return labelled.where("source_label = target_label").select("source", "target")
+
+
 def _trim(edges: DataFrame) -> DataFrame:
     """The nodes that are left after peeling off all that lack an edge in or an edge out."""
-    forward = F.col("forward")
-    is_left = F.bool_or(is_own())
-    passable = F.bool_or(~is_own() & forward) & F.bool_or(~is_own() & ~forward)
-    outcome = [(is_left & passable).alias("stays"), (is_left & ~passable).alias("active")]
-    left = settle(
-        gather(edges, *outcome), lambda state: gather(send(state.where("stays"), edges), *outcome)
-    )
-    return left.where("stays").select("node")
+
+    def passable(messages: DataFrame) -> DataFrame:
+        in_and_out = (F.min("forward") < F.max("forward")).alias("in_and_out")
+        return gather(messages, in_and_out).where("in_and_out").select("node")
+
+    edges = both_ways(edges.where("source != target"))
+    return peel(passable(edges), edges, passable).where("remains").select("node")
 
 
 def _lowest_in_both_directions(nodes: DataFrame, edges: DataFrame, seed: int) -> DataFrame:
     """For each of ``nodes`` the lowest-ranked one ``upstream`` and ``downstream``, or itself."""
     forward = F.col("forward")
-    upstream = F.min(F.when(forward, F.col("upstream"))).alias("upstream")
-    downstream = F.min(F.when(~forward, F.col("downstream"))).alias("downstream")
-    held = F.first(F.when(is_own(), F.struct("upstream", "downstream")), ignorenulls=True)
-    outcome = [upstream, downstream, (F.struct(upstream, downstream) != held).alias("active")]
-    rank = _ranked("node", seed)
-    return settle(
-        nodes.withColumns({"upstream": rank, "downstream": rank, "active": F.lit(True)}),
-        # A neighbour that is not among ``nodes`` has held nothing and is dropped again.
-        lambda state: spread_news(state, edges, *outcome).where("active IS NOT NULL"),
-    )
+    values = {
+        "upstream": F.when(forward, F.col("upstream")),
+        "downstream": F.when(~forward, F.col("downstream")),
+    }
+    initial = nodes.withColumns(dict.fromkeys(values, _ranked("node", seed)))
+    return spread_values(initial, both_ways(edges), values, F.min)

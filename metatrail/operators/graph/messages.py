@@ -1,27 +1,28 @@
-"""Let nodes exchange their state along the edges, step by step.
+"""Let nodes pass values along the edges, step by step.
 
-A state is a table with one row per ``node``. A step is one join and one aggregation, and no
-node's neighbours are ever gathered in one place: the join splits the edges of a hub among tasks,
-and messages are combined before they are shuffled.
+Only the *frontier* sends: the nodes that have news. It is a stored table, so Spark knows its size
+and broadcasts it when it is small. The edges are then neither shuffled nor sorted, and as they are
+stored in the order of their source, pages outside the frontier's range are not even read. No
+node's neighbours are ever gathered in one place: a shuffled join splits the edges of a hub among
+tasks, and messages are combined before they are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metatrail.operators.joins import split_join
-from metatrail.sources.scratch import Iteration
+from metatrail.sources.scratch import ScratchTable
 
-# The state is stored, and checked for being final, after this many steps.
-_STEPS_PER_PASS = 3
-
-
-def is_own() -> Column:
-    """Whether a message is the one that a node sends to itself."""
-    return F.col("source") == F.col("target")
+# Taking several steps before storing saves jobs, but may shuffle all edges once. That is done
+# while the edges are few, or not many more than the frontier's nodes.
+STEPS_PER_PASS = 4
+FEW_EDGES = 1_000_000
+EDGES_PER_SENDER = 100
 
 
 def send(state: DataFrame, edges: DataFrame) -> DataFrame:
@@ -30,21 +31,105 @@ def send(state: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def gather(messages: DataFrame, *outcome: Column) -> DataFrame:
-    """The next state: the aggregates ``outcome`` over the messages that each node gets."""
+    """The aggregates ``outcome`` over the messages that each ``node`` gets."""
     return messages.groupBy(F.col("target").alias("node")).agg(*outcome)
 
 
-def spread_news(state: DataFrame, edges: DataFrame, *outcome: Column) -> DataFrame:
-    """One step in which only ``active`` nodes send to others."""
-    return gather(send(state, edges).where("active OR source = target"), *outcome)
-
-
-def settle(initial: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Repeat ``step`` until it leaves no node ``active``."""
-    state = Iteration(initial)
-    while True:
-        rows = state.rows
-        for _ in range(_STEPS_PER_PASS):
-            rows = step(rows)
-        if not state.advance(rows, F.count_if("active")):
-            return state.rows
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Each edge ``forward`` and backward."""
+    directions = "(source, target, true), (target AS source, source AS target, false)"
+    return edges.selectExpr(f"inline(array({directions})) AS (source, target, forward)")
+
+
+def spread_values(
+    initial: DataFrame,
+    edges: DataFrame,
+    values: Mapping[str, Column],
+    merge: Callable[[Column], Column],
+    measure: Callable[[Column], Column] = lambda value: value,
+) -> DataFrame:
+    """Pass the nodes' values on until the ``measure`` of none changes any more.
+
+    ``values`` names the columns of ``initial`` and says what an edge makes of each. ``merge`` is
+    the aggregate that combines them, and must not mind getting a value twice. A pass stores only
+    the nodes that it has changed; the others stay where they are.
+    """
+    outcome = [merge(value).alias(name) for name, value in values.items()]
+    merged = [merge(F.col(name)).alias(name) for name in values]
+
+    def changes_from(step: int) -> Column:
+        def measures(rows: Column) -> Column:
+            return F.struct(*(measure(merge(F.when(rows, F.col(v)))).alias(v) for v in values))
+
+        return measures(F.lit(True)) != measures(F.col("step") < step)
+
+    edges = _Sorted(edges.where("source != target"), "source")
+    frontier = _Sorted(initial.withColumn("active", F.lit(True)), "node", F.col("active"))
+    pieces = [frontier.table]
+    while frontier.count:
+        steps = _walk(frontier, edges, lambda messages: gather(messages, *outcome))
+        news = _Sorted(reduce(DataFrame.unionByName, steps[1:]), "node")
+        held = news.narrow(ScratchTable.read_all(pieces), "node")
+        held = split_join(held, news.rows.select("node"), "node", "left_semi")
+        changed = (
+            news.rows.unionByName(held.drop("active").withColumn("step", F.lit(0)))
+            .groupBy("node")
+            # What arrived before the last step has been passed on already.
+            .agg(*merged, changes_from(1).alias("new"), changes_from(len(steps) - 1).alias("active"))
+            .where("new")
+        )
+        frontier = _Sorted(changed.drop("new"), "node", F.col("active"))
+        pieces.append(frontier.table)
+        news.table.discard()
+    return ScratchTable.read_all(pieces).groupBy("node").agg(*merged)
+
+
+def peel(initial: DataFrame, edges: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Replace a set of nodes by what ``step`` makes of their messages, until it stops shrinking.
+
+    Returns every node with the last values that it had, and whether it ``remains``. A node that
+    drops out is stored once, and the edges of such nodes are dropped whenever the set has halved.
+    """
+    last = F.max(F.struct("step", *initial.drop("node").columns)).alias("last")
+    edges = _Sorted(edges.where("source != target"), "source")
+    frontier = _Sorted(initial.withColumn("active", F.lit(True)), "node", F.col("active"))
+    pieces, senders, before = [frontier.table], frontier.count, None
+    while frontier.count not in (0, before):
+        if 2 * frontier.count <= senders and edges.count > FEW_EDGES:
+            stale, senders = edges, frontier.count
+            edges = _Sorted(send(frontier.rows.select("node"), edges.rows), "source")
+            stale.table.discard()
+        steps = _walk(frontier, edges, step)
+        nodes = reduce(DataFrame.unionByName, steps).groupBy("node").agg(last)
+        nodes = nodes.select("node", "last.*").withColumn("active", F.col("step") == len(steps) - 1)
+        before, frontier = frontier.count, _Sorted(nodes.drop("step"), "node", F.col("active"))
+        pieces.append(frontier.table)
+    dropped = ScratchTable.read_all(pieces).where("NOT active")
+    return frontier.rows.unionByName(dropped).withColumnRenamed("active", "remains")
+
+
+class _Sorted:
+    """A table stored in the order of ``key``. ``rows`` and ``count`` cover its chosen rows."""
+
+    def __init__(self, rows: DataFrame, key: str, is_chosen: Column | bool = True) -> None:
+        chosen = F.when(F.lit(is_chosen), F.col(key))
+        summary = F.struct(F.count(chosen), F.min(chosen), F.max(chosen))
+        self.table = ScratchTable(rows.sortWithinPartitions(key), summary)
+        self.count, self._lowest, self._highest = self.table.metric
+        self.rows = self.table.read().where(F.lit(is_chosen))
+
+    def narrow(self, others: DataFrame, key: str) -> DataFrame:
+        """The ``others`` whose ``key`` lies in the range of the chosen rows."""
+        return others.where(F.col(key).between(self._lowest, self._highest))
+
+
+def _walk(
+    frontier: _Sorted, edges: _Sorted, step: Callable[[DataFrame], DataFrame]
+) -> list[DataFrame]:
+    """The frontier as ``step`` 0, and the nodes that each step of one pass arrives at."""
+    is_cheap = edges.count <= max(FEW_EDGES, EDGES_PER_SENDER * frontier.count)
+    steps = [frontier.rows.drop("active")]
+    for _ in range(STEPS_PER_PASS if is_cheap else 1):
+        reachable = edges.rows if is_cheap else frontier.narrow(edges.rows, "source")
+        steps.append(step(send(steps[-1], reachable)))
+    return [nodes.withColumn("step", F.lit(number)) for number, nodes in enumerate(steps)]

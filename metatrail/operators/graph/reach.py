@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metatrail.operators.graph.junctions import Graph, is_junction
-from metatrail.operators.graph.messages import gather, is_own, send, settle, spread_news
+from metatrail.operators.graph.messages import gather, peel, spread_values
 
 # 2 ** 11 registers give the reach a standard error of about 2%. Small sets are counted in full.
 _REGISTERS_LOG2 = 11
@@ -14,40 +14,25 @@ _REGISTERS_LOG2 = 11
 
 def shortest_hops(graph: Graph, start: Column) -> DataFrame:
     """The nodes reachable from ``start``, their least ``hops``, and the smallest node before."""
-    offer = F.struct(
-        (F.col("hops") + _is_hop().cast("int")).alias("hops"),
-        F.when(_is_hop(), F.col("source")).otherwise(F.col("via")).alias("via"),
-        # On a tie the node's own row, which is not active, is the smaller one.
-        (~is_own()).alias("active"),
-    )
-    best = F.min(offer).alias("best")
+    onward = F.struct((F.col("way.hops") + 1).alias("hops"), F.col("source").alias("via"))
+    way = F.when(_is_hop(), onward).otherwise(F.col("way"))
     initial = graph.nodes.where(F.col("node") == start).selectExpr(
-        "node", "0 AS hops", "string(NULL) AS via", "true AS active"
-    )
-    reached = settle(
-        initial, lambda state: spread_news(state, graph.edges, best).select("node", "best.*")
+        "node", "(0 AS hops, string(NULL) AS via) AS way"
     )
-    return reached.where(~is_junction("node")).drop("active")
+    reached = spread_values(initial, graph.edges, {"way": way}, F.min)
+    return reached.where(~is_junction("node")).select("node", "way.*")
 
 
 def load_waves(graph: Graph) -> DataFrame:
     """Each node's ``wave``, the longest path to it; null if a cycle lies on a path to it.
 
-    After k steps a node is ``growing`` if a path of k edges ends in it. Once a step stops no node
-    from growing, those that still grow will do so forever.
+    After k steps the nodes are left in which a path of k edges ends. Those that never drop out lie
+    on or behind a cycle.
     """
-    growing = F.bool_or(~is_own())
-    outcome = [
-        F.max(F.col("wave") + _is_hop().cast("int")).alias("wave"),
-        growing.alias("growing"),
-        (F.bool_or("growing") & ~growing).alias("active"),
-    ]
-    is_sent = is_own() | F.col("growing")
-    waves = settle(
-        graph.nodes.selectExpr("node", "0 AS wave", "true AS growing"),
-        lambda state: gather(send(state, graph.edges).where(is_sent), *outcome),
-    )
-    return waves.where(~is_junction("node")).selectExpr("node", "if(growing, NULL, wave) AS wave")
+    wave = F.max(F.col("wave") + _is_hop().cast("int")).alias("wave")
+    initial = graph.nodes.withColumn("wave", F.lit(0))
+    waves = peel(initial, graph.edges, lambda messages: gather(messages, wave))
+    return waves.where(~is_junction("node")).selectExpr("node", "if(remains, NULL, wave) AS wave")
 
 
 def approximate_reach(graph: Graph) -> DataFrame:
@@ -59,23 +44,17 @@ def approximate_reach(graph: Graph) -> DataFrame:
     backwards = graph.reversed().edges
     member = F.when(~is_junction("source"), F.xxhash64("source"))
     initial = gather(backwards, F.hll_sketch_agg(member, _REGISTERS_LOG2).alias("sketch"))
-    merged = [
-        F.hll_union_agg("sketch").alias("sketch"),
-        F.max(F.when(is_own(), F.col("size"))).alias("size"),
-    ]
-    size = F.hll_sketch_estimate("sketch")
-    measures = {"size": size, "active": size != F.col("size")}
-    reached = settle(
-        initial.withColumns({"size": size, "active": F.lit(True)}),
-        lambda state: spread_news(state, backwards, *merged).withColumns(measures),
+    reached = spread_values(
+        initial, backwards, {"sketch": F.col("sketch")}, F.hll_union_agg, F.hll_sketch_estimate
     )
+    reach = F.greatest("degree", F.hll_sketch_estimate("sketch") - 1)
     return (
         graph.out_degrees()
         .join(reached, "node")
-        .selectExpr("node", "degree AS direct_targets", "greatest(degree, size - 1) AS reach")
+        .select("node", F.col("degree").alias("direct_targets"), reach.alias("reach"))
     )
 
 
 def _is_hop() -> Column:
     """Whether a message crosses a link. The way through a junction counts on the way in."""
-    return ~is_own() & ~is_junction("source")
+    return ~is_junction("source")

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from metatrail.operators import graph
-from metatrail.operators.graph import junctions
+from metatrail.operators.graph import junctions, messages
 from metatrail.plans import lineage, lineage_sql
-from tests.support import assert_rows, frame, run_sql
+from tests.support import assert_rows, frame, run_sql, stored_plans
 
 
 def _tangle():
@@ -62,14 +62,21 @@ REACH = {node: set(_hops(node, _targets(LINKS))) for node in NODES}
 CIRCLES = {node: {other for other in REACH[node] if node in REACH[other]} for node in NODES}
 
 
-@pytest.fixture(scope="module", params=["direct", "junctions"])
+@pytest.fixture(scope="module", params=["single steps", "junctions", "direct"])
 def tangle(spark, request):
     with pytest.MonkeyPatch.context() as patch:
         if request.param == "junctions":
             patch.setattr(junctions, "MAX_EDGES_PER_MEMBER", 0.7)
         linked = _link(spark, NODES, GROUPS)
-    assert linked.has_junctions == (request.param == "junctions")
-    return linked
+        assert linked.has_junctions == (request.param == "junctions")
+        if request.param == "single steps":
+            _take_single_steps(patch)
+        yield linked
+
+
+def _take_single_steps(patch):
+    patch.setattr(messages, "FEW_EDGES", 0)
+    patch.setattr(messages, "EDGES_PER_SENDER", 0)
 
 
 def test_shortest_hops_name_the_smallest_predecessor(tangle):
@@ -144,6 +151,19 @@ def test_a_long_chain_is_one_group(spark):
     assert_rows(graph.connected_groups(chain), [(node, "N0000", 2000) for node in nodes])
 
 
+def test_a_thin_frontier_neither_shuffles_nor_reads_all_edges(spark, monkeypatch):
+    _take_single_steps(monkeypatch)
+    linked = _link(spark, NODES, GROUPS)
+    with stored_plans() as plans:
+        assert graph.shortest_hops(linked, F.lit("N70")).count() == 3
+    steps = [plan for plan in plans if "Join" in plan and "FileScan parquet [source" in plan]
+    assert len(steps) == 3
+    for node, plan in zip(["N70", "N71", "N72"], steps):
+        above, below = plan.split("BroadcastHashJoin")
+        assert "active" not in above and "Filter (" in below and "EqualTo(active,true)" in below
+        assert f"GreaterThanOrEqual(source,{node})" in below and "Exchange hash" not in below
+
+
 def test_reach_of_the_sample_tables(spark, sample_source):
     _, edges = run_sql(sample_source, lineage_sql.TABLE_LINEAGE_EDGES)
     _, tables = run_sql(sample_source, "SELECT DISTINCT upper(table_name) FROM catalog_columns")
