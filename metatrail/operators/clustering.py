@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from metatrail.functions.aggregates import row_count
 from metatrail.operators.joins import split_join, with_group_totals
+from metatrail.operators.ordering import number_rows
 from metatrail.sources.scratch import ScratchTable, materialize
 
-# The commonest codes get an axis each. Any further codes share as many axes again, by hash.
-MAX_OWN_AXES = 512
-
 _MAX_ITERATIONS = 50
 _TOLERANCE = 1e-3
 # Training is repeated with another seed, at most this often, if a cluster ends up empty.
@@ -35,12 +34,14 @@ def assign_clusters(shares: DataFrame, clusters: int, seed: int = 0) -> DataFram
     """Give each transformation a ``cluster_id`` by k-means over the distinct profiles."""
     if clusters < 2:
         raise ValueError("there must be at least two clusters")
-    points = materialize(_points(shares))
+    codes = number_rows(shares.select("code").distinct(), ["code"], "axis")
+    axes = ScratchTable(codes, row_count())
+    points = materialize(_points(shares, axes.read()))
     distinct = ScratchTable(points.groupBy("point").agg(row_count().alias("weight")), row_count())
     columns = ["id_transformation", "attributes", "cluster_id"]
     if not distinct.metric:
         return points.withColumn("cluster_id", F.lit(0)).select(columns)
-    features = array_to_vector("point")
+    features = _sparse_vector(F.col("point"), axes.metric)
     training = distinct.read().withColumn("features", features)
     for attempt in range(_MAX_ATTEMPTS):
         model = KMeans(
@@ -95,18 +96,19 @@ def _with_cluster(shares: DataFrame, assigned: DataFrame) -> DataFrame:
     return split_join(shares, assigned.drop("attributes"), "id_transformation")
 
 
-def _points(shares: DataFrame) -> DataFrame:
-    """Each transformation's profile as an array of bounded length."""
-    by_use = shares.groupBy("code").agg(F.sum("uses").alias("uses")).orderBy(F.desc("uses"), "code")
-    codes = [row["code"] for row in by_use.take(MAX_OWN_AXES)]
-    axes = range(1, 1 + (len(codes) if len(codes) < MAX_OWN_AXES else 2 * MAX_OWN_AXES))
-    place = F.array_position(F.lit(codes).cast("array<string>"), F.col("code"))
-    shared_axis = MAX_OWN_AXES + 1 + F.pmod(F.xxhash64("code"), F.lit(MAX_OWN_AXES))
-    point = f"array({', '.join(f'nvl(`{axis}`, 0) / attributes' for axis in axes)})"
+def _points(shares: DataFrame, axes: DataFrame) -> DataFrame:
+    """Each transformation's profile as its codes' ``axis`` and ``share``, in axis order."""
+    entry = F.struct((F.col("axis") - 1).alias("axis"), "share")
     return (
-        shares.withColumn("axis", F.when(place > 0, place).otherwise(shared_axis))
+        split_join(shares, axes, "code")
         .groupBy("id_transformation", "attributes")
-        .pivot("axis", list(axes))
-        .sum("uses")
-        .selectExpr("id_transformation", "attributes", f"CAST({point} AS array<double>) AS point")
+        .agg(F.sort_array(F.collect_list(entry)).alias("point"))
     )
+
+
+def _sparse_vector(point: Column, size: int) -> Column:
+    """Spark has no function that builds a sparse vector, but it reads one from JSON."""
+    fields = {"type": 0, "size": size, "indices": point["axis"], "values": point["share"]}
+    vector = F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+    text = F.to_json(F.struct(vector.alias("vector")))
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from metatrail.operators import clustering, prediction
+from metatrail.operators import prediction
 from metatrail.plans import folders_sql, profiles
 from metatrail.sources.output import read_table
 from metatrail.sources.schemas import ATTRIBUTES, CATALOG, DIRECTORIES, TRANSFORMATIONS
@@ -162,9 +162,13 @@ def test_clusters_are_settled_and_tighter_than_a_simple_split(spark, source, tmp
         assert (own**2).sum() <= split
 
 
-def test_distances_stay_exact_when_codes_share_axes(spark, awkward_source, tmp_path, monkeypatch):
-    monkeypatch.setattr(clustering, "MAX_OWN_AXES", 3)
-    _check_clusters(spark, awkward_source, tmp_path)
+def test_kinds_that_differ_in_rare_codes_stay_apart_among_over_a_thousand(spark, tmp_path):
+    common = [(0, f"code{number}") for number in range(1100) for _ in range(12)]
+    kinds = [(1 + owner, f"rare{owner % 7}") for owner in range(70)]
+    source = write_source(tmp_path / "in", r_step_attribute=attribute_rows(*common, *kinds))
+    _, codes, own, distances = _check_clusters(spark, source, tmp_path)
+    assert len(codes) == 1107
+    assert own == pytest.approx(distances.min(axis=1)) and own == pytest.approx(0)
 
 
 def test_equal_profiles_share_a_cluster(spark, tmp_path):
