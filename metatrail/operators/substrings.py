@@ -1,21 +1,28 @@
 """Find which of many needles occur in which texts, without trying each needle on each text."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metatrail.functions.text import regex_literal
 from metatrail.operators.joins import never_broadcast, split_join, with_group_totals
-from metatrail.sources.scratch import ScratchTable
+from metatrail.sources.scratch import ScratchTable, materialize
 
 # Up to this many characters of needles are broadcast. The automaton takes about 40 bytes each.
 MAX_BROADCAST_CHARACTERS = 2_000_000
 
-# A needle is looked up by a piece of the greatest of these widths that fits into it.
+# A needle is looked up by a piece of the greatest of these numbers of bytes that fits into it.
 _ANCHOR_WIDTHS = (1, 2, 4, 8, 16)
 
+# Pieces pass a filter of 2 ** 26 bits, set by the anchors, before they are shuffled.
+_FILTER_BITS = 26
+
+_BYTES_PER_PORTION = 1 << 16
+# An odd multiplier whose bits look random: 2 ** 64 divided by the golden ratio.
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 
 class SubstringFinder:
     """Matches texts against the ``needle`` column of a table, regardless of case.
@@ -67,40 +74,77 @@ class SubstringFinder:
         return rows.withColumn("needle", F.explode(needles_in(folded)))
 
     def _join(self, rows: DataFrame, folded: Column) -> DataFrame:
-        """Join the pieces of each distinct text to the needles' anchors, then check in full."""
-        anchors = ScratchTable(self._anchors(), F.collect_set(F.length("piece")))
-        # At most one row per Unicode character. Pieces with any other character are never cut.
-        alphabet = anchors.read().select(F.explode(_pieces("piece", ".", 1))).distinct().collect()
-        letters = f"[{regex_literal(''.join(sorted(row[0] for row in alphabet)))}]"
-        pieces = F.concat(*(_pieces("text", letters, width) for width in anchors.metric))
-        text_pieces = (
-            rows.select(folded.alias("text"))
-            .distinct()
-            .withColumn("_text", F.xxhash64("text"))
-            .select("_text", F.explode(F.array_distinct(pieces)).alias("piece"))
-        )
-        anchored = split_join(never_broadcast(text_pieces), anchors.read(), "piece")
-        candidates = anchored.drop("piece").distinct()
+        """Join the pieces that pass the filter to the needles' anchors, then check in full."""
+        anchors = ScratchTable(self._anchors(), F.collect_set("width"))
+        widths = anchors.metric
+        sieve = rows.sparkSession.sparkContext.broadcast(_filter_of(anchors.read()))
+
+        @F.arrow_udf("array<bigint>")
+        def likely_pieces(batch: pa.Array) -> pa.Array:
+            texts = batch.dictionary_encode()
+            return _pieces(texts.dictionary, widths, sieve.value).take(texts.indices)
+
+        hashed = rows.withColumns({"_text": F.xxhash64(folded), "_pieces": likely_pieces(folded)})
+        likely = materialize(hashed).where(F.size("_pieces") > 0)
+        pieces = likely.select("_text", F.explode("_pieces").alias("piece")).distinct()
+        candidates = split_join(never_broadcast(pieces), anchors.read(), "piece")
         return (
-            split_join(rows.withColumn("_text", F.xxhash64(folded)), candidates, "_text")
+            split_join(likely.drop("_pieces"), candidates.select("_text", "needle"), "_text")
             .where(folded.contains(F.col("needle")))
             .drop("_text")
         )
 
     def _anchors(self) -> DataFrame:
-        """For each needle the piece that the fewest other needles share."""
-        length = F.length("needle")
-        widest = F.coalesce(
-            *(F.when(length >= w, _pieces("needle", ".", w)) for w in reversed(_ANCHOR_WIDTHS))
-        )
-        pieces = self._needles.distinct().withColumn("piece", F.explode(F.array_distinct(widest)))
+        """For each needle the ``piece`` that the fewest other needles share, and its ``width``."""
+
+        @F.arrow_udf("array<bigint>")
+        def own_pieces(needles: pa.Array, widths: pa.Array) -> pa.Array:
+            choices = pa.concat_arrays([_pieces(needles, [width]) for width in _ANCHOR_WIDTHS])
+            chosen = np.searchsorted(_ANCHOR_WIDTHS, widths.to_numpy())
+            return choices.take(chosen * len(needles) + np.arange(len(needles)))
+
+        size = F.octet_length("needle")
+        width = F.greatest(*(F.when(size >= width, width) for width in _ANCHOR_WIDTHS))
+        needles = self._needles.distinct().withColumn("width", width)
+        pieces = materialize(needles.withColumn("piece", F.explode(own_pieces("needle", "width"))))
         return (
             with_group_totals(pieces, ["piece"], sharers=F.count("needle"))
-            .groupBy("needle")
+            .groupBy("needle", "width")
             .agg(F.min_by("piece", F.struct("sharers", "piece")).alias("piece"))
         )
 
 
-def _pieces(text: str, letters: str, width: int) -> Column:
-    """All runs of ``width`` characters that match ``letters``, overlapping ones included."""
-    return F.regexp_extract_all(text, F.lit(f"(?s)(?=({letters}{{{width}}}))."), 1)
+def _filter_of(anchors: DataFrame) -> np.ndarray:
+    """The filter's 64-bit words, in which the top bits of each anchor have set one bit."""
+    bit = F.shiftrightunsigned("piece", 64 - _FILTER_BITS)
+    words = (
+        anchors.groupBy(F.shiftright(bit, 6).alias("word"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit.cast("int") % 64)))
+        .toArrow()
+    )
+    sieve = np.zeros(1 << _FILTER_BITS - 6, np.int64)
+    sieve[words[0].to_numpy()] = words[1].to_numpy()
+    return sieve
+
+
+def _pieces(texts: pa.Array, widths: Sequence[int], sieve: np.ndarray | None = None) -> pa.Array:
+    """For each text, the hashes of its runs of bytes of the given widths that pass the filter."""
+    parts = texts.cast(pa.large_binary()).to_pylist()
+    data, bounds = np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0, *map(len, parts)])
+    rows, pieces = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    for start in range(0, len(data), _BYTES_PER_PORTION):
+        hashes = (data[start : start + _BYTES_PER_PORTION + max(widths)] + np.uint64(1)) * _MULTIPLIER
+        for width in _ANCHOR_WIDTHS:
+            if half := width // 2:
+                hashes = ((hashes ^ hashes >> 29)[:-half] + 2 * hashes[half:]) * _MULTIPLIER
+            if width not in widths:
+                continue
+            bits = (hashes[:_BYTES_PER_PORTION] >> 64 - _FILTER_BITS).view(np.int64)
+            places = np.flatnonzero(bits >= 0 if sieve is None else sieve[bits >> 6] >> (bits & 63) & 1)
+            owners = np.searchsorted(bounds, start + places, side="right") - 1
+            inside = start + places + width <= bounds[owners + 1]
+            rows.append(owners[inside])
+            pieces.append(hashes[places[inside]])
+    rows, pieces = np.concatenate(rows), np.concatenate(pieces).view(np.int64)
+    offsets = np.cumsum(np.bincount(rows + 1, minlength=len(bounds)), dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, pieces[np.argsort(rows, kind="stable")])
