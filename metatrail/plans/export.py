@@ -37,10 +37,10 @@ def ddl_export(
     ``tables`` defaults to the source's export list. A table that is missing or has no typed
     column is reported by its ``status`` and does not stop the export.
     """
-    inputs, out = Tables(spark, source), Output(spark, output)
-    listed = inputs.export_list if tables is None else table_list(spark, tables)
+    out = Output(spark, output)
+    catalog, listed = _catalog_and_list(spark, source, tables)
     counts = {status: F.count_if(F.col("status") == status) for status in _EXPORT_STATUSES}
-    return out.script(ddl.listed_statements(inputs.catalog, listed, schema), counts)
+    return out.script(ddl.listed_statements(catalog, listed, schema), counts)
 
 
 def ddl_export_in_batches(
@@ -61,14 +61,14 @@ def ddl_export_in_batches(
     """
     if batches < 1:
         raise ValueError("there must be at least one batch")
-    inputs, out = Tables(spark, source), Output(spark, output)
-    listed = inputs.export_list if tables is None else table_list(spark, tables)
+    out = Output(spark, output)
+    catalog, listed = _catalog_and_list(spark, source, tables)
     finished = out.stored("finished", "table_name string, ddl string, run_no int")
     saved = finished.read()
     last_run = saved.agg(F.max("run_no")).first()[0] or 0
 
     open_tables = listed.distinct().join(saved, "table_name", "left_anti")
-    parts = list(_split(ddl.listed_statements(inputs.catalog, open_tables, schema), batches))
+    parts = list(_split(ddl.listed_statements(catalog, open_tables, schema), batches))
     for part in islice(parts, stop_after):
         finished.upsert(part.withColumn("run_no", F.lit(last_run + 1)))
     saved = finished.read()
@@ -101,7 +101,7 @@ def ddl_export_all_schemas(
     out = Output(spark, output)
     counts = {"exported": F.count("ddl"), "without_ddl": F.count_if(F.isnull("ddl"))}
     exported = out.table("tables", ddl.numbered_statements(Tables(spark, source).catalog), counts)
-    out.statements(sort_into_files(exported, TABLE_KEY), folder_by="table_schema")
+    out.statements(sort_into_files(exported, TABLE_KEY), folder_by=["table_schema"])
     return exported
 
 
@@ -165,6 +165,16 @@ def ddl_from_file_schemas(
     return statements.select("table_name", F.col("column_count").cast("int"), "ddl")
 
 
+def _catalog_and_list(
+    spark: SparkSession, source: str, names: Sequence[str] | None
+) -> tuple[DataFrame, DataFrame]:
+    """Names given by hand also filter the catalog, so that a database sends only their columns."""
+    inputs = Tables(spark, source)
+    if names is None:
+        return inputs.catalog, inputs.export_list
+    return inputs.catalog.where(F.col("table_name").isin(*names)), table_list(spark, names)
+
+
 def _split(statements: DataFrame, parts: int) -> Iterator[DataFrame]:
     """Cut the rows into equal ranges of their names' hashes, from the lowest to the highest."""
     hashed = statements.withColumn("place", F.xxhash64("table_name"))

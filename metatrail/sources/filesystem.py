@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Mapping
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -32,11 +34,27 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    filesystem, location = resolve(spark, pattern)
+    return bool(filesystem.globStatus(location))
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    filesystem, location = resolve(spark, folder)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    filesystem, location = resolve(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
 def write_json(spark: SparkSession, path: str, content: Mapping) -> None:
-    """Write a small JSON file; an existing file is an error."""
+    """Write a small, new JSON file, which appears whole or not at all."""
     filesystem, location = resolve(spark, path)
-    stream = filesystem.create(location, False)
-    try:
+    draft = location.suffix(f".{uuid.uuid4().hex}")
+    with closing(filesystem.create(draft, False)) as stream:
         stream.write(bytearray(json.dumps(content, indent=2).encode()))
-    finally:
-        stream.close()
+    if filesystem.exists(location) or not filesystem.rename(draft, location):
+        raise FileExistsError(path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metatrail.sources import filesystem, scratch
-from metatrail.sources.stored_table import StoredTable
+from metatrail.sources.stored_table import LAYOUT_FILE, StoredTable
 from metatrail.sources.versions import current_versions, next_version, version_writer
 
 log = logging.getLogger(__name__)
@@ -27,9 +27,13 @@ class Output:
         return filesystem.child(self.folder, name)
 
     def table(
-        self, name: str, rows: DataFrame, report: Mapping[str, Column] | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        report: Mapping[str, Column] | None = None,
+        folder_by: Sequence[str] = (),
     ) -> DataFrame:
-        """Publish ``rows`` as Parquet and return them as read back.
+        """Publish ``rows`` as Parquet, in subfolders per ``folder_by``, and return them read back.
 
         ``report`` names aggregates that are taken during the write, logged, and kept beside the
         rows in ``_report.json``.
@@ -38,7 +42,7 @@ class Output:
         observation = Observation()
         if report:
             rows = rows.observe(observation, *(value.alias(key) for key, value in report.items()))
-        version_writer(rows).parquet(path)
+        version_writer(rows).partitionBy(*folder_by).parquet(path)
         log.info("wrote %s", path)
         if report:
             figures = observation.get
@@ -47,9 +51,9 @@ class Output:
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def statements(
-        self, rows: DataFrame, folder_by: str | None = None, batch_id: int | None = None
+        self, rows: DataFrame, folder_by: Sequence[str] = (), batch_id: int | None = None
     ) -> None:
-        """Publish each non-null ``ddl`` as text, optionally in one subfolder per ``folder_by``.
+        """Publish each non-null ``ddl`` as text, in subfolders per ``folder_by``.
 
         Nothing is written if the current text was published under the same ``batch_id``.
         """
@@ -57,10 +61,9 @@ class Output:
         published = [version.batch_id for version in current_versions(self._spark, folder)]
         if batch_id is not None and batch_id in published:
             return
-        subfolders = [] if folder_by is None else [folder_by]
         path = next_version(self._spark, folder, batch_id=batch_id).path
-        lines = rows.where(F.col("ddl").isNotNull()).select(*subfolders, "ddl")
-        version_writer(lines).partitionBy(subfolders).text(path, compression="none", lineSep="\n")
+        lines = rows.where(F.col("ddl").isNotNull()).select(*folder_by, "ddl")
+        version_writer(lines).partitionBy(*folder_by).text(path, compression="none", lineSep="\n")
         log.info("wrote %s", path)
 
     def script(self, rows: DataFrame, report: Mapping[str, Column] | None = None) -> DataFrame:
@@ -69,20 +72,39 @@ class Output:
         self.statements(published)
         return published
 
-    def stored(self, name: str, schema: StructType | str, key: Sequence[str] = ()) -> StoredTable:
+    def stored(
+        self,
+        name: str,
+        schema: StructType | str,
+        key: Sequence[str] = (),
+        group: Sequence[str] = (),
+    ) -> StoredTable:
         """A table that lasts across runs and is updated rather than replaced."""
-        return StoredTable(self._spark, self.path(name), schema, key)
+        return StoredTable.open_or_create(self._spark, self.path(name), schema, key, group)
 
-    def stored_from(self, name: str, initial: DataFrame, key: Sequence[str]) -> StoredTable:
+    def stored_from(
+        self, name: str, initial: DataFrame, key: Sequence[str], group: Sequence[str] = ()
+    ) -> StoredTable:
         """Like ``stored``, with ``initial`` as the content if the table does not exist yet."""
-        table = self.stored(name, initial.schema, key)
+        table = self.stored(name, initial.schema, key, group)
         table.initialize(initial)
         return table
 
+    def current_folders(self) -> dict[str, str]:
+        """Where the current files of each published table and script lie."""
+        folders = {}
+        for name in sorted(filesystem.list_names(self._spark, self.folder)):
+            versions = current_versions(self._spark, self.path(name))
+            if versions and not _is_stored(self._spark, self.path(name)):
+                folders[name] = versions[-1].path
+        return folders
+
 
 def read_table(spark: SparkSession, folder: str) -> DataFrame:
     """The current rows of any table that a job has published or keeps up to date."""
-    return StoredTable.open(spark, str(folder)).read()
+    if _is_stored(spark, folder):
+        return StoredTable(spark, str(folder)).read()
+    return spark.read.parquet(current_folder(spark, folder))
 
 
 def current_folder(spark: SparkSession, folder: str) -> str:
@@ -93,3 +115,7 @@ def current_folder(spark: SparkSession, folder: str) -> str:
     if versions[-1].is_delta:
         raise ValueError(f"{folder} spans several versions; read it with read_table")
     return versions[-1].path
+
+
+def _is_stored(spark: SparkSession, folder: str) -> bool:
+    return filesystem.is_file(spark, filesystem.child(folder, LAYOUT_FILE))

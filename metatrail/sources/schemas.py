@@ -25,9 +25,17 @@ class Table:
         return ", ".join(f"{column} {data_type}" for column, data_type in self.columns.items())
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the declared column names, order and types."""
-        declared = self.columns.items()
-        return rows.select([rows[name].cast(data_type).alias(name) for name, data_type in declared])
+        """``rows`` with the declared column names, order and types.
+
+        A column of the right type is left alone, since a cast would keep filters from a database.
+        """
+        found = {name.lower(): data_type for name, data_type in rows.dtypes}
+        return rows.select(
+            [
+                (rows[name] if found.get(name) == wanted else rows[name].cast(wanted)).alias(name)
+                for name, wanted in self.columns.items()
+            ]
+        )
 
 
 TABLE_KEY = ["table_schema", "table_name"]
@@ -54,6 +62,24 @@ ATTRIBUTES = Table(
         "saved_at": "timestamp_ltz",
     },
 )
+FLOW_ATTRIBUTES = Table(
+    "r_flow_attribute",
+    relation="public.r_flow_attribute",
+    split_column="id_step_attribute",
+    columns=ATTRIBUTES.columns,
+)
+STEP_LINKS = Table(
+    "r_step_link",
+    relation="public.r_step_link",
+    split_column="id_step_link",
+    columns={
+        "id_step_link": "bigint",
+        "id_transformation": "bigint",
+        "id_step_from": "bigint",
+        "id_step_to": "bigint",
+        "enabled": "boolean",
+    },
+)
 TRANSFORMATIONS = Table(
     "r_transformation",
     relation="public.r_transformation",

@@ -1,4 +1,4 @@
-"""A Parquet table that jobs update in steps, writing the changed rows only."""
+"""A Parquet table that jobs update in steps, reading and writing only what a step touches."""
 
 from __future__ import annotations
 
@@ -8,11 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from metatrail.functions.aggregates import row_count
+from metatrail.sources import filesystem
+from metatrail.sources.scratch import ScratchTable
 from metatrail.sources.versions import Version, current_versions, next_version, version_writer
 
-# After this many deltas a new full copy is written, which bounds the work of a read.
+# At this many deltas the newest ones are merged, which bounds the work of a read.
 MAX_DELTAS = 32
 
+LAYOUT_FILE = "_layout.json"
+
+_BUCKET = "_bucket"
 _VERSION = "_version"
 _DELETED = "_deleted"
 
@@ -20,63 +26,71 @@ _DELETED = "_deleted"
 class StoredTable:
     """A full copy plus deltas. With a ``key`` (never null) the newest row of each key counts.
 
+    The files of a keyed table lie in one folder per hash bucket of its ``group``, which is the
+    key or some of its columns. There are as many buckets as the session had shuffle partitions
+    when the table was made.
+
     A write that names a ``batch_id`` is skipped if the table already holds that micro-batch, so a
     stream that replays a batch after a failure applies it exactly once.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType | str, key: Sequence[str] = ()
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        layout = filesystem.read_json(spark, filesystem.child(folder, LAYOUT_FILE))
         self._spark = spark
         self._folder = folder
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._schema = StructType.fromJson(layout["schema"])
         self._columns = self._schema.fieldNames()
-        self._key = list(key)
+        self._key, self._group, self._buckets = layout["key"], layout["group"], layout["buckets"]
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> StoredTable:
-        """Open a table that a job has written, taking its columns and key from its files."""
-        versions = current_versions(spark, folder)
-        if not versions:
-            raise FileNotFoundError(f"no complete version of a table in {folder}")
-        stored = spark.read.parquet(versions[-1].path)
-        key = stored.schema.fields[0].metadata.get("key", ())
-        return cls(spark, folder, stored.drop(_VERSION, _DELETED).schema, key)
+    def open_or_create(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        key: Sequence[str] = (),
+        group: Sequence[str] = (),
+    ) -> StoredTable:
+        path = filesystem.child(folder, LAYOUT_FILE)
+        if not filesystem.is_file(spark, path):
+            schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+            layout = {
+                "schema": schema.jsonValue(),
+                "key": list(key),
+                "group": list(group or key),
+                "buckets": int(spark.conf.get("spark.sql.shuffle.partitions")),
+            }
+            filesystem.write_json(spark, path, layout)
+        return cls(spark, folder)
 
     def read(self, groups: DataFrame | None = None) -> DataFrame:
         """The rows as of now. Later writes do not change the returned DataFrame.
 
-        ``groups`` holds some of the key's columns. Rows of other groups are left out as they are
-        scanned, so a small update does not merge the deltas of the whole table.
+        With ``groups``, only their rows are returned and only the files of their buckets are read.
         """
         versions = current_versions(self._spark, self._folder)
-        if not versions:
-            return self._spark.createDataFrame([], self._schema).limit(0)
+        buckets = None
+        if groups is not None:
+            groups = self._conform(groups, self._group)
+            buckets = groups.agg(F.collect_set(self._bucket())).first()[0]
 
-        def scan(schema: StructType, chosen: list[Version]) -> DataFrame:
-            rows = self._spark.read.schema(schema).parquet(*(version.path for version in chosen))
-            if groups is None:
-                return rows
-            return rows.join(groups, groups.columns, "left_semi").select(rows.columns)
+        def scan(chosen: list[Version]) -> DataFrame:
+            rows = self._scan(chosen, buckets)
+            return rows if groups is None else rows.join(groups, self._group, "left_semi")
 
         deltas = [version for version in versions if version.is_delta]
         if not (deltas and self._key):
-            return scan(self._schema, versions)
-        marked = StructType(list(self._schema)).add(_VERSION, "integer").add(_DELETED, "boolean")
-        changes = scan(marked, deltas)
-        if len(deltas) > 1:
-            latest = F.max_by(F.struct("*"), _VERSION).alias("latest")
-            changes = changes.groupBy(self._key).agg(latest).select("latest.*")
-        upserts = changes.where(~F.col(_DELETED)).select(self._columns)
-        if versions[0].is_delta:
-            return upserts
-        untouched = scan(self._schema, versions[:1]).join(changes, self._key, "left_anti")
-        return upserts.unionByName(untouched)
+            return scan(versions).select(self._columns)
+        changes = self._newest(scan(deltas)) if len(deltas) > 1 else scan(deltas)
+        rows = changes.where(~F.col(_DELETED))
+        if not versions[0].is_delta:
+            rows = rows.unionByName(scan(versions[:1]).join(changes, self._key, "left_anti"))
+        return rows.select(self._columns)
 
     def initialize(self, rows: DataFrame) -> None:
         """Write the first full copy, unless an earlier run has done so."""
         if not current_versions(self._spark, self._folder):
-            self._write_full_copy(rows)
+            self._write(self._conform(rows, self._columns), next_version(self._spark, self._folder))
 
     def upsert(
         self, rows: DataFrame, batch_id: int | None = None, delete_where: Column | bool = False
@@ -87,7 +101,7 @@ class StoredTable:
     def replace_groups(
         self, groups: DataFrame, rows: DataFrame, batch_id: int | None = None
     ) -> None:
-        """Make ``rows`` the whole content of ``groups``, which hold some of the key's columns.
+        """Make ``rows`` the whole content of ``groups``.
 
         Only the difference is written: new and changed rows, and deletions for vanished keys.
         """
@@ -108,15 +122,57 @@ class StoredTable:
                 return
             if batch_id < versions[-1].batch_id:
                 raise ValueError(f"{self._folder} is ahead of its stream's checkpoint")
-        version = next_version(self._spark, self._folder, is_delta=True, batch_id=batch_id)
-        delta = changes.select(*self._columns, F.lit(version.number).alias(_VERSION), _DELETED)
-        self._write(delta, version.path)
-        if sum(earlier.is_delta for earlier in versions) + 1 >= MAX_DELTAS:
-            self._write_full_copy(self.read(), batch_id)
-
-    def _write_full_copy(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        version = next_version(self._spark, self._folder, batch_id=batch_id)
-        self._write(rows.select(self._columns), version.path)
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        version_writer(rows.withMetadata(self._columns[0], {"key": self._key})).parquet(path)
+        staged = ScratchTable(self._conform(changes, self._columns, _DELETED), row_count())
+        if staged.metric:
+            versions.append(next_version(self._spark, self._folder, is_delta=True, batch_id=batch_id))
+            self._write(staged.read().withColumn(_VERSION, F.lit(versions[-1].number)), versions[-1])
+        staged.discard()
+        if sum(version.is_delta for version in versions) >= MAX_DELTAS:
+            self._compact(versions)
+
+    def _compact(self, versions: list[Version]) -> None:
+        """Merge the newest versions, back to the first that is over twice their size together.
+
+        So a large old version is copied again only once the changes on top of it rival it.
+        """
+        sizes = [filesystem.total_bytes(self._spark, version.path) for version in versions]
+        first = max(len(versions) - 2, 0)
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        merged = next_version(
+            self._spark,
+            self._folder,
+            is_delta=first > 0,
+            batch_id=versions[-1].batch_id,
+            replaces_after=versions[first - 1].number if first else None,
+        )
+        self._write(self._newest(self._scan(versions[first:])) if first else self.read(), merged)
+
+    def _conform(self, rows: DataFrame, columns: Sequence[str], *more: str) -> DataFrame:
+        """Hashes depend on types, so values are given the table's own."""
+        return rows.select(*(F.col(c).cast(self._schema[c].dataType) for c in columns), *more)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self._group), F.lit(self._buckets))
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        if not self._key:
+            return changes
+        latest = F.max_by(F.struct("*"), _VERSION).alias("latest")
+        return changes.groupBy(self._key).agg(latest).select("latest.*")
+
+    def _scan(self, versions: list[Version], buckets: list[int] | None = None) -> DataFrame:
+        marked = StructType(list(self._schema)).add(_VERSION, "integer").add(_DELETED, "boolean")
+        paths = [version.path for version in versions]
+        if buckets is not None:
+            folders = f"{_BUCKET}={{{','.join(map(str, buckets))}}}"
+            paths = [filesystem.child(path, folders) for path in paths if buckets]
+            paths = [pattern for pattern in paths if filesystem.matches_any(self._spark, pattern)]
+        if not paths:
+            return self._spark.createDataFrame([], marked).limit(0)
+        return self._spark.read.schema(marked).parquet(*paths, recursiveFileLookup=True)
+
+    def _write(self, rows: DataFrame, version: Version) -> None:
+        if self._group:
+            rows = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+        version_writer(rows).partitionBy([_BUCKET] if self._group else []).parquet(version.path)

@@ -66,6 +66,15 @@ class Tables:
     def attributes(self) -> DataFrame:
         return self.read(schemas.ATTRIBUTES)
 
+    @property
+    def pooled_attributes(self) -> DataFrame:
+        """The step attributes together with those of the further flow steps."""
+        return self.attributes.unionByName(self.read(schemas.FLOW_ATTRIBUTES))
+
+    @property
+    def step_links(self) -> DataFrame:
+        return self.read(schemas.STEP_LINKS)
+
     @property
     def transformations(self) -> DataFrame:
         return self.read(schemas.TRANSFORMATIONS)

@@ -6,6 +6,7 @@ Every write goes to a new folder and counts once Spark has left its ``_SUCCESS``
     paths/v000002/                 a full copy, current
     paths/v000003-delta-batch7/    changes on top of it, from micro-batch 7
     paths/v000004-delta/           no marker: a stopped write, ignored
+    paths/v000005-delta-after2/    all changes after version 2 in one, which supersedes them
 
 Nothing is changed in place or removed, so readers never see half an output and a failed run
 leaves the earlier state readable. An output takes one writer at a time.
@@ -20,7 +21,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from metatrail.sources import filesystem
 
-_NAME = re.compile(r"v(?P<number>\d+)(?P<delta>-delta)?(?:-batch(?P<batch>\d+))?")
+_NAME = re.compile(
+    r"v(?P<number>\d+)(?P<delta>-delta)?(?:-after(?P<after>\d+))?(?:-batch(?P<batch>\d+))?"
+)
 
 
 @dataclass(frozen=True)
@@ -29,18 +32,22 @@ class Version:
     number: int
     is_delta: bool = False
     batch_id: int | None = None
+    replaces_after: int | None = None
 
     @property
     def path(self) -> str:
         delta = "-delta" if self.is_delta else ""
+        after = "" if self.replaces_after is None else f"-after{self.replaces_after}"
         batch = "" if self.batch_id is None else f"-batch{self.batch_id}"
-        return filesystem.child(self.folder, f"v{self.number:06d}{delta}{batch}")
+        return filesystem.child(self.folder, f"v{self.number:06d}{delta}{after}{batch}")
 
 
 def current_versions(spark: SparkSession, folder: str) -> list[Version]:
     """The newest complete full copy, if there is one, and the complete deltas after it."""
     current = []
     for version in reversed(_all_versions(spark, folder)):
+        if current and version.number > (current[-1].replaces_after or current[-1].number):
+            continue
         if filesystem.is_file(spark, filesystem.child(version.path, "_SUCCESS")):
             current.append(version)
             if not version.is_delta:
@@ -49,11 +56,16 @@ def current_versions(spark: SparkSession, folder: str) -> list[Version]:
 
 
 def next_version(
-    spark: SparkSession, folder: str, *, is_delta: bool = False, batch_id: int | None = None
+    spark: SparkSession,
+    folder: str,
+    *,
+    is_delta: bool = False,
+    batch_id: int | None = None,
+    replaces_after: int | None = None,
 ) -> Version:
     """The version to write next. Numbers of stopped writes are not used again."""
     taken = _all_versions(spark, folder)
-    return Version(folder, taken[-1].number + 1 if taken else 1, is_delta, batch_id)
+    return Version(folder, taken[-1].number + 1 if taken else 1, is_delta, batch_id, replaces_after)
 
 
 def version_writer(rows: DataFrame) -> DataFrameWriter:
@@ -69,6 +81,7 @@ def _all_versions(spark: SparkSession, folder: str) -> list[Version]:
             int(match["number"]),
             is_delta=match["delta"] is not None,
             batch_id=None if match["batch"] is None else int(match["batch"]),
+            replaces_after=None if match["after"] is None else int(match["after"]),
         )
         for match in matches
     ]

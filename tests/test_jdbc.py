@@ -7,6 +7,7 @@ import pytest
 from metatrail.plans import catalog, export, export_sql, folders, folders_sql
 from metatrail.sources import schemas
 from metatrail.sources.jdbc import SETTINGS_PREFIX, Connection
+from metatrail.sources.output import Output
 from metatrail.sources.tables import Tables
 from tests.support import assert_matches_sql, executed_plan, settings
 
@@ -28,11 +29,14 @@ def database(spark, awkward_source, tmp_path_factory):
     connection = {"url": url, "partitions": "3", "password": "not-a-secret"}
     for table in COPIED:
         rows = Tables(spark, awkward_source).read(table).withColumnRenamed("name", "NAME")
-        # Derby cannot compare the CLOBs that Spark makes of strings, and the schema is filtered on.
-        types = {"createTableColumnTypes": "table_schema VARCHAR(63)"}
-        options = types if table is schemas.CATALOG else {}
-        rows.write.jdbc(f"{url};create=true", table.name, properties=options)
-        connection[f"table.{table.name}"] = table.name
+        # Derby cannot compare the CLOBs that Spark makes of strings, and names are filtered on.
+        types = {"createTableColumnTypes": "table_schema VARCHAR(63), table_name VARCHAR(63)"}
+        if table is schemas.CATALOG:
+            rows.write.jdbc(f"{url};create=true", table.relation, properties=types)
+        else:
+            # Derby reserves the word PUBLIC, so these tables cannot have their default names.
+            rows.write.jdbc(url, table.name)
+            connection[f"table.{table.name}"] = table.name
     with settings(spark, {f"{SETTINGS_PREFIX}.etl.{k}": value for k, value in connection.items()}):
         yield url
 
@@ -55,6 +59,21 @@ def test_an_id_filter_reaches_the_database(spark):
     assert "*EqualTo(id_transformation,3129)" in plan
 
 
+def test_a_list_given_by_hand_reaches_the_default_catalog_relation(spark, monkeypatch):
+    monkeypatch.setattr(Output, "script", lambda self, rows, report: rows)
+    exported = export.ddl_export(spark, "db:etl", tables=["t1", "it's"])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = executed_plan(exported)
+    (scan,) = (line for line in plan.splitlines() if "information_schema.columns" in line)
+    assert "*In(table_name, [it's,t1])" in scan.partition("PushedFilters")[2]
+
+
+def test_repository_tables_are_looked_for_in_the_public_schema(spark, database, monkeypatch):
+    monkeypatch.setattr(type(spark.read), "jdbc", lambda self, url, relation, **options: relation)
+    connection = Connection(database, options={}, relations={}, partitions=1)
+    assert connection.read(spark, schemas.ATTRIBUTES) == "public.r_step_attribute"
+
+
 def test_no_connection_stays_open_after_an_error(spark, database):
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         Tables(spark, "db:etl").export_list.selectExpr("raise_error(table_name)").collect()
