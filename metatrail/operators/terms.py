@@ -39,14 +39,10 @@ class TermMatcher:
         )
         self._finder = SubstringFinder(self._terms)
 
-    @property
-    def is_broadcast(self) -> bool:
-        return self._finder.is_broadcast
-
     def match_patterns(self, rows: DataFrame) -> DataFrame:
         """One row for each of ``rows`` and each pattern that it matches."""
         patterns = self._terms.select(_PATTERN).distinct()
-        if self.is_broadcast:
+        if self._finder.is_broadcast:
             patterns = F.broadcast(patterns)
         return (
             split_join(self._finder.find(rows, "value_str"), patterns, "needle")

@@ -69,32 +69,30 @@ def stream_term_hits_daily(
 ) -> DataFrame:
     """Keep ``daily_hits``: how many attributes saved on each UTC day match each search term.
 
-    The terms are taken to be fixed. After changing them, start again in a new output folder.
+    The ids of the attributes that have matched are kept in ``counted``, so a repeated row counts
+    once. Terms may change between runs; a new term applies to the attributes that arrive later.
     """
     tables, out = Tables(spark, source), Output(spark, output)
-    key = ["term_id", "saved_day"]
+    key, attribute = ["term_id", "saved_day"], "id_step_attribute"
     daily = out.stored("daily_hits", _DAILY_SCHEMA, key)
+    counted = out.stored("counted", f"{attribute} bigint", [attribute])
     matcher = TermMatcher(tables.search_terms)
     dated = (
         tables.stream(ATTRIBUTES, files_per_batch)
         .where(F.isnotnull("saved_at"))
-        .select("id_step_attribute", utc_date("saved_at").alias("saved_day"), "value_str")
+        .select(attribute, utc_date("saved_at").alias("saved_day"), "value_str")
     )
 
     def add(rows: DataFrame, batch_id: int) -> None:
-        matched = rows if matcher.is_broadcast else matcher.match_patterns(rows)
-        added = matcher.hits_per_term(matched, "saved_day")
-        earlier = daily.read(added.select(key))
-        totals = added.unionByName(earlier).groupBy(key).agg(F.sum("hits").alias("hits"))
+        matched = materialize(matcher.match_patterns(rows).drop("value_str").distinct())
+        new = matched.join(counted.read(matched), attribute, "left_anti")
+        added = materialize(matcher.hits_per_term(new, "saved_day"))
+        totals = added.unionByName(daily.read(added)).groupBy(key).agg(F.sum("hits").alias("hits"))
+        # In this order, a batch that is replayed after a failure finds the same rows new or none.
         daily.upsert(totals, batch_id)
+        counted.upsert(new.select(attribute).distinct(), batch_id)
 
-    # Matching first keeps all but the hits out of the state, but a stream can do so only when the
-    # terms are few enough to broadcast.
-    if matcher.is_broadcast:
-        arrivals = first_arrivals(matcher.match_patterns(dated).drop("value_str"))
-    else:
-        arrivals = dated.dropDuplicates(["id_step_attribute"])
-    run_stream(arrivals, add, out, poll_seconds)
+    run_stream(dated, add, out, poll_seconds)
     return daily.read()
 
 
@@ -145,7 +143,7 @@ def stream_ddl_maintenance(
     """
     tables, out = Tables(spark, source), Output(spark, output)
     state = out.stored_from(
-        "catalog_state", CATALOG_LOG.initial_state(tables.catalog), CATALOG_LOG.key
+        "catalog_state", CATALOG_LOG.initial_state(tables.catalog), CATALOG_LOG.key, TABLE_KEY
     )
     statements = out.stored_from("ddl", ddl.plain_statements(tables.catalog), TABLE_KEY)
 
@@ -173,7 +171,7 @@ def stream_change_bursts(
     A late change can extend a stored burst or join two of them into one.
     """
     tables, out = Tables(spark, source), Output(spark, output)
-    bursts = out.stored("bursts", _BURST_SCHEMA, [*TABLE_KEY, "started_at"])
+    bursts = out.stored("bursts", _BURST_SCHEMA, [*TABLE_KEY, "started_at"], TABLE_KEY)
 
     def regroup(log: DataFrame, batch_id: int) -> None:
         touched = changes.touched_tables(log)

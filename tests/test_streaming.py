@@ -73,6 +73,16 @@ def test_daily_hits_with_terms_too_many_to_broadcast(spark, awkward_source, tmp_
     _check_stream(spark, "stream_term_hits_daily", awkward_source, tmp_path)
 
 
+def test_daily_hits_resume_after_the_matching_strategy_changes(spark, tmp_path, monkeypatch):
+    source = write_source(tmp_path / "in", search_terms=[(7, "ab", "contains")])
+    rows = [row | {"saved_at": at()} for row in attribute_rows(*4 * [(1, "sql", "xAB")])]
+    for arrived, bound in enumerate([100, 0, 100], start=2):
+        monkeypatch.setattr(substrings, "MAX_BROADCAST_CHARACTERS", bound)
+        add_file(source, ATTRIBUTES, rows[:arrived])
+        hits = jobs.stream_term_hits_daily(spark, source, output=tmp_path)
+        assert_rows(hits, [(7, at().date(), arrived)])
+
+
 def test_a_late_change_in_an_old_file_joins_two_bursts(spark, tmp_path):
     just_too_late = at(90, microseconds=1)
     changes = [(1, at(), "add"), (2, at(60), "drop"), (3, just_too_late, "add"), (4, at(30), "add")]
