@@ -2,49 +2,75 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+from collections.abc import Iterator
+from itertools import combinations, product
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metatrail.operators.ddl import in_schema
 from metatrail.operators.joins import never_broadcast, split_join, spread
 
+# Names are cut into so many more segments than there may be edits. With just one, all names that
+# share a common beginning or ending would meet.
+_INTACT_SEGMENTS = 3
+
+_ALIGNMENTS = "array<struct<growth int, intact array<int>, shifts array<int>>>"
+
 
 def table_suggestions(
     tables: DataFrame, catalog: DataFrame, schema: str, max_distance: int
 ) -> DataFrame:
     """For each listed table that ``schema`` lacks, its nearest table within ``max_distance``.
 
-    Two names within that many edits become equal once at most that many characters are deleted
-    from each. Names are joined on these shortened variants, so only near pairs ever meet.
+    An edit spoils one segment of a known name at most, so the others reappear in the misspelt name,
+    shifted a little. Names are joined on these intact segments and then compared in full. The
+    number of join keys per name does not depend on its length.
     """
     if max_distance < 0:
         raise ValueError("the distance must be at least 0")
     known = in_schema(catalog, schema).select("table_name").distinct()
     missing = tables.select("table_name").distinct().join(known, "table_name", "left_anti")
     candidates = known.withColumnRenamed("table_name", "suggestion")
-    wanted = never_broadcast(_variants(missing, "table_name", max_distance))
-    pairs = split_join(_variants(candidates, "suggestion", max_distance), wanted, "variant")
+    wanted = never_broadcast(_signatures(missing, "table_name", max_distance, max_distance))
+    pairs = split_join(_signatures(candidates, "suggestion", max_distance, 0), wanted, "signature")
+    distance = F.levenshtein(F.upper("table_name"), F.upper("suggestion"), max_distance)
     nearest = (
         pairs.select("table_name", "suggestion")
         .distinct()
-        .withColumn("distance", F.levenshtein(F.upper("table_name"), F.upper("suggestion")))
+        .withColumn("distance", F.nullif(distance, F.lit(-1)))
         .groupBy("table_name")
-        .agg(F.min(F.struct("distance", "suggestion")).alias("best"))
-        .where(F.col("best.distance") <= max_distance)
+        .agg(F.min(F.when(F.isnotnull("distance"), F.struct("distance", "suggestion"))).alias("best"))
     )
     return missing.join(nearest, "table_name", "left").select(
         "table_name", "best.suggestion", "best.distance"
     )
 
 
-def _variants(names: DataFrame, name: str, deletions: int) -> DataFrame:
-    """A hash of each way to delete up to ``deletions`` characters from the upper-cased name."""
-    text, cut = F.col("text"), F.col("cut")
-    variants = spread(names.withColumn("text", F.upper(name)), "text")
-    variants = variants.withColumn("cut", F.length(text) + 1)
-    for _ in range(deletions):
-        # Cuts move from right to left, so each set of positions comes up once; 0 cuts nothing.
-        next_cut = F.explode(F.sequence(F.lit(0), F.greatest(cut - 1, F.lit(0))))
-        shortened = F.concat(F.left(text, cut - 1), F.substr(text, cut + 1))
-        variants = variants.withColumn("cut", next_cut).withColumn("text", shortened)
-    return variants.select(name, F.xxhash64(text).alias("variant"))
+def _signatures(names: DataFrame, name: str, edits: int, max_shift: int) -> DataFrame:
+    """For each alignment, a hash of the known name's length and of its intact segments."""
+    length = F.length("text") - F.col("growth")
+
+    def segment(number: Column, shift: Column) -> Column:
+        start, end = (F.floor(length * n / (edits + _INTACT_SEGMENTS)) for n in (number, number + 1))
+        return F.substr("text", start + shift + 1, end - start)
+
+    alignments = F.from_json(F.lit(json.dumps(list(_alignments(edits, max_shift)))), _ALIGNMENTS)
+    signature = F.xxhash64(length, "intact", F.zip_with("intact", "shifts", segment))
+    return (
+        spread(names.withColumn("text", F.upper(name)), "text")
+        .select(name, "text", F.inline(F.array_distinct(alignments)))
+        .select(name, signature.alias("signature"))
+    )
+
+
+def _alignments(edits: int, max_shift: int) -> Iterator[dict]:
+    """The ways to spoil ``edits`` segments and change their lengths by ``max_shift`` in all."""
+    segments = range(edits + _INTACT_SEGMENTS)
+    changes = product(range(-max_shift, max_shift + 1), repeat=edits)
+    changes = [change for change in changes if sum(map(abs, change)) <= max_shift]
+    for spoilt, change in product(combinations(segments, edits), changes):
+        intact = [number for number in segments if number not in spoilt]
+        shifts = [sum(by for at, by in zip(spoilt, change) if at < number) for number in intact]
+        yield {"growth": sum(change), "intact": intact, "shifts": shifts}

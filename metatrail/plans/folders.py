@@ -11,6 +11,7 @@ from metatrail.operators import paths, search, tree
 from metatrail.operators.changes import DIRECTORY_LOG
 from metatrail.plans import defaults
 from metatrail.sources.output import Output
+from metatrail.sources.scratch import materialize
 from metatrail.sources.tables import Tables
 
 
@@ -75,20 +76,20 @@ def path_refresh_after_moves(
     """Bring the stored paths up to date with the folder changes, and list those that changed.
 
     Keeps the tables ``directories`` and ``paths``, which the first run creates, and writes
-    ``changed_paths`` with what this run changed. A rerun on the same log changes nothing.
+    ``changed_paths`` with those that differ from the paths before all changes. A rerun on the same
+    log gives the same rows and leaves the stored tables alone.
     """
     tables, out = Tables(spark, source), Output(spark, output)
-    stored_paths = out.stored_from(
-        "paths", paths.all_paths(tables.transformations, tables.directories), ["id_transformation"]
-    )
+    before = paths.all_paths(tables.transformations, tables.directories)
+    stored_paths = out.stored_from("paths", before, ["id_transformation"])
     folders = out.stored_from(
         "directories", DIRECTORY_LOG.initial_state(tables.directories), DIRECTORY_LOG.key
     )
     folders.upsert(DIRECTORY_LOG.updates(folders.read(), tables.directory_changes))
-    changed = paths.changed_paths(stored_paths.read(), DIRECTORY_LOG.live(folders.read()))
-    changed = out.table("changed_paths", changed, {"transformations": row_count()})
-    stored_paths.upsert(changed)
-    return changed
+    current = DIRECTORY_LOG.live(folders.read())
+    stored_paths.upsert(paths.changed_paths(stored_paths.read(), materialize(current)))
+    changed = stored_paths.read().subtract(before)
+    return out.table("changed_paths", changed, {"transformations": row_count()})
 
 
 def directory_full_path(spark: SparkSession, source: str) -> DataFrame:

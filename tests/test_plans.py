@@ -43,8 +43,8 @@ def test_the_export_pushes_its_schema_down_and_prunes_the_catalog(spark, sample_
     assert "column_default" not in plan
 
 
-def test_the_many_variants_of_few_names_are_spread_and_not_broadcast(spark, sample_source):
+def test_the_many_signatures_of_few_names_are_spread_and_not_broadcast(spark, sample_source):
     plan = executed_plan(quality.missing_table_suggestions(spark, sample_source))
-    (join,) = (line for line in plan.splitlines() if "Join" in line and "variant" in line)
+    (join,) = (line for line in plan.splitlines() if "Join" in line and "signature" in line)
     assert "SortMergeJoin" in join
     assert plan.count("REPARTITION_BY_NUM") == 2
