@@ -31,6 +31,11 @@ def bare_table_name(text: Column | str) -> Column:
     return F.upper(F.trim(F.replace(F.substring_index(text, ".", -1), F.lit('"'))))
 
 
+def table_qualifier(text: Column) -> Column:
+    """The schema that a table name is written with, cleaned in the same way; null if none."""
+    return F.nullif(bare_table_name(F.regexp_extract(text, r"(?s)\A(.*)\.", 1)), F.lit(""))
+
+
 def variable_names(text: Column) -> Column:
     """The names of the variables in ``text``, as written; null if it has none."""
     names = F.regexp_extract_all(text, F.lit(r"\$\{([^{}]++)\}"), 1)

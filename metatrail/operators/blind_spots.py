@@ -44,10 +44,10 @@ def script_effects(
     attributes: DataFrame, catalog: DataFrame, transformations: DataFrame
 ) -> DataFrame:
     """Each table, transformation and ``effect`` for which a script holds a changing statement."""
-    changes = sql_text.tables_changed(sql_text.cleaned("value_str"))
     effects = (
         attributes.where((F.col("code") == "script") & F.isnotnull("id_transformation"))
-        .select(F.inline(changes), "id_transformation")
+        .withColumn("script", sql_text.cleaned("value_str"))
+        .select(F.inline(sql_text.tables_changed(F.col("script"))), "id_transformation")
         .distinct()
     )
     known = table_names(catalog).withColumn("in_catalog", F.lit(True))

@@ -65,6 +65,8 @@ def write_awkward_source(folder, seed):
                 for number in range(25)
             ],
         ),
+        r_flow_attribute=_with_repeats(rng, _flow_attributes(rng)),
+        r_step_link=_with_repeats(rng, _links(rng)),
     )
 
 
@@ -158,3 +160,30 @@ def _attributes(rng):
         (number, *row, rng.choice([None, _instant(rng), _instant(rng)]))
         for number, row in enumerate(rows)
     ]
+
+
+def _flow_attributes(rng):
+    def join():
+        first, second, column = *rng.sample(TABLES, 2), rng.choice(COLUMNS[:5])
+        filler = rng.choice(["", "", " as", " /* x */", " 'open", " -- x\n"])
+        return f'select a.id from s."{first}" a join {second}{filler} b on a.id = b.{column}'
+
+    rows = [
+        (owner, *setting)
+        for owner in [None, *OWNERS]
+        for setting in [
+            (rng.choice([4, 4, None]), 0, "sql", None, rng.choice([join(), join(), None])),
+            (5, 0, "field_name", None, rng.choice(COLUMNS)),
+            (5, 0, rng.choice(["field_rename", None]), None, rng.choice(COLUMNS)),
+        ]
+    ]
+    return [(10_000 + number, *row) for number, row in enumerate(rows)]
+
+
+def _links(rng):
+    steps = [None, 99, *range(1, 6), *range(1, 6)]
+    return [
+        (number, rng.choice([None, *OWNERS]), *rng.choices(steps, k=2))
+        + (rng.choice([True, True, True, False, None]),)
+        for number in range(350)
+    ]

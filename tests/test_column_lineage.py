@@ -5,10 +5,21 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from metatrail.operators.column_lineage import trace_columns
-from metatrail.plans.lineage import column_level_lineage
-from metatrail.sources.schemas import ATTRIBUTES, CATALOG
-from tests.support import attribute_rows, frame, published_report, run_sql
+from metatrail.operators.column_lineage import trace_columns, trace_linked_columns
+from metatrail.plans.lineage import column_level_lineage, linked_column_lineage
+from metatrail.sources.schemas import ATTRIBUTES, CATALOG, STEP_LINKS
+from metatrail.sources.tables import Tables
+from tests.support import (
+    AS_IF_LARGE,
+    assert_rows,
+    attribute_rows,
+    executed_plan,
+    frame,
+    published_report,
+    run_sql,
+    settings,
+    stored_plans,
+)
 
 KNOWN_COLUMNS = [
     *(("shop", "orders", column) for column in ("id", "total", "buyer_id", "Unit Price")),
@@ -76,7 +87,7 @@ CASES = {
             query("/* select x, */ select o.id, -- o.total,\n ', from z' total from orders o"),
             write(id="id", total="total"),
         ],
-        {("ID", "column", "ORDERS", "ID"), ("TOTAL", "unresolved", None, None)},
+        {("ID", "column", "ORDERS", "ID"), ("TOTAL", "constant", None, None)},
     ),
     "expressions": (
         [
@@ -98,12 +109,31 @@ CASES = {
     ),
     "a name made inside a subquery is not taken for a column": (
         [query("select s.n from (select count(*) n from orders) s"), write(total="n")],
-        {("TOTAL", "unresolved", None, None)},
+        {("TOTAL", "constant", None, None)},
     ),
     "union": (
         [query("select id from orders union all select id from buyers"), write(id=None)],
         {("ID", "column", "ORDERS", "ID"), ("ID", "column", "BUYERS", "ID")},
     ),
+    "an alias in a subquery, and brackets a hundred deep": (
+        [
+            query(f"select {'f(' * 100}id{')' * 100} a, s.id from (select total id from orders) s"),
+            write(id="id", total="a"),
+        ],
+        {("ID", "column", "ORDERS", "TOTAL"), ("TOTAL", "expression", "ORDERS", "TOTAL")},
+    ),
+    "inputs that disagree make a field ambiguous": (
+        [
+            *(query("select id, id a, total from orders"), rename(("a", "b"))),
+            *(query("select id, id a from buyers"), query("select total from orders")),
+            write(id="id", region="b", total="total"),
+        ],
+        {
+            ("ID", "ambiguous", None, None),
+            ("REGION", "column", "ORDERS", "ID"),
+            ("TOTAL", "column", "ORDERS", "TOTAL"),
+        },
+    ),
     "star without mappings": (
         [query("select o.* from shop.orders o join shop.buyers b on true"), write()],
         {("ID", "star", "ORDERS", "ID"), ("TOTAL", "star", "ORDERS", "TOTAL")},
@@ -148,18 +178,23 @@ CASES = {
 }
 
 
-@pytest.fixture(scope="module")
-def traced(spark):
+def _attributes(spark, transformations):
+    """Each transformation's steps get the ids 0, 10, 20 and so on."""
     rows = attribute_rows(
         *(
             (owner, code, value, 10 * place, nr)
-            for owner, (steps, _) in enumerate(CASES.values())
+            for owner, steps in enumerate(transformations)
             for place, step in enumerate(steps)
             for code, value, nr in step
         ),
         (None, "table", "sales"),
     )
-    attributes = frame(spark, ATTRIBUTES, rows + rows[::3])
+    return frame(spark, ATTRIBUTES, rows + rows[::3])
+
+
+@pytest.fixture(scope="module")
+def traced(spark):
+    attributes = _attributes(spark, (steps for steps, _ in CASES.values()))
     return trace_columns(attributes, frame(spark, CATALOG, KNOWN_COLUMNS)).collect()
 
 
@@ -225,6 +260,64 @@ def test_plain_copies_in_the_sample_tables(spark, sample_source):
     assert set(expected) <= set(map(tuple, found.collect()))
 
 
-def test_odd_and_empty_tables(spark, awkward_source, empty_source):
-    assert column_level_lineage(spark, awkward_source).count() > 0
-    assert column_level_lineage(spark, empty_source).count() == 0
+def test_many_inputs_before_many_outputs_give_one_row_each_in_many_tasks(spark):
+    inputs, outputs = 2000 * [query("select id from orders")], 2000 * [write(id="key")]
+    steps = [*inputs, rename(("id", "key")), *outputs]
+    small = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings(spark, AS_IF_LARGE | small):
+        lineage = trace_columns(_attributes(spark, [steps]), frame(spark, CATALOG, KNOWN_COLUMNS))
+        joins = [line for line in executed_plan(lineage).splitlines() if "LeftOuter" in line]
+        assert len(joins) == 3 and all("skew=true" in join for join in joins)
+        assert_rows(lineage.select("source_table", "source_column"), 2000 * [("ORDERS", "ID")])
+
+
+def test_the_attributes_are_scanned_once(spark, awkward_source):
+    with stored_plans() as plans:
+        lineage = trace_columns(Tables(spark, awkward_source).attributes, frame(spark, CATALOG, []))
+    assert "".join([*plans, executed_plan(lineage)]).count("FileScan parquet [id_step_attribute") == 1
+
+
+def test_links_decide_which_input_feeds_which_output(spark):
+    steps = [
+        write(id="id", total="amount", region="name"),
+        write(id="id", total="total", region="nowhere"),
+        query("select id, total from orders"),
+        query("select id from buyers"),
+        rename(("total", "amount")),
+        [("lookup_table", "buyers", 0)],
+        query("select buyer_id as id from orders"),
+    ]
+    enabled = [(20, 40), (40, 50), (50, 0), (50, 40), (40, 10), (30, 10), (99, 0), (None, 0)]
+    links = [(1, 0, *ends, True) for ends in enabled] + [(2, 0, 60, 0, False), (3, 7, 60, 0, True)]
+    lineage = trace_linked_columns(
+        _attributes(spark, [steps]),
+        frame(spark, STEP_LINKS, links * 2),
+        frame(spark, CATALOG, KNOWN_COLUMNS),
+    )
+    assert_rows(
+        lineage.select("id_step", "stream_field", "origin", "source_table", "source_column"),
+        [
+            (0, "ID", "column", "ORDERS", "ID"),
+            (0, "AMOUNT", "column", "ORDERS", "TOTAL"),
+            (0, "NAME", "lookup", "BUYERS", "NAME"),
+            (10, "ID", "column", "ORDERS", "ID"),
+            (10, "ID", "column", "BUYERS", "ID"),
+            (10, "TOTAL", "renamed_away", None, None),
+            (10, "NOWHERE", "unresolved", None, None),
+        ],
+    )
+
+
+def test_links_find_a_source_for_most_columns_of_the_sample_tables(spark, sample_source, tmp_path):
+    linked_column_lineage(spark, sample_source, output=tmp_path)
+    report = published_report(spark, tmp_path / "lineage")
+    assert report["with_source"] > 4 * report["without_source"]
+
+
+@pytest.mark.parametrize("job", [column_level_lineage, linked_column_lineage])
+def test_odd_and_empty_tables(spark, awkward_source, empty_source, job):
+    assert job(spark, awkward_source).count() > 0
+    assert job(spark, empty_source).count() == 0
