@@ -1,6 +1,7 @@
 """The command line: ``python -m metatrail <job> <source> [options]``.
 
 Each job's options are the keyword parameters of its function, and its help is its docstring.
+With ``--output``, the last lines printed name each published output and its current folder.
 """
 
 from __future__ import annotations
@@ -20,18 +21,23 @@ from metatrail.plans import (
     export,
     folders,
     lineage,
+    migration,
     profiles,
     quality,
     search,
     usage,
 )
 from metatrail.session import build_session
+from metatrail.sources.output import Output
 from metatrail.sources.scratch import scratch_scope
 from metatrail.streaming import jobs as streams
 
 Jobs = Mapping[str, Callable[..., DataFrame]]
 
-_MODULES = (search, folders, export, catalog, quality, usage, lineage, copies, profiles, streams)
+_MODULES = (
+    *(search, folders, export, catalog, quality, usage),
+    *(lineage, migration, copies, profiles, streams),
+)
 
 
 def all_jobs(modules: Sequence[types.ModuleType] = _MODULES) -> Jobs:
@@ -70,6 +76,9 @@ def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
             result.write.parquet(save)
         elif show:
             result.show(show, truncate=80)
+    if options.get("output"):
+        for name, folder in Output(spark, options["output"]).current_folders().items():
+            print(f"{name}\t{folder}")
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:

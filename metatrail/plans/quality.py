@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metatrail.operators import comparison, search, spelling, steps, validation
+from metatrail.operators import comparison, search, spelling, steps, validation, wiring
 from metatrail.plans import defaults
 from metatrail.sources.output import Output
 from metatrail.sources.schemas import COLUMN_KEY
@@ -56,6 +56,12 @@ def column_mapping_check(spark: SparkSession, source: str) -> DataFrame:
     return steps.mapping_problems(tables.attributes, tables.catalog)
 
 
+def step_flow_check(spark: SparkSession, source: str) -> DataFrame:
+    """Find outputs that get no rows, inputs whose rows go nowhere, loops and links to lost steps."""
+    tables = Tables(spark, source)
+    return wiring.wiring_problems(tables.pooled_attributes, tables.step_links)
+
+
 def shared_table_truncations(spark: SparkSession, source: str) -> DataFrame:
     """Find the transformations that truncate a table which others fill, and so wipe their rows."""
     tables = Tables(spark, source)

@@ -1,7 +1,7 @@
 """What the quality jobs return with their default parameters, in DuckDB's SQL."""
 
 from metatrail.plans.defaults import CORE_SCHEMA, MAX_EDIT_DISTANCE, STAGE_SCHEMA
-from metatrail.plans.shared_sql import BARE_TABLE, FIRST_SETTINGS
+from metatrail.plans.shared_sql import BARE_TABLE, FIRST_SETTINGS, POOLED_ATTRIBUTES
 
 _TARGETS = f"""(
     SELECT * FROM (
@@ -96,14 +96,21 @@ WHERE required
 """
 
 SHARED_TABLE_TRUNCATIONS = f"""
-SELECT DISTINCT coalesce(t.output_schema, '') AS output_schema, output_table, id_transformation,
+WITH qualified AS (
+    SELECT id_transformation, id_step, output_table,
+           coalesce(nullif(upper(trim(replace(string_split(value_str, '.')[-2], '"', ''), ' ')), ''),
+                    t.output_schema, '') AS output_schema
+    FROM {_TARGETS} t
+    JOIN (FROM {FIRST_SETTINGS} WHERE code = 'table') USING (id_transformation, id_step)
+)
+SELECT DISTINCT output_schema, output_table, id_transformation,
        count(DISTINCT id_transformation) OVER (
-           PARTITION BY coalesce(t.output_schema, ''), output_table) - 1 AS other_writers,
+           PARTITION BY output_schema, output_table) - 1 AS other_writers,
        id_directory
-FROM {_TARGETS} t
+FROM qualified
 LEFT JOIN (FROM {FIRST_SETTINGS} WHERE code = 'truncate') USING (id_transformation, id_step)
 LEFT JOIN r_transformation USING (id_transformation)
-WHERE output_table <> '' AND NOT contains(concat(t.output_schema, ' ', output_table), '${{')
+WHERE output_table <> '' AND NOT contains(concat(output_schema, ' ', output_table), '${{')
 QUALIFY value_str = 'Y' AND other_writers > 0
 """
 
@@ -158,3 +165,40 @@ SELECT table_name, suggestion, distance
 FROM missing LEFT JOIN (FROM pairs WHERE distance <= {MAX_EDIT_DISTANCE}) USING (table_name)
 QUALIFY row_number() OVER (PARTITION BY table_name ORDER BY distance, suggestion) = 1
 """
+
+STEP_FLOW_CHECK = f"""
+WITH RECURSIVE steps AS (
+    SELECT id_transformation AS owner, id_step AS step,
+           bool_or(code IN ('sql', 'file_path')) AS is_input, bool_or(code = 'table') AS is_output
+    FROM {POOLED_ATTRIBUTES} WHERE owner IS NOT NULL AND step IS NOT NULL GROUP BY ALL
+),
+links AS (
+    SELECT DISTINCT id_transformation AS owner, id_step_from AS tail, id_step_to AS head,
+           a.step IS NOT NULL AND b.step IS NOT NULL AS is_sound
+    FROM r_step_link
+    LEFT JOIN steps a ON a.owner = id_transformation AND a.step = id_step_from
+    LEFT JOIN steps b ON b.owner = id_transformation AND b.step = id_step_to
+    WHERE enabled
+),
+paths AS (
+    SELECT owner, tail, head FROM links WHERE is_sound
+    UNION
+    SELECT p.owner, p.tail, l.head
+    FROM paths p JOIN links l ON l.owner = p.owner AND l.tail = p.head AND is_sound
+),
+served AS (
+    SELECT p.* FROM (FROM paths UNION SELECT owner, step, step FROM steps) p
+    JOIN steps a ON a.owner = p.owner AND a.step = tail AND a.is_input
+    JOIN steps b ON b.owner = p.owner AND b.step = head AND b.is_output
+)
+SELECT owner AS id_transformation, step AS id_step, 'no_input' AS problem
+FROM steps s ANTI JOIN served p ON p.owner = s.owner AND head = step WHERE is_output
+UNION
+SELECT owner, step, 'unused_input'
+FROM steps s ANTI JOIN served p ON p.owner = s.owner AND tail = step WHERE is_input
+UNION
+SELECT owner, tail, 'in_loop' FROM paths WHERE tail = head
+UNION
+SELECT owner, step, 'broken_link'
+FROM steps JOIN links USING (owner) WHERE NOT is_sound AND step IN (tail, head)
+"""

@@ -8,6 +8,8 @@ CONTAINS_TABLE = f"contains(upper(value_str), '{TABLE}')"
 
 BARE_TABLE = """upper(trim(replace(string_split(value_str, '.')[-1], '"', ''), ' '))"""
 
+POOLED_ATTRIBUTES = "(FROM r_step_attribute UNION ALL FROM r_flow_attribute)"
+
 ATTRIBUTE_WORDS = f"""(
     SELECT id_step_attribute, id_transformation, id_step, code,
            unnest(regexp_extract_all(upper(value_str), '{WORD}')) AS word

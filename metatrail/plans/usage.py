@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metatrail.operators import blind_spots, changes, mentions, steps
+from metatrail.operators import blind_spots, changes, join_keys, mentions, steps
 from metatrail.sources.output import Output
 from metatrail.sources.tables import Tables
 
@@ -51,3 +51,9 @@ def script_table_effects(spark: SparkSession, source: str) -> DataFrame:
     """Find the tables that SQL scripts fill, empty or alter, which no output step shows."""
     tables = Tables(spark, source)
     return blind_spots.script_effects(tables.attributes, tables.catalog, tables.transformations)
+
+
+def implied_join_keys(spark: SparkSession, source: str) -> DataFrame:
+    """Recover the relations between tables, which the DDL lacks, from what stored SQL joins on."""
+    tables = Tables(spark, source)
+    return join_keys.implied_keys(tables.pooled_attributes, tables.catalog)

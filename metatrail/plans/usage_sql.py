@@ -6,6 +6,7 @@ from metatrail.plans.shared_sql import (
     DECIDING_CHANGES,
     FIRST_SETTINGS,
     PATHS,
+    POOLED_ATTRIBUTES,
     WORD,
 )
 
@@ -77,3 +78,43 @@ FROM (
 )
 GROUP BY variable
 """
+
+IMPLIED_JOIN_KEYS = rf"""
+WITH texts AS (
+    SELECT DISTINCT id_transformation, replace(regexp_replace(upper(value_str),
+        '(?s)''[^'']*''?|--[^\n]*|/\*.*?(\*/|$)', ' ', 'g'), '"', '') AS sql
+    FROM {POOLED_ATTRIBUTES} WHERE code = 'sql' AND id_transformation IS NOT NULL
+),
+queries AS (
+    SELECT id_transformation, hash(sql) AS query,
+           regexp_extract_all(sql, '(?s){WORD}|\s+|.') AS tokens
+    FROM texts
+),
+phrases AS (
+    SELECT id_transformation, query, string_agg(token, '') OVER (
+        PARTITION BY id_transformation, query ORDER BY place
+        ROWS BETWEEN CURRENT ROW AND 8 FOLLOWING) AS phrase
+    FROM (SELECT id_transformation, query, unnest(tokens) AS token,
+                 generate_subscripts(tokens, 1) AS place FROM queries)
+),
+aliases AS (
+    SELECT query, bound.short, min(bound.name) AS name
+    FROM (SELECT query, regexp_extract(phrase,
+        '^(?:FROM|JOIN)\s+(?:{WORD}\.)?({WORD})\s+(?:AS\s+)?({WORD})', ['name', 'short']) AS bound
+        FROM phrases)
+    WHERE bound.short <> '' GROUP BY ALL HAVING count(DISTINCT bound.name) = 1
+),
+known AS (SELECT DISTINCT upper(table_name) AS name, upper(column_name) AS col FROM catalog_columns),
+pairs AS (
+    SELECT id_transformation, list_sort([[a.name, e.x], [b.name, e.y]]) AS sides
+    FROM (SELECT id_transformation, query, unnest(regexp_extract(phrase,
+        '^({WORD})\.({WORD})\s*=\s*({WORD})\.({WORD})', ['one', 'x', 'two', 'y'])) FROM phrases) e
+    JOIN aliases a ON a.query = e.query AND a.short = e.one
+    JOIN aliases b ON b.query = e.query AND b.short = e.two AND b.name <> a.name
+    JOIN known ka ON ka.name = a.name AND ka.col = e.x
+    JOIN known kb ON kb.name = b.name AND kb.col = e.y
+)
+SELECT sides[1][1] AS table_a, sides[1][2] AS column_a, sides[2][1] AS table_b,
+       sides[2][2] AS column_b, count(DISTINCT id_transformation) AS transformations
+FROM pairs GROUP BY ALL
+"""

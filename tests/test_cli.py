@@ -15,7 +15,9 @@ def test_options_reach_the_job(spark, sample_source, tmp_path, capsys):
     options = ["--tables", "dim_branch", "nope", "--output", str(tmp_path)]
     cli.main(["ddl_export", sample_source, *options])
     assert published_text(spark, tmp_path / "statements").startswith("CREATE TABLE dim_branch (")
-    assert "missing" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "missing" in printed
+    assert f"statements\t{tmp_path}/statements/v000001" in printed.splitlines()
 
 
 def test_the_result_is_saved_before_scratch_space_is_cleared(spark, sample_source, tmp_path):
