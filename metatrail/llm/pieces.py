@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Iterator
+from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from metatrail.llm.batches import slices
 from metatrail.llm.corpus import whole_text
@@ -23,8 +27,12 @@ ID_TYPE = np.dtype("<u4")
 MAX_TOKENIZER_BYTES = 1 << 26
 
 _SLICE_BYTES = 1 << 21
-_REMEMBERED_WORDS = 1 << 19
-_WORDS_PER_CALL = 500
+_REMEMBERED_BYTES = 1 << 24
+_WORDS_PER_STRING = 200
+_STRINGS_PER_CALL = 64
+
+# With any of these options, a token's text is no longer just the bytes that it stands for.
+_UNPLAIN_OPTIONS = ("continuing_subword_prefix", "end_of_word_suffix", "dropout")
 
 # The first bytes of all characters that are white space, or might be taken for it.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -45,16 +53,18 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: in
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    by_word = _encodes_words_alone(tokenizer)
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, token_sizes(tokenizer)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value, by_word)
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        own, sizes = shared.value
+        encode = partial(encode_whole, own) if sizes is None else WordEncoder(own, sizes).encode
         for batch in batches:
             for rows in slices(batch["text"], _SLICE_BYTES):
-                ids, bounds = encoder.encode(batch["text"][rows].to_pylist())
-                ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
-                yield _as_pieces(batch["doc_id"][rows], ids, sizes, max_tokens, batch["text"].type)
+                ids, bounds = encode(batch["text"][rows].cast(pa.large_string()))
+                ids, counts = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
+                yield _as_pieces(batch["doc_id"][rows], ids, counts, max_tokens, batch["text"].type)
 
     texts = docs.select(
         F.col("doc_id").cast("bigint"), F.make_valid_utf8(whole_text()).cast("binary").alias("text")
@@ -64,74 +74,92 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: in
     )
 
 
-class Encoder:
-    """Gives the ids that a tokenizer gives, but asks it only once for each distinct word."""
+def encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in a row, and the bounds between the texts."""
+    ids = []
+    for first in range(0, len(texts), _STRINGS_PER_CALL):
+        asked = texts[first : first + _STRINGS_PER_CALL].to_pylist()
+        ids += (own.ids for own in tokenizer.encode_batch_fast(asked, add_special_tokens=False))
+    return np.fromiter(chain.from_iterable(ids), ID_TYPE), np.cumsum([0, *map(len, ids)])
+
+
+class WordEncoder:
+    """Gives what ``encode_whole`` gives, but asks the tokenizer once for each distinct word."""
 
-    def __init__(self, tokenizer: Tokenizer, by_word: bool) -> None:
-        self._tokenizer = tokenizer
-        self._by_word = by_word
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+    def __init__(self, tokenizer: Tokenizer, sizes: np.ndarray) -> None:
+        self._tokenizer, self._sizes = tokenizer, sizes
+        self._words = pa.array([], pa.large_string())
+        self._ids = pa.array([], pa.large_list(pa.uint32()))
 
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the bounds between the texts."""
-        data = np.frombuffer(b"".join(texts), np.uint8)
-        bounds = np.cumsum([0, *map(len, texts)])
-        is_cut = np.zeros(len(data) + 1, bool)
+    def encode(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+        data, bounds = _flatten(texts)
+        is_cut = _sure_splits(data, bounds)
         is_cut[bounds] = True
-        if self._by_word:
-            is_cut[_word_starts(data, is_cut)] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = pa.py_buffer(cuts), pa.py_buffer(data)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
-
-        encoded = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        offsets = np.cumsum([0, *map(len, encoded)]) // ID_TYPE.itemsize
-        lists = pa.LargeListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), ID_TYPE))
-        ids = lists.take(words.indices)
+        # A dictionary lists values as they first occur, so the known words keep their numbers.
+        known = len(self._words) if self._words.nbytes < _REMEMBERED_BYTES else 0
+        words = pa.concat_arrays([self._words[:known], _split_at(data, cuts)]).dictionary_encode()
+        self._words = words.dictionary
+        self._ids = pa.concat_arrays([self._ids[:known], self._encode_new(self._words[known:])])
+        ids = self._ids.take(words.indices[known:])
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS or self._known_bytes > 64 * _REMEMBERED_WORDS:
-            self._known, self._known_bytes = {}, 0
-        new = [word for word in words if word not in self._known]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            asked = new[first : first + _WORDS_PER_CALL]
-            answer = self._tokenizer.encode(asked, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(answer.ids, ID_TYPE).tobytes()
-            cuts = np.searchsorted(answer.word_ids, np.arange(len(asked) + 1)) * ID_TYPE.itemsize
-            parts = map(slice, cuts[:-1].tolist(), cuts[1:].tolist())
-            self._known.update(zip(asked, (ids[part] for part in parts)))
-            self._known_bytes += len(ids)
-        return [self._known[word] for word in words]
-
-
-def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
-    """Whether no token can reach across the places that ``_word_starts`` finds."""
-    setup = json.loads(tokenizer.to_str())
-    splitter = setup["pre_tokenizer"] or {}
-    return (
+    def _encode_new(self, words: pa.LargeStringArray) -> pa.Array:
+        """Encode words strung together where that is safe, and tell them apart by their bytes."""
+        data, bounds = _flatten(words)
+        is_break = ~_sure_splits(data, bounds)[bounds]
+        is_break[::_WORDS_PER_STRING] = True
+        ids, _ = encode_whole(self._tokenizer, _split_at(data, bounds[is_break]))
+        offsets = np.searchsorted(np.cumsum(self._sizes[ids]), bounds, side="right")
+        return pa.LargeListArray.from_arrays(offsets, ids)
+
+
+def token_sizes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """The bytes in each token, if this is a plain byte-level tokenizer that splits into words."""
+    setup, vocabulary = json.loads(tokenizer.to_str()), tokenizer.get_vocab()
+    splitter, added = setup["pre_tokenizer"] or {}, setup["added_tokens"]
+    is_plain = (
         setup["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter["use_regex"]
         and not splitter["add_prefix_space"]
-        and not any(
-            token["lstrip"] or token["rstrip"] or re.search(r"[\s.,]", token["content"])
-            for token in setup["added_tokens"]
-        )
+        and vocabulary.keys() >= set(ByteLevel.alphabet())
+        and not any(map(setup["model"].get, _UNPLAIN_OPTIONS))
+        and not any(t["lstrip"] or t["rstrip"] or re.search(r"[\s.,]", t["content"]) for t in added)
     )
+    if not is_plain:
+        return None
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    for token in added:
+        sizes[token["id"]] = len(token["content"].encode())
+    return sizes
 
 
-def _word_starts(data: np.ndarray, starts_text: np.ndarray) -> np.ndarray:
-    """Places where a byte-level tokenizer always splits.
+def _sure_splits(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Whether a plain byte-level tokenizer always splits at each place.
 
-    They lie before a space that leads a word, and between a letter and a full stop or comma.
+    It does before a space that leads a word, and between a letter and a full stop or comma.
     """
-    spaces = np.flatnonzero((data == ord(" ")) & ~starts_text[1:])
+    is_space = data == ord(" ")
+    is_space[bounds[bounds > 0] - 1] = False
+    spaces = np.flatnonzero(is_space)
     stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
-    return np.concatenate(
-        [spaces[~_MAY_START_SPACE[data[spaces + 1]]], stops[_IS_LETTER[data[stops - 1]]]]
-    )
+    splits = np.zeros(len(data) + 1, bool)
+    splits[spaces] = ~_MAY_START_SPACE[data[spaces + 1]]
+    splits[stops] = _IS_LETTER[data[stops - 1]]
+    return splits
+
+
+def _flatten(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and the bounds between the texts."""
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _split_at(data: np.ndarray, bounds: np.ndarray) -> pa.LargeStringArray:
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, *map(pa.py_buffer, (bounds, data)))
 
 
 def _as_pieces(

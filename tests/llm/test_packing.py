@@ -3,6 +3,7 @@ from collections import defaultdict
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as search
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 from metatrail.llm import defaults, jobs
 from metatrail.llm.corpus import DOCUMENTS
 from metatrail.llm.packing import Capacity, Fit, assemble_sequences, best_fit, pack_pieces
-from metatrail.llm.pieces import ID_TYPE, Encoder, cut_pieces
+from metatrail.llm.pieces import ID_TYPE, WordEncoder, cut_pieces, token_sizes
 from metatrail.llm.vocabulary import tokenizer_path
 from tests.llm.support import ODD_ROWS, column_by_id, numbered, odd_documents
 from tests.support import AS_IF_LARGE, assert_rows, frame, settings
@@ -25,6 +26,11 @@ def tokenizer():
     return Tokenizer.from_file(tokenizer_path(defaults.TOKENIZER))
 
 
+@pytest.fixture(scope="module")
+def encoder(tokenizer):
+    return WordEncoder(tokenizer, token_sizes(tokenizer))
+
+
 def plain_pieces(tokenizer, key, text, size):
     ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
     for piece, end in enumerate(reversed(range(len(ids), 0, -size))):
@@ -46,8 +52,8 @@ def sequences_of(packed, capacity):
 
 @search(max_examples=500, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
-def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, texts):
-    ids, bounds = Encoder(tokenizer, by_word=True).encode([text.encode() for text in texts])
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, encoder, texts):
+    ids, bounds = encoder.encode(pa.array(texts, pa.large_string()))
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
 
