@@ -12,10 +12,3 @@ result.
 Rows with equal id and text are one document. Rows that share only an id are different documents,
 and a null id sorts after all others.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's functions with them, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,6 +1,6 @@
 """The production parameters that the corpus jobs and the pipeline share."""
 
-# Sources take these weights in turn and share one and a half times the corpus, in two epochs at most.
+# Sources take these weights in turn and share 150% of the corpus, in two epochs at most.
 SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2

@@ -51,7 +51,8 @@ class Recipe:
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Deal the weights of ``cycle`` in turn to the sources, in code-point order, null last."""
-    sources = materialize(docs.select("source").distinct()).withColumn("group", F.lit(0))
+    sources = materialize(docs.select(F.col("source").cast("string")).distinct())
+    sources = sources.withColumn("group", F.lit(0))
     numbered = _running_sum(sources, [F.asc_nulls_last("source")], F.lit(1))
     turn = ((F.col("running") - 1) % len(cycle)).cast("int")
     return numbered.select("source", F.lit(list(map(float, cycle)))[turn].alias("weight"))

@@ -76,7 +76,7 @@ INSULTS = Lexicon(
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon = INSULTS) -> DataFrame:
-    """Annotate documents with a ``score`` from 0 to 1, ``predicted`` (0 or 1) and the ``terms`` found.
+    """Annotate documents with a ``score`` from 0 to 1, ``predicted`` (0 or 1) and their ``terms``.
 
     The score rises with the weight of all matches per word. A match inside a longer one does not
     count, and an exception wins over an equal entry. Null and empty texts score 0.

@@ -57,7 +57,8 @@ def test_texts_that_differ_only_in_their_breaks_have_different_roots(spark):
 
 def test_likeness_falls_as_more_is_edited(spark):
     others = [LINES, LINES[1:], LINES[:40], LINES[:10], ["something else"]]
-    pairs = frame(spark, "one string, other string", [("\n".join(LINES), "\n".join(o)) for o in others])
+    texts = [("\n".join(LINES), "\n".join(other)) for other in others]
+    pairs = frame(spark, "one string, other string", texts)
     trees = merkle_tree(F.col("one")), merkle_tree(F.col("other"))
     same, shifted, most, few, none = (row[0] for row in pairs.select(likeness(*trees)).collect())
     assert same == 1 > shifted > 0.95 > most > 0.7 > few > 0.2 > none == 0

@@ -118,7 +118,8 @@ def test_assembled_sequences_decode_to_the_texts(spark, tokenizer):
 @pytest.mark.parametrize("name", [defaults.TOKENIZER, "word_bpe_49k.json"])
 def test_odd_rows_are_each_cut_and_packed(spark, name):
     path = tokenizer_path(name)
-    packed = pack_pieces(cut_pieces(odd_documents(spark), path, 1024, 2).selectExpr("*", "0 AS row"))
+    pieces = cut_pieces(odd_documents(spark), path, 1024, 2)
+    packed = pack_pieces(pieces.selectExpr("*", "0 AS row"))
     own = Tokenizer.from_file(path)
     expected = [(*piece, 0) for row in ODD_ROWS for piece in plain_pieces(own, *row[:2], 1024)]
     assert_rows(packed.drop("sequence_id", "offset"), expected)
