@@ -24,7 +24,7 @@ from metatrail.sources.scratch import Iteration
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the lexicon learnt from the source's labels rejects. Empty and repeated rows stay."""
+    """Drop the rows that a lexicon learnt from the source's labels rejects, each on its own."""
     labels = read_labels(spark, sf_dir).where(~in_fold(*defaults.TOXICITY_HOLD_OUT))
     return drop_toxic(docs, learn_lexicon(docs, labels))
 
