@@ -71,11 +71,12 @@ def spread_values(
         news = _Sorted(reduce(DataFrame.unionByName, steps[1:]), "node")
         held = news.narrow(ScratchTable.read_all(pieces), "node")
         held = split_join(held, news.rows.select("node"), "node", "left_semi")
+        # What arrived before the last step has been passed on already.
+        is_unsent = changes_from(len(steps) - 1)
         changed = (
             news.rows.unionByName(held.drop("active").withColumn("step", F.lit(0)))
             .groupBy("node")
-            # What arrived before the last step has been passed on already.
-            .agg(*merged, changes_from(1).alias("new"), changes_from(len(steps) - 1).alias("active"))
+            .agg(*merged, changes_from(1).alias("new"), is_unsent.alias("active"))
             .where("new")
         )
         frontier = _Sorted(changed.drop("new"), "node", F.col("active"))

@@ -36,12 +36,13 @@ def table_suggestions(
     wanted = never_broadcast(_signatures(missing, "table_name", max_distance, max_distance))
     pairs = split_join(_signatures(candidates, "suggestion", max_distance, 0), wanted, "signature")
     distance = F.levenshtein(F.upper("table_name"), F.upper("suggestion"), max_distance)
+    near = F.when(F.col("distance") >= 0, F.struct("distance", "suggestion"))
     nearest = (
         pairs.select("table_name", "suggestion")
         .distinct()
-        .withColumn("distance", F.nullif(distance, F.lit(-1)))
+        .withColumn("distance", distance)
         .groupBy("table_name")
-        .agg(F.min(F.when(F.isnotnull("distance"), F.struct("distance", "suggestion"))).alias("best"))
+        .agg(F.min(near).alias("best"))
     )
     return missing.join(nearest, "table_name", "left").select(
         "table_name", "best.suggestion", "best.distance"
@@ -50,10 +51,10 @@ def table_suggestions(
 
 def _signatures(names: DataFrame, name: str, edits: int, max_shift: int) -> DataFrame:
     """For each alignment, a hash of the known name's length and of its intact segments."""
-    length = F.length("text") - F.col("growth")
+    length, segments = F.length("text") - F.col("growth"), edits + _INTACT_SEGMENTS
 
     def segment(number: Column, shift: Column) -> Column:
-        start, end = (F.floor(length * n / (edits + _INTACT_SEGMENTS)) for n in (number, number + 1))
+        start, end = (F.floor(length * n / segments) for n in (number, number + 1))
         return F.substr("text", start + shift + 1, end - start)
 
     alignments = F.from_json(F.lit(json.dumps(list(_alignments(edits, max_shift)))), _ALIGNMENTS)

@@ -133,14 +133,8 @@ def _pieces(texts: pa.Array, widths: Sequence[int], sieve: np.ndarray | None = N
     data, bounds = np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0, *map(len, parts)])
     rows, pieces = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
     for start in range(0, len(data), _BYTES_PER_PORTION):
-        hashes = (data[start : start + _BYTES_PER_PORTION + max(widths)] + np.uint64(1)) * _MULTIPLIER
-        for width in _ANCHOR_WIDTHS:
-            if half := width // 2:
-                hashes = ((hashes ^ hashes >> 29)[:-half] + 2 * hashes[half:]) * _MULTIPLIER
-            if width not in widths:
-                continue
-            bits = (hashes[:_BYTES_PER_PORTION] >> 64 - _FILTER_BITS).view(np.int64)
-            places = np.flatnonzero(bits >= 0 if sieve is None else sieve[bits >> 6] >> (bits & 63) & 1)
+        for width, hashes in _run_hashes(data[start:], widths):
+            places = np.arange(len(hashes)) if sieve is None else _passing(hashes, sieve)
             owners = np.searchsorted(bounds, start + places, side="right") - 1
             inside = start + places + width <= bounds[owners + 1]
             rows.append(owners[inside])
@@ -148,3 +142,18 @@ def _pieces(texts: pa.Array, widths: Sequence[int], sieve: np.ndarray | None = N
     rows, pieces = np.concatenate(rows), np.concatenate(pieces).view(np.int64)
     offsets = np.cumsum(np.bincount(rows + 1, minlength=len(bounds)), dtype=np.int32)
     return pa.ListArray.from_arrays(offsets, pieces[np.argsort(rows, kind="stable")])
+
+
+def _run_hashes(data: np.ndarray, widths: Sequence[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """The hashes of the runs that start in the first portion, each width made from its half."""
+    hashes = (data[: _BYTES_PER_PORTION + max(widths)] + np.uint64(1)) * _MULTIPLIER
+    for width in _ANCHOR_WIDTHS:
+        if half := width // 2:
+            hashes = ((hashes ^ hashes >> 29)[:-half] + 2 * hashes[half:]) * _MULTIPLIER
+        if width in widths:
+            yield width, hashes[:_BYTES_PER_PORTION]
+
+
+def _passing(hashes: np.ndarray, sieve: np.ndarray) -> np.ndarray:
+    bits = (hashes >> 64 - _FILTER_BITS).view(np.int64)
+    return np.flatnonzero(sieve[bits >> 6] >> (bits & 63) & 1)

@@ -54,7 +54,8 @@ def wiring_problems(attributes: DataFrame, links: DataFrame) -> DataFrame:
         "broken_link": ends.where(~is_sound).selectExpr("explode(array(source, target)) AS node"),
     }
     found = (nodes.select("node", F.lit(name).alias("problem")) for name, nodes in problems.items())
-    return reduce(DataFrame.union, found).distinct().join(steps, "node").select(*STEP_KEY, "problem")
+    found = reduce(DataFrame.union, found).distinct()
+    return found.join(steps, "node").select(*STEP_KEY, "problem")
 
 
 def _node(step: str) -> Column:

@@ -57,7 +57,7 @@ def column_mapping_check(spark: SparkSession, source: str) -> DataFrame:
 
 
 def step_flow_check(spark: SparkSession, source: str) -> DataFrame:
-    """Find outputs that get no rows, inputs whose rows go nowhere, loops and links to lost steps."""
+    """Find outputs that get no rows, inputs whose rows go nowhere, loops and broken links."""
     tables = Tables(spark, source)
     return wiring.wiring_problems(tables.pooled_attributes, tables.step_links)
 

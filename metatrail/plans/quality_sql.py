@@ -98,8 +98,8 @@ WHERE required
 SHARED_TABLE_TRUNCATIONS = f"""
 WITH qualified AS (
     SELECT id_transformation, id_step, output_table,
-           coalesce(nullif(upper(trim(replace(string_split(value_str, '.')[-2], '"', ''), ' ')), ''),
-                    t.output_schema, '') AS output_schema
+           upper(trim(replace(string_split(value_str, '.')[-2], '"', ''), ' ')) AS qualifier,
+           coalesce(nullif(qualifier, ''), t.output_schema, '') AS output_schema
     FROM {_TARGETS} t
     JOIN (FROM {FIRST_SETTINGS} WHERE code = 'table') USING (id_transformation, id_step)
 )

@@ -104,7 +104,7 @@ aliases AS (
         FROM phrases)
     WHERE bound.short <> '' GROUP BY ALL HAVING count(DISTINCT bound.name) = 1
 ),
-known AS (SELECT DISTINCT upper(table_name) AS name, upper(column_name) AS col FROM catalog_columns),
+known(name, col) AS (SELECT DISTINCT upper(table_name), upper(column_name) FROM catalog_columns),
 pairs AS (
     SELECT id_transformation, list_sort([[a.name, e.x], [b.name, e.y]]) AS sides
     FROM (SELECT id_transformation, query, unnest(regexp_extract(phrase,

@@ -124,8 +124,9 @@ class StoredTable:
                 raise ValueError(f"{self._folder} is ahead of its stream's checkpoint")
         staged = ScratchTable(self._conform(changes, self._columns, _DELETED), row_count())
         if staged.metric:
-            versions.append(next_version(self._spark, self._folder, is_delta=True, batch_id=batch_id))
-            self._write(staged.read().withColumn(_VERSION, F.lit(versions[-1].number)), versions[-1])
+            delta = next_version(self._spark, self._folder, is_delta=True, batch_id=batch_id)
+            self._write(staged.read().withColumn(_VERSION, F.lit(delta.number)), delta)
+            versions.append(delta)
         staged.discard()
         if sum(version.is_delta for version in versions) >= MAX_DELTAS:
             self._compact(versions)

@@ -277,7 +277,8 @@ def test_many_inputs_before_many_outputs_give_one_row_each_in_many_tasks(spark):
 def test_the_attributes_are_scanned_once(spark, awkward_source):
     with stored_plans() as plans:
         lineage = trace_columns(Tables(spark, awkward_source).attributes, frame(spark, CATALOG, []))
-    assert "".join([*plans, executed_plan(lineage)]).count("FileScan parquet [id_step_attribute") == 1
+    plans.append(executed_plan(lineage))
+    assert "".join(plans).count("FileScan parquet [id_step_attribute") == 1
 
 
 def test_links_decide_which_input_feeds_which_output(spark):

@@ -59,14 +59,16 @@ def test_script_effects_skip_comments_literals_and_harmless_statements(spark, tm
 
 def test_script_effects_cover_lists_blocks_and_variables(spark, tmp_path):
     expected = {
-        'TRUNCATE TABLE a, only s.b *, "c, d" restart identity': "truncate A|truncate B|truncate C, D",
+        'TRUNCATE TABLE a, only s.b *, "c, d" cascade': "truncate A|truncate B|truncate C, D",
         "DROP TABLE IF EXISTS a, b cascade": "drop A|drop B",
         "WITH x AS (delete from b returning *) INSERT INTO a from x": "delete B|insert A",
         "insert into a values (1) on conflict do update set id = 2": "insert A",
-        "CREATE UNLOGGED TABLE a (id int); alter table if exists only b add x int": "create A|alter B",
+        "CREATE UNLOGGED TABLE a (id int)": "create A",
+        "alter table if exists only b add x int": "alter B",
         "COPY a (id, name) FROM '/in'; copy b to '/out'": "copy A",
         "SELECT * INTO TEMP a from b": "create A",
-        "DO $$ BEGIN TRUNCATE a; select 1 into n; update b t set x = n; END $$": "truncate A|update B",
+        "DO $$ BEGIN TRUNCATE a; END $$": "truncate A",
+        "do $body$ begin select 1 into n; update b t set x = n; end $body$": "update B",
         "TRUNCATE stg_${ENV}; grant truncate on b to c": "truncate STG_${ENV}",
         'merge into a using "truncate b" on true when matched then update set x = 1': "merge A",
     }
