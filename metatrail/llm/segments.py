@@ -4,6 +4,8 @@ A window is the string of a fixed width that starts at some byte. Its *anchor* i
 minimizer, the one of its substrings of a given length that hashes lowest (Roberts et al. 2004).
 A segment is a run of windows that share their minimizer. Equal windows have equal anchors, and
 never lie in the same segment, because their minimizers are at different places.
+
+Where segments come with their bytes, one that equals an earlier one nearby is left out.
 """
 
 from __future__ import annotations
@@ -50,10 +52,15 @@ def cut_segments(texts: DataFrame, width: int, anchor_width: int, with_bytes: bo
                     "start": (starts + shift).astype(np.int32),
                     "end": (ends + shift).astype(np.int32),
                 }
+                segments = pa.record_batch(columns)
                 if with_bytes:
                     ranges = map(slice, starts.tolist(), (ends + width - 1).tolist())
-                    columns["bytes"] = pa.array([data[at] for at in ranges], batch["bytes"].type)
-                yield pa.record_batch(columns)
+                    contents = pa.array([data[at] for at in ranges], batch["bytes"].type)
+                    segments = segments.append_column("bytes", contents)
+                    # Periodic text has the same segment at every few bytes.
+                    kinds = contents.dictionary_encode().indices.to_numpy() + part * len(part)
+                    segments = segments.take(np.unique(kinds, return_index=True)[1])
+                yield segments
 
     fields = f"key {texts.schema['key'].dataType.simpleString()}, anchor bigint, start int, end int"
     return texts.select("key", "bytes", "start", "windows").mapInArrow(
