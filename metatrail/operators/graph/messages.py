@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from metatrail.operators.joins import split_join
 from metatrail.sources.scratch import ScratchTable
 
-# Taking several steps before storing saves jobs, but may shuffle all edges once. That is done
-# while the edges are few, or not many more than the frontier's nodes.
+# Taking several steps before storing saves jobs, but may shuffle all edges and nodes once. That is
+# done while the edges are few, or not many more than the frontier's nodes. Otherwise the frontier
+# is *thin*, and each step is stored.
 STEPS_PER_PASS = 4
 FEW_EDGES = 1_000_000
 EDGES_PER_SENDER = 100
@@ -68,20 +69,21 @@ def spread_values(
     pieces = [frontier.table]
     while frontier.count:
         steps = _walk(frontier, edges, lambda messages: gather(messages, *outcome))
-        news = _Sorted(reduce(DataFrame.unionByName, steps[1:]), "node")
-        held = news.narrow(ScratchTable.read_all(pieces), "node")
-        held = split_join(held, news.rows.select("node"), "node", "left_semi")
+        news, held = reduce(DataFrame.unionByName, steps[1:]), ScratchTable.read_all(pieces)
+        if _is_thin(frontier, edges):
+            stored = _Sorted(news, "node")
+            news = stored.rows
+            held = split_join(stored.narrow(held, "node"), news.select("node"), "node", "left_semi")
         # What arrived before the last step has been passed on already.
         is_unsent = changes_from(len(steps) - 1)
         changed = (
-            news.rows.unionByName(held.drop("active").withColumn("step", F.lit(0)))
+            news.unionByName(held.drop("active").withColumn("step", F.lit(0)))
             .groupBy("node")
             .agg(*merged, changes_from(1).alias("new"), is_unsent.alias("active"))
             .where("new")
         )
         frontier = _Sorted(changed.drop("new"), "node", F.col("active"))
         pieces.append(frontier.table)
-        news.table.discard()
     return ScratchTable.read_all(pieces).groupBy("node").agg(*merged)
 
 
@@ -124,13 +126,18 @@ class _Sorted:
         return others.where(F.col(key).between(self._lowest, self._highest))
 
 
+def _is_thin(frontier: _Sorted, edges: _Sorted) -> bool:
+    return edges.count > max(FEW_EDGES, EDGES_PER_SENDER * frontier.count)
+
+
 def _walk(
     frontier: _Sorted, edges: _Sorted, step: Callable[[DataFrame], DataFrame]
 ) -> list[DataFrame]:
     """The frontier as ``step`` 0, and the nodes that each step of one pass arrives at."""
-    is_cheap = edges.count <= max(FEW_EDGES, EDGES_PER_SENDER * frontier.count)
     steps = [frontier.rows.drop("active")]
-    for _ in range(STEPS_PER_PASS if is_cheap else 1):
-        reachable = edges.rows if is_cheap else frontier.narrow(edges.rows, "source")
-        steps.append(step(send(steps[-1], reachable)))
+    if _is_thin(frontier, edges):
+        steps.append(step(send(steps[0], frontier.narrow(edges.rows, "source"))))
+    else:
+        for _ in range(STEPS_PER_PASS):
+            steps.append(step(send(steps[-1], edges.rows)))
     return [nodes.withColumn("step", F.lit(number)) for number, nodes in enumerate(steps)]

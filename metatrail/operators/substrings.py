@@ -84,10 +84,12 @@ class SubstringFinder:
             texts = batch.dictionary_encode()
             return _pieces(texts.dictionary, widths, sieve.value).take(texts.indices)
 
-        hashed = rows.withColumns({"_text": F.xxhash64(folded), "_pieces": likely_pieces(folded)})
-        likely = materialize(hashed).where(F.size("_pieces") > 0)
-        pieces = likely.select("_text", F.explode("_pieces").alias("piece")).distinct()
-        candidates = split_join(never_broadcast(pieces), anchors.read(), "piece")
+        # Spark would otherwise run the function again for the filter on its result.
+        sifted = rows.withColumn("_pieces", likely_pieces.asNondeterministic()(folded))
+        likely = sifted.where(F.size("_pieces") > 0).withColumn("_text", F.xxhash64(folded))
+        likely = materialize(likely)
+        pieces = likely.select("_text", F.explode(F.array_distinct("_pieces")).alias("piece"))
+        candidates = split_join(never_broadcast(pieces.distinct()), anchors.read(), "piece")
         return (
             split_join(likely.drop("_pieces"), candidates.select("_text", "needle"), "_text")
             .where(folded.contains(F.col("needle")))
