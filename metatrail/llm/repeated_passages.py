@@ -59,7 +59,7 @@ def remove_repeats(
         document_key().alias("key"), text_bytes().alias("bytes"), F.lit(0).alias("start")
     )
     unique = materialize(_spans_by_document(_unique_segments(texts, min_length)))
-    candidates = _with_windows_outside(texts, unique, min_length)
+    candidates = materialize(_covered_bytes(_with_covered(texts, unique, min_length)))
     segments, size = _distinct_segments(candidates, min_length, max_anchor_segments)
 
     def find_originals(block: pa.Table) -> pa.Table:
@@ -72,15 +72,12 @@ def remove_repeats(
         .applyInArrow(find_originals, segments.select("key", "start", "end").schema)
         .unionByName(unique.select("key", F.inline("spans")))
     )
-    repeats = _with_windows_outside(texts, materialize(_spans_by_document(originals)), min_length)
-    return _cut_out(repeats, min_length)
+    return _cut_out(_with_covered(texts, materialize(_spans_by_document(originals)), min_length))
 
 
 def _unique_segments(texts: DataFrame, width: int) -> DataFrame:
     """The segments whose anchor occurs once in the corpus. No text is shuffled to find them."""
-    segments = cut_segments(
-        _with_all_windows(texts, width), width, _anchor_widths(width)[0], with_bytes=False
-    )
+    segments = cut_segments(texts, width, _anchor_widths(width)[0], with_bytes=False)
     # Plain numbers keep the aggregation hash-based. Of one row, each minimum is that row's value.
     fields = ("doc_id", "text_hash", "start", "end")
     return (
@@ -113,7 +110,7 @@ def _distinct_segments(texts: DataFrame, width: int, max_per_anchor: int) -> tup
         if anchor_width == width or crowded.isEmpty():
             break
         settled.append(split_join(segments, crowded, "anchor", "left_anti"))
-        texts = _with_all_windows(split_join(segments, crowded, "anchor", "left_semi"), width)
+        texts = split_join(segments, crowded, "anchor", "left_semi")
     return reduce(DataFrame.unionByName, settled, segments), size
 
 
@@ -138,40 +135,48 @@ def _original_windows(block: pa.Table, width: int) -> pa.Table:
     return pa.table({"key": block["key"].take(rows), "start": starts, "end": ends})
 
 
-def _cut_out(texts: DataFrame, width: int) -> DataFrame:
-    """Remove the bytes that each text's ``windows`` cover."""
+def _anchor_widths(width: int) -> list[int]:
+    return sorted({max(round(width * share), 1) for share in _ANCHOR_SHARES})
+
+
+def _with_covered(texts: DataFrame, known: DataFrame, width: int) -> DataFrame:
+    """Add the spans of bytes that are ``covered`` by windows outside the ``known`` spans."""
+    windows = _gaps(F.coalesce("spans", F.array()), F.length("bytes") - width + 1)
+    covered = F.transform(windows, lambda span: _span(span["start"], span["end"] + width - 1))
+    return split_join(texts, known, "key", "left").withColumn("covered", covered)
+
+
+def _covered_bytes(texts: DataFrame) -> DataFrame:
+    """One row with the ``start`` and the ``bytes`` of each covered span."""
+
+    @F.arrow_udf("array<binary>")
+    def cut(data: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array(_sliced(data, spans), pa.list_(data.type), size=len(data))
+
+    starts, parts = F.col("covered.start").alias("start"), cut("bytes", "covered").alias("bytes")
+    return texts.where(F.size("covered") > 0).select("key", F.inline(F.arrays_zip(starts, parts)))
+
+
+def _cut_out(texts: DataFrame) -> DataFrame:
+    """Remove the covered bytes from each text."""
 
     @F.arrow_udf("binary")
-    def join_spans(data: pa.Array, spans: pa.Array) -> pa.Array:
-        kept = (
-            b"".join(text[span["start"] : span["end"]] for span in own)
-            for rows in slices(data)
-            for text, own in zip(data[rows].to_pylist(), spans[rows].to_pylist())
-        )
-        return pa.array(kept, data.type, size=len(data))
+    def join(data: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array(map(b"".join, _sliced(data, spans)), data.type, size=len(data))
 
     size = F.length("bytes")
-    covered = F.transform("windows", lambda span: _span(span["start"], span["end"] + width - 1))
-    return texts.withColumn("spans", _gaps(covered, size)).select(
+    return texts.withColumn("spans", _gaps(F.col("covered"), size)).select(
         "key.doc_id",
         size.cast("bigint").alias("n_bytes"),
         _gaps(F.col("spans"), size).alias("removed"),
-        join_spans("bytes", "spans").alias("kept"),
+        join("bytes", "spans").alias("kept"),
     )
 
 
-def _anchor_widths(width: int) -> list[int]:
-    return sorted({max(round(width * share), 1) for share in _ANCHOR_SHARES})
-
-
-def _with_all_windows(texts: DataFrame, width: int) -> DataFrame:
-    return texts.withColumn("windows", F.array(_span(F.lit(0), F.length("bytes") - width + 1)))
-
-
-def _with_windows_outside(texts: DataFrame, known: DataFrame, width: int) -> DataFrame:
-    """Add the ``windows`` of each text that are not among its ``known`` spans."""
-    windows = _gaps(F.coalesce("spans", F.array()), F.length("bytes") - width + 1)
-    return split_join(texts, known, "key", "left").withColumn("windows", windows)
+def _sliced(data: pa.Array, spans: pa.Array) -> Iterator[list[bytes]]:
+    for rows in slices(data):
+        for text, own in zip(data[rows].to_pylist(), spans[rows].to_pylist()):
+            yield [text[span["start"] : span["end"]] for span in own]
 
 
 def _spans_by_document(spans: DataFrame) -> DataFrame:

@@ -28,12 +28,12 @@ _Stretch = tuple[int, int, pa.Buffer]
 
 
 def cut_segments(texts: DataFrame, width: int, anchor_width: int, with_bytes: bool) -> DataFrame:
-    """The segments of some windows of each text.
+    """The segments of all windows of each text.
 
-    ``texts`` has a ``key``, ``bytes``, the place where these ``start`` in their document, and the
-    ``windows`` to cover as spans of offsets into ``bytes``. A segment has the ``key``, its
-    ``anchor``, the ``start`` and ``end`` of its windows in the document, and perhaps its ``bytes``.
-    Where a text is cut depends on nothing but its own row, so a repeated task cuts alike.
+    ``texts`` has a ``key``, ``bytes``, and the place where these ``start`` in their document. A
+    segment has the ``key``, its ``anchor``, the ``start`` and ``end`` of its windows in the
+    document, and perhaps its ``bytes``. Where a text is cut depends on nothing but its own row, so
+    a repeated task cuts alike.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,7 +63,7 @@ def cut_segments(texts: DataFrame, width: int, anchor_width: int, with_bytes: bo
                 yield segments
 
     fields = f"key {texts.schema['key'].dataType.simpleString()}, anchor bigint, start int, end int"
-    return texts.select("key", "bytes", "start", "windows").mapInArrow(
+    return texts.select("key", "bytes", "start").mapInArrow(
         cut, f"{fields}, bytes binary" if with_bytes else fields
     )
 
@@ -91,17 +91,16 @@ def find_segments(
 
 
 def _stretches(batch: pa.RecordBatch, width: int) -> Iterator[list[_Stretch]]:
-    """The bytes under the batch's windows, in portions of a bounded size."""
+    """The batch's texts in portions of a bounded size. A long text is cut with an overlap."""
     portion, size = [], 0
-    for row, (text, spans) in enumerate(zip(batch["bytes"], batch["windows"].to_pylist())):
+    for row, text in enumerate(batch["bytes"]):
         data = text.as_buffer()
-        for span in spans:
-            for start in range(span["start"], span["end"], SLICE_BYTES):
-                end = min(start + SLICE_BYTES, span["end"]) + width - 1
-                portion.append((row, start, data[start:end]))
-                if (size := size + end - start) >= SLICE_BYTES // 4:
-                    yield portion
-                    portion, size = [], 0
+        for start in range(0, len(data) - width + 1, SLICE_BYTES):
+            stretch = data[start : start + SLICE_BYTES + width - 1]
+            portion.append((row, start, stretch))
+            if (size := size + len(stretch)) >= SLICE_BYTES // 4:
+                yield portion
+                portion, size = [], 0
     if portion:
         yield portion
 
