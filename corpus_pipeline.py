@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from metatrail.functions.aggregates import row_count
 from metatrail.llm import defaults
 from metatrail.llm.corpus import in_fold, read_documents, read_labels
 from metatrail.llm.exact_dedup import drop_exact_copies
@@ -20,7 +21,8 @@ from metatrail.llm.pieces import cut_pieces
 from metatrail.llm.simhash import drop_near_copies
 from metatrail.llm.toxicity import drop_toxic
 from metatrail.llm.vocabulary import tokenizer_path
-from metatrail.sources.scratch import Iteration
+from metatrail.sources.output import Output
+from metatrail.sources.scratch import scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,9 +63,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a source's documents, storing each result in the shared folder."""
-    corpus = Iteration(read_documents(spark, sf_dir))
-    for _, stage in STAGES:
-        corpus.advance(stage(spark, corpus.rows, sf_dir))
-    return corpus.rows
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to a source's documents, and return what the last one gives.
+
+    Each stage is published under its name in ``output``, by default a new folder in the shared
+    folder, with a report of its number of rows. Its scratch tables are then removed.
+    """
+    docs, out = read_documents(spark, sf_dir), Output(spark, output)
+    for name, stage in STAGES:
+        with scratch_scope():
+            docs = out.table(name, stage(spark, docs, sf_dir), {"rows": row_count()})
+    return docs
