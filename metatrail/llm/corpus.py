@@ -80,7 +80,10 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def take_documents(docs: DataFrame, chosen: DataFrame, key: Column | None = None) -> DataFrame:
-    """One row of a document for each time that the one column of ``chosen`` lists its ``key``."""
+    """One row of a document for each time that the one column of ``chosen`` lists its ``key``.
+
+    Of rows with the same key that differ in other columns, any one is taken.
+    """
     name = unused_name(docs, "key")
     keyed = docs.withColumn(name, document_key() if key is None else key)
     return keyed.dropDuplicates([name]).join(chosen.toDF(name), name).drop(name)

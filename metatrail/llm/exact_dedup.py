@@ -34,7 +34,8 @@ def exact_copies(
     Returns ``doc_id``, the ``keep_id`` of the document that stays, ``group_size``, ``kept`` and the
     ``digest`` of the text without its white space. The longest original text stays, and of those
     the smallest id. Null, empty and blank texts form one group. A repeated row adds to
-    ``group_size`` but is reported once, so each group has exactly one row that is ``kept``.
+    ``group_size`` but is reported once, so each group has exactly one row that is ``kept``. Long
+    texts count in full, other columns are ignored, and no rows give no rows.
     """
     rows = _with_content(docs, digest)
     winners = _winners(rows, salts)

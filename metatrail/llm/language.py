@@ -101,7 +101,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score is the posterior probability, and a tie goes to the first language by code point. A
     text without a letter, or a null, is ``und`` with score 0. So is every text if the model has
-    seen no examples.
+    seen no examples. Each row is read in full and on its own, repeated or not. Columns with the
+    names of the results are replaced, and no rows give no rows.
     """
     features, languages, log_priors = model.features, model.languages, model.log_priors
     matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)

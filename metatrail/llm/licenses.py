@@ -56,11 +56,13 @@ def scan_licenses(
 ) -> DataFrame:
     """Annotate documents with ``n_words`` and the ``notices`` in them, in text order.
 
-    Texts and phrases are compared as words with A-Z in lower case and single spaces between them.
-    A find consists of whole words. It has its ``first_word`` (from 0), its ``start`` and ``end``
-    in code points of the original text, the ``label``, the ``phrase`` and the number of ``edits``.
-    All exact finds are reported. An inexact one is left out where it overlaps a find of the same
-    phrase that is better, or as good and earlier. Null and empty texts have no words or notices.
+    Texts and phrases are compared as words with A-Z in lower case and single spaces between them. A
+    find consists of whole words. It has its ``first_word`` (from 0), its ``start`` and ``end`` in
+    code points of the original text, the ``label``, the ``phrase`` and the number of ``edits``. All
+    exact finds are reported. An inexact one is left out where it overlaps a find of the same phrase
+    that is better, or as good and earlier. Null and empty texts have no words or notices. Each row
+    is read in full and on its own, repeated or not. Columns with the names of the results are
+    replaced, and no rows give no rows.
     """
     search = NoticeSearch(notices, max_edits)
     return annotate(docs, lambda texts: map(search.scan, texts), _FIELDS)

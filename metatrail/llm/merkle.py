@@ -24,7 +24,9 @@ _SECTION_END_BELOW = "2"
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """Annotate documents with their ``tree`` and its root hash, the ``fingerprint``.
 
-    Fingerprints are equal exactly if the texts are. A null text has that of the empty text.
+    Fingerprints are equal exactly if the texts are. A null text has that of the empty text. Each
+    row is read in full and on its own, repeated or not. Columns with the names of the results are
+    replaced, and no rows give no rows.
     """
     trees = docs.withColumn("tree", merkle_tree(whole_text()))
     return trees.withColumn("fingerprint", F.col("tree.hash"))

@@ -65,9 +65,10 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     and ``source``. Documents are taken whole, so a source misses its target by at most half a
     document. The draw depends only on the seed, the ids and the texts.
 
-    The null source is a source like any other. A null or empty text, or a null size, counts as
-    size 0, and a source of size 0 gives nothing. Documents without a positive quality are drawn
-    last, and ties go to the smaller id. A repeated row is drawn once for each time it occurs.
+    The null source is a source like any other. A null or empty text, or a null size, counts as size
+    0, and a source of size 0 gives nothing. Documents without a positive quality are drawn last,
+    and ties go to the smaller id. A repeated row is drawn once for each time it occurs. Long texts
+    count in full, other columns are ignored, and no rows give no rows.
     """
     return _draw(docs, recipe).select(
         "key.doc_id",

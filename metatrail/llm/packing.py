@@ -67,7 +67,8 @@ def pack_pieces(
 
     Offsets run from 0 without gaps, and sequence ids are arbitrary. Every row is placed, repeated
     ones too; a null length counts as 0. Equally good sequences are filled in the order in which
-    they were opened. A piece that no sequence can hold is an error.
+    they were opened. A piece that no sequence can hold is an error. Columns with the names of the
+    results are replaced, and no rows give no rows.
     """
     row, length = unused_name(pieces, "row"), F.coalesce("length", F.lit(0)).cast("bigint")
     is_full = length == capacity.tokens

@@ -43,8 +43,9 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: in
     """Report each row's token ids, followed by ``end_id``, in pieces of at most ``max_tokens``.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and the ``ids`` as bytes. Only a
-    document that is too long is cut, and only its first piece may be short. A null or empty text
-    is the end id alone. A repeated row is cut again, so that further epochs are kept.
+    document that is too long is cut, and only its first piece may be short. A null or empty text is
+    the end id alone. A repeated row is cut again, so that further epochs are kept. Long texts count
+    in full, other columns are ignored, and no rows give no rows.
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be at least 1")

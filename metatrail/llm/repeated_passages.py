@@ -49,9 +49,10 @@ def remove_repeats(
 
     Earlier means in a document with a smaller id, or further to the left in the same one. Strings
     may overlap, are judged on the input and never span documents. Returns ``doc_id``, ``n_bytes``,
-    the maximal ``removed`` spans of UTF-8 bytes and the ``kept`` bytes, in which a cut may split
-    a character. Null, empty and short texts lose nothing. Repeated rows are one document, and
-    each gets that document's result.
+    the maximal ``removed`` spans of UTF-8 bytes and the ``kept`` bytes, in which a cut may split a
+    character. Null, empty and short texts lose nothing. Repeated rows are one document, and each
+    gets that document's result. Long texts count in full, other columns are ignored, and no rows
+    give no rows.
     """
     if min_length < 2:
         raise ValueError("min_length must be at least 2")

@@ -49,7 +49,8 @@ def near_copies(
     Returns ``doc_id``, the signed 64-bit ``fingerprint``, the group's smallest id as
     ``component_id``, and whether this is the one document of its group that is ``kept``.
     Fingerprints are close if they differ in at most ``radius`` bits. A text without words, or a
-    null, has fingerprint 0 and is linked like any other. A repeated row is reported once.
+    null, has fingerprint 0 and is linked like any other. A repeated row is reported once. Long
+    texts count in full, other columns are ignored, and no rows give no rows.
     """
     return _groups(docs, shingle_words, radius).select(
         "key.doc_id",

@@ -31,8 +31,9 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Annotate documents with ``n_words``, ``n_tokens`` and ``n_unknown``.
 
     Words lie between ASCII white space and may be of any length. Each is cut by taking the longest
-    piece again and again. A word in which that gets stuck is unknown and counts as one token.
-    Null and empty texts have zero of each.
+    piece again and again. A word in which that gets stuck is unknown and counts as one token. Null
+    and empty texts have zero of each. Each row is read in full and on its own, repeated or not.
+    Columns with the names of the results are replaced, and no rows give no rows.
     """
     automaton = docs.sparkSession.sparkContext.broadcast(build_automaton(vocabulary))
     count = None

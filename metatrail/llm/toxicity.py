@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 import ahocorasick
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from metatrail.llm.batches import measure_texts
 from metatrail.llm.folding import readings
@@ -79,7 +78,9 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = INSULTS) -> DataFrame:
     """Annotate documents with a ``score`` from 0 to 1, ``predicted`` (0 or 1) and their ``terms``.
 
     The score rises with the weight of all matches per word. A match inside a longer one does not
-    count, and an exception wins over an equal entry. Null and empty texts score 0.
+    count, and an exception wins over an equal entry. Null and empty texts score 0. Each row is read
+    in full and on its own, repeated or not. Columns with the names of the results are replaced, and
+    no rows give no rows.
     """
     matches = match_lexicon(docs.sparkSession, lexicon)
     score = _score(matches["density"], lexicon)

@@ -14,7 +14,7 @@ from metatrail.llm.folding import readings
 from metatrail.llm.simhash import simhash
 from metatrail.sources.scratch import materialize
 from tests.llm.support import column_by_id, odd_documents, write_corpus
-from tests.support import rows_of
+from tests.support import published_report, rows_of
 
 
 def stage_results(spark, docs, source):
@@ -30,7 +30,7 @@ def ids(rows):
     return Counter(row.doc_id for row in rows)
 
 
-def test_every_stage_acts_on_what_its_predecessor_kept(spark, sample_source):
+def test_every_stage_acts_on_what_its_predecessor_kept(spark, sample_source, tmp_path):
     docs = read_documents(spark, sample_source)
     clean, distinct, unlike, mixed, packed = stage_results(spark, docs, sample_source)
 
@@ -51,8 +51,9 @@ def test_every_stage_acts_on_what_its_predecessor_kept(spark, sample_source):
     assert ids(mixed).keys() <= ids(unlike).keys() and set(ids(mixed).values()) == {1, 2}
 
     assert ids(row for row in packed if row.piece == 0) == ids(mixed)
-    whole_run = corpus_pipeline.run(spark, sample_source).select("doc_id", "piece", "ids")
+    whole_run = corpus_pipeline.run(spark, sample_source, tmp_path).select("doc_id", "piece", "ids")
     assert rows_of(whole_run) == Counter((row.doc_id, row.piece, row.ids) for row in packed)
+    assert published_report(spark, tmp_path / "exact_dedup") == {"rows": len(distinct)}
 
 
 def test_odd_rows_and_extra_columns_pass_through_every_stage(spark, tmp_path):

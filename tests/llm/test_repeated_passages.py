@@ -40,7 +40,7 @@ def assert_like_plain_removal(spark, texts, width, **tuning):
 
 
 @search(max_examples=300, deadline=None, database=None)
-@given(blocks, st.integers(1, 90))
+@given(blocks, st.integers(1, 20) | st.just(300))
 def test_two_stage_sorting_orders_like_a_plain_sort(block, depth):
     data = np.frombuffer(block, np.uint8)
     prefixes = [block[start : start + depth].ljust(depth, b"\0") for start in range(len(block))]
