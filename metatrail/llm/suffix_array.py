@@ -15,21 +15,20 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     end of their first byte's bucket, and the others are induced from them.
     """
     is_smaller = smaller_than_successor(data)
-    smaller = np.flatnonzero(is_smaller)
-    smaller = smaller[np.argsort(_read_at_every_byte(data, f"S{depth}", depth)[smaller])]
-    return _induce(data, is_smaller, smaller)
+    return _induce(data, is_smaller, _sort_directly(data, np.flatnonzero(is_smaller), depth))
 
 
 def common_prefixes(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
     """How many bytes, up to ``depth``, each suffix in ``order`` shares with the one before."""
-    words = _read_at_every_byte(data, "<u8", depth)
+    words = _read_at_every_byte(data, "<u8", depth).copy()
     shared = np.zeros(len(order), np.int32)
-    matching = np.arange(1, len(order))
+    ranks, own, before = np.arange(1, len(order)), order[1:], order[:-1]
     for offset in range(0, depth, 8):
-        difference = words[order[matching] + offset] ^ words[order[matching - 1] + offset]
+        difference = words[offset:][own] ^ words[offset:][before]
         trailing_zeros = np.bitwise_count(~difference & (difference - np.uint64(1)))
-        shared[matching] += trailing_zeros >> 3
-        matching = matching[difference == 0]
+        shared[ranks] = np.int32(offset) + (trailing_zeros >> 3)
+        matching = np.flatnonzero(difference == 0)
+        ranks, own, before = ranks[matching], own[matching], before[matching]
     return np.minimum(shared, depth)
 
 
@@ -40,6 +39,19 @@ def smaller_than_successor(data: np.ndarray) -> np.ndarray:
     return np.repeat(rises, np.diff(run_starts, append=len(data)))
 
 
+def _sort_directly(data: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
+    """Sort by the first eight bytes as one number, and compare whole strings only on a tie."""
+    heads = _read_at_every_byte(data, ">u8", depth)[suffixes].astype(np.uint64)
+    by_head = np.argsort(heads)
+    suffixes, repeats = suffixes[by_head], np.flatnonzero(np.diff(heads[by_head]) == 0)
+    is_tied = np.zeros(len(suffixes), bool)
+    is_tied[repeats] = is_tied[repeats + 1] = True
+    tied = suffixes[is_tied]
+    strings = _read_at_every_byte(data, f"S{depth}", depth)[tied]
+    suffixes[is_tied] = tied[np.argsort(strings, kind="stable")]
+    return suffixes
+
+
 def _induce(data: np.ndarray, is_smaller: np.ndarray, smaller: np.ndarray) -> np.ndarray:
     """Scan the buckets upwards; each suffix met puts a larger predecessor into its own bucket."""
     sizes = np.bincount(data, minlength=256)
