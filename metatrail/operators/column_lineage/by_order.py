@@ -131,7 +131,7 @@ def _providers(offers: DataFrame) -> DataFrame:
     first = F.min_by("id_step", F.struct("is_lookup", "id_step"))
     rival = F.min(F.expr("if(NOT is_lookup AND id_step > first_step, id_step, NULL)"))
     return (
-        with_group_totals(variants, _FIELD, first_step=first)
+        with_group_totals(materialize(variants), _FIELD, first_step=first)
         .groupBy(*_FIELD, "first_step")
         .agg(rival.alias("rival_step"))
     )
