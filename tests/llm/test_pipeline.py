@@ -9,12 +9,12 @@ from pyspark import cloudpickle
 import corpus_pipeline
 from metatrail.cli import all_jobs, main
 from metatrail.llm import jobs
-from metatrail.llm.corpus import LABELS, read_documents
+from metatrail.llm.corpus import DOCUMENTS, LABELS, read_documents
 from metatrail.llm.folding import readings
 from metatrail.llm.simhash import simhash
 from metatrail.sources.scratch import materialize
-from tests.llm.support import column_by_id, odd_documents, write_corpus
-from tests.support import published_report, rows_of
+from tests.llm.support import odd_documents, prose, write_corpus
+from tests.support import published_report, rows_of, source_rows
 
 
 def stage_results(spark, docs, source):
@@ -31,13 +31,16 @@ def ids(rows):
 
 
 def test_every_stage_acts_on_what_its_predecessor_kept(spark, sample_source, tmp_path):
-    docs = read_documents(spark, sample_source)
-    clean, distinct, unlike, mixed, packed = stage_results(spark, docs, sample_source)
-
-    scores = jobs.toxicity_scores(spark, sample_source).collect()
+    # The sample holds no near copies that are close enough, so some are added.
+    near = [(-size, prose("near", size), "en", "src1") for size in range(2000, 2004)]
+    rows, labels = (source_rows(sample_source, table) for table in (DOCUMENTS, LABELS))
+    source = write_corpus(tmp_path / "in", rows + near, labels)
+    docs = read_documents(spark, source)
+    clean, distinct, unlike, mixed, packed = stage_results(spark, docs, source)
+
+    scores = jobs.toxicity_scores(spark, source).collect()
     assert ids(clean) == ids(row for row in scores if not row.predicted) < ids(scores)
-    labels = column_by_id(sample_source, LABELS, "toxic")
-    assert {key for key, toxic in labels.items() if not toxic} <= ids(clean).keys()
+    assert {label["doc_id"] for label in labels if not label["toxic"]} <= ids(clean).keys()
 
     contents = [b"".join(row.text.encode().split()) for row in distinct]
     assert sorted(contents) == sorted({b"".join(row.text.encode().split()) for row in clean})
@@ -51,7 +54,7 @@ def test_every_stage_acts_on_what_its_predecessor_kept(spark, sample_source, tmp
     assert ids(mixed).keys() <= ids(unlike).keys() and set(ids(mixed).values()) == {1, 2}
 
     assert ids(row for row in packed if row.piece == 0) == ids(mixed)
-    whole_run = corpus_pipeline.run(spark, sample_source, tmp_path).select("doc_id", "piece", "ids")
+    whole_run = corpus_pipeline.run(spark, source, tmp_path).select("doc_id", "piece", "ids")
     assert rows_of(whole_run) == Counter((row.doc_id, row.piece, row.ids) for row in packed)
     assert published_report(spark, tmp_path / "exact_dedup") == {"rows": len(distinct)}
 
