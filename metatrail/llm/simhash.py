@@ -4,14 +4,16 @@ A tile holds distinct fingerprints with the same number of one bits. Two tiles a
 full, by exclusive-or and bit count, unless those numbers differ by more than the radius.
 
 To keep that work linear, tiles are formed within shards of a fixed size. The 64 bits are divided
-into radius + 1 blocks, and each block sends a fingerprint to one shard. Fingerprints within the
-radius agree in a whole block, so they meet in a shard and no link is lost.
+into radius + 1 blocks, and fingerprints that agree in a block form a bucket, which goes to one
+shard. Fingerprints within the radius agree in a whole block, so they meet and no link is lost.
+The same holds for the remaining bits of a bucket, so a crowded one is divided again by those.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import islice, repeat
 
 import numpy as np
@@ -25,7 +27,7 @@ from metatrail.llm.batches import measure_texts
 from metatrail.llm.corpus import document_key, take_documents
 from metatrail.operators.graph.groups import component_labels
 from metatrail.operators.joins import split_join, tiled_join, with_group_totals
-from metatrail.sources.scratch import materialize
+from metatrail.sources.scratch import ScratchTable, materialize
 
 SHINGLE_WORDS = 3
 RADIUS = 2
@@ -35,11 +37,15 @@ HASH_SEED = 42
 SHARD_SIZE = 1 << 14
 TILE_SIZE = 1 << 9
 
+# A bucket is crowded if it would fill this many shards.
+_CROWDED_SHARDS = 2
 # In a crowded shard, a task compares about this many tiles with as many others.
 _TILES_PER_TASK = 16
 # The votes of this many shingles fit into 16-bit counters.
 _SHINGLES_PER_TALLY = (1 << 16) - 1
 
+_BUCKET = ["mask", "bits"]
+
 
 def near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS
@@ -95,13 +101,12 @@ def close_links(
         raise ValueError("radius must be between 0 and 63")
     tiles = materialize(_tiles(fingerprints, radius, shard_size, tile_size))
     lighter = tiles.select(
-        "block",
         "shard",
         F.posexplode(F.sequence("ones", F.col("ones") + radius)).alias("gap", "ones"),
         F.col("part").alias("other_part"),
         F.col("tile").alias("other_tile"),
     )
-    pairs = tiled_join(lighter, tiles, ["block", "shard", "ones"], _TILES_PER_TASK)
+    pairs = tiled_join(lighter, tiles, ["shard", "ones"], _TILES_PER_TASK)
     pairs = pairs.where("gap > 0 OR other_part <= part").select("tile", "other_tile")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,6 +120,29 @@ def close_links(
     return pairs.mapInArrow(compare, "source bigint, target bigint").distinct()
 
 
+def bucket_members(fingerprints: DataFrame, radius: int, crowd: int) -> tuple[DataFrame, int]:
+    """Put fingerprints into buckets so that any two within ``radius`` share one; count the rows.
+
+    A bucket is a ``mask`` and the ``bits`` that its members have under it. One with more than
+    ``crowd`` members is divided again, unless its blocks would be too narrow to save comparisons.
+    """
+    is_divisible = 64 - F.bit_count("mask") >= (radius + 1) * (2 * radius + 2).bit_length()
+    members = fingerprints.select("fingerprint", F.lit(0).alias("mask"))
+    settled, masks, size = [], [0], (radius + 1) * fingerprints.count()
+    while True:
+        members = _divide(members, masks, radius)
+        sizes = members.where(is_divisible).groupBy(_BUCKET).count()
+        # The radius alone decides which masks there can be, so their set is bounded.
+        summary = F.struct(F.collect_set("mask"), F.sum("count"))
+        stored = ScratchTable(sizes.where(F.col("count") > crowd), summary)
+        crowded, (masks, crowded_size) = stored.read().select(_BUCKET), stored.metric
+        if not masks:
+            return reduce(DataFrame.unionByName, settled, members), size
+        settled.append(split_join(members, crowded, _BUCKET, "left_anti"))
+        members = materialize(split_join(members, crowded, _BUCKET, "left_semi"))
+        size += radius * crowded_size
+
+
 def _groups(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     """Each document's ``key`` and ``fingerprint``, and the ``first`` key of its group."""
     if shingle_words < 1:
@@ -135,24 +163,34 @@ def _groups(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
 
 
 def _tiles(fingerprints: DataFrame, radius: int, shard_size: int, tile_size: int) -> DataFrame:
-    """Each sorted ``tile`` with its ``block``, ``shard``, number of ``ones`` and ``part``."""
-    shards = max(math.ceil(fingerprints.count() / shard_size), 1)
-    bits = np.left_shift(1, np.arange(64, dtype=np.int64))
-    masks = [bits[block :: radius + 1].sum().item() for block in range(radius + 1)]
-    homes = [F.pmod(F.xxhash64(F.col("fingerprint").bitwiseAND(mask)), shards) for mask in masks]
-    placed = fingerprints.select(
+    """Each sorted ``tile`` with its ``shard``, number of ``ones`` and ``part``."""
+    members, size = bucket_members(fingerprints, radius, _CROWDED_SHARDS * shard_size)
+    shards = max(math.ceil(size / shard_size), 1)
+    placed = members.select(
         "fingerprint",
         F.bit_count("fingerprint").alias("ones"),
-        F.posexplode(F.array(*homes)).alias("block", "shard"),
+        F.pmod(F.xxhash64(*_BUCKET), shards).alias("shard"),
     )
-    place = ["block", "shard", "ones"]
+    place = ["shard", "ones"]
     return (
         with_group_totals(placed, place, parts=F.ceil(row_count() / tile_size))
         .groupBy(*place, F.pmod(F.hash("fingerprint"), F.col("parts")).alias("part"))
-        .agg(F.sort_array(F.collect_list("fingerprint")).alias("tile"))
+        .agg(F.sort_array(F.collect_set("fingerprint")).alias("tile"))
     )
 
 
+def _divide(members: DataFrame, masks: list[int], radius: int) -> DataFrame:
+    """Each member once for every block of the bits that its mask, one of ``masks``, leaves free."""
+    single_bits = np.left_shift(1, np.arange(64, dtype=np.int64))
+    wider = {}
+    for mask in masks:
+        free = single_bits[single_bits & mask == 0]
+        wider[mask] = [mask | free[block :: radius + 1].sum().item() for block in range(radius + 1)]
+    table = F.map_from_arrays(F.lit(list(wider)), F.lit(list(wider.values())))
+    divided = members.withColumn("mask", F.explode(table[F.col("mask")].cast("array<bigint>")))
+    return divided.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
+
+
 def _compare_tiles(tile: np.ndarray, other: np.ndarray, radius: int) -> np.ndarray:
     """The sources and targets of a forest that spans the close pairs between two tiles."""
     distances = np.bitwise_count((tile[:, None] ^ other).view(np.uint64))

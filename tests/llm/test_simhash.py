@@ -1,5 +1,6 @@
 import random
 import re
+from collections import defaultdict
 from itertools import combinations
 
 import pytest
@@ -7,7 +8,13 @@ from xxhash import xxh64
 
 from metatrail.llm import jobs
 from metatrail.llm.corpus import DOCUMENTS
-from metatrail.llm.simhash import close_links, drop_near_copies, near_copies, simhash
+from metatrail.llm.simhash import (
+    bucket_members,
+    close_links,
+    drop_near_copies,
+    near_copies,
+    simhash,
+)
 from tests.llm.support import LONG_TEXT, column_by_id, odd_documents, prose, write_corpus
 from tests.support import AS_IF_LARGE, assert_rows, frame, settings
 
@@ -59,6 +66,27 @@ def test_tiles_connect_what_comparing_all_pairs_connects(spark, radius, shard_si
     assert smallest_connected(values, links) == smallest_connected(values, pairs)
 
 
+def test_a_crowded_bucket_is_divided_without_parting_close_fingerprints(spark):
+    rng, varying = random.Random(1), [bit for bit in range(64) if bit % 3]
+
+    def some_bits(count):
+        return sum(1 << bit for bit in rng.sample(varying, count))
+
+    values = {some_bits(rng.randint(15, 25)) - 2**63 for _ in range(500)}
+    values |= {value ^ some_bits(2) for value in sorted(values)}
+    table = frame(spark, "fingerprint bigint", [(value,) for value in values])
+    with settings(spark, AS_IF_LARGE):
+        members, size = bucket_members(table, radius=2, crowd=20)
+        members = members.collect()
+    buckets = defaultdict(list)
+    for member in members:
+        buckets[member.mask, member.bits].append(member.fingerprint)
+    assert len(members) == size == 5 * len(values)
+    assert max(map(len, buckets.values())) <= 20
+    met = {pair for bucket in buckets.values() for pair in combinations(sorted(bucket), 2)}
+    assert met >= {pair for pair in combinations(sorted(values), 2) if distance(*pair) <= 2}
+
+
 def test_the_job_matches_brute_force(spark, sample_source, tmp_path):
     texts = column_by_id(sample_source, DOCUMENTS, "text")
     # A chain of near copies, each one word shorter than the one before.
