@@ -25,7 +25,8 @@ def climb_to_top(directories: DataFrame) -> DataFrame:
 
     ``ends`` tells whether that ever happens. If so, ``depth``, ``top_directory`` and ``path``
     describe the climb and ``next_id`` is the parent id at which it stopped. If not, ``next_id``
-    is an ancestor at one and the same distance for all such folders.
+    is an ancestor at one and the same distance for all such folders, and ``path`` is null from
+    when the climb is seen to repeat itself.
     """
     climb = Iteration(
         directories.select(
@@ -34,6 +35,7 @@ def climb_to_top(directories: DataFrame) -> DataFrame:
             F.col("id_directory").alias("top_directory"),
             F.concat(F.lit("/"), F.coalesce("directory_name", F.lit(""))).alias("path"),
             F.col("id_directory_parent").alias("next_id"),
+            F.col("id_directory").alias("lowest_id"),
         )
     )
     reach = 1
@@ -46,7 +48,7 @@ def climb_to_top(directories: DataFrame) -> DataFrame:
         # Depths have no gaps: if no climb ended just short of the reach, no longer one will end.
         just_short = F.count_if(F.col("depth") == reach - 1)
         if not climb.advance(stopped.unionByName(climbing), just_short):
-            return climb.rows.withColumn("ends", F.col("depth") < reach)
+            return climb.rows.withColumn("ends", F.col("depth") < reach).drop("lowest_id")
 
 
 def full_paths(directories: DataFrame) -> DataFrame:
@@ -137,16 +139,21 @@ def subtree_totals(
 
 
 def _jump(climbing: DataFrame, known: DataFrame) -> DataFrame:
-    """Extend each climb by the known climb of the folder that it would visit next."""
+    """Extend each climb by the known climb of the folder that it would visit next.
+
+    If both have the same lowest id, the climb goes round a cycle and its path need not grow.
+    """
     above = known.selectExpr(
-        "id_directory AS next_id", "struct(depth, top_directory, path, next_id) AS above"
+        "id_directory AS next_id", "struct(depth, top_directory, path, next_id, lowest_id) AS above"
     )
     return climbing.join(above, "next_id", "left").selectExpr(
         "id_directory",
         "depth + coalesce(above.depth, 0) AS depth",
         "coalesce(above.top_directory, top_directory) AS top_directory",
-        "concat(coalesce(above.path, ''), path) AS path",
+        """CASE WHEN above IS NULL THEN path
+            WHEN above.lowest_id != lowest_id THEN concat(above.path, path) END AS path""",
         "if(above IS NULL, next_id, above.next_id) AS next_id",
+        "least(lowest_id, above.lowest_id) AS lowest_id",
     )
 
 
