@@ -48,7 +48,10 @@ def variable_usage(spark: SparkSession, source: str) -> DataFrame:
 
 
 def script_table_effects(spark: SparkSession, source: str) -> DataFrame:
-    """Find the tables that SQL scripts fill, empty or alter, which no output step shows."""
+    """Find the tables that SQL scripts fill, empty or alter, which no output step shows.
+
+    ``INSERT OVERWRITE`` counts as a truncation too. Statements inside string literals are not read.
+    """
     tables = Tables(spark, source)
     return blind_spots.script_effects(tables.attributes, tables.catalog, tables.transformations)
 

@@ -71,6 +71,13 @@ def test_script_effects_cover_lists_blocks_and_variables(spark, tmp_path):
         "do $body$ begin select 1 into n; update b t set x = n; end $body$": "update B",
         "TRUNCATE stg_${ENV}; grant truncate on b to c": "truncate STG_${ENV}",
         'merge into a using "truncate b" on true when matched then update set x = 1': "merge A",
+        r"update a set x = E'it\'s'; truncate b; select date'\'; drop table c; select ''": (
+            "update A|truncate B|drop C"
+        ),
+        "insert into table a from c; insert overwrite b from c": "insert A|insert B|truncate B",
+        "insert ignore into a values (1); replace into b values (1)": "insert A|merge B",
+        "create materialized view a as from c; drop materialized view b": "create A|drop B",
+        "refresh materialized view concurrently a": "refresh A",
     }
     scripts = attribute_rows(*((owner, "script", text) for owner, text in enumerate(expected)))
     effects = usage.script_table_effects(spark, write_source(tmp_path, r_step_attribute=scripts))
