@@ -14,3 +14,9 @@ TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 
 BASE_LICENSE_NAMES = ("mit license", "apache license", "general public license")
+
+PHRASES_PER_LANGUAGE = 2000
+
+# The embeddings whose id is a multiple of these are the queries of a search, and the anchors.
+QUERY_EVERY = 20
+ANCHOR_EVERY = 100

@@ -1,4 +1,4 @@
-"""Jobs that apply the corpus operators to the ``documents`` of a source."""
+"""Jobs that apply the corpus operators to the ``documents`` or ``embeddings`` of a source."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metatrail.llm import defaults, repeated_passages, simhash
+from metatrail.llm import collocations, defaults, neighbours, repeated_passages, simhash
 from metatrail.llm.corpus import in_fold, read_documents, read_labels
 from metatrail.llm.exact_dedup import exact_copies
+from metatrail.llm.hard_negatives import Mining, mine_hard_negatives
 from metatrail.llm.language import identify_languages, train_language_model
 from metatrail.llm.lexicon_training import MAX_EXAMPLES, learn_lexicon
 from metatrail.llm.licenses import scan_licenses
@@ -17,8 +18,10 @@ from metatrail.llm.merkle import fingerprint_documents, locate_edits
 from metatrail.llm.mixing import Recipe, cyclic_weights, plan_mix
 from metatrail.llm.packing import Capacity, pack_pieces
 from metatrail.llm.pieces import cut_pieces
+from metatrail.llm.prefix_free import Parsing
 from metatrail.llm.token_counts import count_tokens
 from metatrail.llm.toxicity import score_toxicity
+from metatrail.llm.vectors import read_embeddings
 from metatrail.llm.vocabulary import Vocabulary, tokenizer_path
 
 
@@ -146,3 +149,54 @@ def language_id(spark: SparkSession, source: str) -> DataFrame:
     docs, held_out = read_documents(spark, source), in_fold(*defaults.LANGUAGE_HOLD_OUT)
     identified = identify_languages(docs, train_language_model(docs.where(~held_out)))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def phrase_collocations(
+    spark: SparkSession,
+    source: str,
+    *,
+    max_words: int = Parsing.max_words,
+    min_count: int = collocations.MIN_COUNT,
+    nested_percent: int = collocations.NESTED_PERCENT,
+    per_language: int = defaults.PHRASES_PER_LANGUAGE,
+) -> DataFrame:
+    """Rank the phrases of each language whose words belong together most."""
+    docs = read_documents(spark, source)
+    mined = collocations.mine_collocations(docs, min_count, nested_percent, Parsing(max_words))
+    return collocations.strongest(mined, per_language)
+
+
+def nearest_neighbours(
+    spark: SparkSession,
+    source: str,
+    *,
+    query_every: int = defaults.QUERY_EVERY,
+    count: int = neighbours.NEIGHBOURS,
+    relaxation: float = neighbours.RELAXATION,
+) -> DataFrame:
+    """Search all embeddings for the largest inner products with each query.
+
+    The queries are the rows whose id is a multiple of ``query_every``. A relaxation of 1 is exact.
+    """
+    rows = read_embeddings(spark, source)
+    queries = rows.where(F.col("vec_id") % query_every == 0)
+    return neighbours.find_neighbours(queries, rows, count, relaxation)
+
+
+def hard_negatives(
+    spark: SparkSession,
+    source: str,
+    *,
+    anchor_every: int = defaults.ANCHOR_EVERY,
+    positives: int = Mining.positives,
+    negatives: int = Mining.negatives,
+    lowest_percent: int = Mining.lowest_percent,
+    highest_percent: int = Mining.highest_percent,
+) -> DataFrame:
+    """Mine triples of an anchor, a positive and a hard negative from all labelled embeddings.
+
+    The anchors are the rows whose id is a multiple of ``anchor_every``.
+    """
+    rows = read_embeddings(spark, source)
+    mining = Mining(positives, negatives, lowest_percent, highest_percent)
+    return mine_hard_negatives(rows.where(F.col("vec_id") % anchor_every == 0), rows, mining)

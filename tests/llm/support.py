@@ -1,9 +1,11 @@
 """Small corpora for the tests. All texts, insults and misspellings in them are made up."""
 
+import math
 import random
 import re
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from metatrail.llm.corpus import DOCUMENTS, LABELS
@@ -13,7 +15,8 @@ from tests.support import add_file, executed_plan, frame
 CLASHING_NAMES = """
     key KEY_ group size row row_ range running target copies weight content digest salt length
     winner fingerprint tree bytes start spans windows score predicted terms words toxic n_words
-    notices lang_pred ids piece offset sequence_id kept
+    notices lang_pred ids piece offset sequence_id kept chunk frequency phrase rank shard block
+    dimension window windows smallest query_id anchor_id
 """.split()
 
 LONG_TEXT = " ".join(f"w{number * number % 99991}" for number in range(200_000))
@@ -32,6 +35,15 @@ ODD_ROWS = [
     (None, None, None, None, None),
 ]
 
+# Rows of an id, a vector and a label that no search can use.
+UNUSABLE_VECTORS = [
+    (900, None, 0),
+    (901, [1.0, None], 0),
+    (902, [math.nan, 1.0], 1),
+    (903, [1.0, -math.inf], 0),
+    (None, [9.0, 9.0], 0),
+]
+
 
 def documents(spark, rows):
     """``rows`` are tuples of the leading columns of the documents table."""
@@ -43,14 +55,28 @@ def numbered(spark, texts):
 
 
 def odd_documents(spark):
-    """``ODD_ROWS`` with an extra text column for each of ``CLASHING_NAMES``."""
+    return with_clashing_columns(documents(spark, ODD_ROWS))
+
+
+def with_clashing_columns(rows):
     extras = [f"'extra' AS `{name}`" for name in [*CLASHING_NAMES, "dotted.name"]]
-    return documents(spark, ODD_ROWS).selectExpr("*", *extras)
+    return rows.selectExpr("*", *extras)
+
+
+def embeddings(spark, rows):
+    """``rows`` are tuples of an id, a vector and perhaps a label."""
+    return spark.createDataFrame(_vector_table(rows))
+
+
+def _vector_table(rows):
+    types = {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()}
+    return pa.Table.from_pylist([dict(zip(types, row)) for row in rows], pa.schema(types))
 
 
 def write_corpus(folder, rows, labels=()):
     add_file(folder, DOCUMENTS, rows)
     add_file(folder, LABELS, labels)
+    pq.write_table(_vector_table([]), Path(folder) / "embeddings.parquet")
     return str(folder)
 
 
