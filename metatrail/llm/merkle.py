@@ -1,24 +1,34 @@
 """Fingerprint documents by Merkle trees, with built-in functions only.
 
-The root's children are sections, whose children are paragraphs. A paragraph is a line, and its
-sentences are its leaves, so that a text of one long line can still be compared in part. A section
-ends at a blank line, or after a paragraph whose hash says so. Boundaries thus depend on content
-alone, and an inserted paragraph leaves all other sections as they were.
+The root's children are sections, theirs are paragraphs, and theirs are leaves of a few words. The
+parts of each level spell the text exactly. All their ends depend on content alone, so an edit
+leaves the nodes away from it as they were, also inside one long line and in any script.
 
-A node is a struct of its SHA-256 ``hash`` and its ``children``. Each level hashes under its own
-name, so no text can pose as a node of another level.
+A node's hash is the SHA-256 of its children's hashes. Each level hashes under its own name, so no
+text can pose as a node of another level. A text is hashed one section at a time, and only what is
+asked for is kept of each, so memory stays within a small multiple of the text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metatrail.llm.corpus import WHITE_SPACE, let, whole_text
+from metatrail.llm.corpus import let, whole_text
 from metatrail.sources.scratch import materialize
 
-# One paragraph in eight has a hash below this and ends its section.
-_SECTION_END_BELOW = "2"
+# A line with the line feeds after it.
+_PARAGRAPH = r"(?!\z)[^\n]*+\n*+"
+
+# From 4 to 64 paragraphs, up to one that a blank line follows or whose length is a multiple of 8.
+_CLOSING = r"[^\n]*+\n\n|(?:[^\n]{8})*+\n"
+_SECTION = rf"(?:{_PARAGRAPH}){{1,3}}+(?:(?!{_CLOSING}){_PARAGRAPH}){{0,60}}+(?:{_PARAGRAPH})?+"
+
+# Ten characters or more, up to the end of a sentence or one that repeats the last but one.
+_SENTENCE_ENDS = ".!?。！？؟।"
+_LEAF = rf"(?s).{{10,128}}?(?:[{_SENTENCE_ENDS}]|(.).\1)|.{{1,128}}"
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
@@ -33,18 +43,29 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
 
 def merkle_tree(text: Column) -> Column:
-    """The tree of a text that is not null."""
-    return _node("document", let(F.transform(F.split(text, "\n"), _paragraph), _sections))
+    """A text's tree down to its paragraphs, to locate edits by: ``hash`` and ``children`` nested."""
+
+    def section(paragraphs: Column) -> Column:
+        digests = F.transform(paragraphs, lambda own: F.struct(F.unhex(own["hash"]).alias("hash")))
+        return digests.alias("children")
+
+    return _document(text, section, lambda sections: sections.alias("children"))
+
 
+def merkle_outline(text: Column) -> Column:
+    """The two ends of a text's tree: the root's ``hash`` and 64 bits of all distinct ``leaves``."""
 
-def likeness(tree: Column, other: Column) -> Column:
-    """The share of their distinct nodes that two trees have in common; 1 only for equal texts."""
+    def leaves(children: Column) -> Column:
+        return F.array_distinct(F.flatten(children["leaves"])).alias("leaves")
 
-    def dice(pair: Column) -> Column:
-        shared = F.size(F.array_intersect(pair[0], pair[1]))
-        return 2 * shared / (F.size(pair[0]) + F.size(pair[1]))
+    return _document(text, leaves, leaves)
 
-    return let(F.array(_all_hashes(tree), _all_hashes(other)), dice)
+
+def likeness(outline: Column, other: Column) -> Column:
+    """The share of their leaves and roots that two outlines have in common; 1 for equal texts."""
+    same_root = (outline["hash"] == other["hash"]).cast("int")
+    shared = F.size(F.array_intersect(outline["leaves"], other["leaves"])) + same_root
+    return 2 * shared / (F.size(outline["leaves"]) + F.size(other["leaves"]) + 2)
 
 
 def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -54,7 +75,8 @@ def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``change``, ``section`` and ``paragraph`` (within the section, both from 0).
     A paragraph is ``removed`` from the old version or ``added`` to the new. A document whose
     paragraphs only changed places has one row, ``reordered``. Rows without an id are left out,
-    as they have no other version, and repeated rows count once.
+    as they have no other version, and repeated rows count once. Other columns are ignored, and no
+    rows give no rows.
     """
 
     def version(docs: DataFrame, change: str) -> DataFrame:
@@ -82,43 +104,31 @@ def _hash(level: str, content: Column) -> Column:
     return F.sha2(F.concat_ws(":", F.lit(level), content), 256).alias("hash")
 
 
-def _node(level: str, children: Column) -> Column:
-    return let(children, lambda own: F.struct(_hash(level, own["hash"]), own.alias("children")))
+def _parts(text: Column, pattern: str, node: Callable[[Column], Column]) -> Column:
+    return F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), node)
 
 
-def _paragraph(line: Column) -> Column:
-    """A line's ``node``, and whether it ``ends`` a section."""
-    sentences = F.transform(F.split(line, r"\. "), lambda text: F.struct(_hash("sentence", text)))
-    is_blank = ~line.rlike(f"[^{WHITE_SPACE}]")
-    return let(
-        _node("paragraph", sentences),
-        lambda node: F.struct(
-            node.alias("node"), (is_blank | (node["hash"] < _SECTION_END_BELOW)).alias("ends")
-        ),
-    )
+def _node(level: str, children: Column, keep: Callable[[Column], Column]) -> Column:
+    return let(children, lambda own: F.struct(_hash(level, own["hash"]), keep(own)))
 
 
-def _sections(paragraphs: Column) -> Column:
-    count = F.size(paragraphs)
-    ends = F.filter(
-        F.sequence(F.lit(1), count), lambda end: (end == count) | paragraphs[end - 1]["ends"]
-    )
+def _document(
+    text: Column, of_paragraphs: Callable[[Column], Column], of_sections: Callable[[Column], Column]
+) -> Column:
+    """The root, given what a section keeps of its paragraphs and the root of its sections."""
 
-    def section(start: Column, end: Column) -> Column:
-        return _node("section", F.slice(paragraphs, start + 1, end - start)["node"])
+    def section(part: Column) -> Column:
+        return _node("section", _parts(part, _PARAGRAPH, _paragraph), of_paragraphs)
 
-    def between(ends: Column) -> Column:
-        return F.zip_with(F.slice(F.array_prepend(ends, 0), 1, F.size(ends)), ends, section)
+    return _node("document", _parts(text, _SECTION, section), of_sections)
 
-    return let(ends, between)
 
+def _paragraph(line: Column) -> Column:
+    def node(hashes: Column) -> Column:
+        leaves = F.transform(hashes, lambda own: F.xxhash64(own))
+        return F.struct(_hash("paragraph", hashes), leaves.alias("leaves"))
 
-def _all_hashes(node: Column, levels_below: int = 3) -> Column:
-    own = F.array(node["hash"])
-    if levels_below == 1:
-        return F.concat(own, node["children"]["hash"])
-    below = F.transform(node["children"], lambda child: _all_hashes(child, levels_below - 1))
-    return F.array_union(own, F.flatten(below))
+    return let(_parts(line, _LEAF, lambda leaf: _hash("leaf", leaf)), node)
 
 
 def _children(nodes: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
+import random
+import re
 from hashlib import sha256
 
 from pyspark.sql import functions as F
 
 from metatrail.llm import jobs
 from metatrail.llm.corpus import DOCUMENTS
-from metatrail.llm.merkle import fingerprint_documents, likeness, locate_edits, merkle_tree
+from metatrail.llm.merkle import fingerprint_documents, likeness, locate_edits, merkle_outline
 from tests.llm.support import (
     ODD_ROWS,
     column_by_id,
@@ -23,22 +25,60 @@ def node_hash(level, parts):
     return sha256(":".join([level, *parts]).encode()).hexdigest()
 
 
+def leaves_of(paragraph):
+    def end_of_leaf(start):
+        for at in range(start + 10, min(start + 129, len(paragraph))):
+            if paragraph[at] in ".!?。！？؟।":
+                return at + 1
+            if paragraph[at] == paragraph[at + 2 : at + 3]:
+                return at + 3
+        return start + 128
+
+    start = 0
+    while start < len(paragraph):
+        yield paragraph[start : (start := end_of_leaf(start))]
+
+
 def sections_of(text):
     sections = [[]]
-    for line in text.split("\n"):
-        own = node_hash("paragraph", [node_hash("sentence", [part]) for part in line.split(". ")])
-        sections[-1].append(own)
-        if not line.encode().strip() or own < "2":
+    for paragraph in filter(None, re.split(r"(?<=\n)(?!\n)", text)):
+        sections[-1].append(paragraph)
+        closes = paragraph.endswith("\n\n") or len(paragraph) % 8 == 1
+        if len(sections[-1]) >= (4 if closes else 64):
             sections.append([])
     return [section for section in sections if section]
 
 
 def plain_root(text):
-    return node_hash("document", [node_hash("section", own) for own in sections_of(text or "")])
+    def paragraph(line):
+        return node_hash("paragraph", [node_hash("leaf", [leaf]) for leaf in leaves_of(line)])
+
+    sections = [node_hash("section", map(paragraph, own)) for own in sections_of(text or "")]
+    return node_hash("document", sections)
+
+
+def plain_likeness(*texts):
+    one, other = (
+        {leaf for own in sections_of(text) for line in own for leaf in leaves_of(line)} | {(text,)}
+        for text in texts
+    )
+    return 2 * len(one & other) / (len(one) + len(other))
+
+
+def likenesses(spark, pairs):
+    texts = frame(spark, "one string, other string", pairs)
+    outlines = texts.withColumns({name: merkle_outline(F.col(name)) for name in texts.columns})
+    found = [row[0] for row in outlines.select(likeness(F.col("one"), F.col("other"))).collect()]
+    assert found == [plain_likeness(*pair) for pair in pairs]
+    return found
+
+
+def text_of(lines):
+    return "".join(f"{line}\n" for line in lines)
 
 
 def place_of(lines, number):
-    sections = sections_of("\n".join(lines[: number + 1]))
+    sections = sections_of(text_of(lines[: number + 1]))
     return len(sections) - 1, len(sections[-1]) - 1
 
 
@@ -57,19 +97,27 @@ def test_texts_that_differ_only_in_their_breaks_have_different_roots(spark):
 
 def test_likeness_falls_as_more_is_edited(spark):
     others = [LINES, LINES[1:], LINES[:40], LINES[:10], ["something else"]]
-    texts = [("\n".join(LINES), "\n".join(other)) for other in others]
-    pairs = frame(spark, "one string, other string", texts)
-    trees = merkle_tree(F.col("one")), merkle_tree(F.col("other"))
-    same, shifted, most, few, none = (row[0] for row in pairs.select(likeness(*trees)).collect())
+    pairs = [(text_of(LINES), text_of(other)) for other in others]
+    same, shifted, most, few, none = likenesses(spark, pairs)
     assert same == 1 > shifted > 0.95 > most > 0.7 > few > 0.2 > none == 0
 
 
+def test_one_long_line_is_compared_in_part_in_any_script(spark):
+    rng = random.Random(1)
+    ideographs = [chr(point) for point in range(0x4E00, 0x4EC8)]
+    alphabets = ["abcdefghij ", "ab cdefghijk?", [*ideographs, *10 * "。"], ideographs, "🙂𝐀𝐁𝐂𝐃𝐄𝐅"]
+    lines = ["".join(rng.choices(alphabet, k=30_000)) for alphabet in alphabets]
+    shifted = likenesses(spark, [(line, line[3:20_000] + line[:20_000:-1]) for line in lines])
+    assert all(0.55 < share < 0.7 for share in shifted)
+    assert likenesses(spark, [(line, line[::-1]) for line in lines]) == 5 * [0]
+
+
 def test_differing_branches_lead_to_the_edited_paragraphs(spark, tmp_path):
     edited = [*LINES[:7], "inserted", *LINES[7:30], "rewritten", *LINES[31:]]
     old = {1: LINES, 2: LINES, 3: ["a", "b"], 4: ["gone"], 6: ["twice", "twice"]}
     new = {1: LINES, 2: edited, 3: ["b", "a"], 5: ["new"], 6: ["twice"]}
     earlier, later = (
-        write_corpus(tmp_path / name, [(key, "\n".join(lines)) for key, lines in version.items()])
+        write_corpus(tmp_path / name, [(key, text_of(lines)) for key, lines in version.items()])
         for name, version in (("old", old), ("new", new))
     )
     assert_rows(
