@@ -107,11 +107,14 @@ def sequence_packing(
     tokenizer: str = defaults.TOKENIZER,
     end_id: int = defaults.END_ID,
     max_tokens: int = Capacity.tokens,
-    max_documents: int = Capacity.documents,
+    max_documents: int | None = None,
     max_attention: int | None = None,
 ) -> DataFrame:
-    """Lay out all documents in as few training sequences as can be, with a checksum per piece."""
-    capacity = Capacity(max_tokens, max_documents, max_attention or max_tokens**2)
+    """Lay out all documents in as few training sequences as can be, with a checksum per piece.
+
+    A sequence's documents and attention cost are limited only if a limit is given for them.
+    """
+    capacity = Capacity(max_tokens, max_documents or max_tokens, max_attention or max_tokens**2)
     docs = read_documents(spark, source)
     pieces = cut_pieces(docs, tokenizer_path(tokenizer), capacity.longest_piece, end_id)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)

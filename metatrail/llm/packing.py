@@ -26,10 +26,10 @@ POOL_SIZE = 1 << 13
 
 @dataclass(frozen=True)
 class Capacity:
-    """What one sequence can hold."""
+    """What one sequence can hold. With the defaults, only the tokens can run out."""
 
     tokens: int = 1024
-    documents: int = 128
+    documents: int = 1024
     attention: int = 1024**2
 
     def __post_init__(self) -> None:
@@ -120,7 +120,10 @@ def best_fit(lengths: np.ndarray, capacity: Capacity, fit: Fit) -> tuple[np.ndar
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id`` with its ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
+    """One row per ``sequence_id`` with its ``ids``, and its pieces' ``doc_ids`` and ``lengths``.
+
+    Other columns are ignored, and no rows give no rows.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "ids")))
     return (
         packed.groupBy("sequence_id")

@@ -15,7 +15,7 @@ from metatrail.llm.corpus import DOCUMENTS
 from metatrail.llm.packing import Capacity, Fit, assemble_sequences, best_fit, pack_pieces
 from metatrail.llm.pieces import ID_TYPE, WordEncoder, cut_pieces, token_sizes
 from metatrail.llm.vocabulary import tokenizer_path
-from tests.llm.support import ODD_ROWS, column_by_id, numbered, odd_documents
+from tests.llm.support import ODD_ROWS, column_by_id, numbered, odd_documents, write_corpus
 from tests.support import AS_IF_LARGE, assert_rows, frame, settings
 
 FRAGMENTS = [*"  \n\t\x1c\x85\xa0\u2003\u3000..,!'7aséя中🙂", "'ll", "word", "<|endoftext|>"]
@@ -95,6 +95,31 @@ def test_rule_and_weights_choose_between_sequences(fit, opener):
     assert openers.tolist() == [0, 1, 1, opener]
 
 
+@search(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.integers(0, 32), max_size=40), st.sampled_from(["norm", "dot"]))
+def test_each_piece_goes_where_rating_every_open_sequence_puts_it(lengths, rule):
+    limits, weights, sequences, expected = (64, 4, 1024), (1, 0.5, 0.25), {}, []
+    for piece, length in enumerate(lengths):
+        ratings = []
+        for opener, held in sequences.items():
+            used = [sum(n**power for n in [*held, length]) for power in (1, 0, 2)]
+            left = [1 - own / limit for own, limit in zip(used, limits)]
+            demand = [length**power / limit for power, limit in zip((1, 0, 2), limits)]
+            if min(left) >= 0:
+                terms = zip(weights, left, left if rule == "norm" else demand)
+                ratings.append((sum(map(math.prod, terms)), opener))
+        opener = min(ratings)[1] if ratings else piece
+        expected.append((opener, sum(sequences.setdefault(opener, []))))
+        sequences[opener].append(length)
+    placed = best_fit(np.array(lengths), Capacity(*limits), Fit(rule, weights))
+    assert list(zip(*placed)) == expected
+
+
+def test_tiny_documents_fill_a_sequence_to_its_last_token(spark, tmp_path):
+    packed = jobs.sequence_packing(spark, write_corpus(tmp_path, [(n, "") for n in range(1024)]))
+    assert sequences_of(packed, Capacity()) == [1024 * [1]]
+
+
 def test_a_tie_goes_to_the_sequence_opened_first():
     openers, offsets = best_fit(np.array([6, 6, 3, 3, 1]), Capacity(10), Fit())
     assert (openers.tolist(), offsets.tolist()) == ([0, 1, 0, 1, 0], [0, 0, 6, 6, 9])
