@@ -43,6 +43,10 @@ NOTICES = {
 CHARACTERS_PER_EDIT = 10
 MAX_EDITS = 3
 
+# In a name of up to so many words, an edit would turn a word of up to so many letters into another.
+NAME_WORDS = 4
+SHORT_WORD = 3
+
 # Words consist of ASCII letters and digits and all characters beyond ASCII.
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _FOLDED_BYTES = bytes(byte if _WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
@@ -60,9 +64,11 @@ def scan_licenses(
     find consists of whole words. It has its ``first_word`` (from 0), its ``start`` and ``end`` in
     code points of the original text, the ``label``, the ``phrase`` and the number of ``edits``. All
     exact finds are reported. An inexact one is left out where it overlaps a find of the same phrase
-    that is better, or as good and earlier. Null and empty texts have no words or notices. Each row
-    is read in full and on its own, repeated or not. Columns with the names of the results are
-    replaced, and no rows give no rows.
+    that is better, or as good and earlier. The short words of a name must be exact, so that "git
+    license" is not taken for "mit license".
+
+    Null and empty texts have no words or notices. Each row is read in full and on its own, repeated
+    or not. Columns with the names of the results are replaced, and no rows give no rows.
     """
     search = NoticeSearch(notices, max_edits)
     return annotate(docs, lambda texts: map(search.scan, texts), _FIELDS)
@@ -127,10 +133,20 @@ class NoticeSearch:
 
         for space in spaces_near(place - 1):
             for end in spaces_near(place + len(phrase)):
-                for edits, pattern in enumerate(patterns):
-                    if pattern.fullmatch(words[space + 1 : end]):
-                        yield edits, space + 1, end, phrase
-                        break
+                run = words[space + 1 : end]
+                edits = next((n for n, own in enumerate(patterns) if own.fullmatch(run)), None)
+                if edits is not None and _keeps_short_words(phrase, run):
+                    yield edits, space + 1, end, phrase
+
+
+def _keeps_short_words(phrase: str, run: str) -> bool:
+    """Whether a name's short words stand in ``run``, alone or run together with a neighbour."""
+    words = phrase.split()
+    return len(words) > NAME_WORDS or all(
+        any(left + word + right in f" {run} " for left in (" ", before) for right in (" ", after))
+        for before, word, after in zip([" ", *words], words, [*words[1:], " "])
+        if len(word) <= SHORT_WORD
+    )
 
 
 def _normalize(text: bytes) -> str:

@@ -1,6 +1,7 @@
 """The misspelt notices here are made up for the tests."""
 
 import random
+import re
 
 import duckdb
 import pytest
@@ -26,6 +27,8 @@ def test_exact_names_match_their_sql_without_a_shuffle(spark, sample_source):
         ("GNU Generl Publik License", [(1, "Generl Publik License", "gpl", 2)]),
         ("mitlicense", [(0, "mitlicense", "mit", 1)]),
         ("permit license, admit licensed", []),
+        ("we omit license terms, the git license, its mitt license", []),
+        ("lsd license, it license", []),
         ("a mit license mit license", [(1, "mit license", "mit", 0), (3, "mit license", "mit", 0)]),
         ("x general public license y", [(1, "general public license", "gpl", 0)]),
         ("🙂 CC BY-NC 4.0", [(1, "CC BY-NC", "cc-by-nc", 0)]),
@@ -53,6 +56,25 @@ def test_seeds_lose_nothing_that_trying_all_runs_of_words_finds():
         assert edits == ([nearest] if nearest <= 3 else [])
 
 
+def test_base_columns_are_those_of_trying_every_word(spark, tmp_path):
+    names = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
+    fragments = [*"  -.\n_é", *names, "MIT ", "General Public ", "LICENSE", "licence", "x"]
+    rng, expected = random.Random(4), []
+    texts = ["".join(rng.choices(fragments, k=rng.randrange(25))) for _ in range(400)]
+    for number, text in enumerate(texts):
+        words = re.findall("[a-zé]+", text.lower())
+        found = {
+            at: label
+            for at in range(len(words))
+            for name, label in names.items()
+            if words[at:][: len(name.split())] == name.split()
+        }
+        ends = min(found, default=None), max(found, default=None)
+        expected.append((number, len(words), len(found), *ends, ",".join(sorted({*found.values()}))))
+    scanned = jobs.license_scan(spark, write_corpus(tmp_path, list(enumerate(texts))))
+    assert_rows(scanned.drop("labels", "score"), expected)
+
+
 def test_near_names_add_labels_but_leave_the_base_columns_alone(spark, tmp_path):
     texts = ["MIT licence", "Apache License or MIT licence. All rights reserved", "none", None]
     assert_rows(
