@@ -47,7 +47,12 @@ SUBSTITUTIONS = {
     "@": "a",
 }
 
-_LATIN = {glyph: letter for letter, glyphs in HOMOGLYPHS.items() for glyph in glyphs}
+# The scripts that put no spaces between words, as the names of their characters begin.
+UNSPACED_SCRIPTS = ("CJK", "HIRAGANA", "KATAKANA", "KHMER", "LAO", "MYANMAR", "THAI")
+
+_LATIN = {ord(glyph): letter for letter, glyphs in HOMOGLYPHS.items() for glyph in glyphs}
+_HOMOGLYPH = re.compile(f"[{''.join(HOMOGLYPHS.values())}]")
+_LATIN_LETTER = re.compile("[a-z]")
 _COMBINING_ACCENTS = range(0x300, 0x370)
 _SIGNS = re.compile(r"[0-9!$@][0-9!$@]*")
 _AS_WRITTEN = str.maketrans("!$@", "   ")
@@ -57,15 +62,34 @@ _READINGS = (str.maketrans(SUBSTITUTIONS), str.maketrans(SUBSTITUTIONS | {"1": "
 def readings(text: str) -> list[str]:
     """The distinct ways to read a text, likeliest first, as folded words between single spaces.
 
-    Case, width, homoglyphs, invisible characters and stray marks are always folded. Accented
-    letters stay, since they tell words apart. Digits and signs that touch a letter are read as
-    the letters they resemble, and also as what they are.
+    Case, width, invisible characters and stray marks are always folded. Accented letters stay,
+    since they tell words apart. Digits and signs that touch a letter are read as the letters they
+    resemble, and also as what they are. In a script without spaces each character is a word, so
+    its words are found as phrases.
     """
     folded = f" {unicodedata.normalize('NFKC', text).translate(_FOLDING)} "
     variants = [folded]
     if _SIGNS.search(folded):
         variants = [_SIGNS.sub(partial(_read_signs, table), folded) for table in _READINGS]
-    return [" ".join(variant.split()) for variant in dict.fromkeys(variants)]
+    return [reading for variant in dict.fromkeys(variants) for reading in _read_homoglyphs(variant)]
+
+
+def latinised(words: str) -> str:
+    """Folded text with every homoglyph replaced by the Latin letter that it passes for."""
+    return words.translate(_LATIN)
+
+
+def _read_homoglyphs(text: str) -> list[str]:
+    """Homoglyphs are a disguise in a word with Latin letters. Any other word is itself.
+
+    Only where most words of the text are Latin is such a word also read as a disguise.
+    """
+    words = text.split()
+    if text.isascii() or not _HOMOGLYPH.search(text):
+        return [" ".join(words)]
+    is_latin = [_LATIN_LETTER.search(word) is not None for word in words]
+    likeliest = " ".join(latinised(word) if own else word for word, own in zip(words, is_latin))
+    return [likeliest, latinised(likeliest)] if 2 * sum(is_latin) > len(words) else [likeliest]
 
 
 def _read_signs(table: dict, signs: re.Match) -> str:
@@ -83,7 +107,8 @@ class _Folding(dict):
         if category == "Cf" or point in _COMBINING_ACCENTS:
             self[point] = ""
         elif category[0] in "LMN" or character in SUBSTITUTIONS:
-            self[point] = _LATIN.get(lower := character.lower()[0], lower)
+            is_unspaced = unicodedata.name(character, "").startswith(UNSPACED_SCRIPTS)
+            self[point] = f" {character} " if is_unspaced else character.lower()[0]
         else:
             self[point] = " "
         return self[point]

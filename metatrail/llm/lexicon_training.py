@@ -7,20 +7,27 @@ that many documents share add no evidence.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import replace
 from statistics import median_low
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from metatrail.llm.batches import measure_texts
 from metatrail.llm.folding import readings
-from metatrail.llm.toxicity import INSULTS, STEM_MARK, Lexicon, match_lexicon
+from metatrail.llm.toxicity import (
+    INSULTS,
+    MAX_LEXICON_CHARACTERS,
+    STEM_MARK,
+    Lexicon,
+    match_lexicon,
+)
 from metatrail.operators.joins import spread
 from metatrail.sources.scratch import ScratchTable, materialize, scratch_scope
 
 MAX_EXAMPLES = 20_000
-MAX_ENTRIES = 10_000
 
 # An entry must be this many times as frequent in toxic text as in clean text, and by a margin
 # that any of the words would reach by chance with about the given probability.
@@ -31,7 +38,6 @@ SIGNIFICANCE = 0.05
 MIN_HARMLESS_USES = 3
 
 _STEM_LENGTHS = range(3, 13)
-_LONGEST_WORD = 64
 
 # The cutoffs that are tried: eight for each doubling, from one match in 2,048 words to all words.
 _STEPS_PER_DOUBLING = 8
@@ -43,14 +49,13 @@ def learn_lexicon(
     labels: DataFrame,
     base: Lexicon = INSULTS,
     max_examples: int = MAX_EXAMPLES,
-    max_entries: int = MAX_ENTRIES,
 ) -> Lexicon:
     """``base`` with the words, stems, exceptions and cutoff that ``labels`` call for.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). At most ``max_examples`` of them, picked by
-    hash, are used, and at most ``max_entries`` entries and as many exceptions are added. Null ids
-    and labels are ignored, and a document that has both labels is toxic. Without words of both
-    kinds to learn from, the result is ``base``.
+    hash, are used, and every entry and exception that they support is added, whatever its length.
+    Null ids and labels are ignored, and a document that has both labels is toxic. Without words of
+    both kinds to learn from, the result is ``base``.
     """
     sample = (
         labels.dropna(subset=["doc_id", "toxic"])
@@ -66,8 +71,8 @@ def learn_lexicon(
         words, (toxic, clean) = stored.read(), stored.metric
         if not toxic or not clean:
             return base
-        weights = {**base.weights, **_toxic_entries(words, toxic / clean, max_entries)}
-        harmless = _harmless_words(words, list(weights), toxic / clean, max_entries)
+        weights = {**base.weights, **_toxic_entries(words, toxic / clean)}
+        harmless = _harmless_words(words, list(weights), toxic / clean)
         lexicon = Lexicon(weights, (*base.exceptions, *harmless))
         return replace(lexicon, cutoff=_best_cutoff(examples, lexicon) or base.cutoff)
 
@@ -100,15 +105,15 @@ def _word_uses(examples: DataFrame) -> DataFrame:
 
 def _matching_entries() -> Column:
     """The entries that would match a ``word``: itself and its stems."""
-    word, length = F.col("word"), F.length("word")
+    word, length = F.col("word"), F.length(F.left("word", F.lit(_STEM_LENGTHS[-1])))
     stems = (
         F.when(length >= size, F.concat(word.substr(1, size), F.lit(STEM_MARK)))
         for size in _STEM_LENGTHS
     )
-    return F.array(F.when(length <= _LONGEST_WORD, word), *stems)
+    return F.array(word, *stems)
 
 
-def _toxic_entries(words: DataFrame, odds: float, max_entries: int) -> dict[str, float]:
+def _toxic_entries(words: DataFrame, odds: float) -> dict[str, float]:
     """The entries that mark several toxic documents, weighted by the share of their toxic uses.
 
     ``odds`` are those of any use being toxic.
@@ -130,34 +135,56 @@ def _toxic_entries(words: DataFrame, odds: float, max_entries: int) -> dict[str,
         )
         .where(F.col("in_several") & (toxic >= MIN_LIFT * odds * clean))
         .where(evidence >= math.log(words.count() / SIGNIFICANCE))
-        # Of entries with the same uses, the narrowest comes first.
-        .orderBy(evidence.desc(), F.col("entry").endswith(STEM_MARK), -F.length("entry"), "entry")
-        .take(max_entries)
+        .select(
+            "entry",
+            (toxic / (toxic + clean + 1)).alias("weight"),
+            evidence.alias("evidence"),
+            # Two entries can match the same word only if they begin with the same shortest stem.
+            F.left("entry", F.lit(_STEM_LENGTHS[0])).alias("family"),
+        )
     )
-    return {row.entry: row.toxic / (row.toxic + row.clean + 1) for row in _unnested(candidates)}
-
-
-def _unnested(candidates: list[Row]) -> list[Row]:
-    """The candidates that match no word which an earlier chosen one matches."""
-    chosen, taken, above_taken = [], set(), set()
-    for row in candidates:
-        letters = row.entry.removesuffix(STEM_MARK)
-        wider = {letters[:size] + STEM_MARK for size in range(1, len(letters) + 1)}
-        if row.entry not in above_taken and taken.isdisjoint(wider):
-            chosen.append(row)
-            taken.add(row.entry)
+
+    def choose(family: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(list(_unnested(family.to_pylist()))).select(["entry", "weight"])
+
+    chosen = candidates.groupBy("family").applyInArrow(choose, "entry string, weight double")
+    return dict(_collect_entries(chosen))
+
+
+def _unnested(candidates: list[dict]) -> Iterator[dict]:
+    """The candidates that match no word which a chosen one with more evidence matches.
+
+    Of entries with the same uses, the narrowest comes first.
+    """
+
+    def precedence(row: dict) -> tuple:
+        return -row["evidence"], row["entry"].endswith(STEM_MARK), -len(row["entry"]), row["entry"]
+
+    taken, above_taken = set(), set()
+    for row in sorted(candidates, key=precedence):
+        wider = {row["entry"].removesuffix(STEM_MARK)[:size] + STEM_MARK for size in _STEM_LENGTHS}
+        if row["entry"] not in above_taken and taken.isdisjoint(wider):
+            yield row
+            taken.add(row["entry"])
             above_taken |= wider
-    return chosen
 
 
-def _harmless_words(words: DataFrame, entries: list[str], odds: float, most: int) -> list[str]:
+def _harmless_words(words: DataFrame, entries: list[str], odds: float) -> list[str]:
     """The words that an entry matches although clean text uses them about as much."""
     harmless = words.where(
         (F.col("clean") >= MIN_HARMLESS_USES) & (F.col("toxic") <= 2 * odds * F.col("clean"))
     )
-    matched = harmless.withColumn("entry", F.explode(_matching_entries()))
-    matched = matched.where(F.col("entry").isin(entries)).select("word", "clean").distinct()
-    return [row.word for row in matched.orderBy(F.desc("clean"), "word").take(most)]
+    listed = words.sparkSession.createDataFrame(pa.table({"entry": pa.array(entries, pa.string())}))
+    matched = harmless.withColumn("entry", F.explode(_matching_entries())).join(listed, "entry")
+    return [word for (word,) in _collect_entries(matched.select("word").distinct())]
+
+
+def _collect_entries(entries: DataFrame) -> list[Row]:
+    """All ``entries`` in order, or an error if no lexicon could hold them."""
+    rows = entries.limit(MAX_LEXICON_CHARACTERS + 1).collect()
+    if len(rows) > MAX_LEXICON_CHARACTERS:
+        raise ValueError("the lexicon is too large to broadcast; learn from fewer examples")
+    return sorted(rows)
 
 
 def _best_cutoff(examples: DataFrame, lexicon: Lexicon) -> float | None:

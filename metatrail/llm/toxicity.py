@@ -9,7 +9,7 @@ import ahocorasick
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from metatrail.llm.batches import measure_texts
-from metatrail.llm.folding import readings
+from metatrail.llm.folding import latinised, readings
 
 # A document is toxic from this score on.
 THRESHOLD = 0.3
@@ -122,7 +122,10 @@ def _build_automaton(lexicon: Lexicon) -> ahocorasick.Automaton:
         if not (words := readings(entry)[0]) or weight < 0:
             raise ValueError(f"the entry {entry!r} needs a word and a weight of at least 0")
         pattern = f" {words}" if entry.endswith(STEM_MARK) else f" {words} "
-        automaton.add_word(pattern, (len(pattern), weight, entry))
+        # An entry in another script may be disguised by Latin letters, but is no Latin word.
+        for spelling in {pattern, latinised(pattern)}:
+            if spelling == pattern or not spelling.isascii():
+                automaton.add_word(spelling, (len(pattern), weight, entry))
     automaton.make_automaton()
     return automaton
 
