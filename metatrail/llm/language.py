@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metatrail.llm.batches import SLICE_BYTES, annotate, slices
-from metatrail.llm.corpus import text_bytes
+from metatrail.llm.batches import SLICE_BYTES, measure_texts, slices
+from metatrail.llm.corpus import text_bytes, unused_name
+from metatrail.sources.scratch import Iteration, materialize
 
 UNDETERMINED = "und"
 
-# The model is collected and broadcast, so languages times buckets may not exceed this.
-MAX_MODEL_CELLS = 1 << 24
+# A model is counted and broadcast in blocks of so many languages times buckets, one at a time.
+BLOCK_CELLS = 1 << 24
+
+# The extra bucket in which a language's documents are counted.
+_DOCUMENTS = -1
+
+# The likeliest language, the logarithm of its weight, and the weight of all in multiples of that.
+_VERDICT = "lang string, top double, mass double"
 
 # An odd multiplier whose bits look random: 2 ** 32 divided by the golden ratio.
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -33,6 +43,10 @@ class Features:
     max_order: int = 3
     bits: int = 16
 
+    @property
+    def languages_per_block(self) -> int:
+        return max(BLOCK_CELLS >> self.bits, 1)
+
     def count(self, texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Sparse matrices, as rows, buckets and counts, that add up to the texts' n-gram counts."""
         points, rows = _letters(texts)
@@ -52,48 +66,67 @@ class Features:
 
 
 @dataclass(frozen=True, eq=False)
-class LanguageModel:
-    """``log_probabilities`` has a row for each language and a column for each bucket."""
+class Block:
+    """Some of a model's languages. ``log_probabilities`` has a row of buckets for each."""
 
-    features: Features
     languages: list[str]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    is_last: bool
+
+
+@dataclass(frozen=True, eq=False)
+class LanguageModel:
+    """``counts`` is a stored table of each ``lang``, ``bucket`` and ``count`` that is not 0."""
+
+    features: Features
+    smoothing: float
+    counts: DataFrame
+
+    def blocks(self) -> Iterator[Block]:
+        """The languages in code-point order, as dense blocks of bounded size."""
+        size, remaining = self.features.languages_per_block, self.counts
+        while rows := remaining.where(F.col("bucket") == _DOCUMENTS).orderBy("lang").take(size + 1):
+            languages = [row.lang for row in rows[:size]]
+            in_block = F.col("lang") <= languages[-1]
+            yield self._block(languages, remaining.where(in_block).toArrow(), len(rows) <= size)
+            remaining = remaining.where(~in_block)
+
+    def _block(self, languages: list[str], counts: pa.Table, is_last: bool) -> Block:
+        totals = np.zeros((len(languages), (1 << self.features.bits) + 1))
+        numbers = pc.index_in(counts["lang"], pa.array(languages)).to_numpy()
+        totals[numbers, counts["bucket"].to_numpy()] = counts["count"].to_numpy()
+        log_priors, shares = np.log(totals[:, _DOCUMENTS]), totals[:, :_DOCUMENTS]
+        shares += self.smoothing
+        shares /= shares.sum(axis=1, keepdims=True)
+        return Block(languages, log_priors, np.log(shares, out=shares).astype(np.float32), is_last)
 
 
 def train_language_model(
     docs: DataFrame, features: Features = Features(), smoothing: float = 0.1
 ) -> LanguageModel:
-    """Count the n-grams of all rows that have a ``lang``. Repeated rows count again."""
-    examples = docs.where("lang IS NOT NULL").select("lang", text_bytes().alias("text"))
-    most = MAX_MODEL_CELLS >> features.bits
-    sizes = dict(sorted(examples.groupBy("lang").count().take(most + 1)))
-    if len(sizes) > most:
-        raise ValueError(f"there are over {most} languages; use fewer bits or clean up the labels")
-    numbers = {language: number for number, language in enumerate(sizes)}
-    shape = len(sizes), 1 << features.bits
+    """Count the n-grams of all rows that have a ``lang``, however many languages there are.
+
+    Long texts count in full and repeated rows again. Other columns are ignored, and no rows give a
+    model without languages.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(shape, np.int64).ravel()
+        totals = defaultdict(lambda: np.zeros((1 << features.bits) + 1, np.int64))
         for batch in batches:
-            starts = np.array([numbers[lang] for lang in batch["lang"].to_pylist()]) * shape[1]
-            for part in slices(batch["text"]):
-                for rows, buckets, counts in features.count(batch["text"][part].to_pylist()):
-                    np.add.at(totals, starts[part][rows] + buckets, counts)
-        cells = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": cells, "count": totals[cells]})
-
-    partial = examples.mapInArrow(count, "cell bigint, count bigint")
-    summed = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    totals = np.full(shape, smoothing, float)
-    totals.ravel()[summed["cell"].to_numpy()] += summed["count"].to_numpy()
-    documents = np.array(list(sizes.values()), float)
-    return LanguageModel(
-        features,
-        list(sizes),
-        np.log(documents / documents.sum()),
-        np.log(totals / totals.sum(axis=1, keepdims=True)).astype(np.float32),
-    )
+            for language, texts in _by_language(batch):
+                totals[language][_DOCUMENTS] += len(texts)
+                for part in slices(texts):
+                    for _, buckets, counts in features.count(texts[part].to_pylist()):
+                        np.add.at(totals[language], buckets, counts)
+                if len(totals) >= features.languages_per_block:
+                    yield from _drain(totals)
+        yield from _drain(totals)
+
+    examples = docs.where("lang IS NOT NULL").select("lang", text_bytes().alias("text"))
+    partial = examples.mapInArrow(count, "lang string, bucket bigint, count bigint")
+    summed = partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count"))
+    return LanguageModel(features, smoothing, materialize(summed))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -103,26 +136,69 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     text without a letter, or a null, is ``und`` with score 0. So is every text if the model has
     seen no examples. Each row is read in full and on its own, repeated or not. Columns with the
     names of the results are replaced, and no rows give no rows.
-    """
-    features, languages, log_priors = model.features, model.languages, model.log_priors
-    matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
 
-    def measure(texts: list[bytes]) -> Iterator[tuple[str, float]]:
-        scores = np.repeat(log_priors[:, None], len(texts), axis=1)
+    The documents are scanned once for each block of languages, and stored between two blocks.
+    """
+    name, scored = unused_name(docs, "verdict"), Iteration(docs)
+    verdict = F.lit(None).cast(f"struct<{_VERDICT}>")
+    for block in model.blocks():
+        shared = docs.sparkSession.sparkContext.broadcast(block)
+        verdict = _combined(verdict, _verdict(model.features, shared))
+        if block.is_last:
+            break
+        scored.advance(scored.rows.withColumn(name, verdict))
+        verdict = F.col(name)
+        shared.destroy()
+    language = F.coalesce(verdict["lang"], F.lit(UNDETERMINED))
+    score = F.coalesce(1 / verdict["mass"], F.lit(0.0))
+    return scored.rows.withColumns({"lang_pred": language, "score": score}).drop(name)
+
+
+def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Array]]:
+    rows = defaultdict(list)
+    for row, language in enumerate(batch["lang"].to_pylist()):
+        rows[language].append(row)
+    return ((language, batch["text"].take(own)) for language, own in rows.items())
+
+
+def _drain(totals: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    while totals:
+        language, counts = totals.popitem()
+        buckets = np.append(np.flatnonzero(counts[:_DOCUMENTS]), _DOCUMENTS)
+        languages = pa.repeat(language, len(buckets))
+        yield pa.record_batch({"lang": languages, "bucket": buckets, "count": counts[buckets]})
+
+
+def _verdict(features: Features, shared: Broadcast) -> Column:
+    """A document's verdict among the languages of one block."""
+
+    def measure(texts: list[bytes]) -> Iterator[tuple]:
+        block = shared.value
+        scores = np.repeat(block.log_priors[:, None], len(texts), axis=1)
         has_letters = np.zeros(len(texts), bool)
         for rows, buckets, counts in features.count(texts):
             row_starts = np.flatnonzero(np.diff(rows, prepend=-1))
             present = rows[row_starts]
             has_letters[present] = True
-            for own, log_probabilities in zip(scores, matrix.value):
+            for own, log_probabilities in zip(scores, block.log_probabilities):
                 own[present] += np.add.reduceat(log_probabilities[buckets] * counts, row_starts)
         for own, is_known in zip(scores.T, has_letters):
-            if is_known and languages:
-                yield languages[own.argmax()], 1 / np.exp(own - own.max()).sum()
+            if is_known:
+                yield block.languages[own.argmax()], own.max(), np.exp(own - own.max()).sum()
             else:
-                yield UNDETERMINED, 0.0
+                yield None, None, None
+
+    return measure_texts(measure, _VERDICT)
 
-    return annotate(docs, measure, "lang_pred string, score double")
+
+def _combined(earlier: Column, later: Column) -> Column:
+    top = F.greatest(earlier["top"], later["top"])
+    masses = [own["mass"] * F.exp(own["top"] - top) for own in (earlier, later)]
+    return F.struct(
+        F.when(earlier["top"] == top, earlier["lang"]).otherwise(later["lang"]).alias("lang"),
+        top.alias("top"),
+        (F.coalesce(masses[0], F.lit(0.0)) + masses[1]).alias("mass"),
+    )
 
 
 def _letters(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

@@ -16,7 +16,7 @@ CLASHING_NAMES = """
     key KEY_ group size row row_ range running target copies weight content digest salt length
     winner fingerprint tree bytes start spans windows score predicted terms words toxic n_words
     notices lang_pred ids piece offset sequence_id kept chunk frequency phrase rank shard block
-    dimension window windows smallest query_id anchor_id
+    dimension window verdict smallest query_id anchor_id
 """.split()
 
 LONG_TEXT = " ".join(f"w{number * number % 99991}" for number in range(200_000))
