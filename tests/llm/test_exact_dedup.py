@@ -1,3 +1,6 @@
+import random
+from hashlib import sha256
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,6 +26,17 @@ def test_contents_decide_and_the_longest_original_stays(spark, options):
     )
 
 
+def test_groups_are_those_of_comparing_all_pairs(spark):
+    rng, expected = random.Random(8), []
+    texts = ["".join(rng.choices("aé \n\xa0", k=rng.randrange(6))) for _ in range(300)]
+    contents = [b"".join(text.encode().split()) for text in texts]
+    for number, content in enumerate(contents):
+        group = [other for other in range(300) if contents[other] == content]
+        winner = max(group, key=lambda other: len(texts[other]))
+        expected.append((number, winner, len(group), winner == number, sha256(content).hexdigest()))
+    assert_rows(exact_copies(numbered(spark, texts).repartition(7), salts=3), expected)
+
+
 @pytest.mark.parametrize("salts", [1, 3])
 def test_a_group_that_fills_every_partition_has_one_winner(spark, salts):
     texts = [f"text {number if number % 3 else 0}" for number in range(3000)]
