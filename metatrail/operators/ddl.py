@@ -51,12 +51,17 @@ def listed_statements(catalog: DataFrame, tables: DataFrame, schema: str) -> Dat
     """The ``ddl`` of each listed table of ``schema``, and a status: ok, untyped or missing."""
     listed = tables.select("table_name").distinct()
     columns = split_join(in_schema(catalog, schema), listed, "table_name", "left_semi")
+    return with_status(listed, plain_statements(columns))
+
+
+def with_status(listed: DataFrame, statements: DataFrame) -> DataFrame:
+    """Each distinct listed name with its ``ddl`` among one schema's ``plain_statements``."""
     status = (
         F.when(F.col("column_count").isNull(), "missing")
         .when(F.col("ddl").isNull(), "untyped")
         .otherwise("ok")
     )
-    return listed.join(plain_statements(columns), "table_name", "left").select(
+    return listed.join(statements, "table_name", "left").select(
         "table_name", "ddl", status.alias("status")
     )
 

@@ -1,6 +1,6 @@
 """What the catalog jobs return on their first run, in DuckDB's SQL."""
 
-from metatrail.plans.defaults import PAST_INSTANT
+from metatrail.plans.defaults import CORE_SCHEMA, PAST_INSTANT
 from metatrail.plans.shared_sql import MERGED_CATALOG, PLAIN_DDL
 
 CATALOG_MERGE_CHANGES = f"SELECT * FROM {MERGED_CATALOG}"
@@ -22,6 +22,17 @@ LEFT JOIN (
 ) USING (table_schema, table_name)
 """
 
+DDL_EXPORT_CURRENT = f"""
+SELECT DISTINCT l.table_name, ddl,
+       CASE WHEN s.table_name IS NULL THEN 'missing'
+            WHEN ddl IS NULL THEN 'untyped'
+            ELSE 'ok' END AS status
+FROM export_list l LEFT JOIN (
+    SELECT table_name, {PLAIN_DDL} AS ddl
+    FROM {MERGED_CATALOG} WHERE table_schema = '{CORE_SCHEMA}' GROUP BY table_name
+) s ON s.table_name = l.table_name
+"""
+
 COLUMN_HISTORY = """
 WITH states AS (
     SELECT *, true AS present FROM catalog_columns

@@ -34,11 +34,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
-def matches_any(spark: SparkSession, pattern: str) -> bool:
-    filesystem, location = resolve(spark, pattern)
-    return bool(filesystem.globStatus(location))
-
-
 def total_bytes(spark: SparkSession, folder: str) -> int:
     filesystem, location = resolve(spark, folder)
     return filesystem.getContentSummary(location).getLength()

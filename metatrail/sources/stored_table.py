@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metatrail.functions.aggregates import row_count
-from metatrail.sources import filesystem
+from metatrail.sources import filesystem, key_index
 from metatrail.sources.scratch import ScratchTable
 from metatrail.sources.versions import Version, current_versions, next_version, version_writer
 
@@ -18,7 +19,6 @@ MAX_DELTAS = 32
 
 LAYOUT_FILE = "_layout.json"
 
-_BUCKET = "_bucket"
 _VERSION = "_version"
 _DELETED = "_deleted"
 
@@ -26,9 +26,8 @@ _DELETED = "_deleted"
 class StoredTable:
     """A full copy plus deltas. With a ``key`` (never null) the newest row of each key counts.
 
-    The files of a keyed table lie in one folder per hash bucket of its ``group``, which is the
-    key or some of its columns. There are as many buckets as the session had shuffle partitions
-    when the table was made.
+    Every version of a keyed table is sorted and indexed by its ``group``, which is the key or some
+    of its columns. Reading a group costs about one page of each version, however large they are.
 
     A write that names a ``batch_id`` is skipped if the table already holds that micro-batch, so a
     stream that replays a batch after a failure applies it exactly once.
@@ -36,11 +35,14 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         layout = filesystem.read_json(spark, filesystem.child(folder, LAYOUT_FILE))
+        if "buckets" in layout:
+            raise ValueError(f"{folder} lies in hash buckets without an index; build it again")
         self._spark = spark
         self._folder = folder
         self._schema = StructType.fromJson(layout["schema"])
         self._columns = self._schema.fieldNames()
-        self._key, self._group, self._buckets = layout["key"], layout["group"], layout["buckets"]
+        self._key, self._group = layout["key"], layout["group"]
+        self._indexes: dict[Version, list[key_index.IndexedFile]] = {}
 
     @classmethod
     def open_or_create(
@@ -54,30 +56,17 @@ class StoredTable:
         path = filesystem.child(folder, LAYOUT_FILE)
         if not filesystem.is_file(spark, path):
             schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            layout = {
-                "schema": schema.jsonValue(),
-                "key": list(key),
-                "group": list(group or key),
-                "buckets": int(spark.conf.get("spark.sql.shuffle.partitions")),
-            }
+            layout = {"schema": schema.jsonValue(), "key": list(key), "group": list(group or key)}
             filesystem.write_json(spark, path, layout)
         return cls(spark, folder)
 
     def read(self, groups: DataFrame | None = None) -> DataFrame:
         """The rows as of now. Later writes do not change the returned DataFrame.
 
-        With ``groups``, only their rows are returned and only the files of their buckets are read.
+        With ``groups``, only their rows are returned and only the pages that can hold them read.
         """
         versions = current_versions(self._spark, self._folder)
-        buckets = None
-        if groups is not None:
-            groups = self._conform(groups, self._group)
-            buckets = groups.agg(F.collect_set(self._bucket())).first()[0]
-
-        def scan(chosen: list[Version]) -> DataFrame:
-            rows = self._scan(chosen, buckets)
-            return rows if groups is None else rows.join(groups, self._group, "left_semi")
-
+        scan = self._scan if groups is None else self._scanner_of(groups, versions)
         deltas = [version for version in versions if version.is_delta]
         if not (deltas and self._key):
             return scan(versions).select(self._columns)
@@ -125,7 +114,8 @@ class StoredTable:
         staged = ScratchTable(self._conform(changes, self._columns, _DELETED), row_count())
         if staged.metric:
             delta = next_version(self._spark, self._folder, is_delta=True, batch_id=batch_id)
-            self._write(staged.read().withColumn(_VERSION, F.lit(delta.number)), delta)
+            rows = staged.read().withColumn(_VERSION, F.lit(delta.number))
+            self._write(rows, delta, staged.metric)
             versions.append(delta)
         staged.discard()
         if sum(version.is_delta for version in versions) >= MAX_DELTAS:
@@ -153,8 +143,8 @@ class StoredTable:
         """Hashes depend on types, so values are given the table's own."""
         return rows.select(*(F.col(c).cast(self._schema[c].dataType) for c in columns), *more)
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self._group), F.lit(self._buckets))
+    def _position(self) -> Column:
+        return key_index.position_of([self._schema[name] for name in self._group])
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         if not self._key:
@@ -162,18 +152,41 @@ class StoredTable:
         latest = F.max_by(F.struct("*"), _VERSION).alias("latest")
         return changes.groupBy(self._key).agg(latest).select("latest.*")
 
-    def _scan(self, versions: list[Version], buckets: list[int] | None = None) -> DataFrame:
+    def _scanner_of(
+        self, groups: DataFrame, versions: list[Version]
+    ) -> Callable[[list[Version]], DataFrame]:
+        """Like ``_scan`` for some of ``versions``, but only for the rows of ``groups``."""
+        groups = self._conform(groups, self._group)
+        # A version never changes, so its index is read once for as long as it is current.
+        self._indexes = {
+            version: self._indexes.get(version) or key_index.read_index(self._spark, version.path)
+            for version in versions
+        }
+
+        def files(chosen: list[Version]) -> list[key_index.IndexedFile]:
+            return [file for version in chosen for file in self._indexes[version]]
+
+        def scan(chosen: list[Version]) -> DataFrame:
+            parts = (self._open(paths).where(keys) for paths, keys in lookup.scans(files(chosen)))
+            return reduce(DataFrame.union, parts).join(groups, self._group, "left_semi")
+
+        lookup = key_index.Lookup(groups.select(self._position()), files(versions))
+        return scan
+
+    def _scan(self, versions: list[Version]) -> DataFrame:
+        return self._open([version.path for version in versions])
+
+    def _open(self, paths: list[str]) -> DataFrame:
         marked = StructType(list(self._schema)).add(_VERSION, "integer").add(_DELETED, "boolean")
-        paths = [version.path for version in versions]
-        if buckets is not None:
-            folders = f"{_BUCKET}={{{','.join(map(str, buckets))}}}"
-            paths = [filesystem.child(path, folders) for path in paths if buckets]
-            paths = [pattern for pattern in paths if filesystem.matches_any(self._spark, pattern)]
+        marked.add(key_index.POSITION, "long")
         if not paths:
             return self._spark.createDataFrame([], marked).limit(0)
-        return self._spark.read.schema(marked).parquet(*paths, recursiveFileLookup=True)
+        return self._spark.read.schema(marked).parquet(*paths)
 
-    def _write(self, rows: DataFrame, version: Version) -> None:
+    def _write(self, rows: DataFrame, version: Version, size: int | None = None) -> None:
+        rows = rows.drop(key_index.POSITION)
         if self._group:
-            rows = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
-        version_writer(rows).partitionBy([_BUCKET] if self._group else []).parquet(version.path)
+            placed = rows.select("*", self._position())
+            key_index.write_indexed(placed, version.path, self._key, size)
+        else:
+            version_writer(rows).parquet(version.path)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from metatrail.functions.identifiers import pasted_id
 from metatrail.functions.time import utc_date
-from metatrail.operators import changes, ddl, paths, search, timeline
-from metatrail.operators.changes import CATALOG_LOG
+from metatrail.operators import changes, paths, search, timeline
+from metatrail.operators.current_ddl import CurrentStatements
 from metatrail.operators.terms import TermMatcher
 from metatrail.plans import defaults
 from metatrail.sources.output import Output
@@ -142,19 +142,9 @@ def stream_ddl_maintenance(
     stream needs no state of its own.
     """
     tables, out = Tables(spark, source), Output(spark, output)
-    state = out.stored_from(
-        "catalog_state", CATALOG_LOG.initial_state(tables.catalog), CATALOG_LOG.key, TABLE_KEY
-    )
-    statements = out.stored_from("ddl", ddl.plain_statements(tables.catalog), TABLE_KEY)
-
-    def refresh(log: DataFrame, batch_id: int) -> None:
-        touched = changes.touched_tables(log)
-        state.upsert(CATALOG_LOG.updates(state.read(touched), log), batch_id)
-        columns = CATALOG_LOG.live(state.read(touched))
-        statements.replace_groups(touched, ddl.plain_statements(columns), batch_id)
-
-    run_stream(tables.stream(COLUMN_CHANGES, files_per_batch), refresh, out, poll_seconds)
-    return statements.read()
+    current = CurrentStatements(out, tables.catalog)
+    run_stream(tables.stream(COLUMN_CHANGES, files_per_batch), current.apply, out, poll_seconds)
+    return current.statements.read()
 
 
 def stream_change_bursts(
