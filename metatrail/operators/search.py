@@ -18,10 +18,17 @@ from metatrail.functions.text import (
 )
 from metatrail.operators.joins import split_join
 from metatrail.operators.ordering import number_rows
+from metatrail.sources.prefilters import Matching
+from metatrail.sources.schemas import ATTRIBUTES, Table
 
 HIT_KEY = ["id_transformation", "code", "value_str"]
 
 
+def searched_attributes(term: str, mode: str, *columns: str) -> Table:
+    """What to ask a source for: the value and ``columns`` of the attributes that may match."""
+    return ATTRIBUTES.narrowed(*columns, "value_str", value_str=Matching(term, mode))
+
+
 def matching_attributes(attributes: DataFrame, term: str, mode: str = "contains") -> DataFrame:
     return attributes.where(matches("value_str", term, mode))
 

@@ -17,7 +17,8 @@ from metatrail.operators.ordering import sort_into_files
 from metatrail.plans import defaults
 from metatrail.sources import file_schemas
 from metatrail.sources.output import Output
-from metatrail.sources.schemas import TABLE_KEY
+from metatrail.sources.prefilters import OneOf
+from metatrail.sources.schemas import CATALOG, EXPORT_LIST, TABLE_KEY
 from metatrail.sources.scratch import ScratchTable
 from metatrail.sources.tables import Tables, table_list
 
@@ -38,7 +39,7 @@ def ddl_export(
     column is reported by its ``status`` and does not stop the export.
     """
     out = Output(spark, output)
-    catalog, listed = _catalog_and_list(spark, source, tables)
+    catalog, listed = _catalog_and_list(spark, source, schema, tables)
     counts = {status: F.count_if(F.col("status") == status) for status in _EXPORT_STATUSES}
     return out.script(ddl.listed_statements(catalog, listed, schema), counts)
 
@@ -62,7 +63,7 @@ def ddl_export_in_batches(
     if batches < 1:
         raise ValueError("there must be at least one batch")
     out = Output(spark, output)
-    catalog, listed = _catalog_and_list(spark, source, tables)
+    catalog, listed = _catalog_and_list(spark, source, schema, tables)
     finished = out.stored("finished", "table_name string, ddl string, run_no int")
     saved = finished.read()
     last_run = saved.agg(F.max("run_no")).first()[0] or 0
@@ -166,13 +167,14 @@ def ddl_from_file_schemas(
 
 
 def _catalog_and_list(
-    spark: SparkSession, source: str, names: Sequence[str] | None
-) -> tuple[DataFrame, DataFrame]:
-    """Names given by hand also filter the catalog, so that a database sends only their columns."""
-    inputs = Tables(spark, source)
+    spark: SparkSession, source: str, schema: str, names: Sequence[str] | None
+) -> list[DataFrame]:
+    """Names given by hand also filter the catalog, so that a source sends only their columns."""
+    inputs, of_schema = Tables(spark, source), CATALOG.narrowed(table_schema=OneOf([schema]))
     if names is None:
-        return inputs.catalog, inputs.export_list
-    return inputs.catalog.where(F.col("table_name").isin(*names)), table_list(spark, names)
+        return inputs.together(of_schema, EXPORT_LIST)
+    catalog = inputs.read(of_schema.narrowed(table_name=OneOf(names)))
+    return [catalog.where(F.col("table_name").isin(*names)), table_list(spark, names)]
 
 
 def _split(statements: DataFrame, parts: int) -> Iterator[DataFrame]:

@@ -11,9 +11,13 @@ from metatrail.operators import paths, search, tree
 from metatrail.operators.changes import DIRECTORY_LOG
 from metatrail.plans import defaults
 from metatrail.sources.output import Output
+from metatrail.sources.prefilters import OneOf
+from metatrail.sources.schemas import DIRECTORIES, TRANSFORMATIONS
 from metatrail.sources.scratch import materialize
 from metatrail.sources.tables import Tables
 
+_FILED = TRANSFORMATIONS.narrowed("id_transformation", "id_directory", "name")
+
 
 def transformation_path_by_ids(
     spark: SparkSession,
@@ -26,8 +30,8 @@ def transformation_path_by_ids(
 
     An unknown id gives no row; an id that is not a number is an error.
     """
-    tables = Tables(spark, source)
-    return paths.paths_by_ids(tables.transformations, tables.directories, ids, levels)
+    listed = _FILED.narrowed(id_transformation=OneOf(paths.parse_ids(ids)))
+    return paths.paths_by_ids(*Tables(spark, source).together(listed, DIRECTORIES), ids, levels)
 
 
 def search_then_path(
@@ -39,17 +43,18 @@ def search_then_path(
     levels: int = paths.LEVELS,
 ) -> DataFrame:
     """Go from a table name to the folders of all transformations that mention it, in one job."""
-    tables = Tables(spark, source)
-    found = search.matching_transformation_ids(tables.attributes, term, mode)
-    return paths.paths_by_ids(tables.transformations, tables.directories, found, levels)
+    attributes, transformations, directories = Tables(spark, source).together(
+        search.searched_attributes(term, mode, "id_transformation"), _FILED, DIRECTORIES
+    )
+    found = search.matching_transformation_ids(attributes, term, mode)
+    return paths.paths_by_ids(transformations, directories, found, levels)
 
 
 def transformation_path_all(
     spark: SparkSession, source: str, *, levels: int = paths.LEVELS, output: str | None = None
 ) -> DataFrame:
     """Publish the folder path of every transformation as the table ``paths``."""
-    tables = Tables(spark, source)
-    resolved = paths.all_paths(tables.transformations, tables.directories, levels)
+    resolved = paths.all_paths(*Tables(spark, source).together(_FILED, DIRECTORIES), levels)
     return Output(spark, output).table("paths", resolved)
 
 

@@ -1,15 +1,50 @@
-"""Jobs that cut the repository into parts that can move on their own."""
+"""Jobs that copy the repository, whole or in parts that can move on their own."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metatrail.functions.aggregates import row_count
 from metatrail.operators import mentions, packages
+from metatrail.sources import schemas
 from metatrail.sources.output import Output
 from metatrail.sources.tables import Tables
 
+_REPOSITORY = (
+    schemas.ATTRIBUTES,
+    schemas.FLOW_ATTRIBUTES,
+    schemas.STEP_LINKS,
+    schemas.TRANSFORMATIONS,
+    schemas.DIRECTORIES,
+    schemas.CATALOG,
+)
+
+
+def repository_snapshot(
+    spark: SparkSession, source: str, *, output: str | None = None
+) -> DataFrame:
+    """Copy the repository and the catalog as of one instant, usually from ``db:<connection>``.
+
+    Writes ``snapshot``, whose current folder is a source for the other jobs, so that they agree
+    with each other and leave the database alone. Returns each table's rows and range of keys.
+    """
+    copies = Tables(spark, source).together(*_REPOSITORY)
+    named = {table.name: rows for table, rows in zip(_REPOSITORY, copies)}
+    snapshot = Tables(spark, Output(spark, output).source("snapshot", named))
+    summaries = (
+        snapshot.read(table).agg(
+            F.lit(table.name).alias("relation"),
+            row_count().alias("row_count"),
+            F.min(table.split_column).cast("string").alias("first_key"),
+            F.max(table.split_column).cast("string").alias("last_key"),
+        )
+        for table in _REPOSITORY
+    )
+    return reduce(DataFrame.union, summaries)
+
 
 def folder_migration_packages(
     spark: SparkSession, source: str, *, output: str | None = None

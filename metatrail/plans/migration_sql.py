@@ -2,6 +2,23 @@
 
 from metatrail.plans.shared_sql import POOLED_ATTRIBUTES, WORD
 
+_KEYS = {
+    "r_step_attribute": "id_step_attribute",
+    "r_flow_attribute": "id_step_attribute",
+    "r_step_link": "id_step_link",
+    "r_transformation": "id_transformation",
+    "r_directory": "id_directory",
+    "catalog_columns": "table_name",
+}
+
+REPOSITORY_SNAPSHOT = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS relation, count(*) AS row_count,
+           min({key})::VARCHAR AS first_key, max({key})::VARCHAR AS last_key
+    FROM {table}"""
+    for table, key in _KEYS.items()
+)
+
 FOLDER_MIGRATION_PACKAGES = f"""
 WITH RECURSIVE below AS (
     SELECT id_directory, id_directory AS package_id FROM r_directory WHERE id_directory_parent = 0

@@ -9,6 +9,7 @@ from metatrail.functions.aggregates import row_count
 from metatrail.operators import search, terms, word_index
 from metatrail.plans import defaults
 from metatrail.sources.output import Output, read_table
+from metatrail.sources.schemas import TRANSFORMATIONS
 from metatrail.sources.tables import Tables
 
 
@@ -20,8 +21,11 @@ def attribute_search(
     ``mode`` is ``contains``, ``equals`` or ``wildcard``. Attributes of every code count, also
     those whose owner is gone. Rows are distinct and sorted by owner, code and value, nulls last.
     """
-    tables = Tables(spark, source)
-    return search.search(tables.attributes, tables.transformations, term, mode)
+    attributes, owners = Tables(spark, source).together(
+        search.searched_attributes(term, mode, *search.HIT_KEY),
+        TRANSFORMATIONS.narrowed("id_transformation", "id_directory"),
+    )
+    return search.search(attributes, owners, term, mode)
 
 
 def attribute_search_equals(
@@ -54,7 +58,8 @@ def search_match_lines(
     spark: SparkSession, source: str, *, term: str = defaults.TABLE
 ) -> DataFrame:
     """Show just the matching lines of long SQL texts and notes, with their line numbers."""
-    return search.matching_lines(Tables(spark, source).attributes, term)
+    searched = search.searched_attributes(term, "contains", "id_step_attribute", *search.HIT_KEY)
+    return search.matching_lines(Tables(spark, source).read(searched), term)
 
 
 def attribute_search_batch(

@@ -1,11 +1,20 @@
 """Read input tables from a relational database over a named connection.
 
-A connection is a group of Spark settings, so no address or password stands in code::
-
-    spark.metatrail.connection.<name>.url            JDBC URL (required)
-    spark.metatrail.connection.<name>.partitions     parallel reads per table
-    spark.metatrail.connection.<name>.table.<table>  where an input table lives in the database
-    spark.metatrail.connection.<name>.<option>       any JDBC option, such as user and password
+A connection is a group of Spark settings under ``spark.metatrail.connection.<name>``, so no address
+or password stands in code::
+
+    url            JDBC URL (required)
+    table.<table>  where an input table lives in the database
+    partitions     the most parallel reads per table
+    part_rows      the fewest rows that are worth a parallel read of their own
+    attempts       how often a table is read before the job gives up on it; 0 for no check
+    text_digest    SQL that makes an integer of the text in {}, such as hashtext({})
+    <option>       any JDBC option, such as user and password
+
+The parts of a read are statements of their own and may see different states of the database. So
+the rows are copied to the shared folder, and their count and checksum are held against those that
+the database gives for all tables in one statement. A table that differs is read again. The checksum
+covers keys, numbers and nulls, and by default the length of each text, as standard SQL has no hash.
 
 Spark's JDBC source opens one connection per task and closes it when the task ends, also after an
 error. A database that cannot be reached fails the job.
@@ -13,16 +22,27 @@ error. A database that cannot be reached fails the job.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metatrail.sources.schemas import CATALOG, Table
+from metatrail.sources.database_query import Query, checksums, fetched_checksum, part_conditions
+from metatrail.sources.schemas import Table
+from metatrail.sources.scratch import ScratchTable
+
+log = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.metatrail.connection"
-DEFAULT_PARTITIONS = 8
 DEFAULT_OPTIONS = {"fetchsize": "10000"}
 
+_LEAST_VALUES = {"partitions": 1, "part_rows": 1, "attempts": 0}
+
+
+class InconsistentRead(RuntimeError):
+    """The database kept changing while it was read."""
+
 
 @dataclass(frozen=True)
 class Connection:
@@ -31,7 +51,10 @@ class Connection:
     url: str = field(repr=False)
     options: dict[str, str] = field(repr=False)
     relations: dict[str, str]
-    partitions: int
+    partitions: int = 8
+    part_rows: int = 10_000
+    attempts: int = 3
+    text_digest: str = "LENGTH({})"
 
     @classmethod
     def named(cls, spark: SparkSession, name: str) -> Connection:
@@ -39,44 +62,55 @@ class Connection:
         settings = _under(prefix, spark.conf.getAll)
         if "url" not in settings:
             raise ValueError(f"connection {name!r} is not configured: set {prefix}url")
-        url = settings.pop("url")
-        partitions = int(settings.pop("partitions", DEFAULT_PARTITIONS))
-        if partitions < 1:
-            raise ValueError(f"{prefix}partitions must be at least 1")
+        own = {key: settings.pop(key) for key in ("url", "text_digest") if key in settings}
+        for key, least in _LEAST_VALUES.items():
+            own[key] = int(settings.pop(key, getattr(cls, key)))
+            if own[key] < least:
+                raise ValueError(f"{prefix}{key} must be at least {least}")
         options = {key: value for key, value in settings.items() if not key.startswith("table.")}
-        return cls(url, DEFAULT_OPTIONS | options, _under("table.", settings), partitions)
-
-    def read(self, spark: SparkSession, table: Table) -> DataFrame:
-        """Read ``table`` in parallel. Each part is a query, and so a snapshot, of its own."""
-
-        def scan(relation: str, **division) -> DataFrame:
-            return spark.read.jdbc(self.url, relation, properties=self.options, **division)
-
-        relation = self.relations.get(table.name, table.relation)
-        if table.split_column is None or self.partitions == 1:
-            return scan(relation)
-        column = f'"{table.split_column}"'
-        if table is CATALOG:
-            # Column positions crowd near 1, so equal ranges would leave one task with all rows.
-            return scan(relation, predicates=_remainder_predicates(column, self.partitions))
-        low, high = scan(f"(SELECT MIN({column}) lo, MAX({column}) hi FROM {relation}) b").first()
-        if low is None:
-            return scan(relation)
-        return scan(
-            relation,
-            column=table.split_column,
-            lowerBound=int(low),
-            upperBound=int(high),
-            numPartitions=self.partitions,
-        )
+        return cls(options=DEFAULT_OPTIONS | options, relations=_under("table.", settings), **own)
+
+    def relation(self, table: Table) -> str:
+        return self.relations.get(table.name, table.relation)
+
+    def read(self, spark: SparkSession, tables: Sequence[Table]) -> list[DataFrame]:
+        """The ``tables`` as they all stood at one instant, each read in parts of equal size."""
+        queries = [self._query(spark, table) for table in tables]
+        if not self.attempts:
+            return [self._parts(spark, query) for query in queries]
+        copies, stale = {}, range(len(tables))
+        for _ in range(self.attempts):
+            for at in stale:
+                copies[at] = ScratchTable(self._parts(spark, queries[at]), fetched_checksum())
+            current = self._select(spark, checksums(queries)).collect()
+            stale = [at for at, *checksum in current if checksum != list(copies[at].metric)]
+            if not stale:
+                return [copy.read() for copy in copies.values()]
+            changed = ", ".join(self.relation(tables[at]) for at in stale)
+            log.warning("changed while being read: %s", changed)
+            for at in stale:
+                copies[at].discard()
+        raise InconsistentRead(f"{changed} still changed in the last of {self.attempts} attempts")
+
+    def _query(self, spark: SparkSession, table: Table) -> Query:
+        relation = self.relation(table)
+        found = spark.read.jdbc(self.url, relation, properties=self.options).schema
+        return Query.of(spark, table, relation, found, self.text_digest)
+
+    def _parts(self, spark: SparkSession, query: Query) -> DataFrame:
+        """Rows with one key stay in one part, so a table's columns always come from one state."""
+        bounds = []
+        if query.key and self.partitions > 1:
+            (size,) = self._select(spark, query.size()).first()
+            if (parts := min(self.partitions, size // self.part_rows)) > 1:
+                bounds = [key for (key,) in self._select(spark, query.bounds(size, parts)).collect()]
+        return self._select(spark, query.rows(), predicates=part_conditions(bounds))
+
+    def _select(self, spark: SparkSession, statement: str, **division) -> DataFrame:
+        return spark.read.jdbc(self.url, f"({statement}) q", properties=self.options, **division)
 
 
 def _under(prefix: str, settings: dict[str, str]) -> dict[str, str]:
     return {
         key.removeprefix(prefix): value for key, value in settings.items() if key.startswith(prefix)
     }
-
-
-def _remainder_predicates(column: str, count: int) -> list[str]:
-    """Conditions of which every row meets exactly one, null and negative values included."""
-    return [f"ABS(MOD(COALESCE({column}, 0), {count})) = {remainder}" for remainder in range(count)]

@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from metatrail.sources import filesystem, scratch
 from metatrail.sources.stored_table import LAYOUT_FILE, StoredTable
-from metatrail.sources.versions import current_versions, next_version, version_writer
+from metatrail.sources.tables import table_path
+from metatrail.sources.versions import current_versions, mark_complete, next_version, version_writer
 
 log = logging.getLogger(__name__)
 
@@ -72,6 +73,15 @@ class Output:
         self.statements(published)
         return published
 
+    def source(self, name: str, tables: Mapping[str, DataFrame]) -> str:
+        """Publish ``tables`` as a source for other jobs, all of them or none, and give its folder."""
+        path = next_version(self._spark, self.path(name)).path
+        for table, rows in tables.items():
+            rows.write.parquet(table_path(path, table))
+        mark_complete(self._spark, path)
+        log.info("wrote %s", path)
+        return path
+
     def stored(
         self,
         name: str,

@@ -2,23 +2,32 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
+from metatrail.sources.prefilters import Prefilter
+
 
 @dataclass(frozen=True)
 class Table:
     """An input table.
 
-    ``relation`` is its default name in a database, and ``split_column`` the integer column along
-    which a database read is divided among tasks.
+    ``relation`` is its default name in a database, and ``split_column`` the column along which a
+    database read is divided among tasks. A database applies the ``prefilters`` to their columns.
     """
 
     name: str
     relation: str
     split_column: str | None
     columns: dict[str, str]
+    prefilters: Mapping[str, Prefilter] = field(default_factory=dict)
+
+    def narrowed(self, *columns: str, **prefilters: Prefilter) -> Table:
+        """The part of the table that a job needs. The job must still apply its exact filters."""
+        kept = {name: self.columns[name] for name in columns or self.columns}
+        return replace(self, columns=kept, prefilters={**self.prefilters, **prefilters})
 
     @property
     def schema(self) -> str:
@@ -100,7 +109,7 @@ DIRECTORIES = Table(
 CATALOG = Table(
     "catalog_columns",
     relation="information_schema.columns",
-    split_column="ordinal_position",
+    split_column="table_name",
     columns={
         "table_schema": "string",
         "table_name": "string",

@@ -38,11 +38,24 @@ class Tables:
     def __init__(self, spark: SparkSession, source: str) -> None:
         self._spark = spark
         self._source = str(source)
+        self._opened: dict[str, DataFrame] = {}
 
     def read(self, table: Table) -> DataFrame:
-        if self._source.startswith(DATABASE_PREFIX):
-            connection = Connection.named(self._spark, self._source.removeprefix(DATABASE_PREFIX))
-            return table.conform(connection.read(self._spark, table))
+        """One table. A database is read once, however often a job asks for it."""
+        if not self._source.startswith(DATABASE_PREFIX):
+            return self._stored(table)
+        if (key := repr(table)) not in self._opened:
+            (self._opened[key],) = self.together(table)
+        return table.conform(self._opened[key])
+
+    def together(self, *tables: Table) -> list[DataFrame]:
+        """Several tables; from a database, as they all stood at one instant."""
+        if not self._source.startswith(DATABASE_PREFIX):
+            return list(map(self._stored, tables))
+        connection = Connection.named(self._spark, self._source.removeprefix(DATABASE_PREFIX))
+        return list(map(Table.conform, tables, connection.read(self._spark, tables)))
+
+    def _stored(self, table: Table) -> DataFrame:
         if self._source.startswith(NAMESPACE_PREFIX):
             namespace = self._source.removeprefix(NAMESPACE_PREFIX)
             return table.conform(self._spark.table(f"{namespace}.{table.name}"))

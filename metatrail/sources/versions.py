@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from metatrail.sources import filesystem
 
+_MARKER = "_SUCCESS"
 _NAME = re.compile(
     r"v(?P<number>\d+)(?P<delta>-delta)?(?:-after(?P<after>\d+))?(?:-batch(?P<batch>\d+))?"
 )
@@ -48,7 +49,7 @@ def current_versions(spark: SparkSession, folder: str) -> list[Version]:
     for version in reversed(_all_versions(spark, folder)):
         if current and version.number > (current[-1].replaces_after or current[-1].number):
             continue
-        if filesystem.is_file(spark, filesystem.child(version.path, "_SUCCESS")):
+        if filesystem.is_file(spark, filesystem.child(version.path, _MARKER)):
             current.append(version)
             if not version.is_delta:
                 break
@@ -73,6 +74,11 @@ def version_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Leave the marker in a version that several writes have filled."""
+    filesystem.write_json(spark, filesystem.child(path, _MARKER), {})
+
+
 def _all_versions(spark: SparkSession, folder: str) -> list[Version]:
     matches = filter(None, map(_NAME.fullmatch, filesystem.list_names(spark, folder)))
     versions = [

@@ -1,20 +1,38 @@
 """Reading over JDBC, from an embedded in-memory database that needs no server."""
 
+import random
 import uuid
+from collections import Counter
+from contextlib import closing
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from metatrail.plans import catalog, export, export_sql, folders, folders_sql
+from metatrail.functions.text import matches
+from metatrail.plans import catalog, export, export_sql, folders, folders_sql, migration, search
 from metatrail.sources import schemas
-from metatrail.sources.jdbc import SETTINGS_PREFIX, Connection
-from metatrail.sources.output import Output
+from metatrail.sources.jdbc import SETTINGS_PREFIX, Connection, InconsistentRead
+from metatrail.sources.output import current_folder
+from metatrail.sources.prefilters import Matching
 from metatrail.sources.tables import Tables
-from tests.support import assert_matches_sql, executed_plan, settings
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    attribute_rows,
+    executed_plan,
+    frame,
+    rows_of,
+    settings,
+)
 
 COPIED = [
     schemas.CATALOG,
     schemas.EXPORT_LIST,
     schemas.ATTRIBUTES,
+    schemas.FLOW_ATTRIBUTES,
+    schemas.STEP_LINKS,
     schemas.TRANSFORMATIONS,
     schemas.DIRECTORIES,
 ]
@@ -26,7 +44,7 @@ def database(spark, awkward_source, tmp_path_factory):
     spark._jvm.System.setProperty("derby.stream.error.file", str(log))
     url = f"jdbc:derby:memory:test_{uuid.uuid4().hex}"
     # The password is made up for the test.
-    connection = {"url": url, "partitions": "3", "password": "not-a-secret"}
+    connection = {"url": url, "partitions": "3", "part_rows": "1", "password": "not-a-secret"}
     for table in COPIED:
         rows = Tables(spark, awkward_source).read(table).withColumnRenamed("name", "NAME")
         # Derby cannot compare the CLOBs that Spark makes of strings, and names are filtered on.
@@ -41,41 +59,212 @@ def database(spark, awkward_source, tmp_path_factory):
         yield url
 
 
-def test_a_divided_read_keeps_every_row_and_character(spark, awkward_source):
-    assert Tables(spark, "db:etl").catalog.rdd.getNumPartitions() == 3
+@pytest.fixture
+def fetched(monkeypatch):
+    """The rows that each table read has fetched from the database, with their ``part``."""
+    reads, divide = [], Connection._parts
+
+    def record(*arguments):
+        parts = divide(*arguments)
+        reads.append(parts.withColumn("part", F.spark_partition_id()).collect())
+        return parts
+
+    monkeypatch.setattr(Connection, "_parts", record)
+    return reads
+
+
+@pytest.fixture
+def replace_table(spark, database):
+    """Put other rows in a table's place, and give the name of their relation."""
+    before = {}
+
+    def replace(table, rows, **options):
+        relation, key = f"t_{uuid.uuid4().hex}", f"{SETTINGS_PREFIX}.etl.table.{table.name}"
+        frame(spark, table, rows).coalesce(1).write.jdbc(database, relation, properties=options)
+        before[key] = spark.conf.get(key)
+        spark.conf.set(key, relation)
+        return relation
+
+    yield replace
+    for key, relation in before.items():
+        spark.conf.set(key, relation)
+
+
+@pytest.fixture
+def between_parts(spark, database, monkeypatch):
+    """Statements to run in the database, each after the first part of one more table read."""
+    waiting, select = [], Connection._select
+
+    def interrupted(connection, session, statement, predicates=None):
+        if not (predicates and waiting):
+            return select(connection, session, statement, predicates=predicates)
+        first, *others = (select(connection, session, statement, predicates=[p]) for p in predicates)
+        first = first.checkpoint()
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(database)) as writer:
+            writer.createStatement().execute(waiting.pop(0))
+        return reduce(DataFrame.union, others, first)
+
+    monkeypatch.setattr(Connection, "_select", interrupted)
+    return waiting
+
+
+def with_connection(spark, **values):
+    return settings(spark, {f"{SETTINGS_PREFIX}.etl.{key}": value for key, value in values.items()})
+
+
+def part_sizes(rows):
+    return list(Counter(row.part for row in rows).values())
+
+
+def test_a_divided_read_keeps_every_row_and_each_table_in_one_part(spark, awkward_source, fetched):
     snapshot = catalog.catalog_extract(spark, "db:etl")
     assert_matches_sql(snapshot, awkward_source, "FROM catalog_columns")
+    (rows,) = fetched
+    assert part_sizes(rows) == pytest.approx(3 * [len(rows) / 3], rel=0.2)
+    assert len({(row.table_name, row.part) for row in rows}) == len({r.table_name for r in rows})
+
+
+def test_far_outlying_and_null_ids_leave_the_parts_equal(spark, replace_table, fetched):
+    rows = [(key, 0, "x") for key in [2**63 - 1, None, *range(297), -(2**63)]]
+    replace_table(schemas.DIRECTORIES, rows)
+    assert_rows(Tables(spark, "db:etl").directories, rows)
+    assert part_sizes(*fetched) == pytest.approx([100, 100, 100], abs=1)
+
+
+def test_a_small_table_is_one_part_and_is_read_once(spark, fetched):
+    with with_connection(spark, part_rows="1000"):
+        tables = Tables(spark, "db:etl")
+        assert tables.directories.join(tables.directories, "id_directory").count() == 59
+    assert part_sizes(*fetched) == [59]
 
 
-def test_jobs_give_the_same_rows_from_a_database(spark, awkward_source):
-    assert Tables(spark, "db:etl").attributes.rdd.getNumPartitions() == 3
-    found = folders.search_then_path(spark, "db:etl")
+@pytest.mark.parametrize("attempts", ["0", "1"])
+def test_jobs_give_the_same_rows_from_a_database(spark, awkward_source, fetched, attempts):
+    with with_connection(spark, attempts=attempts):
+        found = folders.search_then_path(spark, "db:etl")
+        exported = export.ddl_export(spark, "db:etl")
     assert_matches_sql(found, awkward_source, folders_sql.SEARCH_THEN_PATH)
-    assert_matches_sql(export.ddl_export(spark, "db:etl"), awkward_source, export_sql.DDL_EXPORT)
+    assert_matches_sql(exported, awkward_source, export_sql.DDL_EXPORT)
+    assert [len(part_sizes(rows)) for rows in fetched] == [3, 3, 3, 3, 1]
 
 
-def test_an_id_filter_reaches_the_database(spark):
-    plan = executed_plan(folders.transformation_path_by_ids(spark, "db:etl"))
+def test_a_snapshot_is_a_source_with_the_rows_of_the_database(spark, awkward_source, tmp_path):
+    migration.repository_snapshot(spark, "db:etl", output=tmp_path)
+    snapshot = Tables(spark, current_folder(spark, tmp_path / "snapshot"))
+    for table in (table for table in COPIED if table is not schemas.EXPORT_LIST):
+        assert rows_of(snapshot.read(table)) == rows_of(Tables(spark, awkward_source).read(table))
+
+
+FOLDERS = [(key, key - 1, "ab"[key % 2] * 3) for key in range(1, 31)]
+BOTH_ENDS = 'WHERE "id_directory" IN (1, 30)'
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        'UPDATE {} SET "id_directory" = 99 WHERE "id_directory" = 1',
+        'UPDATE {} SET "id_directory_parent" = 29 - "id_directory_parent" ' + BOTH_ENDS,
+        """UPDATE {} SET "directory_name" = 'renamed' """ + BOTH_ENDS,
+        "DELETE FROM {} " + BOTH_ENDS,
+    ],
+    ids=["moved key", "swapped values", "longer texts", "deleted rows"],
+)
+def test_a_table_that_changes_between_its_parts_is_read_again(
+    spark, database, replace_table, between_parts, change, caplog
+):
+    relation = replace_table(schemas.DIRECTORIES, FOLDERS)
+    between_parts.append(change.format(relation))
+    read = Tables(spark, "db:etl").directories
+    assert rows_of(read) == rows_of(spark.read.jdbc(database, relation)) != Counter(FOLDERS)
+    assert caplog.messages == [f"changed while being read: {relation}"]
+
+
+def test_a_hash_of_the_database_catches_edits_of_equal_length(spark, replace_table, between_parts):
+    types = {"createTableColumnTypes": "directory_name VARCHAR(9)"}
+    relation = replace_table(schemas.DIRECTORIES, FOLDERS, **types)
+    between_parts.append("""
+        CREATE FUNCTION text_hash(text VARCHAR(9)) RETURNS INT LANGUAGE JAVA PARAMETER STYLE JAVA
+        EXTERNAL NAME 'org.apache.commons.codec.digest.MurmurHash3.hash32'""")
+    assert_rows(Tables(spark, "db:etl").directories, FOLDERS)
+    between_parts.append(f"""UPDATE {relation} SET "directory_name" = 'new' {BOTH_ENDS}""")
+    with with_connection(spark, text_digest="text_hash({})"):
+        assert Tables(spark, "db:etl").directories.where("directory_name = 'new'").count() == 2
+
+
+def test_tables_of_one_job_agree_although_one_changes_after_its_read(
+    spark, replace_table, between_parts
+):
+    replace_table(schemas.DIRECTORIES, [(1, 0, "old"), (2, 0, "new")])
+    owners = replace_table(schemas.TRANSFORMATIONS, [(7, 1, "load")])
+    between_parts += ["VALUES 1", f'UPDATE {owners} SET "id_directory" = 2']
+    assert folders.transformation_path_all(spark, "db:etl").first().directory_0 == "new"
+
+
+def test_a_table_that_never_rests_fails_the_job(spark, replace_table, between_parts, tmp_path):
+    relation = replace_table(schemas.TRANSFORMATIONS, FOLDERS)
+    between_parts += 9 * [f'UPDATE {relation} SET "id_directory" = "id_directory" + 1']
+    with pytest.raises(InconsistentRead, match=f"{relation} still changed in the last of 3"):
+        folders.transformation_path_all(spark, "db:etl", output=tmp_path)
+    assert not list(tmp_path.iterdir())
+
+
+def test_an_id_filter_reaches_the_database(spark, fetched):
+    assert folders.transformation_path_by_ids(spark, "db:etl").count() == 1
+    assert [row.id_transformation for row in fetched[0]] == [3129]
+
+
+def test_without_the_check_any_plain_filter_reaches_the_database(spark):
+    with with_connection(spark, attempts="0"):
+        plan = executed_plan(Tables(spark, "db:etl").attributes.where("id_transformation = 3129"))
     assert "*EqualTo(id_transformation,3129)" in plan
 
 
-def test_a_list_given_by_hand_reaches_the_default_catalog_relation(spark, monkeypatch):
-    monkeypatch.setattr(Output, "script", lambda self, rows, report: rows)
-    exported = export.ddl_export(spark, "db:etl", tables=["t1", "it's"])
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = executed_plan(exported)
-    (scan,) = (line for line in plan.splitlines() if "information_schema.columns" in line)
-    assert "*In(table_name, [it's,t1])" in scan.partition("PushedFilters")[2]
+def test_a_list_given_by_hand_reaches_the_default_catalog_relation(spark, fetched):
+    exported = export.ddl_export(spark, "db:etl", tables=[f"t{n}" for n in range(5)] + ["it's"])
+    present = {("DWH_CORE", row.table_name) for row in exported.collect() if row.status != "missing"}
+    assert {(row.table_schema, row.table_name) for row in fetched[0]} == present != set()
+
+
+def test_a_search_fetches_little_more_than_its_hits(spark, replace_table, fetched):
+    hits = ["Straßenliste", "x.STRASSENLISTE", "ſtraſsenlıﬆe", "a\nstrassenLISTEN"]
+    others = [None, "", "strasse", "Straßenkiste", *(f"liste {number}" for number in range(200))]
+    replace_table(schemas.ATTRIBUTES, attribute_rows(*((1, "sql", text) for text in hits + others)))
+    found = search.attribute_search(spark, "db:etl", term="straßenliste")
+    assert_rows(found.select("value_str"), zip(hits))
+    assert Counter(row.value_str for row in fetched[0]) == Counter(hits)
+
+
+@pytest.mark.parametrize(
+    ("term", "mode"),
+    [
+        *((term, "contains") for term in ("s", "sSi", "fis", "σя", "%_!", "'ǆ", "𐐨İ")),
+        ("ßﬃ", "equals"),
+        ("%s_я%", "wildcard"),
+    ],
+)
+def test_a_prefilter_loses_no_hit_in_any_spelling(spark, replace_table, term, mode):
+    rng, letters = random.Random(1), [*"sSßſiIıİﬁﬃfςΣяЯǅ𐐀'", "%_!", "SS", "FFI"]
+    texts = ["".join(rng.choices(letters, k=rng.randrange(7))) for _ in range(3000)]
+    rows = attribute_rows(*((1, "sql", text) for text in texts))
+    replace_table(schemas.ATTRIBUTES, rows)
+    passed = Tables(spark, "db:etl").read(schemas.ATTRIBUTES.narrowed(value_str=Matching(term, mode)))
+    hits = rows_of(frame(spark, schemas.ATTRIBUTES, rows).where(matches("value_str", term, mode)))
+    assert hits and hits <= rows_of(passed) and passed.count() < len(texts) / 2
+
+
+def test_repository_tables_are_looked_for_in_the_public_schema(database):
+    connection = Connection(database, options={}, relations={})
+    assert connection.relation(schemas.ATTRIBUTES) == "public.r_step_attribute"
 
 
-def test_repository_tables_are_looked_for_in_the_public_schema(spark, database, monkeypatch):
-    monkeypatch.setattr(type(spark.read), "jdbc", lambda self, url, relation, **options: relation)
-    connection = Connection(database, options={}, relations={}, partitions=1)
-    assert connection.read(spark, schemas.ATTRIBUTES) == "public.r_step_attribute"
+def test_a_relation_that_lacks_a_column_is_refused(spark):
+    with with_connection(spark, **{"table.r_directory": "r_transformation"}):
+        with pytest.raises(ValueError, match="lacks the columns directory_name, id_directory_parent"):
+            folders.directory_full_path(spark, "db:etl")
 
 
 def test_no_connection_stays_open_after_an_error(spark, database):
-    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+    with with_connection(spark, attempts="0"), pytest.raises(Exception, match="USER_RAISED"):
         Tables(spark, "db:etl").export_list.selectExpr("raise_error(table_name)").collect()
     open_sessions = spark.read.jdbc(database, "syscs_diag.transaction_table")
     assert open_sessions.where("type = 'UserTransaction'").count() == 1
