@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from metatrail.functions.aggregates import row_count
 from metatrail.operators.graph.junctions import Graph, is_junction
-from metatrail.operators.graph.messages import both_ways, gather, peel, send, spread_values
+from metatrail.operators.graph.messages import both_ways, gather, send, spread_values
+from metatrail.operators.graph.peeling import between_cycles
 from metatrail.operators.joins import split_join, with_group_totals
 from metatrail.sources.scratch import Iteration, materialize
 
@@ -49,17 +50,22 @@ def component_labels(links: DataFrame, radius: int = _MERGE_RADIUS) -> DataFrame
 
 
 def cyclic_groups(graph: Graph) -> DataFrame:
-    """The nodes on cycles, with the ``group_name`` and ``group_size`` of their strong component.
+    """The nodes on cycles, with their strong component's ``group_name`` and ``group_size``."""
+    return _name_groups(cycle_labels(graph.edges)).where(F.col("group_size") > 1)
+
+
+def cycle_labels(edges: DataFrame) -> DataFrame:
+    """Each ``node`` on a cycle, and some others, with a member of its strong component as ``label``.
 
     Each node learns the lowest-ranked node that reaches it and the lowest-ranked that it reaches.
     Where the two agree, its component is found. Other nodes can share a component only if they
     agree in both, so all other edges are cut before the next attempt.
     """
     is_found = F.col("upstream") == F.col("downstream")
-    found = graph.nodes.selectExpr("node", "node AS label").limit(0)
-    remaining = Iteration(graph.edges)
+    found = edges.selectExpr("source AS node", "source AS label").limit(0)
+    remaining = Iteration(edges)
     for seed in count():
-        candidates = _trim(remaining.rows)
+        candidates = between_cycles(remaining.rows)
         if candidates.isEmpty():
             break
         remaining.advance(_within_labels(remaining.rows, candidates.withColumn("label", F.lit(0))))
@@ -68,7 +74,7 @@ def cyclic_groups(graph: Graph) -> DataFrame:
         open_nodes = lowest.where(~is_found).selectExpr("node", "(upstream, downstream) AS label")
         if not remaining.advance(_within_labels(remaining.rows, open_nodes), row_count()):
             break
-    return _name_groups(found).where(F.col("group_size") > 1)
+    return found
 
 
 def _ranked(node: str, seed: int) -> Column:
@@ -101,17 +107,6 @@ def _within_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.where("source_label = target_label").select("source", "target")
 
 
-def _trim(edges: DataFrame) -> DataFrame:
-    """The nodes that are left after peeling off all that lack an edge in or an edge out."""
-
-    def passable(messages: DataFrame) -> DataFrame:
-        in_and_out = (F.min("forward") < F.max("forward")).alias("in_and_out")
-        return gather(messages, in_and_out).where("in_and_out").select("node")
-
-    edges = both_ways(edges.where("source != target"))
-    return peel(passable(edges), edges, passable).where("remains").select("node")
-
-
 def _lowest_in_both_directions(nodes: DataFrame, edges: DataFrame, seed: int) -> DataFrame:
     """For each of ``nodes`` the lowest-ranked one ``upstream`` and ``downstream``, or itself."""
     forward = F.col("forward")

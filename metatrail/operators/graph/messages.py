@@ -9,7 +9,7 @@ tasks, and messages are combined before they are shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -31,9 +31,9 @@ def send(state: DataFrame, edges: DataFrame) -> DataFrame:
     return split_join(edges, state.withColumnRenamed("node", "source"), "source")
 
 
-def gather(messages: DataFrame, *outcome: Column) -> DataFrame:
+def gather(messages: DataFrame, *outcome: Column, per: Sequence[str] = ()) -> DataFrame:
     """The aggregates ``outcome`` over the messages that each ``node`` gets."""
-    return messages.groupBy(F.col("target").alias("node")).agg(*outcome)
+    return messages.groupBy(F.col("target").alias("node"), *per).agg(*outcome)
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -48,12 +48,14 @@ def spread_values(
     values: Mapping[str, Column],
     merge: Callable[[Column], Column],
     measure: Callable[[Column], Column] = lambda value: value,
+    per: Sequence[str] = (),
 ) -> DataFrame:
     """Pass the nodes' values on until the ``measure`` of none changes any more.
 
     ``values`` names the columns of ``initial`` and says what an edge makes of each. ``merge`` is
-    the aggregate that combines them, and must not mind getting a value twice. A pass stores only
-    the nodes that it has changed; the others stay where they are.
+    the aggregate that combines them, and must not mind getting a value twice. A node has values of
+    its own for each label in the columns ``per``, which edges leave alone. A pass stores only the
+    nodes that it has changed; the others stay where they are.
     """
     outcome = [merge(value).alias(name) for name, value in values.items()]
     merged = [merge(F.col(name)).alias(name) for name in values]
@@ -64,54 +66,30 @@ def spread_values(
 
         return measures(F.lit(True)) != measures(F.col("step") < step)
 
-    edges = _Sorted(edges.where("source != target"), "source")
-    frontier = _Sorted(initial.withColumn("active", F.lit(True)), "node", F.col("active"))
+    edges = SortedTable(edges.where("source != target"), "source")
+    frontier = SortedTable(initial.withColumn("active", F.lit(True)), "node", F.col("active"))
     pieces = [frontier.table]
     while frontier.count:
-        steps = _walk(frontier, edges, lambda messages: gather(messages, *outcome))
+        steps = _walk(frontier, edges, lambda messages: gather(messages, *outcome, per=per))
         news, held = reduce(DataFrame.unionByName, steps[1:]), ScratchTable.read_all(pieces)
-        if _is_thin(frontier, edges):
-            stored = _Sorted(news, "node")
+        if is_thin(frontier, edges):
+            stored = SortedTable(news, "node")
             news = stored.rows
             held = split_join(stored.narrow(held, "node"), news.select("node"), "node", "left_semi")
         # What arrived before the last step has been passed on already.
         is_unsent = changes_from(len(steps) - 1)
         changed = (
             news.unionByName(held.drop("active").withColumn("step", F.lit(0)))
-            .groupBy("node")
+            .groupBy("node", *per)
             .agg(*merged, changes_from(1).alias("new"), is_unsent.alias("active"))
             .where("new")
         )
-        frontier = _Sorted(changed.drop("new"), "node", F.col("active"))
+        frontier = SortedTable(changed.drop("new"), "node", F.col("active"))
         pieces.append(frontier.table)
-    return ScratchTable.read_all(pieces).groupBy("node").agg(*merged)
+    return ScratchTable.read_all(pieces).groupBy("node", *per).agg(*merged)
 
 
-def peel(initial: DataFrame, edges: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Replace a set of nodes by what ``step`` makes of their messages, until it stops shrinking.
-
-    Returns every node with the last values that it had, and whether it ``remains``. A node that
-    drops out is stored once, and the edges of such nodes are dropped whenever the set has halved.
-    """
-    last = F.max(F.struct("step", *initial.drop("node").columns)).alias("last")
-    edges = _Sorted(edges.where("source != target"), "source")
-    frontier = _Sorted(initial.withColumn("active", F.lit(True)), "node", F.col("active"))
-    pieces, senders, before = [frontier.table], frontier.count, None
-    while frontier.count not in (0, before):
-        if 2 * frontier.count <= senders and edges.count > FEW_EDGES:
-            stale, senders = edges, frontier.count
-            edges = _Sorted(send(frontier.rows.select("node"), edges.rows), "source")
-            stale.table.discard()
-        steps = _walk(frontier, edges, step)
-        nodes = reduce(DataFrame.unionByName, steps).groupBy("node").agg(last)
-        nodes = nodes.select("node", "last.*").withColumn("active", F.col("step") == len(steps) - 1)
-        before, frontier = frontier.count, _Sorted(nodes.drop("step"), "node", F.col("active"))
-        pieces.append(frontier.table)
-    dropped = ScratchTable.read_all(pieces).where("NOT active")
-    return frontier.rows.unionByName(dropped).withColumnRenamed("active", "remains")
-
-
-class _Sorted:
+class SortedTable:
     """A table stored in the order of ``key``. ``rows`` and ``count`` cover its chosen rows."""
 
     def __init__(self, rows: DataFrame, key: str, is_chosen: Column | bool = True) -> None:
@@ -126,16 +104,16 @@ class _Sorted:
         return others.where(F.col(key).between(self._lowest, self._highest))
 
 
-def _is_thin(frontier: _Sorted, edges: _Sorted) -> bool:
+def is_thin(frontier: SortedTable, edges: SortedTable) -> bool:
     return edges.count > max(FEW_EDGES, EDGES_PER_SENDER * frontier.count)
 
 
 def _walk(
-    frontier: _Sorted, edges: _Sorted, step: Callable[[DataFrame], DataFrame]
+    frontier: SortedTable, edges: SortedTable, step: Callable[[DataFrame], DataFrame]
 ) -> list[DataFrame]:
     """The frontier as ``step`` 0, and the nodes that each step of one pass arrives at."""
     steps = [frontier.rows.drop("active")]
-    if _is_thin(frontier, edges):
+    if is_thin(frontier, edges):
         steps.append(step(send(steps[0], frontier.narrow(edges.rows, "source"))))
     else:
         for _ in range(STEPS_PER_PASS):

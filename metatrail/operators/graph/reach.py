@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metatrail.operators.graph.junctions import Graph, is_junction
-from metatrail.operators.graph.messages import gather, peel, spread_values
+from metatrail.operators.graph.messages import gather, spread_values
+from metatrail.operators.graph.peeling import longest_ways
 
 # 2 ** 11 registers give the reach a standard error of about 2%. Small sets are counted in full.
 _REGISTERS_LOG2 = 11
@@ -24,15 +25,9 @@ def shortest_hops(graph: Graph, start: Column) -> DataFrame:
 
 
 def load_waves(graph: Graph) -> DataFrame:
-    """Each node's ``wave``, the longest path to it; null if a cycle lies on a path to it.
-
-    After k steps the nodes are left in which a path of k edges ends. Those that never drop out lie
-    on or behind a cycle.
-    """
-    wave = F.max(F.col("wave") + _is_hop().cast("int")).alias("wave")
-    initial = graph.nodes.withColumn("wave", F.lit(0))
-    waves = peel(initial, graph.edges, lambda messages: gather(messages, wave))
-    return waves.where(~is_junction("node")).selectExpr("node", "if(remains, NULL, wave) AS wave")
+    """Each node's ``wave``, the longest path to it; null if a cycle lies on a path to it."""
+    depths = longest_ways(graph.edges, _is_hop().cast("int"))
+    return depths.where(~is_junction("node")).withColumnRenamed("depth", "wave")
 
 
 def approximate_reach(graph: Graph) -> DataFrame:

@@ -1,15 +1,15 @@
 """The graph algorithms against brute force, with direct edges and with junctions."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from metatrail.operators import graph
-from metatrail.operators.graph import junctions, messages
+from metatrail.operators.graph import junctions, messages, peeling
 from metatrail.plans import lineage, lineage_sql
-from tests.support import assert_rows, frame, run_sql, stored_plans
+from tests.support import assert_rows, frame, rows_of, run_sql, stored_plans
 
 
 def _tangle():
@@ -164,6 +164,24 @@ def test_a_thin_frontier_neither_shuffles_nor_reads_all_edges(spark, monkeypatch
         assert f"GreaterThanOrEqual(source,{node})" in below and "Exchange hash" not in below
 
 
+@pytest.mark.parametrize("is_thin", [False, True])
+def test_peeling_sends_along_each_edge_once_and_never_from_a_cycle(spark, monkeypatch, is_thin):
+    line = [(f"N{n}", f"N{n + 1}") for n in range(5)] + [("N0", "N5"), ("N1", "N6")]
+    ring = [("N6", "N7"), ("N7", "N6"), ("N7", "N8")]
+    linked = _link(spark, NODES[:9], [([a], [b]) for a, b in line + ring])
+    sent, receive = Counter(), peeling._receive
+
+    def record(arriving):
+        sent.update(rows_of(arriving.where("forward").select("source", "target")))
+        return receive(arriving)
+
+    monkeypatch.setattr(peeling, "_receive", record)
+    if is_thin:
+        _take_single_steps(monkeypatch)
+    assert_rows(graph.load_waves(linked), [(f"N{n}", n if n < 6 else None) for n in range(9)])
+    assert sent == Counter(line)
+
+
 def test_reach_of_the_sample_tables(spark, sample_source):
     _, edges = run_sql(sample_source, lineage_sql.TABLE_LINEAGE_EDGES)
     _, tables = run_sql(sample_source, "SELECT DISTINCT upper(table_name) FROM catalog_columns")
