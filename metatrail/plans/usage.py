@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metatrail.operators import blind_spots, changes, join_keys, mentions, steps
+from metatrail.operators import blind_spots, changes, join_keys, mentions, steps, templates
 from metatrail.sources.output import Output
 from metatrail.sources.tables import Tables
 
@@ -60,3 +60,8 @@ def implied_join_keys(spark: SparkSession, source: str) -> DataFrame:
     """Recover the relations between tables, which the DDL lacks, from what stored SQL joins on."""
     tables = Tables(spark, source)
     return join_keys.implied_keys(tables.pooled_attributes, tables.catalog)
+
+
+def sql_query_templates(spark: SparkSession, source: str) -> DataFrame:
+    """Reduce all stored queries to templates, so that each is reviewed or ported only once."""
+    return templates.query_templates(Tables(spark, source).pooled_attributes)

@@ -118,3 +118,22 @@ SELECT sides[1][1] AS table_a, sides[1][2] AS column_a, sides[2][1] AS table_b,
        sides[2][2] AS column_b, count(DISTINCT id_transformation) AS transformations
 FROM pairs GROUP BY ALL
 """
+
+_SQL_TOKEN = rf"""(?s)--[^\n]*|/\*.*?(?:\*/|\z)|''(?:[^'']|'''')*''?|"(?:[^"]|"")*"?|{WORD}|[^ \t-\r]"""
+
+SQL_QUERY_TEMPLATES = f"""
+WITH tokenised AS (
+    SELECT *, [
+        if(starts_with(token, '''') OR regexp_full_match(token, '[0-9]+'), '?', token)
+        FOR token IN regexp_extract_all(upper(value_str), '{_SQL_TOKEN}')
+        IF NOT (starts_with(token, '--') OR starts_with(token, '/*'))
+    ] AS tokens
+    FROM {POOLED_ATTRIBUTES} WHERE code = 'sql'
+)
+SELECT array_to_string(list_filter(tokens, lambda token, place:
+           ['?', ',', '?'] NOT IN (tokens[greatest(place - 2, 1):place],
+                                   tokens[greatest(place - 1, 1):place + 1])), ' ') AS template,
+       count(DISTINCT id_step_attribute) AS statements, min(id_step_attribute) AS first_attribute,
+       count(DISTINCT value_str) AS texts, count(DISTINCT id_transformation) AS transformations
+FROM tokenised WHERE len(tokens) > 0 GROUP BY 1
+"""

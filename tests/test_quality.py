@@ -68,6 +68,14 @@ def test_script_effects_cover_lists_blocks_and_variables(spark, tmp_path):
         "COPY a (id, name) FROM '/in'; copy b to '/out'": "copy A",
         "SELECT * INTO TEMP a from b": "create A",
         "DO $$ BEGIN TRUNCATE a; END $$": "truncate A",
+        "INSERT INTO a VALUES ($$it's done$$); TRUNCATE b; INSERT INTO a VALUES ('x')": (
+            "insert A|truncate B"
+        ),
+        "COMMENT ON TABLE a IS $$never drop table b$$; drop table ${C}${D}": "drop ${C}${D}",
+        "do $x$ -- it's\n raise $$drop table a'$$; truncate b $x$; drop table c; do $x$ end $x$": (
+            "truncate B|drop C"
+        ),
+        "create function f() as $$ truncate a $$; do language sql $$ truncate b $$": "truncate B",
         "do $body$ begin select 1 into n; update b t set x = n; end $body$": "update B",
         "TRUNCATE stg_${ENV}; grant truncate on b to c": "truncate STG_${ENV}",
         'merge into a using "truncate b" on true when matched then update set x = 1': "merge A",
@@ -103,3 +111,23 @@ def test_script_effects_of_the_sample_tables_against_brute_force(spark, sample_s
     effects = usage.script_table_effects(spark, sample_source)
     assert len(expected) > 20
     assert_rows(effects.where("effect IN ('truncate', 'delete')")[effects.columns[:3]], expected)
+
+
+def test_templates_drop_values_comments_case_and_layout(spark, tmp_path):
+    queries = [
+        (1, "select a from t where b in (1, 'it''s', 23) -- first"),
+        (1, "SELECT a\r\nFROM/* x */t WHERE b IN (7)"),
+        (None, "SELECT a\r\nFROM/* x */t WHERE b IN (7)"),
+        (2, """maß1 "? , ?""--" 1.5e3,٣\xa0'open -- """),
+        (3, "/* never closed"),
+        (3, None),
+    ]
+    rows = attribute_rows(*((owner, "sql", text) for owner, text in queries), (1, "note", "x"))
+    source = write_source(tmp_path, r_step_attribute=rows[1:] * 2, r_flow_attribute=rows[:1])
+    assert_rows(
+        usage.sql_query_templates(spark, source),
+        [
+            ("SELECT A FROM T WHERE B IN ( ? )", 3, 1, 2, 1),
+            ('MASS1 "? , ?""--" ? . 5E3 , ٣ \xa0 ?', 1, 4, 1, 1),
+        ],
+    )
