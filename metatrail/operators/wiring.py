@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metatrail.operators.graph import Graph, cyclic_groups
-from metatrail.operators.graph.messages import both_ways, spread_values
+from metatrail.operators.flows import solve_flows
+from metatrail.operators.graph.chains import contract_chains
+from metatrail.operators.graph.groups import cycle_labels
+from metatrail.operators.graph.messages import both_ways, gather, send, spread_values
 from metatrail.operators.joins import split_join
-from metatrail.operators.steps import step_attributes
+from metatrail.operators.steps import link_edges, step_attributes, step_node
 from metatrail.sources.schemas import STEP_KEY
 from metatrail.sources.scratch import materialize
 
 INPUT_CODES = ("sql", "file_path")
 OUTPUT_CODE = "table"
 
+_PROBLEMS = {
+    "no_input": "is_output AND is_fed IS NULL AND nvl(first_input > position, true)",
+    "unused_input": "is_input AND is_used IS NULL AND nvl(last_output < position, true)",
+    "in_loop": "is_circling",
+    "broken_link": "is_broken",
+}
+
 
 def wiring_problems(attributes: DataFrame, links: DataFrame) -> DataFrame:
     """One row per step and ``problem``. Only enabled links between existing steps carry rows.
@@ -26,50 +36,109 @@ def wiring_problems(attributes: DataFrame, links: DataFrame) -> DataFrame:
     one of its enabled links is no step of its transformation.
     """
     code = F.col("code")
-    steps = materialize(
+    steps = (
         step_attributes(attributes)
         .groupBy(STEP_KEY)
         .agg(
-            F.max(F.when(code.isin(*INPUT_CODES), True)).alias("is_input"),
-            F.max(F.when(code == OUTPUT_CODE, True)).alias("is_output"),
+            F.bool_or(code.isin(*INPUT_CODES)).alias("is_input"),
+            F.bool_or(code == OUTPUT_CODE).alias("is_output"),
         )
-        .withColumn("node", _node("id_step"))
-    )
-    ends = links.where("enabled AND id_transformation IS NOT NULL").select(
-        _node("id_step_from").alias("source"), _node("id_step_to").alias("target")
     )
+    fields = "id_step bigint, problem string"
+    return solve_flows(steps, links, fields, _problems_in_task, _problems_by_joins)
+
+
+def _problems_in_task(steps: list[tuple], links: list[tuple]) -> Iterator[tuple[int, str]]:
+    known, broken = {step for step, _, _ in steps}, set()
+    onward, back = defaultdict(set), defaultdict(set)
+    for source, target in links:
+        if source in known and target in known:
+            onward[source].add(target)
+            back[target].add(source)
+        else:
+            broken |= {source, target}
+    inputs = {step for step, is_input, _ in steps if is_input}
+    outputs = {step for step, _, is_output in steps if is_output}
+    problems = {
+        "no_input": outputs - _reached(inputs, onward, set()),
+        "unused_input": inputs - _reached(outputs, back, set()),
+        "in_loop": _on_cycles(onward, back),
+        "broken_link": broken & known,
+    }
+    return ((step, problem) for problem, found in problems.items() for step in found)
+
+
+def _reached(starts: Iterable[int], neighbours: dict[int, set], barred: set[int]) -> set[int]:
+    reached = set(waiting := list(starts))
+    while waiting:
+        new = neighbours[waiting.pop()] - reached - barred
+        reached |= new
+        waiting += new
+    return reached
+
+
+def _on_cycles(onward: dict[int, set], back: dict[int, set]) -> Iterator[int]:
+    """Kosaraju's algorithm: search backwards from the steps in the reverse order of finishing."""
+    finished, entered, waiting = [], set(), [(step, False) for step in onward]
+    while waiting:
+        step, is_finished = waiting.pop()
+        if is_finished:
+            finished.append(step)
+        elif step not in entered:
+            entered.add(step)
+            waiting += [(step, True), *((target, False) for target in onward[step])]
+    grouped = set()
+    for step in reversed(finished):
+        if step not in grouped:
+            group = _reached([step], back, grouped)
+            grouped |= group
+            if len(group) > 1 or step in onward[step]:
+                yield from group
+
+
+def _problems_by_joins(steps: DataFrame, links: DataFrame) -> DataFrame:
+    """Inside an unbranched chain, positions tell what reaches what.
+
+    So only the graph between the chains is searched link by link.
+    """
+    steps, ends = steps.withColumn("node", step_node()), link_edges(links)
     for end in ("source", "target"):
         known = steps.select(F.col("node").alias(end), F.lit(True).alias(f"has_{end}"))
         ends = split_join(ends, known, end, "left")
-    ends = materialize(ends.distinct())
+    ends = materialize(ends)
     is_sound = F.isnotnull("has_source") & F.isnotnull("has_target")
-    edges = ends.where(is_sound).select("source", "target")
-
-    reached = steps.join(_reach(steps, edges), "node")
-    in_rings = cyclic_groups(Graph(edges, has_junctions=False)).select("node")
-    problems = {
-        "no_input": reached.where("is_output AND is_fed IS NULL"),
-        "unused_input": reached.where("is_input AND is_used IS NULL"),
-        "in_loop": in_rings.union(edges.where("source = target").select("source")),
-        "broken_link": ends.where(~is_sound).selectExpr("explode(array(source, target)) AS node"),
-    }
-    found = (nodes.select("node", F.lit(name).alias("problem")) for name, nodes in problems.items())
-    found = reduce(DataFrame.union, found).distinct()
-    return found.join(steps, "node").select(*STEP_KEY, "problem")
+    broken = ends.where(~is_sound).selectExpr("explode(array(source, target)) AS node").distinct()
 
+    chains = contract_chains(ends.where(is_sound).select("source", "target"))
+    steps = steps.join(broken.withColumn("is_broken", F.lit(True)), "node", "left")
+    steps = materialize(chains.locate(steps))
+    found = F.array(*(F.when(F.expr(condition), name) for name, condition in _PROBLEMS.items()))
+    checked = split_join(steps, _chain_facts(steps, chains.edges), "chain")
+    return checked.select(*STEP_KEY, F.explode(F.array_compact(found)).alias("problem"))
 
-def _node(step: str) -> Column:
-    return F.concat_ws(":", "id_transformation", step)
 
+def _chain_facts(steps: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each ``chain`` with the positions of its ``first_input`` and ``last_output``.
 
-def _reach(steps: DataFrame, edges: DataFrame) -> DataFrame:
-    """Whether a step ``is_fed`` by an input and ``is_used`` by an output: true or null."""
-    initial = steps.where("is_input OR is_output").selectExpr(
-        "node", "is_input AS is_fed", "is_output AS is_used"
+    Through ``edges`` it ``is_fed`` by an input, ``is_used`` by an output or ``is_circling``. Each of
+    these is true or null.
+    """
+    own = steps.groupBy(F.col("chain").alias("node")).agg(
+        F.expr("min(position) FILTER (WHERE is_input) AS first_input"),
+        F.expr("max(position) FILTER (WHERE is_output) AS last_output"),
+    )
+    next_to = gather(
+        send(own, both_ways(edges)),
+        F.expr("max(true) FILTER (WHERE forward AND first_input IS NOT NULL) AS is_fed"),
+        F.expr("max(true) FILTER (WHERE NOT forward AND last_output IS NOT NULL) AS is_used"),
     )
-    forward = F.col("forward")
     values = {
-        "is_fed": F.when(forward, F.col("is_fed")),
-        "is_used": F.when(~forward, F.col("is_used")),
+        "is_fed": F.expr("if(forward, is_fed, NULL)"),
+        "is_used": F.expr("if(forward, NULL, is_used)"),
     }
-    return spread_values(initial, both_ways(edges), values, F.max)
+    reached = spread_values(next_to.where("is_fed OR is_used"), both_ways(edges), values, F.max)
+    in_rings = cycle_labels(edges).where("node != label").select(F.explode(F.array("node", "label")))
+    circling = in_rings.union(edges.where("source = target").select("source")).distinct()
+    circling = circling.toDF("node").withColumn("is_circling", F.lit(True))
+    facts = own.join(reached, "node", "left").join(circling, "node", "left")
+    return facts.withColumnRenamed("node", "chain")
