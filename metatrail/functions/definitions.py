@@ -51,15 +51,19 @@ def plain_definition() -> Column:
     return spell(F.col("column_name"), " ", sized_type(), _not_null())
 
 
-def full_definition() -> Column:
-    """A definition with quoted name, numeric precision and default; null without a type."""
+def full_type() -> Column:
+    """The type with its character length or numeric precision; null for a column without one."""
     scale = F.coalesce("numeric_scale", F.lit(0))
     precision = F.when(_is_numeric(), spell("(", F.col("numeric_precision"), ",", scale, ")"))
+    return spell(F.col("data_type"), optional(_length(), precision))
+
+
+def full_definition() -> Column:
+    """A definition with quoted name, numeric precision and default; null without a type."""
     return spell(
         quoted("column_name", '"'),
         " ",
-        F.col("data_type"),
-        optional(_length(), precision),
+        full_type(),
         optional(spell(" DEFAULT ", F.col("column_default"))),
         _not_null(),
     )

@@ -4,11 +4,13 @@ The result has one row per written column and source column, with all names in u
 ``stream_field`` is the field that the output step writes, and ``renames`` how often it was renamed
 on the way. ``origin`` says how it entered the flow: as a selected ``column``, through an
 ``expression`` or a ``star``, from a ``file`` (whose path is then the ``source_table``) or from a
-``lookup`` table. A field without a source is a ``constant``, was ``renamed_away`` before it is
-written, or is ``ambiguous`` or ``unresolved``. ``in_catalog`` tells whether the source exists.
+``lookup`` table. A ``row_count`` has a source table but no column. A field without a source is a
+``constant``, was ``renamed_away`` before it is written, or is ``ambiguous`` or ``unresolved``.
+``in_catalog`` tells whether the source exists.
 """
 
 from metatrail.operators.column_lineage.by_links import trace_linked_columns
 from metatrail.operators.column_lineage.by_order import trace_columns
+from metatrail.operators.column_lineage.propagation import affected_columns
 
-__all__ = ["trace_columns", "trace_linked_columns"]
+__all__ = ["affected_columns", "trace_columns", "trace_linked_columns"]

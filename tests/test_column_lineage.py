@@ -6,7 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from metatrail.operators.column_lineage import trace_columns, trace_linked_columns
-from metatrail.plans.lineage import column_level_lineage, linked_column_lineage
+from metatrail.plans.lineage import (
+    column_change_propagation,
+    column_level_lineage,
+    unlinked_column_lineage,
+)
 from metatrail.sources.schemas import ATTRIBUTES, CATALOG, STEP_LINKS
 from metatrail.sources.tables import Tables
 from tests.support import (
@@ -109,7 +113,14 @@ CASES = {
     ),
     "a name made inside a subquery is not taken for a column": (
         [query("select s.n from (select count(*) n from orders) s"), write(total="n")],
-        {("TOTAL", "constant", None, None)},
+        {("TOTAL", "row_count", "ORDERS", None)},
+    ),
+    "a query among other statements, with a literal in dollar quotes": (
+        [
+            query("set search_path = x; select total, $q$it's; id$q$ id from orders; commit"),
+            write(id="id", total="total"),
+        ],
+        {("ID", "constant", None, None), ("TOTAL", "column", "ORDERS", "TOTAL")},
     ),
     "union": (
         [query("select id from orders union all select id from buyers"), write(id=None)],
@@ -220,7 +231,7 @@ def test_schemas_and_the_catalog_flag(traced):
 
 
 def test_every_mapping_of_the_sample_tables_is_accounted_for(spark, sample_source, tmp_path):
-    lineage = column_level_lineage(spark, sample_source, output=tmp_path)
+    lineage = unlinked_column_lineage(spark, sample_source, output=tmp_path)
     _, mapped = run_sql(
         sample_source,
         """
@@ -254,7 +265,7 @@ def test_plain_copies_in_the_sample_tables(spark, sample_source):
           AND upper(s.value_str) IN regexp_extract_all(query, 'A\.(\w+)(,|\s+FROM)', 1)
         """,
     )
-    lineage = column_level_lineage(spark, sample_source).where("origin = 'column'")
+    lineage = unlinked_column_lineage(spark, sample_source).where("origin = 'column'")
     found = lineage.select("id_transformation", "target_column", "source_table", "source_column")
     assert len(expected) > 100
     assert set(expected) <= set(map(tuple, found.collect()))
@@ -313,12 +324,16 @@ def test_links_decide_which_input_feeds_which_output(spark):
 
 
 def test_links_find_a_source_for_most_columns_of_the_sample_tables(spark, sample_source, tmp_path):
-    linked_column_lineage(spark, sample_source, output=tmp_path)
+    column_level_lineage(spark, sample_source, output=tmp_path)
     report = published_report(spark, tmp_path / "lineage")
     assert report["with_source"] > 4 * report["without_source"]
 
 
-@pytest.mark.parametrize("job", [column_level_lineage, linked_column_lineage])
+@pytest.mark.parametrize("job", [unlinked_column_lineage, column_level_lineage])
 def test_odd_and_empty_tables(spark, awkward_source, empty_source, job):
     assert job(spark, awkward_source).count() > 0
     assert job(spark, empty_source).count() == 0
+
+
+def test_no_changes_reach_no_columns(spark, empty_source):
+    assert column_change_propagation(spark, empty_source).count() == 0
