@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from metatrail.functions.aggregates import row_count
-from metatrail.operators import paths, search, tree
+from metatrail.operators import paths, search, tree, tree_repair
 from metatrail.operators.changes import DIRECTORY_LOG
+from metatrail.operators.tree_repair import DIRECTORY, TRANSFORMATION
 from metatrail.plans import defaults
 from metatrail.sources.output import Output
 from metatrail.sources.prefilters import OneOf
@@ -16,6 +18,7 @@ from metatrail.sources.schemas import DIRECTORIES, TRANSFORMATIONS
 from metatrail.sources.scratch import materialize
 from metatrail.sources.tables import Tables
 
+_REPAIRS = ("orphan", "cycle", "unfit_name", "name_clash")
 _FILED = TRANSFORMATIONS.narrowed("id_transformation", "id_directory", "name")
 
 
@@ -130,3 +133,30 @@ def search_within_subtree(
         .withColumnRenamed("name", "names")
         .select("id_transformation", "names", "path", "hits")
     )
+
+
+def folder_tree_repair(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
+    """Copy the folders and transformations so that each has a complete path of its own.
+
+    Orphans and the smallest id of each cycle move to the root. Names lose padding, slashes and
+    number signs, and all but the first of equally named siblings get their id appended. Writes
+    ``repaired``, a source with both tables, and the log ``repairs``. Returns every object with its
+    path, once the paths in the written tables are found to be rooted and unique.
+    """
+    out = Output(spark, output)
+    directories, transformations = Tables(spark, source).together(DIRECTORIES, TRANSFORMATIONS)
+    folders = materialize(tree_repair.repair_directories(directories))
+    filed = materialize(tree_repair.repair_transformations(transformations, directories))
+    tables = {
+        DIRECTORIES.name: DIRECTORY.table(folders, like=directories),
+        TRANSFORMATIONS.name: TRANSFORMATION.table(filed, like=transformations),
+    }
+    written = Tables(spark, out.source("repaired", tables))
+    objects = folders.unionByName(filed, allowMissingColumns=True)
+    counts = {repair: F.count_if(F.col("repair") == repair) for repair in _REPAIRS}
+    out.table("repairs", tree_repair.repair_log(objects), counts)
+
+    located = materialize(tree_repair.rooted_paths(written.directories, written.transformations))
+    tree_repair.check_paths(located)
+    key = ["kind", "object_id"]
+    return objects.select(*key, "parent_id", "moved", "name").join(located, key)

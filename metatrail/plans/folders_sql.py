@@ -97,3 +97,43 @@ JOIN {_DESCENT} USING (id_directory)
 WHERE top_name = '{TOP_FOLDER}' AND {CONTAINS_TABLE}
 GROUP BY ALL
 """
+
+FOLDER_TREE_REPAIR = """
+WITH RECURSIVE folders AS (FROM r_directory WHERE id_directory <> 0),
+above AS (
+    SELECT id_directory, id_directory_parent AS id_ancestor FROM folders
+    UNION
+    SELECT above.id_directory, id_directory_parent
+    FROM above JOIN folders ON folders.id_directory = id_ancestor
+),
+cuts AS (
+    SELECT id_directory FROM above GROUP BY id_directory HAVING min(id_ancestor) = id_directory
+),
+placed AS (
+    SELECT kind, object_id,
+           CASE WHEN old_parent IS NULL
+                  OR old_parent <> 0 AND old_parent NOT IN (SELECT id_directory FROM folders)
+                THEN 'orphan'
+                WHEN kind = 'directory' AND object_id IN (FROM cuts) THEN 'cycle' END AS moved,
+           old_parent,
+           coalesce(nullif(translate(trim(old_name, ' '), '/#', '__'), ''), 'unnamed') AS fit_name
+    FROM (
+        SELECT 'directory', id_directory, id_directory_parent, directory_name FROM folders
+        UNION ALL
+        SELECT 'transformation', id_transformation, id_directory, name FROM r_transformation
+    ) objects(kind, object_id, old_parent, old_name)
+),
+repaired AS (
+    SELECT kind, object_id, if(moved IS NULL, old_parent, 0) AS parent_id, moved,
+           if(object_id = min(object_id) OVER (PARTITION BY kind, parent_id, upper(fit_name)),
+              fit_name, fit_name || '#' || object_id) AS name
+    FROM placed
+),
+descent AS (
+    SELECT *, '/' || name AS path FROM repaired WHERE parent_id = 0
+    UNION ALL
+    SELECT r.*, d.path || '/' || r.name
+    FROM descent d JOIN repaired r ON d.kind = 'directory' AND r.parent_id = d.object_id
+)
+FROM descent
+"""
