@@ -70,6 +70,9 @@ def write_indexed(
         "parquet.page.row.count.limit": ROWS_PER_PAGE,
         # A dictionary would have to be read whole for the sake of one page.
         "parquet.enable.dictionary": False,
+        # Statistics of unsorted columns skip nothing, and would make up most of each footer.
+        "parquet.size.statistics.enabled": False,
+        **{f"parquet.column.statistics.enabled#{name}": name == POSITION for name in rows.columns},
     }
     in_order = rows.repartitionByRange(*tasks, *order).sortWithinPartitions(*order)
     version_writer(in_order).options(**layout).parquet(folder)
