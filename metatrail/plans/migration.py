@@ -29,14 +29,16 @@ def repository_snapshot(
     """Copy the repository and the catalog as of one instant, usually from ``db:<connection>``.
 
     Writes ``snapshot``, whose current folder is a source for the other jobs, so that they agree
-    with each other and leave the database alone. Returns each table's rows and range of keys.
+    with each other and leave the database alone. Returns the number of rows and the range of keys
+    of each table that is not empty.
     """
     copies = Tables(spark, source).together(*_REPOSITORY)
     named = {table.name: rows for table, rows in zip(_REPOSITORY, copies)}
     snapshot = Tables(spark, Output(spark, output).source("snapshot", named))
     summaries = (
-        snapshot.read(table).agg(
-            F.lit(table.name).alias("relation"),
+        snapshot.read(table)
+        .groupBy(F.lit(table.name).alias("relation"))
+        .agg(
             row_count().alias("row_count"),
             F.min(table.split_column).cast("string").alias("first_key"),
             F.max(table.split_column).cast("string").alias("last_key"),

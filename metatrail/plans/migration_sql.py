@@ -15,7 +15,7 @@ REPOSITORY_SNAPSHOT = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS relation, count(*) AS row_count,
            min({key})::VARCHAR AS first_key, max({key})::VARCHAR AS last_key
-    FROM {table}"""
+    FROM {table} HAVING row_count > 0"""
     for table, key in _KEYS.items()
 )
 
