@@ -85,5 +85,7 @@ def take_documents(docs: DataFrame, chosen: DataFrame, key: Column | None = None
     Of rows with the same key that differ in other columns, any one is taken.
     """
     name = unused_name(docs, "key")
-    keyed = docs.withColumn(name, document_key() if key is None else key)
+    # Left to the join, this cast would change the partitioning and shuffle the texts a second time.
+    key = (document_key() if key is None else key).cast(chosen.schema[0].dataType)
+    keyed = docs.withColumn(name, key)
     return keyed.dropDuplicates([name]).join(chosen.toDF(name), name).drop(name)

@@ -1,13 +1,14 @@
+import math
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from metatrail.llm import jobs
-from metatrail.llm.corpus import DOCUMENTS
+from metatrail.llm.corpus import DOCUMENTS, document_key, read_documents
 from metatrail.llm.mixing import Recipe, cyclic_weights, mix_documents, plan_mix
 from tests.llm.support import by_id, column_by_id, documents, odd_documents
-from tests.support import AS_IF_LARGE, assert_rows, frame, settings
+from tests.support import AS_IF_LARGE, assert_rows, executed_plan, frame, settings
 
 
 def weights_of(spark, **weights):
@@ -74,6 +75,28 @@ def test_documents_are_drawn_in_proportion_to_quality_whatever_the_partitioning(
         assert by_id(mix_documents(docs.repartition(5), recipe)) == drawn
 
 
+def test_the_draw_is_that_of_sorting_each_source_by_its_exponential_keys(spark):
+    docs = documents(spark, [(n, "word " * (n % 11), "en", "ab"[n % 3 > 0]) for n in range(600)])
+    recipe = Recipe(weights_of(spark, a=1, b=1), 1.1, 2, quality=F.col("doc_id") % 5 + 1, seed=3)
+    hashes = dict(docs.select("doc_id", F.xxhash64(F.lit(3), document_key())).collect())
+    keys = {n: -math.log(((own % 2**64 >> 11) + 1) / 2**53) / (n % 5 + 1) for n, own in hashes.items()}
+    target, expected = 0.55 * sum(n % 11 for n in keys), []
+    for members in (range(0, 600, 3), [n for n in keys if n % 3]):
+        epochs, missing = divmod(target, sum(n % 11 for n in members))
+        for n in sorted(members, key=keys.get):
+            expected.append((n, epochs + (n % 11 / 2 < missing)))
+            missing -= n % 11
+    with settings(spark, AS_IF_LARGE):
+        assert_rows(plan_mix(docs, recipe).select("doc_id", "copies"), expected)
+
+
+def test_the_texts_of_a_mix_are_shuffled_once(spark, sample_source):
+    docs = read_documents(spark, sample_source)
+    with settings(spark, AS_IF_LARGE):
+        plan = executed_plan(mix_documents(docs, Recipe(cyclic_weights(docs, [1]))))
+    assert plan[: plan.index("FileScan parquet [doc_id")].count("Exchange") == 1
+
+
 def test_odd_rows_are_mixed_with_their_columns_untouched(spark):
     docs = odd_documents(spark)
     recipe = Recipe(cyclic_weights(docs, [1]), budget=2, max_epochs=2)
