@@ -67,11 +67,16 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: in
                 ids, counts = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
                 yield _as_pieces(batch["doc_id"][rows], ids, counts, max_tokens, batch["text"].type)
 
+    def cut_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from cut(batches)
+        # The worker outlives the task, and Arrow would keep the task's memory for it.
+        pa.default_memory_pool().release_unused()
+
     texts = docs.select(
         F.col("doc_id").cast("bigint"), F.make_valid_utf8(whole_text()).cast("binary").alias("text")
     )
     return texts.mapInArrow(
-        cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+        cut_and_release, "doc_id bigint, piece int, start bigint, length bigint, ids binary"
     )
 
 
