@@ -49,7 +49,7 @@ def mine_collocations(
 
 
 def strongest(collocations: DataFrame, count: int) -> DataFrame:
-    """Each language's first ``count`` phrases by score, occurrences and text, with their ``rank``."""
+    """Each language's first ``count`` phrases by score, occurrences and text, with a ``rank``."""
     order = [F.desc("score"), F.desc("a"), "phrase"]
     share = F.pmod(F.xxhash64("phrase"), F.lit(_SHARES))
     finalists = first_ranked(collocations, ["lang", share], order, count)

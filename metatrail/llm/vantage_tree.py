@@ -96,7 +96,7 @@ class VantageTree:
     def _rows_at(
         self, queries: np.ndarray, points: np.ndarray, scores: np.ndarray, count: int
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Put the points' rows in their place. Copies after a point's ``count`` first lose the tie."""
+        """Replace points by their rows. Copies after a point's first ``count`` lose the tie."""
         sizes = np.bincount(self._point_of)
         finds = np.repeat(np.arange(len(points)), np.minimum(sizes, count)[points])
         places = (np.cumsum(sizes) - sizes)[points[finds]] + _places_in_runs(finds)

@@ -36,7 +36,8 @@ def plain_collocations(rows, max_words, min_count):
             for (own, other), count in candidates.items()
             if 2 * count >= a
         ):
-            parts = [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
+            cuts = range(1, len(words))
+            parts = [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in cuts]
             first, rest = min(parts, key=lambda part: 10**6 * a * a // (part[0] * part[1]))
             total = sum(n for (own, word), n in counts.items() if own == lang and len(word) == 1)
             yield lang, " ".join(words), a, first, rest, total, 10**6 * a * a // (first * rest)
@@ -45,7 +46,8 @@ def plain_collocations(rows, max_words, min_count):
 def jumble(seed):
     rng = random.Random(seed)
     texts = ["".join(rng.choices(FRAGMENTS, k=rng.randrange(150))) for _ in range(60)]
-    return [(1, rng.choice(texts), rng.choice(["en", "a b\n", "", "und", None])) for _ in range(150)]
+    languages = ["en", "a b\n", "", "und", None]
+    return [(1, rng.choice(texts), rng.choice(languages)) for _ in range(150)]
 
 
 @search(max_examples=300, deadline=None, database=None)

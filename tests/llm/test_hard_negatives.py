@@ -23,8 +23,10 @@ def plain_triples(anchors, rows, mining):
         ranked = sorted(rows, key=lambda row: (-scores[row[0]], row[0]))
         alike = [key for key, _, other in ranked if other == label and key != anchor]
         for positive in alike[: mining.positives]:
-            low, high = (p * scores[positive] for p in (mining.lowest_percent, mining.highest_percent))
-            inside = [k for k, _, other in ranked if other != label and low <= 100 * scores[k] <= high]
+            low = mining.lowest_percent * scores[positive]
+            high = mining.highest_percent * scores[positive]
+            unlike = [key for key, _, other in ranked if other != label]
+            inside = [key for key in unlike if low <= 100 * scores[key] <= high]
             for rank, negative in enumerate(inside[: mining.negatives], start=1):
                 yield anchor, positive, rank, negative, scores[positive], scores[negative]
 
@@ -41,7 +43,8 @@ def test_bounds_spare_most_scores_of_close_anchors_and_lose_none(scale):
     candidates = rng.integers(-100 * scale, 100 * scale, size=(2000, 8))
     anchors = candidates[rng.integers(4, size=200)] + rng.integers(-scale, scale + 1, size=(200, 8))
     scores = anchors @ candidates.T
-    windows = [[(top // 2, top // 2 + top // 50), (top, top)] for top in scores.max(axis=1).tolist()]
+    tops = scores.max(axis=1).tolist()
+    windows = [[(top // 2, top // 2 + top // 50), (top, top)] for top in tops]
     is_even, rescored = np.arange(2000) % 2 == 0, {}
     for anchor, rows, found in rescored_candidates(anchors, candidates, windows, lambda _: is_even):
         own, rescored[anchor] = scores[anchor], len(rows)
@@ -66,7 +69,8 @@ def test_many_shards_and_blocks_with_ties_and_one_very_common_label(spark):
     rng = np.random.default_rng(2)
     vectors, labels = rng.normal(size=(240, 3)), np.maximum(rng.integers(-3, 4, size=240), 0)
     vectors[::3] = vectors[0]
-    rows, mining = list(zip(range(240), vectors.tolist(), labels.tolist())), Mining(3, 4, 20, 100, 2)
+    rows = list(zip(range(240), vectors.tolist(), labels.tolist()))
+    mining = Mining(positives=3, negatives=4, lowest_percent=20, highest_percent=100, scale=2)
     table = embeddings(spark, rows)
     with settings(spark, AS_IF_LARGE):
         triples = mine_hard_negatives(table.where("vec_id % 4 = 0"), table, mining, Grid(200, 90))

@@ -70,7 +70,8 @@ def test_base_columns_are_those_of_trying_every_word(spark, tmp_path):
             if words[at:][: len(name.split())] == name.split()
         }
         ends = min(found, default=None), max(found, default=None)
-        expected.append((number, len(words), len(found), *ends, ",".join(sorted({*found.values()}))))
+        labels = ",".join(sorted(set(found.values())))
+        expected.append((number, len(words), len(found), *ends, labels))
     scanned = jobs.license_scan(spark, write_corpus(tmp_path, list(enumerate(texts))))
     assert_rows(scanned.drop("labels", "score"), expected)
 

@@ -79,7 +79,8 @@ def test_the_draw_is_that_of_sorting_each_source_by_its_exponential_keys(spark):
     docs = documents(spark, [(n, "word " * (n % 11), "en", "ab"[n % 3 > 0]) for n in range(600)])
     recipe = Recipe(weights_of(spark, a=1, b=1), 1.1, 2, quality=F.col("doc_id") % 5 + 1, seed=3)
     hashes = dict(docs.select("doc_id", F.xxhash64(F.lit(3), document_key())).collect())
-    keys = {n: -math.log(((own % 2**64 >> 11) + 1) / 2**53) / (n % 5 + 1) for n, own in hashes.items()}
+    uniform = {n: ((own % 2**64 >> 11) + 1) / 2**53 for n, own in hashes.items()}
+    keys = {n: -math.log(uniform[n]) / (n % 5 + 1) for n in uniform}
     target, expected = 0.55 * sum(n % 11 for n in keys), []
     for members in (range(0, 600, 3), [n for n in keys if n % 3]):
         epochs, missing = divmod(target, sum(n % 11 for n in members))
