@@ -55,7 +55,7 @@ def cyclic_groups(graph: Graph) -> DataFrame:
 
 
 def cycle_labels(edges: DataFrame) -> DataFrame:
-    """Each ``node`` on a cycle, and some others, with a member of its strong component as ``label``.
+    """Each ``node`` on a cycle, and some others, with one of its strong component as ``label``.
 
     Each node learns the lowest-ranked node that reaches it and the lowest-ranked that it reaches.
     Where the two agree, its component is found. Other nodes can share a component only if they

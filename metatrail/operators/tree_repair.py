@@ -109,4 +109,5 @@ def _repair(objects: DataFrame, directories: DataFrame) -> DataFrame:
     placed = placed.withColumn("folded_name", F.upper("fit_name"))
     namesakes = with_group_totals(placed, ["parent_id", "folded_name"], first_id=F.min("object_id"))
     unique = "if(object_id = first_id, fit_name, concat(fit_name, '#', object_id))"
-    return namesakes.withColumn("name", F.expr(unique)).drop("has_parent", "folded_name", "first_id")
+    renamed = namesakes.withColumn("name", F.expr(unique))
+    return renamed.drop("has_parent", "folded_name", "first_id")

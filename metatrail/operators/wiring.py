@@ -120,8 +120,8 @@ def _problems_by_joins(steps: DataFrame, links: DataFrame) -> DataFrame:
 def _chain_facts(steps: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``chain`` with the positions of its ``first_input`` and ``last_output``.
 
-    Through ``edges`` it ``is_fed`` by an input, ``is_used`` by an output or ``is_circling``. Each of
-    these is true or null.
+    Through ``edges`` it ``is_fed`` by an input, ``is_used`` by an output or ``is_circling``. Each
+    of these is true or null.
     """
     own = steps.groupBy(F.col("chain").alias("node")).agg(
         F.expr("min(position) FILTER (WHERE is_input) AS first_input"),
@@ -137,7 +137,7 @@ def _chain_facts(steps: DataFrame, edges: DataFrame) -> DataFrame:
         "is_used": F.expr("if(forward, NULL, is_used)"),
     }
     reached = spread_values(next_to.where("is_fed OR is_used"), both_ways(edges), values, F.max)
-    in_rings = cycle_labels(edges).where("node != label").select(F.explode(F.array("node", "label")))
+    in_rings = cycle_labels(edges).where("node != label").selectExpr("explode(array(node, label))")
     circling = in_rings.union(edges.where("source = target").select("source")).distinct()
     circling = circling.toDF("node").withColumn("is_circling", F.lit(True))
     facts = own.join(reached, "node", "left").join(circling, "node", "left")

@@ -119,7 +119,10 @@ SELECT sides[1][1] AS table_a, sides[1][2] AS column_a, sides[2][1] AS table_b,
 FROM pairs GROUP BY ALL
 """
 
-_SQL_TOKEN = rf"""(?s)--[^\n]*|/\*.*?(?:\*/|\z)|''(?:[^'']|'''')*''?|"(?:[^"]|"")*"?|{WORD}|[^ \t-\r]"""
+_SQL_TOKEN = (
+    rf"(?s)--[^\n]*|/\*.*?(?:\*/|\z)|''(?:[^'']|'''')*''?|{WORD}"
+    r'|"(?:[^"]|"")*"?|[^ \t-\r]'
+)
 
 SQL_QUERY_TEMPLATES = f"""
 WITH tokenised AS (

@@ -103,7 +103,8 @@ class Connection:
         if query.key and self.partitions > 1:
             (size,) = self._select(spark, query.size()).first()
             if (parts := min(self.partitions, size // self.part_rows)) > 1:
-                bounds = [key for (key,) in self._select(spark, query.bounds(size, parts)).collect()]
+                keys = self._select(spark, query.bounds(size, parts))
+                bounds = [key for (key,) in keys.collect()]
         return self._select(spark, query.rows(), predicates=part_conditions(bounds))
 
     def _select(self, spark: SparkSession, statement: str, **division) -> DataFrame:

@@ -45,7 +45,8 @@ class IndexedFile(NamedTuple):
 
     def covered(self, positions: Sequence[int]) -> Sequence[int]:
         """Those of the sorted ``positions`` that lie in the file's range."""
-        return positions[bisect_left(positions, self.lowest) : bisect_right(positions, self.highest)]
+        start, end = bisect_left(positions, self.lowest), bisect_right(positions, self.highest)
+        return positions[start:end]
 
 
 def position_of(key: Sequence[StructField]) -> Column:
@@ -107,7 +108,7 @@ class Lookup:
                 (paged if skips_most else whole).append(file)
         if whole or not paged:
             yield [file.path for file in whole], F.lit(True)
-        positions = sorted({position for file in paged for position in file.covered(self._positions)})
+        positions = sorted({own for file in paged for own in file.covered(self._positions)})
         for start in range(0, len(positions), _KEYS_PER_SCAN):
             some = positions[start : start + _KEYS_PER_SCAN]
             # Parquet tests a page against each equality, but only against the two ends of an IN.

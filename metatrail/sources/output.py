@@ -74,7 +74,7 @@ class Output:
         return published
 
     def source(self, name: str, tables: Mapping[str, DataFrame]) -> str:
-        """Publish ``tables`` as a source for other jobs, all of them or none, and give its folder."""
+        """Publish ``tables``, all or none, as a source for other jobs, and give its folder."""
         path = next_version(self._spark, self.path(name)).path
         for table, rows in tables.items():
             rows.write.parquet(table_path(path, table))

@@ -50,7 +50,8 @@ def tables_of(spark, flows_by_owner):
         for setting in settings(step, *own)
     ]
     links = [(0, owner, *ends, True) for owner, (_, own) in flows_by_owner.items() for ends in own]
-    return frame(spark, ATTRIBUTES, attribute_rows(*attributes)), frame(spark, STEP_LINKS, 2 * links)
+    attributes = frame(spark, ATTRIBUTES, attribute_rows(*attributes))
+    return attributes, frame(spark, STEP_LINKS, 2 * links)
 
 
 def plain_problems(steps, links):
@@ -91,7 +92,7 @@ def plain_sources(steps, links, output):
 
     walk(output, steps[output][1], 0, set())
     best = min((source[0] for source in found), default=None)
-    sources = {(*source[1:4], min(renames)) for source, renames in found.items() if source[0] == best}
+    sources = {(*source[1:4], min(found[source])) for source in found if source[0] == best}
     return sources or {("unresolved", None, None, 0)}
 
 

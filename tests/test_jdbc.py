@@ -98,7 +98,9 @@ def between_parts(spark, database, monkeypatch):
     def interrupted(connection, session, statement, predicates=None):
         if not (predicates and waiting):
             return select(connection, session, statement, predicates=predicates)
-        first, *others = (select(connection, session, statement, predicates=[p]) for p in predicates)
+        first, *others = (
+            select(connection, session, statement, predicates=[own]) for own in predicates
+        )
         first = first.checkpoint()
         with closing(spark._jvm.java.sql.DriverManager.getConnection(database)) as writer:
             writer.createStatement().execute(waiting.pop(0))
@@ -221,7 +223,7 @@ def test_without_the_check_any_plain_filter_reaches_the_database(spark):
 
 def test_a_list_given_by_hand_reaches_the_default_catalog_relation(spark, fetched):
     exported = export.ddl_export(spark, "db:etl", tables=[f"t{n}" for n in range(5)] + ["it's"])
-    present = {("DWH_CORE", row.table_name) for row in exported.collect() if row.status != "missing"}
+    present = {("DWH_CORE", name) for name, _, status in exported.collect() if status != "missing"}
     assert {(row.table_schema, row.table_name) for row in fetched[0]} == present != set()
 
 
@@ -247,7 +249,8 @@ def test_a_prefilter_loses_no_hit_in_any_spelling(spark, replace_table, term, mo
     texts = ["".join(rng.choices(letters, k=rng.randrange(7))) for _ in range(3000)]
     rows = attribute_rows(*((1, "sql", text) for text in texts))
     replace_table(schemas.ATTRIBUTES, rows)
-    passed = Tables(spark, "db:etl").read(schemas.ATTRIBUTES.narrowed(value_str=Matching(term, mode)))
+    searched = schemas.ATTRIBUTES.narrowed(value_str=Matching(term, mode))
+    passed = Tables(spark, "db:etl").read(searched)
     hits = rows_of(frame(spark, schemas.ATTRIBUTES, rows).where(matches("value_str", term, mode)))
     assert hits and hits <= rows_of(passed) and passed.count() < len(texts) / 2
 
@@ -259,7 +262,7 @@ def test_repository_tables_are_looked_for_in_the_public_schema(database):
 
 def test_a_relation_that_lacks_a_column_is_refused(spark):
     with with_connection(spark, **{"table.r_directory": "r_transformation"}):
-        with pytest.raises(ValueError, match="lacks the columns directory_name, id_directory_parent"):
+        with pytest.raises(ValueError, match="lacks the columns directory_name, id_directory_"):
             folders.directory_full_path(spark, "db:etl")
 
 

@@ -10,7 +10,14 @@ from metatrail.sources import key_index
 from metatrail.sources.output import Output
 from metatrail.sources.schemas import CATALOG, COLUMN_CHANGES, EXPORT_LIST
 from metatrail.sources.stored_table import StoredTable
-from tests.support import assert_matches_sql, assert_rows, frame, settings, source_rows, write_source
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    settings,
+    source_rows,
+    write_source,
+)
 
 # Hadoop does not count vectored reads, and would count its own reading ahead.
 COUNT_EVERY_BYTE = {
