@@ -26,9 +26,9 @@ _PARAGRAPH = r"(?!\z)[^\n]*+\n*+"
 _CLOSING = r"[^\n]*+\n\n|(?:[^\n]{8})*+\n"
 _SECTION = rf"(?:{_PARAGRAPH}){{1,3}}+(?:(?!{_CLOSING}){_PARAGRAPH}){{0,60}}+(?:{_PARAGRAPH})?+"
 
-# Ten characters or more, up to the end of a sentence or one that repeats the last but one.
+# 24 characters or more, up to the end of a sentence or one that repeats the last but one.
 _SENTENCE_ENDS = ".!?。！？؟।"
-_LEAF = rf"(?s).{{10,128}}?(?:[{_SENTENCE_ENDS}]|(.).\1)|.{{1,128}}"
+_LEAF = rf"(?s).{{24,128}}?(?:[{_SENTENCE_ENDS}]|(.).\1)|.{{1,128}}"
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
 
 def merkle_tree(text: Column) -> Column:
-    """A text's tree down to its paragraphs, to locate edits by: ``hash`` and ``children`` nested."""
+    """A text's tree down to its paragraphs, as nodes of a ``hash`` and their ``children``."""
 
     def section(paragraphs: Column) -> Column:
         digests = F.transform(paragraphs, lambda own: F.struct(F.unhex(own["hash"]).alias("hash")))

@@ -27,7 +27,7 @@ def node_hash(level, parts):
 
 def leaves_of(paragraph):
     def end_of_leaf(start):
-        for at in range(start + 10, min(start + 129, len(paragraph))):
+        for at in range(start + 24, min(start + 129, len(paragraph))):
             if paragraph[at] in ".!?。！？؟।":
                 return at + 1
             if paragraph[at] == paragraph[at + 2 : at + 3]:
