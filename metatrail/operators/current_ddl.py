@@ -14,6 +14,29 @@ from metatrail.sources.stored_table import StoredTable
 STATEMENTS = "ddl"
 
 
+class CurrentColumns:
+    """The stored table ``catalog_state`` of an output, begun from ``catalog``."""
+
+    def __init__(self, out: Output, catalog: DataFrame) -> None:
+        initial = CATALOG_LOG.initial_state(catalog)
+        self._state = out.stored_from("catalog_state", initial, CATALOG_LOG.key, TABLE_KEY)
+
+    def apply(self, log: DataFrame, batch_id: int | None = None) -> None:
+        """Merge any part of the change log, reading only the tables that it touches.
+
+        Before the first change nothing can have overtaken one, so nothing is read.
+        """
+        if self._state.is_first_copy():
+            updates = CATALOG_LOG.latest(log)
+        else:
+            updates = CATALOG_LOG.updates(self._state.read(touched_tables(log)), log)
+        self._state.upsert(updates, batch_id)
+
+    def read(self, tables: DataFrame | None = None) -> DataFrame:
+        """The columns that exist now, of all tables or of some."""
+        return CATALOG_LOG.live(self._state.read(tables))
+
+
 class CurrentStatements:
     """The stored tables ``catalog_state`` and ``ddl`` of an output, begun from ``catalog``.
 
@@ -21,18 +44,19 @@ class CurrentStatements:
     """
 
     def __init__(self, out: Output, catalog: DataFrame) -> None:
-        initial = CATALOG_LOG.initial_state(catalog)
-        self.columns = out.stored_from("catalog_state", initial, CATALOG_LOG.key, TABLE_KEY)
-        self.statements = out.stored_from(STATEMENTS, _rendered(self.columns.read()), TABLE_KEY)
+        self.columns = CurrentColumns(out, catalog)
+        initial = ddl.plain_statements(self.columns.read())
+        self.statements = out.stored_from(STATEMENTS, initial, TABLE_KEY)
 
     def apply(self, log: DataFrame, batch_id: int | None = None) -> None:
         """Merge any part of the change log, and render the tables that it touches again.
 
         A change that was applied before, or that a newer one has overtaken, has no effect.
         """
+        self.columns.apply(log, batch_id)
         touched = touched_tables(log)
-        self.columns.upsert(CATALOG_LOG.updates(self.columns.read(touched), log), batch_id)
-        self.statements.replace_groups(touched, _rendered(self.columns.read(touched)), batch_id)
+        rendered = ddl.plain_statements(self.columns.read(touched))
+        self.statements.replace_groups(touched, rendered, batch_id)
 
 
 def look_up(statements: StoredTable, tables: DataFrame, schema: str) -> DataFrame:
@@ -40,7 +64,3 @@ def look_up(statements: StoredTable, tables: DataFrame, schema: str) -> DataFram
     listed = tables.select("table_name").distinct()
     found = statements.read(listed.withColumn("table_schema", F.lit(schema)))
     return ddl.with_status(listed, found)
-
-
-def _rendered(state: DataFrame) -> DataFrame:
-    return ddl.plain_statements(CATALOG_LOG.live(state))

@@ -37,6 +37,14 @@ MAX_PAGED_KEYS = 4096
 _KEYS_PER_SCAN = 256
 
 
+class Extent(NamedTuple):
+    """The ends of the positions of some rows, and how many rows they are."""
+
+    lowest: int
+    highest: int
+    rows: int
+
+
 class IndexedFile(NamedTuple):
     path: str
     lowest: int
@@ -56,15 +64,21 @@ def position_of(key: Sequence[StructField]) -> Column:
     return F.xxhash64(*(field.name for field in key)).alias(POSITION)
 
 
+def extent_of(position: Column) -> Column:
+    """An aggregate with the fields of an ``Extent``."""
+    return F.struct(F.min(position), F.max(position), row_count())
+
+
 def write_indexed(
-    rows: DataFrame, folder: str, then_by: Sequence[str], size: int | None = None
+    rows: DataFrame, folder: str, then_by: Sequence[str], extent: Extent | None = None
 ) -> None:
     """Write ``rows`` in the order of their position into a new folder, and index its files.
 
-    ``then_by`` spreads a crowded position over several tasks. ``size`` is the number of rows.
+    ``then_by`` spreads a crowded position over several tasks. Stored rows whose ``extent`` shows
+    that they fit into one file need no shuffle, and their file need not be measured.
     """
-    order = [POSITION, *then_by]
-    tasks = [] if size is None else [math.ceil(size / ROWS_PER_FILE)]
+    spark, order = rows.sparkSession, [POSITION, *then_by]
+    tasks = [] if extent is None else [math.ceil(extent.rows / ROWS_PER_FILE)]
     layout = {
         "maxRecordsPerFile": ROWS_PER_FILE,
         "parquet.block.size": ROW_GROUP_BYTES,
@@ -75,10 +89,14 @@ def write_indexed(
         "parquet.size.statistics.enabled": False,
         **{f"parquet.column.statistics.enabled#{name}": name == POSITION for name in rows.columns},
     }
-    in_order = rows.repartitionByRange(*tasks, *order).sortWithinPartitions(*order)
-    version_writer(in_order).options(**layout).parquet(folder)
-    index = _measure_files(rows.sparkSession, folder)
-    filesystem.write_json(rows.sparkSession, filesystem.child(folder, INDEX_FILE), index)
+    parts = rows.coalesce(1) if tasks == [1] else rows.repartitionByRange(*tasks, *order)
+    version_writer(parts.sortWithinPartitions(*order)).options(**layout).parquet(folder)
+    if tasks == [1]:
+        names = filesystem.list_names(spark, folder)
+        index = {name: extent for name in names if name.endswith(".parquet")}
+    else:
+        index = _measure_files(spark, folder)
+    filesystem.write_json(spark, filesystem.child(folder, INDEX_FILE), index)
 
 
 def read_index(spark: SparkSession, folder: str) -> list[IndexedFile]:
@@ -116,12 +134,11 @@ class Lookup:
             yield [file.path for file in paged if file.covered(some)], F.expr(equalities)
 
 
-def _measure_files(spark: SparkSession, folder: str) -> dict[str, list[int]]:
+def _measure_files(spark: SparkSession, folder: str) -> dict[str, Extent]:
     """One row per file comes to the driver, which has to list the files anyway."""
     positions = spark.read.schema(f"{POSITION} bigint").parquet(folder)
-    files = positions.groupBy("_metadata.file_name")
-    ranges = files.agg(F.min(POSITION), F.max(POSITION), row_count()).collect()
-    return {name: entry for name, *entry in sorted(ranges)}
+    extents = positions.groupBy("_metadata.file_name").agg(extent_of(F.col(POSITION)))
+    return {name: Extent(*extent) for name, extent in sorted(extents.collect())}
 
 
 def _one_per_interval(wanted: DataFrame, files: Sequence[IndexedFile]) -> DataFrame:

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from metatrail.functions.aggregates import row_count
 from metatrail.sources import filesystem, key_index
 from metatrail.sources.scratch import ScratchTable
 from metatrail.sources.versions import Version, current_versions, next_version, version_writer
@@ -81,6 +80,10 @@ class StoredTable:
         if not current_versions(self._spark, self._folder):
             self._write(self._conform(rows, self._columns), next_version(self._spark, self._folder))
 
+    def is_first_copy(self) -> bool:
+        """Whether the table is known to hold just what ``initialize`` wrote."""
+        return current_versions(self._spark, self._folder) == [Version(self._folder, 1)]
+
     def upsert(
         self, rows: DataFrame, batch_id: int | None = None, delete_where: Column | bool = False
     ) -> None:
@@ -111,11 +114,11 @@ class StoredTable:
                 return
             if batch_id < versions[-1].batch_id:
                 raise ValueError(f"{self._folder} is ahead of its stream's checkpoint")
-        staged = ScratchTable(self._conform(changes, self._columns, _DELETED), row_count())
-        if staged.metric:
+        changes = self._conform(changes, self._columns, _DELETED)
+        staged = ScratchTable(changes, key_index.extent_of(self._position))
+        if (extent := key_index.Extent(*staged.metric)).rows:
             delta = next_version(self._spark, self._folder, is_delta=True, batch_id=batch_id)
-            rows = staged.read().withColumn(_VERSION, F.lit(delta.number))
-            self._write(rows, delta, staged.metric)
+            self._write(staged.read().withColumn(_VERSION, F.lit(delta.number)), delta, extent)
             versions.append(delta)
         staged.discard()
         if sum(version.is_delta for version in versions) >= MAX_DELTAS:
@@ -141,10 +144,17 @@ class StoredTable:
 
     def _conform(self, rows: DataFrame, columns: Sequence[str], *more: str) -> DataFrame:
         """Hashes depend on types, so values are given the table's own."""
-        return rows.select(*(F.col(c).cast(self._schema[c].dataType) for c in columns), *more)
+        found = {field.name: field.dataType for field in rows.schema}
+        typed = (
+            own.name if found.get(own.name) == own.dataType else F.col(own.name).cast(own.dataType)
+            for own in (self._schema[name] for name in columns)
+        )
+        return rows.select(*typed, *more)
 
+    @cached_property
     def _position(self) -> Column:
-        return key_index.position_of([self._schema[name] for name in self._group])
+        group = [self._schema[name] for name in self._group]
+        return key_index.position_of(group) if group else F.lit(0)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         if not self._key:
@@ -170,7 +180,7 @@ class StoredTable:
             parts = (self._open(paths).where(keys) for paths, keys in lookup.scans(files(chosen)))
             return reduce(DataFrame.union, parts).join(groups, self._group, "left_semi")
 
-        lookup = key_index.Lookup(groups.select(self._position()), files(versions))
+        lookup = key_index.Lookup(groups.select(self._position), files(versions))
         return scan
 
     def _scan(self, versions: list[Version]) -> DataFrame:
@@ -183,10 +193,12 @@ class StoredTable:
             return self._spark.createDataFrame([], marked).limit(0)
         return self._spark.read.schema(marked).parquet(*paths)
 
-    def _write(self, rows: DataFrame, version: Version, size: int | None = None) -> None:
+    def _write(
+        self, rows: DataFrame, version: Version, extent: key_index.Extent | None = None
+    ) -> None:
         rows = rows.drop(key_index.POSITION)
         if self._group:
-            placed = rows.select("*", self._position())
-            key_index.write_indexed(placed, version.path, self._key, size)
+            placed = rows.select("*", self._position)
+            key_index.write_indexed(placed, version.path, self._key, extent)
         else:
             version_writer(rows).parquet(version.path)

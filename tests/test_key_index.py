@@ -13,6 +13,7 @@ from metatrail.sources.stored_table import StoredTable
 from tests.support import (
     assert_matches_sql,
     assert_rows,
+    at,
     frame,
     settings,
     source_rows,
@@ -97,6 +98,38 @@ def test_a_write_that_stopped_before_its_index_is_still_looked_up(spark, tmp_pat
     assert_rows(StoredTable(spark, str(tmp_path / "t")).read(spark.range(999, 1002)), [(999,)])
 
 
+@pytest.mark.parametrize(("size", "files"), [(1, 1), (500, 1), (501, 2)])
+def test_the_index_of_a_delta_is_what_its_files_hold(spark, tmp_path, small_files, size, files):
+    rows = statements(spark, range(size))
+    Output(spark, tmp_path).stored("t", rows.schema, ["name"]).upsert(rows)
+    folder = str(tmp_path / "t/v000001-delta")
+    saved = {Path(file.path).name: file[1:] for file in key_index.read_index(spark, folder)}
+    assert saved == key_index._measure_files(spark, folder) and len(saved) == files
+
+
+def test_a_later_merge_opens_only_the_files_of_its_tables(
+    spark, tmp_path, monkeypatch, small_files
+):
+    columns = [("S", f"t{table}", "c", 1, "date") for table in range(5000)]
+    first, late = (
+        (change, at(minutes), "alter", *columns[7][:4], data_type)
+        for change, minutes, data_type in [(1, 5, "text"), (2, 4, "integer")]
+    )
+    source = write_source(tmp_path / "first", catalog_columns=columns, column_changes=[first])
+    assert len(catalog.catalog_merge_changes(spark, source, output=tmp_path).inputFiles()) > 10
+    opened, upsert = [], StoredTable.upsert
+
+    def record(table, rows, *more):
+        opened.extend(rows.inputFiles())
+        upsert(table, rows, *more)
+
+    monkeypatch.setattr(StoredTable, "upsert", record)
+    source = write_source(tmp_path / "late", column_changes=[late])
+    merged = catalog.catalog_merge_changes(spark, source, output=tmp_path)
+    assert_rows(merged.where("table_name = 't7'").select("data_type"), [("text",)])
+    assert sum("catalog_state" in path for path in opened) == 2
+
+
 def test_later_exports_need_only_the_new_part_of_the_log(spark, awkward_source, tmp_path):
     columns, log, listed = (
         source_rows(awkward_source, table) for table in (CATALOG, COLUMN_CHANGES, EXPORT_LIST)
