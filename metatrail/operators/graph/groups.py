@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from metatrail.functions.aggregates import row_count
 from metatrail.operators.graph.junctions import Graph, is_junction
 from metatrail.operators.graph.messages import both_ways, gather, send, spread_values
+from metatrail.operators.graph.parts import settle_small_parts
 from metatrail.operators.graph.peeling import between_cycles
 from metatrail.operators.joins import split_join, with_group_totals
 from metatrail.sources.scratch import Iteration, materialize
@@ -59,21 +60,24 @@ def cycle_labels(edges: DataFrame) -> DataFrame:
 
     Each node learns the lowest-ranked node that reaches it and the lowest-ranked that it reaches.
     Where the two agree, its component is found. Other nodes can share a component only if they
-    agree in both, so all other edges are cut before the next attempt.
+    agree in both, which cuts the graph into independent parts. Small parts are finished inside
+    tasks (Slota et al. 2014), and only large ones need another attempt.
     """
     is_found = F.col("upstream") == F.col("downstream")
     found = edges.selectExpr("source AS node", "source AS label").limit(0)
     remaining = Iteration(edges)
     for seed in count():
         candidates = between_cycles(remaining.rows)
-        if candidates.isEmpty():
+        trimmed = _within_labels(remaining.rows, candidates.withColumn("label", F.lit(0)))
+        if not remaining.advance(trimmed, row_count()):
             break
-        remaining.advance(_within_labels(remaining.rows, candidates.withColumn("label", F.lit(0))))
         lowest = materialize(_lowest_in_both_directions(candidates, remaining.rows, seed))
-        found = found.union(lowest.where(is_found).select("node", "upstream.node"))
-        open_nodes = lowest.where(~is_found).selectExpr("node", "(upstream, downstream) AS label")
-        if not remaining.advance(_within_labels(remaining.rows, open_nodes), row_count()):
+        open_nodes = lowest.where(~is_found).select("node", F.xxhash64("upstream", "downstream"))
+        settled, unsettled = settle_small_parts(_within_labels(remaining.rows, open_nodes))
+        found = found.union(lowest.where(is_found).select("node", "upstream.node")).union(settled)
+        if unsettled is None:
             break
+        remaining.advance(unsettled)
     return found
 
 
@@ -102,9 +106,10 @@ def _name_groups(labels: DataFrame) -> DataFrame:
 
 
 def _within_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """The edges between different nodes that have the same label."""
+    """The edges between different nodes that have the same label, which is their ``part``."""
     labelled = _label_ends(edges.where("source != target"), labels)
-    return labelled.where("source_label = target_label").select("source", "target")
+    inner = labelled.where("source_label = target_label")
+    return inner.selectExpr("source", "target", "source_label AS part")
 
 
 def _lowest_in_both_directions(nodes: DataFrame, edges: DataFrame, seed: int) -> DataFrame:

@@ -12,6 +12,7 @@ from metatrail.operators.flows import solve_flows
 from metatrail.operators.graph.chains import contract_chains
 from metatrail.operators.graph.groups import cycle_labels
 from metatrail.operators.graph.messages import both_ways, gather, send, spread_values
+from metatrail.operators.graph.parts import Neighbours, reachable, strong_components
 from metatrail.operators.joins import split_join
 from metatrail.operators.steps import link_edges, step_attributes, step_node
 from metatrail.sources.schemas import STEP_KEY
@@ -60,40 +61,17 @@ def _problems_in_task(steps: list[tuple], links: list[tuple]) -> Iterator[tuple[
     inputs = {step for step, is_input, _ in steps if is_input}
     outputs = {step for step, _, is_output in steps if is_output}
     problems = {
-        "no_input": outputs - _reached(inputs, onward, set()),
-        "unused_input": inputs - _reached(outputs, back, set()),
+        "no_input": outputs - reachable(inputs, onward, set()),
+        "unused_input": inputs - reachable(outputs, back, set()),
         "in_loop": _on_cycles(onward, back),
         "broken_link": broken & known,
     }
     return ((step, problem) for problem, found in problems.items() for step in found)
 
 
-def _reached(starts: Iterable[int], neighbours: dict[int, set], barred: set[int]) -> set[int]:
-    reached = set(waiting := list(starts))
-    while waiting:
-        new = neighbours[waiting.pop()] - reached - barred
-        reached |= new
-        waiting += new
-    return reached
-
-
-def _on_cycles(onward: dict[int, set], back: dict[int, set]) -> Iterator[int]:
-    """Kosaraju's algorithm: search backwards from the steps in the reverse order of finishing."""
-    finished, entered, waiting = [], set(), [(step, False) for step in onward]
-    while waiting:
-        step, is_finished = waiting.pop()
-        if is_finished:
-            finished.append(step)
-        elif step not in entered:
-            entered.add(step)
-            waiting += [(step, True), *((target, False) for target in onward[step])]
-    grouped = set()
-    for step in reversed(finished):
-        if step not in grouped:
-            group = _reached([step], back, grouped)
-            grouped |= group
-            if len(group) > 1 or step in onward[step]:
-                yield from group
+def _on_cycles(onward: Neighbours, back: Neighbours) -> Iterator[int]:
+    for group in strong_components(onward, back):
+        yield from (step for step in group if len(group) > 1 or step in onward[step])
 
 
 def _problems_by_joins(steps: DataFrame, links: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from metatrail.operators import graph
-from metatrail.operators.graph import junctions, messages, peeling
+from metatrail.operators.graph import junctions, messages, parts, peeling
 from metatrail.plans import lineage, lineage_sql
 from tests.support import assert_rows, frame, rows_of, run_sql, stored_plans
 
@@ -71,6 +71,8 @@ def tangle(spark, request):
         assert linked.has_junctions == (request.param == "junctions")
         if request.param == "single steps":
             _take_single_steps(patch)
+        if request.param == "direct":
+            patch.setattr(parts, "MAX_EDGES", 0)
         yield linked
 
 
@@ -115,6 +117,35 @@ def test_cyclic_groups_leave_out_what_lies_between_cycles(tangle):
     assert_rows(graph.cyclic_groups(tangle), expected)
 
 
+def test_small_parts_are_settled_and_large_ones_given_back(spark, monkeypatch):
+    monkeypatch.setattr(parts, "MAX_EDGES", len(LINKS))
+    ring = [(f"R{n}", f"R{(n + 1) % 500}", 0) for n in range(500)]
+    small = [(f"{a}/{part}", f"{b}/{part}", part) for a, b in LINKS for part in range(1, 20)]
+    edges = frame(spark, "source string, target string, part int", ring + small)
+    labels, unsettled = parts.settle_small_parts(edges)
+    found = _targets((label, node) for node, label in labels.collect())
+    circles = [circle for circle in CIRCLES.values() if len(circle) > 1]
+    expected = {frozenset(f"{n}/{part}" for n in own) for own in circles for part in range(1, 20)}
+    assert set(map(frozenset, found.values())) == expected
+    assert all(label in members for label, members in found.items())
+    assert_rows(unsettled.select(edges.columns), ring)
+
+
+def test_rings_that_feed_each_other_take_one_attempt(spark, monkeypatch):
+    rings = [([f"{a}{n}"], [f"{b}{n}"]) for n in range(40) for a, b in ("AB", "BA")]
+    feeds = [([f"A{n}"], [f"A{later}" for later in range(n + 1, 40)]) for n in range(39)]
+    linked = _link(spark, [node for (node,), _ in rings], rings + feeds)
+    attempts = []
+
+    def trim(edges):
+        attempts.append(edges)
+        return peeling.between_cycles(edges)
+
+    monkeypatch.setattr(graph.groups, "between_cycles", trim)
+    assert_rows(graph.cyclic_groups(linked), [(node, f"A{node[1:]}", 2) for (node,), _ in rings])
+    assert len(attempts) == 1
+
+
 @pytest.mark.parametrize("iterations", [0, 7])
 def test_page_rank(tangle, iterations):
     targets = _targets((b, a) for a, b in LINKS)
