@@ -28,6 +28,7 @@ from metatrail.plans import (
     usage,
 )
 from metatrail.session import build_session
+from metatrail.sources.jdbc import restart_if_outdated
 from metatrail.sources.output import Output
 from metatrail.sources.scratch import scratch_scope
 from metatrail.streaming import jobs as streams
@@ -71,7 +72,7 @@ def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     logging.getLogger("metatrail").setLevel(logging.INFO)
     spark = build_session()
     with scratch_scope():
-        result = job(spark, source, **options)
+        result = restart_if_outdated(lambda: job(spark, source, **options))
         if save:
             result.write.parquet(save)
         elif show:

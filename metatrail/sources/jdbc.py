@@ -8,13 +8,18 @@ or password stands in code::
     partitions     the most parallel reads per table
     part_rows      the fewest rows that are worth a parallel read of their own
     attempts       how often a table is read before the job gives up on it; 0 for no check
-    text_digest    SQL that makes an integer of the text in {}, such as hashtext({})
+    text_digest    SQL that makes an integer of the text in {}, if not the database's own hash
     <option>       any JDBC option, such as user and password
 
 The parts of a read are statements of their own and may see different states of the database. So
 the rows are copied to the shared folder, and their count and checksum are held against those that
 the database gives for all tables in one statement. A table that differs is read again. The checksum
-covers keys, numbers and nulls, and by default the length of each text, as standard SQL has no hash.
+covers keys, numbers, nulls and, on PostgreSQL, a hash of each text. Standard SQL has no hash, so on
+other databases a text counts by its length unless ``text_digest`` is set.
+
+A job may ask for its tables one after the other. Each check also covers those that it got earlier,
+so all agree with the instant of the last check. If an earlier one has changed, the job must start
+again, since it may have used that table already.
 
 Spark's JDBC source opens one connection per task and closes it when the task ends, also after an
 error. A database that cannot be reached fails the job.
@@ -23,8 +28,9 @@ error. A database that cannot be reached fails the job.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +43,9 @@ log = logging.getLogger(__name__)
 SETTINGS_PREFIX = "spark.metatrail.connection"
 DEFAULT_OPTIONS = {"fetchsize": "10000"}
 
+# The hash functions that databases have built in, by the protocol in their URLs.
+TEXT_HASHES = {"jdbc:postgresql": "hashtext(CAST({} AS TEXT))"}
+
 _LEAST_VALUES = {"partitions": 1, "part_rows": 1, "attempts": 0}
 
 
@@ -44,6 +53,19 @@ class InconsistentRead(RuntimeError):
     """The database kept changing while it was read."""
 
 
+class OutdatedRead(InconsistentRead):
+    """A table that a job got earlier has changed since, so the job has to start again."""
+
+
+class Fetched(NamedTuple):
+    """The ``rows`` of a query, with their count and checksum unless the check is off."""
+
+    table: Table
+    query: Query
+    rows: DataFrame
+    checksum: list | None = None
+
+
 @dataclass(frozen=True)
 class Connection:
     """The settings of one database. They may hold secrets and are kept out of ``repr``."""
@@ -63,6 +85,8 @@ class Connection:
         if "url" not in settings:
             raise ValueError(f"connection {name!r} is not configured: set {prefix}url")
         own = {key: settings.pop(key) for key in ("url", "text_digest") if key in settings}
+        if built_in := TEXT_HASHES.get(":".join(own["url"].split(":")[:2])):
+            own.setdefault("text_digest", built_in)
         for key, least in _LEAST_VALUES.items():
             own[key] = int(settings.pop(key, getattr(cls, key)))
             if own[key] < least:
@@ -73,25 +97,36 @@ class Connection:
     def relation(self, table: Table) -> str:
         return self.relations.get(table.name, table.relation)
 
-    def read(self, spark: SparkSession, tables: Sequence[Table]) -> list[DataFrame]:
-        """The ``tables`` as they all stood at one instant, each read in parts of equal size."""
+    def read(
+        self, spark: SparkSession, tables: Sequence[Table], earlier: Sequence[Fetched] = ()
+    ) -> list[Fetched]:
+        """The ``tables``, in parts of equal size, as of an instant when ``earlier`` still held."""
         queries = [self._query(spark, table) for table in tables]
         if not self.attempts:
-            return [self._parts(spark, query) for query in queries]
-        copies, stale = {}, range(len(tables))
+            parts = (self._parts(spark, query) for query in queries)
+            return list(map(Fetched, tables, queries, parts))
+        copies, fetched, stale = {}, {}, range(len(tables))
         for _ in range(self.attempts):
             for at in stale:
-                copies[at] = ScratchTable(self._parts(spark, queries[at]), fetched_checksum())
-            current = self._select(spark, checksums(queries)).collect()
-            stale = [at for at, *checksum in current if checksum != list(copies[at].metric)]
-            if not stale:
-                return [copy.read() for copy in copies.values()]
-            changed = ", ".join(self.relation(tables[at]) for at in stale)
+                parts = self._parts(spark, queries[at])
+                copies[at] = copy = ScratchTable(parts, fetched_checksum())
+                fetched[at] = Fetched(tables[at], queries[at], copy.read(), list(copy.metric))
+            checked = [*fetched.values(), *earlier]
+            if not (stale := self._stale(spark, checked)):
+                return list(fetched.values())
+            changed = ", ".join(self.relation(checked[at].table) for at in stale)
+            if stale[-1] >= len(tables):
+                raise OutdatedRead(f"{changed} changed between the reads of one job")
             log.warning("changed while being read: %s", changed)
             for at in stale:
                 copies[at].discard()
         raise InconsistentRead(f"{changed} still changed in the last of {self.attempts} attempts")
 
+    def _stale(self, spark: SparkSession, fetched: Sequence[Fetched]) -> list[int]:
+        """The places of the ``fetched`` tables that differ from the database, in order."""
+        current = self._select(spark, checksums([own.query for own in fetched])).collect()
+        return sorted(at for at, *checksum in current if checksum != fetched[at].checksum)
+
     def _query(self, spark: SparkSession, table: Table) -> Query:
         relation = self.relation(table)
         found = spark.read.jdbc(self.url, relation, properties=self.options).schema
@@ -111,6 +146,19 @@ class Connection:
         return spark.read.jdbc(self.url, f"({statement}) q", properties=self.options, **division)
 
 
+def restart_if_outdated(job: Callable[[], DataFrame], restarts: int = 2) -> DataFrame:
+    """Run ``job``, and start it again if a table that it got changes before it has all of them.
+
+    Outputs that a stopped run has published are replaced by those of the next.
+    """
+    for _ in range(restarts):
+        try:
+            return job()
+        except OutdatedRead as error:
+            log.warning("starting again: %s", error)
+    return job()
+
+
 def _under(prefix: str, settings: dict[str, str]) -> dict[str, str]:
     return {
         key.removeprefix(prefix): value for key, value in settings.items() if key.startswith(prefix)

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from metatrail.sources import filesystem, schemas
-from metatrail.sources.jdbc import Connection
+from metatrail.sources.jdbc import Connection, Fetched
 from metatrail.sources.schemas import Table
 
 DATABASE_PREFIX = "db:"
@@ -32,28 +32,28 @@ class Tables:
     """The input tables of one source.
 
     A source is a folder of Parquet tables, ``db:<connection>`` for a database, or
-    ``tables:<namespace>`` for tables in Spark's own catalog.
+    ``tables:<namespace>`` for tables in Spark's own catalog. All tables that one object reads from
+    a database stood so at one instant, or else it raises ``InconsistentRead``.
     """
 
     def __init__(self, spark: SparkSession, source: str) -> None:
         self._spark = spark
         self._source = str(source)
-        self._opened: dict[str, DataFrame] = {}
+        self._fetched: dict[str, Fetched] = {}
 
     def read(self, table: Table) -> DataFrame:
         """One table. A database is read once, however often a job asks for it."""
-        if not self._source.startswith(DATABASE_PREFIX):
-            return self._stored(table)
-        if (key := repr(table)) not in self._opened:
-            (self._opened[key],) = self.together(table)
-        return table.conform(self._opened[key])
+        return self.together(table)[0]
 
     def together(self, *tables: Table) -> list[DataFrame]:
-        """Several tables; from a database, as they all stood at one instant."""
+        """Several tables. One that changes while the others are fetched is fetched again."""
         if not self._source.startswith(DATABASE_PREFIX):
             return list(map(self._stored, tables))
-        connection = Connection.named(self._spark, self._source.removeprefix(DATABASE_PREFIX))
-        return list(map(Table.conform, tables, connection.read(self._spark, tables)))
+        if new := [table for table in tables if repr(table) not in self._fetched]:
+            connection = Connection.named(self._spark, self._source.removeprefix(DATABASE_PREFIX))
+            for fetched in connection.read(self._spark, new, list(self._fetched.values())):
+                self._fetched[repr(fetched.table)] = fetched
+        return [table.conform(self._fetched[repr(table)].rows) for table in tables]
 
     def _stored(self, table: Table) -> DataFrame:
         if self._source.startswith(NAMESPACE_PREFIX):

@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metatrail import cli
 from metatrail.functions.text import matches
 from metatrail.plans import catalog, export, export_sql, folders, folders_sql, migration, search
 from metatrail.sources import schemas
-from metatrail.sources.jdbc import SETTINGS_PREFIX, Connection, InconsistentRead
+from metatrail.sources.jdbc import SETTINGS_PREFIX, Connection, InconsistentRead, OutdatedRead
 from metatrail.sources.output import current_folder
 from metatrail.sources.prefilters import Matching
 from metatrail.sources.tables import Tables
@@ -202,6 +203,45 @@ def test_tables_of_one_job_agree_although_one_changes_after_its_read(
     assert folders.transformation_path_all(spark, "db:etl").first().directory_0 == "new"
 
 
+def test_a_later_read_fails_if_an_earlier_table_has_changed(spark, replace_table, between_parts):
+    relation = replace_table(schemas.DIRECTORIES, FOLDERS)
+    tables = Tables(spark, "db:etl")
+    assert_rows(tables.directories, FOLDERS)
+    assert tables.export_list.count()
+    between_parts.append(f"DELETE FROM {relation} {BOTH_ENDS}")
+    with pytest.raises(OutdatedRead, match=f"{relation} changed between the reads"):
+        tables.read(schemas.TRANSFORMATIONS)
+
+
+def test_the_command_line_starts_an_outdated_job_again(
+    spark, replace_table, between_parts, tmp_path, caplog
+):
+    def filed(session, source):
+        """Name the folder of each transformation."""
+        tables = Tables(session, source)
+        return tables.transformations.join(tables.directories, "id_directory")
+
+    replace_table(schemas.DIRECTORIES, [(1, 0, "old"), (2, 0, "new")])
+    owners = replace_table(schemas.TRANSFORMATIONS, [(7, 1, "load")])
+    between_parts += ["VALUES 1", f'UPDATE {owners} SET "id_directory" = 2']
+    cli.main(["filed", "db:etl", "--save", str(tmp_path / "filed")], {"filed": filed})
+    assert spark.read.parquet(str(tmp_path / "filed")).first().directory_name == "new"
+    assert caplog.messages == [f"starting again: {owners} changed between the reads of one job"]
+
+
+@pytest.mark.parametrize(
+    ("values", "digest"),
+    [
+        ({"url": "jdbc:postgresql://db.example/etl"}, "hashtext(CAST({} AS TEXT))"),
+        ({"url": "jdbc:postgresql://db.example/etl", "text_digest": "own({})"}, "own({})"),
+        ({"url": "jdbc:derby:postgresql"}, "LENGTH({})"),
+    ],
+)
+def test_a_built_in_hash_is_chosen_unless_another_is_named(spark, values, digest):
+    with with_connection(spark, **values):
+        assert Connection.named(spark, "etl").text_digest == digest
+
+
 def test_a_table_that_never_rests_fails_the_job(spark, replace_table, between_parts, tmp_path):
     relation = replace_table(schemas.TRANSFORMATIONS, FOLDERS)
     between_parts += 9 * [f'UPDATE {relation} SET "id_directory" = "id_directory" + 1']
