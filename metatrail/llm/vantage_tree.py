@@ -21,7 +21,7 @@ LEAF_SIZE = 256
 
 # Margins for rounding, in a product of unit vectors and in a distance.
 _PRODUCT_MARGIN = 1e-12
-_DISTANCE_MARGIN = 1e-5
+DISTANCE_MARGIN = 1e-5
 # Contenders are ranked exactly, and most of them dropped, whenever this many have come in.
 _MAX_CONTENDERS = 1 << 20
 
@@ -70,7 +70,8 @@ class VantageTree:
             return gaps.argmin(axis=0) == side
 
         def may_hold_better(active: np.ndarray, gaps: np.ndarray, side: int) -> np.ndarray:
-            return relaxation * (gaps[side] - _DISTANCE_MARGIN) <= _distance(contenders.bar[active])
+            radii = unit_distance(contenders.bar[active])
+            return relaxation * (gaps[side] - DISTANCE_MARGIN) <= radii
 
         # A query's own leaf comes first, since it gives the radius by which the others are pruned.
         for leaf, active in _leaves(self._root, units, everyone, is_nearer_half):
@@ -86,7 +87,7 @@ class VantageTree:
         if len(members) <= leaf_size:
             return members
         vantage = self._points[members[-1]]
-        distances = _distance(self._points[members] @ vantage)
+        distances = unit_distance(self._points[members] @ vantage)
         halves = [
             (self._build(members[half], leaf_size), distances[half[0]], distances[half[-1]])
             for half in np.array_split(np.argsort(distances, kind="stable"), 2)
@@ -154,14 +155,14 @@ def _leaves(
     if not isinstance(node, _Node):
         yield node, active
         return
-    distances = _distance(units[active] @ node.vantage)
+    distances = unit_distance(units[active] @ node.vantage)
     gaps = np.stack([np.maximum(low - distances, distances - high) for _, low, high in node.halves])
     for side, (half, _, _) in enumerate(node.halves):
         if len(entering := active[enters(active, gaps, side)]):
             yield from _leaves(half, units, entering, enters)
 
 
-def _distance(products: np.ndarray) -> np.ndarray:
+def unit_distance(products: np.ndarray) -> np.ndarray:
     """The distance of two unit vectors, from their product."""
     return np.sqrt(np.maximum(2 - 2 * products, 0))
 

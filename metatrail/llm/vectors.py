@@ -2,7 +2,8 @@
 
 The rows are dealt into *shards* and the queries into *blocks*, both of bounded size and by a hash
 of the id, so equal vectors or labels crowd nowhere. One task searches one shard for one block and
-hands on only the best rows of each query.
+hands on only the best rows of each query. Where rows and queries come with a *region*, each region
+has as many shards and blocks of its own as its size calls for.
 """
 
 from __future__ import annotations
@@ -14,14 +15,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from metatrail.operators.joins import spread
+from metatrail.operators.joins import split_join, spread
 from metatrail.sources.schemas import Table
-from metatrail.sources.scratch import ScratchTable
+from metatrail.sources.scratch import ScratchTable, materialize
 from metatrail.sources.tables import Tables
 
 EMBEDDINGS = Table(
@@ -31,7 +32,7 @@ EMBEDDINGS = Table(
     columns={"vec_id": "bigint", "embedding": "array<float>", "label": "int"},
 )
 
-_CELL = ["dimension", "shard", "block"]
+ShardSearch = Callable[[pa.Table, pa.Table], list]
 
 
 def read_embeddings(spark: SparkSession, source: str) -> DataFrame:
@@ -72,36 +73,55 @@ class Grid:
     block_components: int = 1 << 20
 
     def search(
-        self,
-        queries: ScratchTable,
-        rows: ScratchTable,
-        search_shard: Callable[[pa.Table, pa.Table], list],
-        fields: str,
+        self, queries: ScratchTable, rows: ScratchTable, search_shard: ShardSearch, fields: str
     ) -> DataFrame:
         """The columns ``fields`` that ``search_shard`` gives for each block and shard.
 
         It gets both in the order of their ids, not empty, and with vectors of one length.
         """
-        schema = to_arrow_schema(StructType.fromDDL(fields))
         cores = rows.read().sparkSession.sparkContext.defaultParallelism
         blocks = math.ceil(queries.metric / self.block_components)
         shards = math.ceil(max(rows.metric / self.shard_components, cores / blocks))
-        counts = {"shard": shards, "block": blocks}
-
-        def in_cells(table: ScratchTable, own: str, other: str) -> DataFrame:
-            placed = table.read().select(
-                "*",
-                F.size("embedding").alias("dimension"),
-                F.pmod(F.xxhash64("vec_id"), F.lit(counts[own])).cast("int").alias(own),
-                F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1))).alias(other),
-            )
-            return spread(placed, *_CELL)
-
-        def search_cell(block: pa.Table, shard: pa.Table) -> pa.Table:
-            if not (len(block) and len(shard)):
-                return schema.empty_table()
-            found = search_shard(block.sort_by("vec_id"), shard.sort_by("vec_id"))
-            return pa.table(found, schema=schema)
-
-        asking, asked = in_cells(queries, "block", "shard"), in_cells(rows, "shard", "block")
-        return asking.groupBy(_CELL).cogroup(asked.groupBy(_CELL)).applyInArrow(search_cell, fields)
+        counts = {"shards": F.lit(shards), "blocks": F.lit(blocks)}
+        sides = (table.read().withColumns(counts) for table in (queries, rows))
+        return _search_cells(*sides, search_shard, fields)
+
+    def search_regions(
+        self, queries: DataFrame, rows: DataFrame, search_shard: ShardSearch, fields: str
+    ) -> DataFrame:
+        """Like ``search``, but a query meets only the rows of its ``region``."""
+
+        def parts(side: DataFrame, components: int, name: str) -> DataFrame:
+            needed = F.ceil(F.sum(F.size("embedding") + 1) / components)
+            return side.groupBy("region").agg(needed.cast("int").alias(name))
+
+        blocks = parts(queries, self.block_components, "blocks")
+        counts = materialize(parts(rows, self.shard_components, "shards").join(blocks, "region"))
+        sides = (split_join(side, counts, "region") for side in (queries, rows))
+        return _search_cells(*sides, search_shard, fields, "region")
+
+
+def _search_cells(
+    queries: DataFrame, rows: DataFrame, search_shard: ShardSearch, fields: str, *within: str
+) -> DataFrame:
+    """Both sides have their numbers of ``shards`` and ``blocks`` as columns."""
+    schema = to_arrow_schema(StructType.fromDDL(fields))
+    cell = [*within, "dimension", "shard", "block"]
+
+    def in_cells(side: DataFrame, own: str, other: str) -> GroupedData:
+        placed = side.select(
+            "*",
+            F.size("embedding").alias("dimension"),
+            F.pmod(F.xxhash64("vec_id"), f"{own}s").cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
+        )
+        return spread(placed.drop("shards", "blocks"), *cell).groupBy(cell)
+
+    def search_cell(block: pa.Table, shard: pa.Table) -> pa.Table:
+        if not (len(block) and len(shard)):
+            return schema.empty_table()
+        found = search_shard(block.sort_by("vec_id"), shard.sort_by("vec_id"))
+        return pa.table(found, schema=schema)
+
+    asking, asked = in_cells(queries, "block", "shard"), in_cells(rows, "shard", "block")
+    return asking.cogroup(asked).applyInArrow(search_cell, fields)

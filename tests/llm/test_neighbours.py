@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from metatrail.llm import jobs, jobs_sql, vantage_tree
+from metatrail.llm import jobs, jobs_sql, neighbours, regions, vantage_tree
 from metatrail.llm.neighbours import RELAXATION, find_neighbours
 from metatrail.llm.vantage_tree import VantageTree
 from metatrail.llm.vectors import Grid, read_embeddings
@@ -62,7 +62,12 @@ def test_deep_trees_of_the_sample_vectors_keep_their_recall(spark, large_source)
     assert recall([row[::2] for row in found], [row[::2] for row in expected]) >= 0.99
 
 
-def test_many_shards_and_blocks_with_one_very_common_vector(spark):
+@pytest.fixture(params=[1000, 0], ids=["all shards", "by regions"])
+def either_plan(monkeypatch, request):
+    monkeypatch.setattr(neighbours, "MIN_ROUTED_SHARDS", request.param)
+
+
+def test_many_shards_and_blocks_with_one_very_common_vector(spark, either_plan):
     vectors = VECTORS["with ties and copies"][:300].copy()
     vectors[::3] = vectors[0]
     rows = embeddings(spark, enumerate(vectors.tolist()))
@@ -78,10 +83,45 @@ def test_many_shards_and_blocks_with_one_very_common_vector(spark):
         assert not {"CartesianProduct", "BroadcastExchange"} & set(executed_plan(found).split())
 
 
-def test_odd_rows_take_no_part_or_count_once(spark):
+@pytest.mark.parametrize(
+    ("kind", "fewest", "most"), [("on a sphere", 1, 8), ("of many lengths", 0, 1)]
+)
+def test_queries_visit_few_regions_and_miss_nothing(spark, monkeypatch, kind, fewest, most):
+    vectors = VECTORS[kind].astype(np.float32).astype(float)
+    rows, asking = embeddings(spark, enumerate(vectors.tolist())), range(0, len(vectors), 10)
+    grid = Grid((vectors.size + len(vectors)) // 12)
+    visits, route = [], regions.Regions.visits
+
+    def record(*arguments):
+        visits.append(route(*arguments))
+        return visits[0]
+
+    monkeypatch.setattr(regions.Regions, "visits", record)
+    found = find_neighbours(rows.where("vec_id % 10 = 0"), rows, 5, 1.0, grid=grid)
+    expected = [
+        (query, rank, other)
+        for query in asking
+        for best in [plain_best(vectors, vectors[query], 6)]
+        for rank, other in zip(range(1, 6), (other for other in best if other != query))
+    ]
+    assert_rows(found.drop("score"), expected)
+    # Twelve shards make 48 regions.
+    assert fewest <= visits[0].count() / len(asking) < most
+
+
+def test_the_vantage_points_are_bounded_and_other_dimensions_keep_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(regions, "MAX_COMPONENTS", 12)
+    vectors = [(number, [0.0] * (number % 6) + [1.0]) for number in range(60)]
+    placed = regions.Regions(embeddings(spark, vectors), 1000).rows.collect()
+    assert sorted((row.vec_id, row.embedding) for row in placed) == vectors
+    assert {-1} < {row.region for row in placed} <= {-1, 0, 1}
+
+
+def test_odd_rows_take_no_part_or_count_once(spark, either_plan):
     usable = [(1, [1, 0]), (1, [1, 0]), (2, [-2, 1]), (2, [5, 5]), (3, [0, 3]), (4, [1, 1, 1])]
     without_direction = [(5, [0, -0.0]), (6, [])]
     rows = with_clashing_columns(embeddings(spark, usable + without_direction + UNUSABLE_VECTORS))
     expected = [(1, 3, 0), (1, 2, -2), (2, 3, 3), (2, 1, -2), (3, 2, 3), (3, 1, 0)]
     assert_rows(find_neighbours(rows, rows).drop("rank"), expected)
+    assert_rows(find_neighbours(rows, rows, grid=Grid(5, 5)).drop("rank"), expected)
     assert_rows(find_neighbours(rows, rows.limit(0)), [])
