@@ -72,7 +72,8 @@ def tangle(spark, request):
         if request.param == "single steps":
             _take_single_steps(patch)
         if request.param == "direct":
-            patch.setattr(parts, "MAX_EDGES", 0)
+            # No cycle has so few edges, so all are found by joins.
+            patch.setattr(parts, "MAX_EDGES", 1)
         yield linked
 
 
