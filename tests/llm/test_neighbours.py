@@ -97,6 +97,7 @@ def test_queries_visit_few_regions_and_miss_nothing(spark, monkeypatch, kind, fe
         return visits[0]
 
     monkeypatch.setattr(regions.Regions, "visits", record)
+    monkeypatch.setattr(neighbours, "MIN_ROUTED_SHARDS", 12)
     found = find_neighbours(rows.where("vec_id % 10 = 0"), rows, 5, 1.0, grid=grid)
     expected = [
         (query, rank, other)
