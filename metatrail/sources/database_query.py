@@ -5,14 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from metatrail.functions.aggregates import row_count
-from metatrail.sources.prefilters import literal
+from metatrail.sources.key_ranges import KeyRanges
 from metatrail.sources.schemas import Table
 
 # A prime whose square fits into 64 bits, and one of its generators.
@@ -27,13 +26,15 @@ _CHECKSUM = f"SUM(CAST(MOD(row_digest * row_digest, {_MODULUS}) AS DECIMAL(28, 0
 class Query:
     """The ``columns`` to fetch from ``source``, a relation with its conditions.
 
-    ``digest`` is a number that the database works out from each row's values.
+    ``digest`` is a number that the database works out from each row's values. The rows are read
+    and checked in ``ranges`` of their ``key``.
     """
 
     columns: list[str]
     source: str
     key: str | None
     digest: str
+    ranges: KeyRanges = KeyRanges()
 
     @classmethod
     def of(
@@ -57,46 +58,41 @@ class Query:
         )
 
     def rows(self) -> str:
-        extras = [f"{self.key or 0} AS part_key", f"{self.digest} AS row_digest"]
+        extras = [
+            f"{self.key or 0} AS part_key",
+            f"{self.ranges.number_of(self.key)} AS key_range",
+            f"{self.digest} AS row_digest",
+        ]
         return f"SELECT {', '.join(self.columns + extras)} FROM {self.source}"
 
     def size(self) -> str:
         return f"SELECT COUNT(*) AS row_total FROM {self.source}"
 
-    def bounds(self, size: int, parts: int) -> str:
-        """The keys that begin all parts but the first, in the database's own order.
+    def bounds(self, size: int, ranges: int) -> str:
+        """The keys that begin all ranges but the first, in the database's own order.
 
         They are picked by their place among the sorted keys, so gaps and outliers do not matter.
         """
         keys = f"SELECT {self.key} AS part_key FROM {self.source} ORDER BY part_key"
         numbered = f"SELECT part_key, ROW_NUMBER() OVER () - 1 AS place FROM ({keys}) in_order"
         return f"""
-            SELECT DISTINCT part_key FROM ({numbered}) numbered
-            WHERE MOD(place, {math.ceil(size / parts)}) = 0 AND place > 0 AND part_key IS NOT NULL
+            SELECT part_key FROM ({numbered}) numbered
+            WHERE MOD(place, {math.ceil(size / ranges)}) = 0 AND place > 0 AND part_key IS NOT NULL
             ORDER BY part_key"""
 
 
-def part_conditions(bounds: Sequence[object]) -> list[str]:
-    """Conditions of which every row meets exactly one, also if its key is null or new."""
-    ends = list(map(literal, bounds))
-    if not ends:
-        return ["1 = 1"]
-    inner = [f"part_key >= {low} AND part_key < {high}" for low, high in pairwise(ends)]
-    return [f"part_key < {ends[0]} OR part_key IS NULL", *inner, f"part_key >= {ends[-1]}"]
-
-
 def checksums(queries: Sequence[Query]) -> str:
-    """Each query's number, count and checksum in one statement, and so as of one instant."""
+    """The count and checksum of each query's ranges in one statement, and so as of one instant."""
     return " UNION ALL ".join(
-        f"SELECT {number} AS query_number, COUNT(*) AS row_total, {_CHECKSUM} AS row_checksum "
-        f"FROM ({query.rows()}) selected"
+        f"SELECT {number} AS query_number, key_range, COUNT(*) AS row_total, "
+        f"{_CHECKSUM} AS row_checksum FROM ({query.rows()}) selected GROUP BY key_range"
         for number, query in enumerate(queries)
     )
 
 
-def fetched_checksum() -> Column:
-    """The same count and checksum, as an aggregate over the rows that have arrived in Spark."""
-    return F.struct(row_count(), F.expr(_CHECKSUM))
+def fetched_checksums(rows: DataFrame) -> DataFrame:
+    """The same counts and checksums, of the rows that have arrived in Spark."""
+    return rows.groupBy("key_range").agg(row_count(), F.expr(_CHECKSUM))
 
 
 def _quoted(field: StructField) -> str:

@@ -7,13 +7,14 @@ or password stands in code::
     table.<table>  where an input table lives in the database
     partitions     the most parallel reads per table
     part_rows      the fewest rows that are worth a parallel read of their own
-    attempts       how often a table is read before the job gives up on it; 0 for no check
+    attempts       how often a table is checked before the job gives up on it; 0 for no check
     text_digest    SQL that makes an integer of the text in {}, if not the database's own hash
     <option>       any JDBC option, such as user and password
 
 The parts of a read are statements of their own and may see different states of the database. So
-the rows are copied to the shared folder, and their count and checksum are held against those that
-the database gives for all tables in one statement. A table that differs is read again. The checksum
+the rows are copied to the shared folder, and the count and checksum of each small range of keys are
+held against those that the database gives for all tables in one statement. Only the ranges that
+differ are read again, so a further attempt is short and less likely to be disturbed. The checksum
 covers keys, numbers, nulls and, on PostgreSQL, a hash of each text. Standard SQL has no hash, so on
 other databases a text counts by its length unless ``text_digest`` is set.
 
@@ -29,14 +30,17 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from metatrail.sources.database_query import Query, checksums, fetched_checksum, part_conditions
+from metatrail.sources.database_query import Query, checksums, fetched_checksums
+from metatrail.sources.key_ranges import RANGES_PER_PART, KeyRanges
 from metatrail.sources.schemas import Table
-from metatrail.sources.scratch import ScratchTable
+from metatrail.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -57,13 +61,25 @@ class OutdatedRead(InconsistentRead):
     """A table that a job got earlier has changed since, so the job has to start again."""
 
 
+class RangeSum(NamedTuple):
+    key_range: int
+    rows: int
+    checksum: Decimal
+
+
 class Fetched(NamedTuple):
-    """The ``rows`` of a query, with their count and checksum unless the check is off."""
+    """The ``rows`` of a query and, unless the check is off, the ``sums`` of each occupied range."""
 
     table: Table
     query: Query
     rows: DataFrame
-    checksum: list | None = None
+    sums: frozenset[RangeSum] = frozenset()
+
+    def mended(self, ranges: Sequence[int], newer: Fetched) -> Fetched:
+        """This copy with the rows of ``newer`` in place of those in ``ranges``."""
+        rows = self.rows.where(~F.col("key_range").isin(*ranges)).union(newer.rows)
+        kept = {own for own in self.sums if own.key_range not in ranges}
+        return self._replace(rows=rows, sums=newer.sums | kept)
 
 
 @dataclass(frozen=True)
@@ -103,44 +119,60 @@ class Connection:
         """The ``tables``, in parts of equal size, as of an instant when ``earlier`` still held."""
         queries = [self._query(spark, table) for table in tables]
         if not self.attempts:
-            parts = (self._parts(spark, query) for query in queries)
+            parts = (self._parts(spark, query, query.ranges.numbers) for query in queries)
             return list(map(Fetched, tables, queries, parts))
-        copies, fetched, stale = {}, {}, range(len(tables))
-        for _ in range(self.attempts):
-            for at in stale:
-                parts = self._parts(spark, queries[at])
-                copies[at] = copy = ScratchTable(parts, fetched_checksum())
-                fetched[at] = Fetched(tables[at], queries[at], copy.read(), list(copy.metric))
-            checked = [*fetched.values(), *earlier]
-            if not (stale := self._stale(spark, checked)):
-                return list(fetched.values())
+        copies = [
+            self._copy(spark, table, query, query.ranges.numbers)
+            for table, query in zip(tables, queries)
+        ]
+        attempt = 1
+        while stale := self._stale_ranges(spark, checked := [*copies, *earlier]):
             changed = ", ".join(self.relation(checked[at].table) for at in stale)
-            if stale[-1] >= len(tables):
+            if max(stale) >= len(tables):
                 raise OutdatedRead(f"{changed} changed between the reads of one job")
+            if attempt == self.attempts:
+                raise InconsistentRead(f"{changed} still changed in the last of {attempt} attempts")
             log.warning("changed while being read: %s", changed)
-            for at in stale:
-                copies[at].discard()
-        raise InconsistentRead(f"{changed} still changed in the last of {self.attempts} attempts")
-
-    def _stale(self, spark: SparkSession, fetched: Sequence[Fetched]) -> list[int]:
-        """The places of the ``fetched`` tables that differ from the database, in order."""
-        current = self._select(spark, checksums([own.query for own in fetched])).collect()
-        return sorted(at for at, *checksum in current if checksum != fetched[at].checksum)
+            for at, ranges in stale.items():
+                newer = self._copy(spark, tables[at], queries[at], ranges)
+                copies[at] = copies[at].mended(ranges, newer)
+            attempt += 1
+        return copies
+
+    def _stale_ranges(self, spark: SparkSession, copies: Sequence[Fetched]) -> dict[int, list[int]]:
+        """The ranges that differ from the database, by the place of each copy that has any."""
+        differing = [set(copy.sums) for copy in copies]
+        for at, *sums in self._select(spark, checksums([copy.query for copy in copies])).collect():
+            differing[at] ^= {RangeSum(*sums)}
+        return {
+            at: sorted({own.key_range for own in sums}) for at, sums in enumerate(differing) if sums
+        }
 
     def _query(self, spark: SparkSession, table: Table) -> Query:
         relation = self.relation(table)
         found = spark.read.jdbc(self.url, relation, properties=self.options).schema
-        return Query.of(spark, table, relation, found, self.text_digest)
+        query = Query.of(spark, table, relation, found, self.text_digest)
+        return replace(query, ranges=self._ranges(spark, query))
 
-    def _parts(self, spark: SparkSession, query: Query) -> DataFrame:
-        """Rows with one key stay in one part, so a table's columns always come from one state."""
-        bounds = []
+    def _ranges(self, spark: SparkSession, query: Query) -> KeyRanges:
+        """Rows with one key stay in one range, so a table's columns always come from one state."""
         if query.key and self.partitions > 1:
             (size,) = self._select(spark, query.size()).first()
             if (parts := min(self.partitions, size // self.part_rows)) > 1:
-                keys = self._select(spark, query.bounds(size, parts))
-                bounds = [key for (key,) in keys.collect()]
-        return self._select(spark, query.rows(), predicates=part_conditions(bounds))
+                keys = self._select(spark, query.bounds(size, parts * RANGES_PER_PART))
+                return KeyRanges([key for (key,) in keys.collect()], parts)
+        return KeyRanges()
+
+    def _copy(
+        self, spark: SparkSession, table: Table, query: Query, ranges: Sequence[int]
+    ) -> Fetched:
+        rows = materialize(self._parts(spark, query, ranges))
+        sums = frozenset(RangeSum(*row) for row in fetched_checksums(rows).collect())
+        return Fetched(table, query, rows, sums)
+
+    def _parts(self, spark: SparkSession, query: Query, ranges: Sequence[int]) -> DataFrame:
+        conditions = query.ranges.conditions("part_key", ranges)
+        return self._select(spark, query.rows(), predicates=conditions)
 
     def _select(self, spark: SparkSession, statement: str, **division) -> DataFrame:
         return spark.read.jdbc(self.url, f"({statement}) q", properties=self.options, **division)

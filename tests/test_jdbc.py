@@ -182,6 +182,36 @@ def test_a_table_that_changes_between_its_parts_is_read_again(
     assert caplog.messages == [f"changed while being read: {relation}"]
 
 
+@pytest.mark.parametrize(
+    ("change", "fetched_again"),
+    [
+        ('UPDATE {} SET "id_directory_parent" = 7 WHERE "id_directory" IN (3, 14, 300, 500)', 30),
+        ('UPDATE {} SET "id_directory" = 5000 WHERE "id_directory" = 100', 9),
+        ('DELETE FROM {} WHERE "id_directory" BETWEEN 20 AND 39', 0),
+        ("INSERT INTO {} VALUES (NULL, 0, NULL)", 11),
+    ],
+    ids=["scattered updates", "key moved to a later part", "emptied ranges", "new null key"],
+)
+def test_only_the_ranges_that_changed_are_fetched_again(
+    spark, database, replace_table, between_parts, fetched, change, fetched_again
+):
+    relation = replace_table(schemas.DIRECTORIES, [(key, 0, "x") for key in range(960)])
+    between_parts.append(change.format(relation))
+    read = Tables(spark, "db:etl").directories
+    assert rows_of(read) == rows_of(spark.read.jdbc(database, relation))
+    assert list(map(len, fetched[1:])) == [fetched_again]
+
+
+def test_a_change_during_the_second_attempt_is_mended_in_the_third(
+    spark, database, replace_table, between_parts, fetched
+):
+    relation = replace_table(schemas.DIRECTORIES, [(key, 0, "x") for key in range(960)])
+    between_parts += [f'DELETE FROM {relation} WHERE "id_directory" = {key}' for key in (5, 900)]
+    read = Tables(spark, "db:etl").directories
+    assert rows_of(read) == rows_of(spark.read.jdbc(database, relation))
+    assert list(map(len, fetched)) == [960, 9, 9]
+
+
 def test_a_hash_of_the_database_catches_edits_of_equal_length(spark, replace_table, between_parts):
     types = {"createTableColumnTypes": "directory_name VARCHAR(9)"}
     relation = replace_table(schemas.DIRECTORIES, FOLDERS, **types)
