@@ -38,14 +38,19 @@ def exact_copies(
     texts count in full, other columns are ignored, and no rows give no rows.
     """
     rows = _with_content(docs, digest)
-    winners = _winners(rows, salts)
-    groups = materialize(winners.drop("content"))
+    # Each row goes through the stages twice: with its content to form the group, and without it as
+    # a member. So the texts are read, normalised and hashed only once.
+    doubled = rows.withColumn("member", F.explode(F.array(F.lit(None), "key")))
+    doubled = doubled.withColumn("content", F.when(F.isnull("member"), F.col("content")))
+    combined = materialize(_winners(doubled, salts, "member").drop("content"))
+    groups = combined.where("member IS NULL").drop("member")
     # The stages have compared all contents. A digest that they found on a single content can
     # stand for it, which spares shuffling the texts again.
     if groups.groupBy("digest").count().where("count > 1").isEmpty():
-        members = split_join(rows.select("key", "digest").distinct(), groups, "digest")
+        listed = combined.where("member IS NOT NULL").selectExpr("member AS key", "digest")
+        members = split_join(listed, groups, "digest")
     else:
-        members = split_join(rows.distinct(), winners, ["digest", "content"])
+        members = split_join(rows.distinct(), _winners(rows, salts), ["digest", "content"])
     return members.select(
         "key.doc_id",
         F.col("winner.key.doc_id").alias("keep_id"),
@@ -69,8 +74,8 @@ def _with_content(docs: DataFrame, digest: Callable[[Column], Column]) -> DataFr
     ).withColumn("digest", digest(F.col("content")))
 
 
-def _winners(rows: DataFrame, salts: int) -> DataFrame:
-    """The ``winner`` and ``group_size`` of each ``digest`` and ``content``.
+def _winners(rows: DataFrame, salts: int, *more: str) -> DataFrame:
+    """The ``winner`` and ``group_size`` of each ``digest``, ``content`` and ``more``.
 
     All rows of a task have the same salt, so the map side of the first aggregation is a complete
     local deduplication.
@@ -80,9 +85,9 @@ def _winners(rows: DataFrame, salts: int) -> DataFrame:
     rank = F.struct((-F.col("length")).alias("shortness"), "key")
     salted = (
         rows.withColumn("salt", F.spark_partition_id() % salts)
-        .groupBy("digest", "content", "salt")
+        .groupBy("digest", "content", *more, "salt")
         .agg(F.min(rank).alias("winner"), row_count().alias("group_size"))
     )
-    return salted.groupBy("digest", "content").agg(
+    return salted.groupBy("digest", "content", *more).agg(
         F.min("winner").alias("winner"), F.sum("group_size").alias("group_size")
     )

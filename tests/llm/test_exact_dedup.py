@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from metatrail.llm import jobs, jobs_sql
 from metatrail.llm.exact_dedup import drop_exact_copies, exact_copies
 from tests.llm.support import numbered, odd_documents, uses_python
-from tests.support import AS_IF_LARGE, assert_matches_sql, assert_rows, settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, assert_rows, settings, stored_plans
 
 
 def test_the_job_matches_its_sql_without_python(spark, sample_source):
@@ -16,6 +16,13 @@ def test_the_job_matches_its_sql_without_python(spark, sample_source):
     assert not uses_python(result)
 
 
+def test_the_texts_are_read_and_normalised_once(spark, sample_source):
+    with stored_plans() as plans:
+        result = jobs.exact_dedup(spark, sample_source)
+    assert "".join(plans).count("regexp_replace") == 1
+    assert not any(sample_source in path for path in result.inputFiles())
+
+
 @pytest.mark.parametrize("options", [{}, {"digest": F.length}], ids=["sha256", "colliding"])
 def test_contents_decide_and_the_longest_original_stays(spark, options):
     texts = ["a b", "ab", "a\x0b\x0cb", "a\r\nb", "A b", "a\xa0b", "ba", "b a"]
