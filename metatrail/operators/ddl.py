@@ -36,13 +36,13 @@ def plain_statements(catalog: DataFrame) -> DataFrame:
 
 def full_statements(catalog: DataFrame) -> DataFrame:
     """Each table's ``ddl`` with its schema, quoted names, numeric precision and defaults."""
-    return catalog.groupBy(TABLE_KEY).agg(_create_table(_qualified_name('"'), full_definition()))
+    return catalog.groupBy(TABLE_KEY).agg(_create_table(qualified_name('"'), full_definition()))
 
 
 def spark_statements(catalog: DataFrame) -> DataFrame:
     """Each table's ``ddl`` in Spark SQL, and how many of its columns had to become text."""
     return catalog.groupBy(TABLE_KEY).agg(
-        _create_table(_qualified_name("`"), spark_definition()),
+        _create_table(qualified_name("`"), spark_definition()),
         F.count_if(spark_type().isNull()).alias("fallback_columns"),
     )
 
@@ -109,5 +109,5 @@ def _create_table(name: Column, definition: Column) -> Column:
     return spell("CREATE TABLE ", name, " (", definitions, ");").alias("ddl")
 
 
-def _qualified_name(quote: str) -> Column:
+def qualified_name(quote: str) -> Column:
     return spell(quoted("table_schema", quote), ".", quoted("table_name", quote))

@@ -1,7 +1,7 @@
 """What the catalog jobs return on their first run, in DuckDB's SQL."""
 
 from metatrail.plans.defaults import CORE_SCHEMA, PAST_INSTANT
-from metatrail.plans.shared_sql import MERGED_CATALOG, PLAIN_DDL
+from metatrail.plans.shared_sql import LENGTH, MERGED_CATALOG, NOT_NULL, PLAIN_DDL, quoted
 
 CATALOG_MERGE_CHANGES = f"SELECT * FROM {MERGED_CATALOG}"
 
@@ -70,3 +70,48 @@ FROM (
 WHERE op IS DISTINCT FROM 'drop'
 GROUP BY table_schema, table_name
 """
+
+_DEFINITIONS = f"""
+    table_schema, table_name, column_name, ordinal_position AS place, column_default AS preset,
+    {NOT_NULL} AS required,
+    data_type || coalesce({LENGTH}, CASE WHEN data_type = 'numeric'
+        THEN '(' || numeric_precision || ',' || coalesce(numeric_scale, 0) || ')' END, '') AS kind
+"""
+
+CATALOG_UPGRADE_SCRIPT = f"""
+WITH paired AS (
+    SELECT table_schema, table_name, column_name, coalesce(n.place, o.place) AS turn,
+           o.place IS NULL AS added, n.place IS NULL AS dropped,
+           NOT dropped AND n.kind IS NULL AND (added OR o.kind IS NOT NULL) AS untyped,
+           n.kind IS NOT NULL AND n.kind IS DISTINCT FROM o.kind AS retyped,
+           {quoted("column_name")} AS name,
+           name || ' ' || n.kind || coalesce(' DEFAULT ' || n.preset, '') || n.required AS spelt,
+           'ALTER COLUMN ' || name AS head,
+           CASE WHEN added THEN 'ADD COLUMN ' || spelt
+                WHEN dropped THEN 'DROP COLUMN ' || name
+                ELSE nullif(concat_ws(', ',
+                    CASE WHEN o.preset IS NOT NULL AND (retyped OR n.preset IS NULL)
+                         THEN head || ' DROP DEFAULT' END,
+                    CASE WHEN retyped THEN head || ' TYPE ' || n.kind END,
+                    CASE WHEN retyped OR n.preset IS DISTINCT FROM o.preset
+                         THEN head || ' SET DEFAULT ' || n.preset END,
+                    CASE WHEN n.required > o.required THEN head || ' SET NOT NULL'
+                         WHEN n.required < o.required THEN head || ' DROP NOT NULL' END), '')
+                END AS step
+    FROM (SELECT {_DEFINITIONS} FROM catalog_columns) o
+    FULL JOIN (SELECT {_DEFINITIONS} FROM {MERGED_CATALOG}) n
+        USING (table_schema, table_name, column_name)
+)
+SELECT table_schema, table_name,
+       CASE WHEN bool_and(added) THEN 'created' WHEN bool_and(dropped) THEN 'dropped'
+            ELSE 'changed' END AS status,
+       count(*) FILTER (untyped) AS untyped_columns,
+       CASE WHEN bool_and(added) THEN 'CREATE TABLE ' || target
+                 || ' (' || string_agg(spelt, ', ' ORDER BY turn, column_name) || ');'
+            WHEN bool_and(dropped) THEN 'DROP TABLE ' || target || ';'
+            ELSE 'ALTER TABLE ' || target
+                 || ' ' || string_agg(step, ', ' ORDER BY turn, column_name) || ';' END AS ddl
+FROM (SELECT *, {quoted("table_schema")} || '.' || {quoted("table_name")} AS target FROM paired)
+GROUP BY table_schema, table_name, target
+HAVING count(step) > 0 OR bool_or(untyped)
+"""

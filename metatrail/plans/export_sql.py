@@ -9,16 +9,13 @@ from metatrail.plans.shared_sql import (
     NOT_NULL,
     PLAIN_DDL,
     create_table,
+    quoted,
 )
 
 
-def _quoted(name: str, quote: str) -> str:
-    return f"'{quote}' || replace({name}, '{quote}', '{quote * 2}') || '{quote}'"
-
-
 def _quoted_statement(quote: str, data_type: str) -> str:
-    table = f"{_quoted('table_schema', quote)} || '.' || {_quoted('table_name', quote)}"
-    column = _quoted("column_name", quote)
+    table = f"{quoted('table_schema', quote)} || '.' || {quoted('table_name', quote)}"
+    column = quoted("column_name", quote)
     return create_table(table, f"{column} || ' ' || {data_type} || {NOT_NULL}")
 
 

@@ -44,6 +44,10 @@ LENGTH = "'(' || character_maximum_length || ')'"
 NOT_NULL = "if(is_nullable = 'NO', ' NOT NULL', '')"
 
 
+def quoted(name: str, quote: str = '"') -> str:
+    return f"'{quote}' || replace({name}, '{quote}', '{quote * 2}') || '{quote}'"
+
+
 def create_table(name: str, definition: str) -> str:
     """An aggregate that gives a table's statement from the ``definition`` of each column."""
     columns = f"string_agg({definition}, ', ' ORDER BY ordinal_position, column_name)"
