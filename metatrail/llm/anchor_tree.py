@@ -19,6 +19,9 @@ _ROUNDING_MARGIN = 1e-9
 # The cheapest number types, each with the bound below which it holds all whole numbers.
 _EXACT_BELOW = {np.float32: 2.0**24, np.float64: 2.0**53, np.int64: 2.0**63}
 
+# So many components are gathered and scored at a time, which keeps them in the processor's cache.
+_SLICE_COMPONENTS = 1 << 15
+
 Window = tuple[int, int]
 
 
@@ -48,7 +51,7 @@ def rescored_candidates(
             if low <= high:
                 overlaps |= (highest >= low) & (lowest <= high)
         chosen = np.flatnonzero(overlaps & eligible(anchor))
-        scores = (candidates.take(chosen, axis=0) @ anchors[anchor]).astype(np.int64)
+        scores = _scores(candidates, chosen, anchors[anchor])
         lowest[chosen] = highest[chosen] = scores
         waiting += [(child, lowest, highest) for child in children[anchor]]
         yield anchor, chosen, scores
@@ -78,6 +81,13 @@ def spanning_tree(points: np.ndarray) -> tuple[list[list[int]], np.ndarray]:
     return children, np.linalg.norm(points - points[parents], axis=1)
 
 
+def _scores(candidates: np.ndarray, chosen: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    scores, step = np.empty(len(chosen), np.int64), _SLICE_COMPONENTS // (len(anchor) + 1) + 1
+    for start in range(0, len(chosen), step):
+        scores[start : start + step] = candidates.take(chosen[start : start + step], 0) @ anchor
+    return scores
+
+
 def _exact_type(largest_score: float) -> type:
     """No partial sum of a product exceeds the product of the norms, so none is rounded."""
     for number_type, bound in _EXACT_BELOW.items():
