@@ -3,10 +3,15 @@
 A negative that scores about as high as the positive is likely to be mislabelled, and one that
 scores far lower teaches nothing. So each positive opens a window of scores below its own. Vectors
 are quantised first, which makes every score a whole number and every result exact.
+
+An anchor looks for positives only among the rows of its label. For negatives in a table of many
+shards it first searches a pilot share of the rows. What it finds there raises the lower end of each
+window, so that the bounds rule out more of the other rows and fewer finds are shuffled.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -17,11 +22,16 @@ from pyspark.sql import functions as F
 
 from metatrail.llm.anchor_tree import rescored_candidates
 from metatrail.llm.ranking import first_ranked
-from metatrail.llm.vectors import Grid, matrix_of, store_vectors, usable_vectors
+from metatrail.llm.vectors import Grid, ShardSearch, matrix_of, store_vectors, usable_vectors
 from metatrail.sources.scratch import ScratchTable, materialize
 
+# With fewer shards than this, a pilot saves too few finds to pay for its pass.
+MIN_PILOTED_SHARDS = 16
+
 _LARGEST_SCORE = 2**63 - 1
+_REGIONS_PER_SHARD = 16
 _WINDOW = ["anchor_id", "window"]
+_FOUND = "anchor_id bigint, window bigint, vec_id bigint, score bigint"
 
 
 @dataclass(frozen=True)
@@ -62,23 +72,15 @@ def mine_hard_negatives(
     anchors, rows = (
         usable_vectors(side, "label").withColumn("embedding", quantised) for side in (anchors, rows)
     )
-    candidates = store_vectors(rows)
-    any_score = f"array((0L AS window, {-_LARGEST_SCORE}L AS low, {_LARGEST_SCORE}L AS high))"
-    asking = store_vectors(anchors.withColumn("windows", F.expr(any_score)))
-    positives = _best_in_windows(asking, candidates, np.equal, mining.positives, grid)
-    positives = materialize(
-        positives.selectExpr("anchor_id", "vec_id AS window", "score AS positive_score")
-    )
-
+    anchors, candidates = materialize(anchors), store_vectors(rows)
+    positives = materialize(_positives(anchors, candidates, mining.positives, grid))
     share = "positive_score::decimal(19) * {} / 100"
-    window = f"""(window,
-        bigint(ceil({share.format(mining.lowest_percent)})) AS low,
-        bigint(floor({share.format(mining.highest_percent)})) AS high)"""
-    windows = positives.groupBy(F.col("anchor_id").alias("vec_id")).agg(
-        F.collect_list(F.expr(window)).alias("windows")
+    windows = positives.selectExpr(
+        *_WINDOW,
+        f"bigint(ceil({share.format(mining.lowest_percent)})) AS low",
+        f"bigint(floor({share.format(mining.highest_percent)})) AS high",
     )
-    asking = store_vectors(asking.read().drop("windows").join(windows, "vec_id"))
-    negatives = _best_in_windows(asking, candidates, np.not_equal, mining.negatives, grid)
+    negatives = _negatives(anchors, windows, candidates, mining.negatives, grid)
     return negatives.join(positives, _WINDOW).selectExpr(
         "anchor_id",
         "window AS positive_id",
@@ -89,14 +91,46 @@ def mine_hard_negatives(
     )
 
 
-def _best_in_windows(
-    anchors: ScratchTable,
-    candidates: ScratchTable,
-    labels_fit: Callable[[np.ndarray, int], np.ndarray],
-    count: int,
-    grid: Grid,
+def _positives(anchors: DataFrame, candidates: ScratchTable, count: int, grid: Grid) -> DataFrame:
+    """Rare labels share a region, and the region of a common one is divided into shards."""
+    regions = math.ceil(candidates.metric / grid.shard_components) * _REGIONS_PER_SHARD
+    region = F.pmod(F.xxhash64(F.col("label").cast("bigint")), F.lit(regions))
+    any_score = f"array((0L AS window, {-_LARGEST_SCORE}L AS low, {_LARGEST_SCORE}L AS high))"
+    asking = anchors.withColumns({"region": region, "windows": F.expr(any_score)})
+    asked = candidates.read().withColumn("region", region)
+    found = grid.search_regions(asking, asked, _window_search(np.equal, count), _FOUND)
+    return _best(found, count).selectExpr("anchor_id", "vec_id window", "score positive_score")
+
+
+def _negatives(
+    anchors: DataFrame, windows: DataFrame, candidates: ScratchTable, count: int, grid: Grid
 ) -> DataFrame:
-    """The first ``count`` candidates in each of the anchors' ``windows``, ``low`` to ``high``."""
+    """Of n shards the pilot takes the square root, which leaves the fewest finds in all."""
+
+    def search(open_windows: DataFrame, rows: ScratchTable) -> DataFrame:
+        listed = open_windows.groupBy(F.col("anchor_id").alias("vec_id")).agg(
+            F.collect_list(F.struct("window", "low", "high")).alias("windows")
+        )
+        asking = store_vectors(anchors.join(listed, "vec_id"))
+        return grid.search(asking, rows, _window_search(np.not_equal, count), _FOUND)
+
+    shards = candidates.metric // grid.shard_components
+    if shards < MIN_PILOTED_SHARDS:
+        return _best(search(windows, candidates), count)
+    in_pilot = F.pmod(F.hash("vec_id"), F.lit(math.isqrt(shards))) == 0
+    pilot, others = (store_vectors(candidates.read().where(own)) for own in (in_pilot, ~in_pilot))
+    first = materialize(_best(search(windows, pilot), count))
+    last = first.where(F.col("rank") == count).select(*_WINDOW, "score")
+    narrowed = windows.join(last, _WINDOW, "left").withColumn("low", F.coalesce("score", "low"))
+    return _best(first.drop("rank").unionByName(search(narrowed, others)), count)
+
+
+def _best(found: DataFrame, count: int) -> DataFrame:
+    return first_ranked(found, _WINDOW, [F.desc("score"), "vec_id"], count)
+
+
+def _window_search(labels_fit: Callable[[np.ndarray, int], np.ndarray], count: int) -> ShardSearch:
+    """Find the first ``count`` candidates in each of the anchors' ``windows``."""
 
     def search_shard(block: pa.Table, shard: pa.Table) -> list:
         anchor_ids, anchor_labels = block["vec_id"].to_numpy(), block["label"].to_numpy()
@@ -115,9 +149,7 @@ def _best_in_windows(
                 found.append(np.stack(np.broadcast_arrays(*columns)))
         return list(np.hstack(found))
 
-    fields = "anchor_id bigint, window bigint, vec_id bigint, score bigint"
-    found = grid.search(anchors, candidates, search_shard, fields)
-    return first_ranked(found, _WINDOW, [F.desc("score"), "vec_id"], count)
+    return search_shard
 
 
 def _highest(scores: np.ndarray, low: int, high: int, count: int) -> np.ndarray:

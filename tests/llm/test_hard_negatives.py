@@ -65,7 +65,8 @@ def test_the_job_matches_its_sql(spark, large_source):
     assert_matches_sql(triples, large_source, jobs_sql.HARD_NEGATIVES)
 
 
-def test_many_shards_and_blocks_with_ties_and_one_very_common_label(spark):
+@pytest.mark.parametrize("grid", [Grid(200, 90), Grid(50, 90)], ids=["one pass", "with a pilot"])
+def test_many_shards_and_blocks_with_ties_and_one_very_common_label(spark, grid):
     rng = np.random.default_rng(2)
     vectors, labels = rng.normal(size=(240, 3)), np.maximum(rng.integers(-3, 4, size=240), 0)
     vectors[::3] = vectors[0]
@@ -73,10 +74,19 @@ def test_many_shards_and_blocks_with_ties_and_one_very_common_label(spark):
     mining = Mining(positives=3, negatives=4, lowest_percent=20, highest_percent=100, scale=2)
     table = embeddings(spark, rows)
     with settings(spark, AS_IF_LARGE):
-        triples = mine_hard_negatives(table.where("vec_id % 4 = 0"), table, mining, Grid(200, 90))
+        triples = mine_hard_negatives(table.where("vec_id % 4 = 0"), table, mining, grid)
         assert_rows(triples, plain_triples(rows[::4], rows, mining))
 
 
+def test_rare_labels_meet_across_types_and_a_pilot_may_leave_windows_unfilled(spark):
+    rng = np.random.default_rng(5)
+    rows = list(zip(range(200), rng.normal(size=(200, 3)).tolist(), 2 * list(range(-50, 50))))
+    mining, table = Mining(negatives=6, lowest_percent=70, scale=8), embeddings(spark, rows)
+    anchors = table.where("vec_id % 2 = 0").withColumn("label", table["label"].cast("bigint"))
+    triples = mine_hard_negatives(anchors, table, mining, Grid(50, 400))
+    assert_rows(triples, plain_triples(rows[::2], rows, mining))
+
+
 def test_odd_rows_take_no_part_and_a_window_includes_both_ends(spark):
     alike = [(0, [1, 0], 0), (0, [1, 0], 0), (1, [10, 0], 0), (2, [0, 0], 0), (3, [-10, 0], 0)]
     others = [(10 + x, [x, 7], 1) for x in (-5, 0, 2, 3, 9, 10)] + [(13, [4, 4], 2)]
