@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from metatrail.operators import graph
 from metatrail.operators.graph import junctions, messages, parts, peeling
+from metatrail.operators.graph.parts import MAX_EDGES
 from metatrail.plans import lineage, lineage_sql
 from tests.support import assert_rows, frame, rows_of, run_sql, stored_plans
 
@@ -133,6 +134,8 @@ def test_small_parts_are_settled_and_large_ones_given_back(spark, monkeypatch):
 
 
 def test_rings_that_feed_each_other_take_one_attempt(spark, monkeypatch):
+    # The tangle fixture keeps its lower bound in place until the module ends.
+    monkeypatch.setattr(parts, "MAX_EDGES", MAX_EDGES)
     rings = [([f"{a}{n}"], [f"{b}{n}"]) for n in range(40) for a, b in ("AB", "BA")]
     feeds = [([f"A{n}"], [f"A{later}" for later in range(n + 1, 40)]) for n in range(39)]
     linked = _link(spark, [node for (node,), _ in rings], rings + feeds)
