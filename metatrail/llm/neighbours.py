@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by inner product, with a vantage-point tree in each shard.
 
-Rows that fill many shards are first divided into regions. A query searches its own region and
-the longest rows, and then only the regions in which something could beat what it found there.
+The rows are first divided into regions. A query searches its own region and the longest rows, and
+then only the regions in which something could beat what it found there.
 """
 
 from __future__ import annotations
@@ -21,10 +21,11 @@ from metatrail.sources.scratch import materialize
 NEIGHBOURS = 20
 RELAXATION = 2.0
 
-# With fewer shards than this, visiting all of them costs less than a second pass.
+# With fewer shards than this, visiting all of them costs less than a second pass. Only an exact
+# search takes that shortcut: a relaxed one would miss other rows there than it does by regions.
 MIN_ROUTED_SHARDS = 16
 
-_REGIONS_PER_SHARD = 4
+_REGIONS_PER_SHARD, _FEWEST_REGIONS = 4, 16
 _FOUND = "query_id bigint, vec_id bigint, score double"
 
 
@@ -41,7 +42,8 @@ def find_neighbours(
     Both inputs have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank``, ``vec_id`` and
     ``score``, the product of the original vectors in double precision. Ties go to the smaller id,
     and the row with the query's own id is left out. A ``relaxation`` of 1 gives the true
-    neighbours; a higher one skips more regions and more of each tree, and may miss some.
+    neighbours; a higher one skips more regions and more of each tree, and may miss some. It does
+    so by the same method for any number of rows.
 
     Rows with a null id, or a vector that is null, empty, zero or has a null or non-finite
     component, take no part. Only vectors of equal length are compared. Of rows that share an id the
@@ -68,10 +70,10 @@ def find_neighbours(
     # A query's bar is the score that a row must reach to be of any use to it.
     asking, asked = store_vectors(queries.withColumn("bar", F.lit(-math.inf))), store_vectors(rows)
     shards = asked.metric // grid.shard_components
-    if shards < MIN_ROUTED_SHARDS:
+    if relaxation == 1 and shards < MIN_ROUTED_SHARDS:
         return nearest(grid.search(asking, asked, search_shard, _FOUND))
 
-    regions = Regions(asked.read(), _REGIONS_PER_SHARD * shards)
+    regions = Regions(asked.read(), max(_REGIONS_PER_SHARD * shards, _FEWEST_REGIONS))
     homes = materialize(regions.homes(asking.read()))
     first = grid.search_regions(regions.first_visits(homes), regions.rows, search_shard, _FOUND)
     at_home = materialize(nearest(first))

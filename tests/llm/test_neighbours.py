@@ -126,3 +126,12 @@ def test_odd_rows_take_no_part_or_count_once(spark, either_plan):
     assert_rows(find_neighbours(rows, rows).drop("rank"), expected)
     assert_rows(find_neighbours(rows, rows, grid=Grid(5, 5)).drop("rank"), expected)
     assert_rows(find_neighbours(rows, rows.limit(0)), [])
+
+
+def test_a_relaxed_search_finds_the_same_rows_on_both_sides_of_the_shortcut(spark, monkeypatch):
+    rows, found = embeddings(spark, enumerate(VECTORS["on a sphere"][:1500].tolist())), []
+    for fewest in (1000, 0):
+        monkeypatch.setattr(neighbours, "MIN_ROUTED_SHARDS", fewest)
+        relaxed = find_neighbours(rows.where("vec_id % 10 = 0"), rows, 5, 8.0, 8, Grid(2500))
+        found.append(sorted(relaxed.collect()))
+    assert len(found[0]) == 150 * 5 and found[0] == found[1]
