@@ -15,6 +15,7 @@ from metatrail.operators.graph.messages import both_ways, gather, send, spread_v
 from metatrail.operators.graph.parts import Neighbours, reachable, strong_components
 from metatrail.operators.joins import split_join
 from metatrail.operators.steps import link_edges, step_attributes, step_node
+from metatrail.session import without_broadcasts
 from metatrail.sources.schemas import STEP_KEY
 from metatrail.sources.scratch import materialize
 
@@ -75,6 +76,12 @@ def _on_cycles(onward: Neighbours, back: Neighbours) -> Iterator[int]:
 
 
 def _problems_by_joins(steps: DataFrame, links: DataFrame) -> DataFrame:
+    """Every pass joins tables as large as the transformation, so none goes through the driver."""
+    with without_broadcasts(steps.sparkSession):
+        return materialize(_problems_by_chains(steps, links))
+
+
+def _problems_by_chains(steps: DataFrame, links: DataFrame) -> DataFrame:
     """Inside an unbranched chain, positions tell what reaches what.
 
     So only the graph between the chains is searched link by link.

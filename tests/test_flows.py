@@ -6,13 +6,13 @@ from itertools import pairwise
 
 import pytest
 
-from metatrail.operators import flows
+from metatrail.operators import flows, wiring
 from metatrail.operators.column_lineage import by_links, slots, trace_linked_columns
 from metatrail.operators.graph.chains import follow
 from metatrail.operators.wiring import wiring_problems
 from metatrail.sources.schemas import ATTRIBUTES, CATALOG, STEP_LINKS
 from metatrail.sources.scratch import ScratchTable
-from tests.support import assert_rows, attribute_rows, frame, rows_of
+from tests.support import assert_rows, attribute_rows, executed_plan, frame, rows_of, stored_plans
 
 FIELDS = ["A", "B", "C", "D"]
 LOOKED_UP = [("s", "known", field, 1) for field in FIELDS[:2]]
@@ -151,3 +151,18 @@ def test_pointers_end_at_their_root_or_at_the_smallest_node_of_a_ring(spark):
     assert_rows(ways.where("node > 99"), [(node, 169, 2 * (169 - node)) for node, _ in line])
     circling = [(node, 10) for node in [1, 2, *range(10, 31)]]
     assert_rows(ways.where("node < 99").drop("distance"), [*circling, (5, 5)])
+
+
+def test_a_large_transformation_is_checked_without_passing_through_the_driver(spark):
+    steps = frame(
+        spark,
+        "id_transformation bigint, id_step bigint, is_input boolean, is_output boolean",
+        [(7, 0, True, False), (7, 1, False, True), (7, 2, False, True)],
+    )
+    links = frame(spark, STEP_LINKS, [(0, 7, 0, 1, True)])
+    before = spark.conf.getAll
+    with stored_plans() as plans:
+        problems = wiring._problems_by_joins(steps, links)
+    assert_rows(problems, [(7, 2, "no_input")])
+    assert "BroadcastExchange" not in "".join([*plans, executed_plan(problems)])
+    assert spark.conf.getAll == before
