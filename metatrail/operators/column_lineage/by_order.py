@@ -11,6 +11,8 @@ field that a great many steps use.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ _VERSION = [*_FIELD, "version"]
 def trace_columns(attributes: DataFrame, catalog: DataFrame) -> DataFrame:
     """The lineage of all written columns, taking the steps in the order of their ids."""
     fields = read_step_fields(attributes, catalog)
+    fields = replace(fields, offers=materialize(fields.offers))
     flows = materialize(_flows(fields.steps))
     uses = _with_versions(fields.written, fields.renames, flows)
     wanted = uses.where("target IS NOT NULL").selectExpr(

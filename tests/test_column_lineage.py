@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from metatrail.operators.column_lineage import trace_columns, trace_linked_columns
+from metatrail.operators.column_lineage import step_fields, trace_columns, trace_linked_columns
 from metatrail.plans.lineage import (
     column_change_propagation,
     column_level_lineage,
@@ -337,3 +337,11 @@ def test_odd_and_empty_tables(spark, awkward_source, empty_source, job):
 
 def test_no_changes_reach_no_columns(spark, empty_source):
     assert column_change_propagation(spark, empty_source).count() == 0
+
+
+def test_the_catalog_is_shuffled_once_for_its_column_lists(spark):
+    columns = [("a", "t", "y", 2), ("a", "t", "z", 1), ("b", "T", "x", 3), ("b", "T", "Z", 4)]
+    tables = step_fields._columns_by_table(frame(spark, CATALOG, columns))
+    assert executed_plan(tables).count("Exchange") == 1
+    lists = {row.source_schema: row.columns for row in tables.collect()}
+    assert lists == {"A": ["Z", "Y"], "B": ["X", "Z"], "": ["Z", "Y", "X"]}

@@ -166,3 +166,10 @@ def test_a_large_transformation_is_checked_without_passing_through_the_driver(sp
     assert_rows(problems, [(7, 2, "no_input")])
     assert "BroadcastExchange" not in "".join([*plans, executed_plan(problems)])
     assert spark.conf.getAll == before
+
+
+def test_tasks_return_finished_lineage_that_needs_no_further_shuffle(spark):
+    flow = {7: ([("input", "A", "B"), ("output", "A", "B")], {(0, 1)})}
+    lineage = trace_linked_columns(*tables_of(spark, flow), frame(spark, CATALOG, LOOKED_UP))
+    assert_rows(lineage, [(7, 1, None, "TARGET", "A", "A", 0, "column", None, "T0", "A", False)])
+    assert "Exchange" not in executed_plan(lineage)
