@@ -12,7 +12,15 @@ from metatrail.operators.graph.chains import follow
 from metatrail.operators.wiring import wiring_problems
 from metatrail.sources.schemas import ATTRIBUTES, CATALOG, STEP_LINKS
 from metatrail.sources.scratch import ScratchTable
-from tests.support import assert_rows, attribute_rows, executed_plan, frame, rows_of, stored_plans
+from tests.support import (
+    assert_rows,
+    attribute_rows,
+    executed_plan,
+    frame,
+    rows_of,
+    settings,
+    stored_plans,
+)
 
 FIELDS = ["A", "B", "C", "D"]
 LOOKED_UP = [("s", "known", field, 1) for field in FIELDS[:2]]
@@ -173,3 +181,13 @@ def test_tasks_return_finished_lineage_that_needs_no_further_shuffle(spark):
     lineage = trace_linked_columns(*tables_of(spark, flow), frame(spark, CATALOG, LOOKED_UP))
     assert_rows(lineage, [(7, 1, None, "TARGET", "A", "A", 0, "column", None, "T0", "A", False)])
     assert "Exchange" not in executed_plan(lineage)
+
+
+def test_setting_a_large_transformation_aside_shuffles_no_facts(spark, monkeypatch):
+    monkeypatch.setattr(flows, "MAX_ROWS", 5000)
+    facts = spark.range(30_000).selectExpr("greatest(id, 6000) AS id_transformation", "id AS step")
+    links = frame(spark, STEP_LINKS, [(0, 6000, 0, 1, True)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}), stored_plans() as plans:
+        aside = flows.solve_flows(facts, links, "step bigint", lambda *_: [], lambda own, _: own)
+    assert_rows(aside, [(6000, step) for step in range(6001)])
+    assert "hashpartitioning(_key_hash" not in "".join(plans)
