@@ -13,12 +13,12 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metatrail.functions.aggregates import set_fingerprint
 from metatrail.operators.column_lineage.step_fields import STEP_FIELD, read_step_fields
-from metatrail.operators.joins import split_join, with_group_totals
+from metatrail.operators.joins import split_join
 from metatrail.operators.ordering import running_counts
 from metatrail.sources.schemas import STEP_KEY
 from metatrail.sources.scratch import Iteration, materialize
@@ -32,12 +32,12 @@ def trace_columns(attributes: DataFrame, catalog: DataFrame) -> DataFrame:
     fields = read_step_fields(attributes, catalog)
     fields = replace(fields, offers=materialize(fields.offers))
     flows = materialize(_flows(fields.steps))
-    uses = _with_versions(fields.written, fields.renames, flows)
+    uses = materialize(_with_versions(fields.written, fields.renames, flows))
     wanted = uses.where("target IS NOT NULL").selectExpr(
         *_VERSION, "target", "id_step AS before_step", "0 AS renames"
     )
     wanted = _undo_renames(wanted, _rename_chains(uses))
-    providers = _providers(split_join(fields.offers, flows, STEP_KEY))
+    providers = _providers(fields.offers.repartition(*STEP_KEY).join(flows, STEP_KEY))
     lost = (
         F.when(F.isnull("field"), "renamed_away")
         .when(F.col("rival_step") < F.col("before_step"), "ambiguous")
@@ -131,10 +131,14 @@ def _providers(offers: DataFrame) -> DataFrame:
         .groupBy(*_FIELD, "is_lookup", "sources")
         .agg(F.min("id_step").alias("id_step"))
     )
-    first = F.min_by("id_step", F.struct("is_lookup", "id_step"))
-    rival = F.min(F.expr("if(NOT is_lookup AND id_step > first_step, id_step, NULL)"))
+    # Only the first two variants matter, and Spark drops the others before it shuffles them.
+    place = F.row_number().over(Window.partitionBy(_FIELD).orderBy("is_lookup", "id_step"))
     return (
-        with_group_totals(materialize(variants), _FIELD, first_step=first)
-        .groupBy(*_FIELD, "first_step")
-        .agg(rival.alias("rival_step"))
+        variants.withColumn("place", place)
+        .where("place <= 2")
+        .groupBy(_FIELD)
+        .agg(
+            F.expr("min(id_step) FILTER (WHERE place = 1) AS first_step"),
+            F.expr("min(id_step) FILTER (WHERE place = 2 AND NOT is_lookup) AS rival_step"),
+        )
     )
