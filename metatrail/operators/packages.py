@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from metatrail.operators import ddl, tree
 from metatrail.operators.joins import split_join, with_group_totals
 from metatrail.sources.schemas import ROOT_DIRECTORY, TABLE_KEY
+from metatrail.sources.scratch import materialize
 
 
 def package_directories(directories: DataFrame) -> DataFrame:
@@ -23,11 +24,25 @@ def package_transformations(transformations: DataFrame, packaged: DataFrame) ->
 
 
 def inherit_package(rows: DataFrame, owners: DataFrame, key: str) -> DataFrame:
-    """Add the ``package_id`` of each row's owner; null if the owner is unknown."""
-    joined = split_join(rows, owners.select(key, "package_id"), key, "left")
+    """Add the ``package_id`` of each row's owner; null if the owner is unknown.
+
+    The rows are shuffled once and never sorted, and come out in parts of a size fit for writing.
+    """
+    joined = split_join(rows, owners.select(key, "package_id").hint("shuffle_hash"), key, "left")
     return joined.select(*rows.columns, "package_id")
 
 
+def ownerless(rows: DataFrame, owners: DataFrame, key: str) -> DataFrame:
+    """The rows whose owner is null or unknown, with a null ``package_id``.
+
+    The unknown keys are found first. While they are few, the rows themselves need no shuffle.
+    """
+    used = inherit_package(rows.select(key).dropna().distinct(), owners, key)
+    unknown = materialize(used.where("package_id IS NULL"))
+    orphans = split_join(rows, unknown, key).select(*rows.columns, "package_id")
+    return orphans.unionByName(rows.where(F.isnull(key)), allowMissingColumns=True)
+
+
 def manifests(uses: DataFrame, packaged: DataFrame) -> DataFrame:
     """Per package and table, the transformations that read and write it, inside and outside."""
     inside = (

@@ -72,8 +72,9 @@ def folder_migration_packages(
     _check_complete("transformations", tables.transformations, owners)
     for name, rows in (("attributes", tables.pooled_attributes), ("links", tables.step_links)):
         placed = packages.inherit_package(rows, owners, "id_transformation")
-        packaged = publish(name, placed.where("package_id IS NOT NULL"))
-        ownerless = out.table(f"quarantined_{name}", placed.where("package_id IS NULL"))
+        packaged = out.table(name, placed.where("package_id IS NOT NULL"), folder_by=["package_id"])
+        ownerless = packages.ownerless(rows, owners, "id_transformation")
+        ownerless = out.table(f"quarantined_{name}", ownerless)
         _check_complete(name, rows, packaged.unionByName(ownerless))
 
     uses = mentions.table_uses(tables.pooled_attributes, tables.catalog)
