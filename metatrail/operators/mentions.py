@@ -5,22 +5,27 @@ Names compare in upper case and without their schema.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metatrail.functions.aggregates import row_count
 from metatrail.functions.text import each_word, is_word
 from metatrail.operators.graph import Graph, link_groups
-from metatrail.operators.joins import split_join, tiled_join
+from metatrail.operators.joins import never_broadcast, split_join, tiled_join
 from metatrail.operators.search import with_directory
 from metatrail.operators.steps import step_attributes
 from metatrail.sources.schemas import COLUMN_KEY, STEP_KEY, TABLE_KEY
-from metatrail.sources.scratch import materialize
+from metatrail.sources.scratch import ScratchTable, materialize
 
 # The attribute codes under which a step names the tables that it reads and writes.
 READ_CODES = ("sql", "lookup_table")
 WRITE_CODE = "table"
 
+# About so many words of steps are sorted and matched by one task.
+WORDS_PER_TASK = 250_000
+
 
 def table_names(catalog: DataFrame) -> DataFrame:
     """The distinct upper-cased table names of all schemas."""
@@ -131,6 +136,9 @@ def _steps_naming_both(attributes: DataFrame, pairs: DataFrame) -> DataFrame:
     For a step and a table that it names, either the table's wanted columns are looked up among
     the step's words or the reverse, whichever list is shorter. So neither a table with
     many columns nor a step with many words multiplies the rows.
+
+    Words compress so well that tasks sized by bytes would hold millions of them. So they are
+    counted first and dealt to as many tasks as their number calls for.
     """
     roles = (
         pairs.unpivot([], ["table_word", "column_word"], "role", "word")
@@ -141,17 +149,24 @@ def _steps_naming_both(attributes: DataFrame, pairs: DataFrame) -> DataFrame:
         )
     )
     step_words = attributes.select(*STEP_KEY, each_word("value_str").alias("word"))
-    step_words = materialize(split_join(step_words, roles, "word").distinct())
-    word = F.col("word")
-    step_columns = step_words.where("is_column").select(*STEP_KEY, word.alias("column_word"))
-    step_tables = split_join(
-        step_words.where("table_columns > 0").withColumn("table_word", word),
-        step_columns.groupBy(STEP_KEY).agg(row_count().alias("step_columns")),
-        STEP_KEY,
-    )
+    stored = ScratchTable(split_join(step_words, roles, "word"), row_count())
+    cores = attributes.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(stored.metric / WORDS_PER_TASK), cores)
+
+    def dealt(rows: DataFrame, *by: str) -> DataFrame:
+        return never_broadcast(rows.repartition(tasks, *STEP_KEY, *by))
+
+    columns = stored.read().where("is_column").selectExpr(*STEP_KEY, "word AS column_word")
+    tables = stored.read().where("table_columns > 0")
+    tables = tables.selectExpr(*STEP_KEY, "word AS table_word", "table_columns")
+    step_columns = dealt(columns).distinct()
+    counts = step_columns.groupBy(STEP_KEY).agg(row_count().alias("step_columns"))
+    step_tables = dealt(tables).distinct().join(counts, STEP_KEY)
     table_is_shorter = F.col("table_columns") <= F.col("step_columns")
     from_table = split_join(step_tables.where(table_is_shorter), pairs, "table_word")
-    from_table = split_join(from_table, step_columns, [*STEP_KEY, "column_word"], "left_semi")
-    from_step = split_join(step_tables.where(~table_is_shorter), step_columns, STEP_KEY)
+    from_table = dealt(from_table, "column_word").join(
+        dealt(columns, "column_word"), [*STEP_KEY, "column_word"], "left_semi"
+    )
+    from_step = step_tables.where(~table_is_shorter).join(step_columns, STEP_KEY)
     from_step = split_join(from_step, pairs, ["table_word", "column_word"], "left_semi")
     return from_table.unionByName(from_step).select(*STEP_KEY, "table_word", "column_word")
